@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from episift.codes.counts import codes_held, pairs_held
 from episift.codes.fields import CodeFields
 from episift.functions.codes import code_set
+from episift.operators.communities import find_communities
 from episift.operators.graph import connected_components
 from episift.operators.groups import with_group_stats
 from episift.operators.itemsets import frequent_sets
@@ -94,3 +95,19 @@ def network_components(
         "coalesce(component, code) AS component",
         "coalesce(size, 1) AS component_size",
     )
+
+
+def network_communities(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each code's community in the network whose links weigh as much as the records holding both codes.
+
+    A community is named after its most used code. A code that always stands alone is its own.
+    """
+    links = pair_counts(records, fields).selectExpr("xxhash64(code)", "xxhash64(other_code)", "together")
+    codes = holder_counts(records, fields).withColumn("node", F.xxhash64("code"))
+    placed = codes.join(find_communities(links), "node", "left").selectExpr(
+        "code", "holders AS episodes", "coalesce(community, node) AS label"
+    )
+    stats = {"most_used": F.expr("min(struct(-episodes, code))"), "community_size": F.count("*")}
+    return with_group_stats(materialize(placed), ["label"], stats, "code").selectExpr(
+        "code", "most_used.code AS community", "community_size", "episodes"
+    )

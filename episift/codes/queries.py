@@ -145,3 +145,8 @@ def approx_frequent_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of codes that strong co-location ties together, directly or through other codes."""
     return associations.network_components(_records(spark, data_dir), STANDARD_FIELDS.all)
+
+
+def code_network_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole weighted network of co-located codes, divided into communities that are mostly used together."""
+    return associations.network_communities(_episodes(spark, data_dir), FULL_WIDTH_FIELDS.all)

@@ -21,12 +21,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), F.expr(matches), how).drop(*aliases.values())
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", skew_like: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows``, repeating only its partners in ``other``.
 
-    The salt is a hash of the whole row, so a retried task sends every row to the same place.
+    The salt is a hash of the whole row, so a retried task sends every row to the same place. Hot
+    keys are looked for in ``skew_like``, if there is a table with the same keys that is cheaper to read.
     """
-    pieces = pieces_per_key(rows, keys)
+    pieces = pieces_per_key(rows if skew_like is None else skew_like, keys)
     if pieces is None:
         return join_on(rows, other, keys, how)
     salted = rows.withColumn(_SALT, F.pmod(F.expr(f"hash({listed(rows.columns)})"), pieces))

@@ -81,15 +81,6 @@ def with_group_stats(
     return joined.withColumns(final).drop(_SLICE, _CARRIED, "_spread", *of_slice.values())
 
 
-def with_total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the sum of the integer ``amount`` over all earlier rows of the table; ``order`` must be unique."""
-    sliced = _with_slice(rows, order)
-    summary = _slice_summary(sliced, F.sum(amount), [])
-    earlier = Window.partitionBy(_SLICE).orderBy(*ascending(order)).rowsBetween(Window.unboundedPreceding, -1)
-    joined = join_on(sliced.withColumn(name, F.sum(amount).over(earlier)), F.broadcast(summary), [_SLICE], "left")
-    return joined.withColumn(name, F.expr(f"coalesce({quoted(name)}, 0) + {_CARRIED}")).drop(_SLICE, _CARRIED)
-
-
 def _sort_key(columns: Sequence[str]) -> Column:
     """A struct that compares as the columns do with nulls last."""
     parts = (f"{quoted(name)} IS NULL AS n{place}, {quoted(name)} AS v{place}" for place, name in enumerate(columns))
