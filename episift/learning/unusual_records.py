@@ -51,7 +51,7 @@ def rank_unusual_episodes(episodes: DataFrame, traits: Mapping[str, str] = TRAIT
     values add nothing, as the fixed checks already report them.
     """
     names = list(traits)
-    banded = (f"if(({trait}) IS NULL, 0, int(least(greatest({trait}, 0) + 1, {_LEVELS - 1})))" for trait in traits.values())
+    banded = (f"if(({trait}) IS NULL, 0, int(least(greatest({trait}, 0), {_LEVELS - 2})) + 1)" for trait in traits.values())
     described = check_records(episodes).select(
         "source_row",
         "year",

@@ -21,8 +21,6 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 REJECT_COLUMNS = ("line_id", "file_name", "line_no", "reason", "line_text")
 
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-# No line holds a line feed, so with it as the null marker a quoted empty field stays empty text.
-_DIALECT = {"escape": '"', "nullValue": "\n", "emptyValue": ""}
 
 
 @dataclass(frozen=True)
@@ -50,24 +48,25 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     The reason is null for a good line, and otherwise ``quoting``, ``field_count``, ``bad_<field>``
     for an integer, ``missing_<field>`` or ``bad_date``.
     """
-    has_all_fields = rf"line_text RLIKE r'\A{_FIELD}(?:,{_FIELD}){{{len(layout.schema) - 1}}}+\z'"
-    is_sound = rf"line_text RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'"
-    as_text = F.from_csv("line_text", ", ".join(f"{name} STRING" for name in layout.schema.names), _DIALECT)
-    # Passing through a generator keeps later filters from parsing the line again for each field they name.
-    split = lines.where("line_no <> 1").select(
-        *LINE_COLUMNS, F.explode(F.array(F.when(F.expr(has_all_fields), as_text))).alias("raw")
-    )
+    fields = rf"""CASE
+        WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
+        WHEN line_text RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN regexp_extract_all(',' || line_text, ',({_FIELD})')
+        END"""
+    # Passing through a generator keeps later filters from splitting the line again for each field they name.
+    split = lines.where("line_no <> 1").selectExpr(*LINE_COLUMNS, f"explode(array({fields})) AS fields")
+    written = {name: f"get(fields, {place})" for place, name in enumerate(layout.schema.names)}
+    as_text = split.selectExpr("*", *(f"{_unquoted(field)} AS {name}" for name, field in written.items()))
 
     integers, dates = layout.fields_of(IntegerType()), layout.fields_of(DateType())
     typed = {name: whole_number(name) for name in integers} | {name: day_first_date(name) for name in dates}
     reasons = [
-        f"WHEN raw IS NULL THEN if({is_sound}, 'field_count', 'quoting')",
-        *(f"WHEN raw.{name} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'" for name in integers),
-        *(f"WHEN raw.{name} IS NULL THEN 'missing_{name}'" for name in layout.required),
-        *(f"WHEN raw.{name} IS NOT NULL AND {name} IS NULL THEN 'bad_date'" for name in dates),
+        "WHEN fields IS NULL THEN 'quoting'",
+        f"WHEN size(fields) <> {len(written)} THEN 'field_count'",
+        *(f"WHEN {written[name]} <> '' AND {name} IS NULL THEN 'bad_{name}'" for name in integers),
+        *(f"WHEN {written[name]} = '' THEN 'missing_{name}'" for name in layout.required),
+        *(f"WHEN {written[name]} <> '' AND {name} IS NULL THEN 'bad_date'" for name in dates),
     ]
-    judged = split.select("*", "raw.*").withColumns(typed).withColumn("reason", F.expr(f"CASE {' '.join(reasons)} END"))
-    return judged.drop("raw")
+    return as_text.withColumns(typed).withColumn("reason", F.expr(f"CASE {' '.join(reasons)} END")).drop("fields")
 
 
 def accepted(parsed: DataFrame, layout: Layout) -> DataFrame:
@@ -88,3 +87,8 @@ def lines_of(lines: DataFrame, layout: Layout) -> DataFrame:
 def rejected_in_any_layout(lines: DataFrame) -> DataFrame:
     """The bad lines of all known layouts, each judged by its own."""
     return reduce(DataFrame.union, (rejected(parse_lines(lines_of(lines, layout), layout)) for layout in LAYOUTS))
+
+
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} <> '' THEN {field} END"""
