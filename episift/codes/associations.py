@@ -88,7 +88,7 @@ def network_components(
     )
     degrees = links.selectExpr("explode(array(code, other_code)) AS code").groupBy("code").count()
     members = materialize(connected_components(links).toDF("code", "component"))
-    sized = with_group_stats(members, ["component"], {"size": F.count("*")}, "code")
+    sized = with_group_stats(members, ["component"], {"size": F.count("*")})
     return codes.join(sized.join(degrees, "code"), "code", "left").selectExpr(
         "code",
         "coalesce(count, 0) AS links",
@@ -108,6 +108,6 @@ def network_communities(records: DataFrame, fields: Sequence[str]) -> DataFrame:
         "code", "holders AS episodes", "coalesce(community, node) AS label"
     )
     stats = {"most_used": F.expr("min(struct(-episodes, code))"), "community_size": F.count("*")}
-    return with_group_stats(materialize(placed), ["label"], stats, "code").selectExpr(
+    return with_group_stats(materialize(placed), ["label"], stats).selectExpr(
         "code", "most_used.code AS community", "community_size", "episodes"
     )

@@ -98,7 +98,7 @@ def sparseness(records: DataFrame, field_groups: Mapping[str, Sequence[str]], gr
 
 def roll_up(counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum finer counts up to ``keys``."""
-    return counts.groupBy(*keys).agg(*(F.sum(measure).alias(measure) for measure in measures))
+    return counts.groupBy(*keys).agg(*(F.expr(f"sum({quoted(measure)}) AS {quoted(measure)}") for measure in measures))
 
 
 def at_all_grains(finest: DataFrame, grouping: Grouping, items: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from episift.sources.schemas import numbered_fields
 
 PROVIDER = "healthcare_provider"
 
+WeekYear = Literal["calendar", "iso"]
+
 
 @dataclass(frozen=True)
 class CodeFields:
@@ -42,12 +44,20 @@ FULL_WIDTH_FIELDS = CodeFields.numbered(20, 24)
 
 @dataclass(frozen=True)
 class Grouping:
-    """The time columns of a report, finest first, the name they go by, and the provider column."""
+    """The time columns of a report, finest first, and its provider column.
+
+    With ``date``, the time columns are parts of that date as :func:`with_time_parts` gives them.
+    """
 
     time: tuple[str, ...]
-    time_name: str
+    date: str | None = None
+    week_year: WeekYear = "calendar"
     provider: str = PROVIDER
 
+    def with_time(self, records: DataFrame) -> DataFrame:
+        """The records with their time columns."""
+        return with_time_parts(records, self.date, self.week_year) if self.date else records
+
     @property
     def columns(self) -> tuple[str, ...]:
         """The columns of the finest grain."""
@@ -55,17 +65,16 @@ class Grouping:
 
     def grains(self, with_general: bool = False) -> dict[str, tuple[str, ...]]:
         """The columns of each grain by its name, finest first. The ``general`` grain has none."""
-        grains = {f"provider_{self.time_name}": self.columns, "provider": (self.provider,), self.time_name: self.time}
+        time = self.date or self.time[0]
+        grains = {f"provider_{time}": self.columns, "provider": (self.provider,), time: self.time}
         return grains | ({"general": ()} if with_general else {})
 
 
-BY_YEAR = Grouping(("year",), "year")
-BY_WEEK = Grouping(("week", "year"), "admission_date")
+BY_YEAR = Grouping(("year",))
+BY_WEEK = Grouping(("week", "year"), date="admission_date")
 
 
-def with_time_parts(
-    records: DataFrame, date: str = "admission_date", week_year: Literal["calendar", "iso"] = "calendar"
-) -> DataFrame:
+def with_time_parts(records: DataFrame, date: str = "admission_date", week_year: WeekYear = "calendar") -> DataFrame:
     """Add ``year``, ``month`` and the ISO ``week`` of a date.
 
     With the calendar year, 2021-01-01 falls in week 53 of 2021; with the ISO year, in week 53 of 2020.

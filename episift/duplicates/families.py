@@ -59,9 +59,9 @@ def flag_duplicates(
         "_fullest": F.max("filled_fields") if ties == "all" else best_row(rule, "-filled_fields"),
     }
     if with_family_id:
-        grouped = slices.with_group_stats(counted, rule.key, stats, rule.row_id, rank_name="record_family_id")
+        grouped = slices.with_rank(counted, rule.key, "record_family_id", rule.row_id, stats)
     else:
-        grouped = with_group_stats(counted, rule.key, stats, rule.row_id)
+        grouped = with_group_stats(counted, rule.key, stats)
     flags = {
         "is_duplicate": yes_no("family_size > 1"),
         "is_first": yes_no(f"{row_id} = _first"),
@@ -92,7 +92,7 @@ def rank_by_completeness(records: DataFrame, rule: FamilyRule = HEALTH_FAMILY) -
         rows = rows.withColumn("_emptiness", F.expr("-filled_fields"))
         numbered = groups.with_row_number(rows, rule.key, ["_emptiness", rule.row_id], "ith_duplicate")
         stats = {"family_size": F.count("*"), "_kept": best_row(rule, "_emptiness")}
-        return groups.with_stats(numbered, rule.key, stats, rule.row_id)
+        return groups.with_stats(numbered, rule.key, stats, like=rows)
 
     return per_group(counted, rule.key, rank).select(
         rule.row_id,
@@ -119,7 +119,7 @@ def choose_most_plausible(records: DataFrame, catalog: DataFrame) -> DataFrame:
         *rule.key, "record_id", F.expr(conflicts).alias("sex_conflicts"), filled_count(rule.fields).alias("filled")
     )
     stats = {"kept": best_row(rule, "sex_conflicts", "-filled"), "max_filled": F.max("filled")}
-    return with_group_stats(measured, rule.key, stats, rule.row_id).select(
+    return with_group_stats(measured, rule.key, stats).select(
         "record_id",
         "sex_conflicts",
         yes_no("record_id = kept.row_id").alias("is_kept"),

@@ -46,13 +46,13 @@ def near_clusters(records: DataFrame) -> DataFrame:
     """Each record's cluster: its family and all families that a chain of near pairs leads to."""
     stats = {"family": F.min("record_id"), "family_size": F.count("*")}
     taking_part = records.where(_takes_part()).select("record_id", *_KEY)
-    members = materialize(with_group_stats(taking_part, _KEY, stats, "record_id"))
+    members = materialize(with_group_stats(taking_part, _KEY, stats))
     families = members.where("record_id = family")
 
     components = connected_components(_links(families).select("family", "anchor"))
     linked = materialize(components.toDF("family", "cluster").join(families.select("family", "family_size"), "family"))
-    sized = with_group_stats(linked, ["cluster"], {"cluster_size": F.sum("family_size")}, "family").drop("family_size")
-    clustered = Lookup.of(sized).join(members.drop(*_KEY), ["family"]).selectExpr(
+    sized = with_group_stats(linked, ["cluster"], {"cluster_size": F.sum("family_size")}).drop("family_size")
+    clustered = Lookup.stored(sized).join(members.drop(*_KEY), ["family"]).selectExpr(
         "record_id", "coalesce(cluster, family) AS cluster_id", "coalesce(cluster_size, family_size) AS cluster_size"
     )
     return clustered.union(records.where(~_takes_part()).selectExpr("record_id", "record_id", "1L"))
@@ -100,7 +100,7 @@ def _id_links(families: DataFrame) -> DataFrame:
         .selectExpr("family", *_KEY, "start", "stop", f"xxhash64({_DATES}, start, stop, other_half) AS block")
     )
     return (
-        with_group_stats(halves, ["block"], {"sharers": F.count("*")}, "family")
+        with_group_stats(halves, ["block"], {"sharers": F.count("*")})
         .where("sharers > 1")
         .selectExpr("family", *_KEY, "explode(sequence(start, stop)) AS place")
         .selectExpr(

@@ -21,7 +21,7 @@ def too_soon_repeats(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
     def with_episode_before(rows: DataFrame, groups: Groups) -> DataFrame:
         rows = groups.gather(rows, PATIENT)
-        rows = groups.with_stats(rows, HEALTH_FAMILY.key, {"first_id": F.min("record_id")}, "record_id")
+        rows = groups.with_stats(rows, HEALTH_FAMILY.key, {"first_id": F.min("record_id")})
         limited = limits.join(rows.where("record_id = first_id"), ["diag_01"], "inner")
         in_time = ["epistart", "record_id"]
         return groups.with_previous(limited, [*PATIENT, "diag_01"], in_time, in_time)

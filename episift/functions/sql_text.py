@@ -23,3 +23,13 @@ def literal(value: str | int) -> str:
 def literals(values: Iterable[str | int]) -> str:
     """Values as a comma-separated list of SQL literals."""
     return ", ".join(map(literal, values))
+
+
+def compiled_apart(expression: str) -> str:
+    """The same value, in a way that keeps its whole projection out of whole-stage code generation.
+
+    Fused into one method, dozens of rules exceed the 8000 bytes above which the JVM only interprets,
+    and run three times slower. One lambda anywhere in a projection makes Spark compile it by itself
+    in many small methods, whatever the session's settings.
+    """
+    return f"if(forall(array(true), always -> always), {expression}, NULL)"

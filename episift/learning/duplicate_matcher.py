@@ -49,7 +49,7 @@ def match_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """
     comparable = _comparable(records)
     both = salted_join(pairs, comparable.toDF("left_record_id", "a"), ["left_record_id"])
-    both = salted_join(both, comparable.toDF("right_record_id", "b"), ["right_record_id"], skew_like=pairs)
+    both = salted_join(both, comparable.toDF("right_record_id", "b"), ["right_record_id"], like=pairs)
     evidence = F.expr(f"array({', '.join(f'if({fact}, 1, 0)' for fact in EVIDENCE)})")
     compared = materialize(
         both.select("pair_id", is_holdout("pair_id").alias("is_holdout"), "same_episode", evidence.alias("evidence"))

@@ -78,7 +78,7 @@ def rank_unusual_episodes(episodes: DataFrame, traits: Mapping[str, str] = TRAIT
         f"array({literals(names)})[{oddest}] AS oddest_trait",
         f"array({literals(names[parent] for parent in parents)})[{oddest}] AS given_trait",
     )
-    ranked = slices.with_group_stats(scored, ["usualness"], {}, "source_row", rank_name="unusual_rank")
+    ranked = slices.with_rank(materialize(scored), ["usualness"], "unusual_rank", "source_row")
     return ranked.selectExpr(
         "source_row", "year", "procode", "-usualness AS surprise_bits", "unusual_rank", "oddest_trait", "given_trait"
     )

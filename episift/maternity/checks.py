@@ -1,6 +1,7 @@
 """The 47 quality checks of a cleaned maternity episode: 12 on fields, 33 within it, 2 across episodes."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from episift.operators.checks import Case, Check, Score, Values, is_among, value_cases
 from episift.sources.schemas import BABY_SLOTS
@@ -128,22 +129,25 @@ def weight_check(outside_limits: str, slot: int | str = "") -> Check:
     return Check(f"realistic_baby_weight{slot}", "intra", cases)
 
 
-def weight_checks(limits: Mapping[tuple[int, int], tuple[int, int]] = WEIGHT_LIMITS) -> tuple[Check, ...]:
-    """One weight check per slot, against a small chart of limits by sex and weeks of gestation."""
+def weight_checks(slot_aware: bool = False) -> tuple[Check, ...]:
+    """One weight check per slot, by the built-in limits. With ``slot_aware``, a spare slot needs no weight."""
 
-    def outside_limits(slot: int) -> str:
+    def check(slot: int) -> Check:
         charted = (
-            f"WHEN gestat{slot} = {weeks} AND sexbaby{slot} = {sex} THEN birweit{slot} < {low} OR birweit{slot} > {high}"
-            for (sex, weeks), (low, high) in limits.items()
+            f"WHEN gestat{slot} = {weeks} AND sexbaby{slot} = {sex}"
+            f" THEN birweit{slot} < {low} OR birweit{slot} > {high}"
+            for (sex, weeks), (low, high) in WEIGHT_LIMITS.items()
         )
-        return f"CASE {' '.join(charted)} END" if limits else "false"
+        standard = weight_check(f"CASE {' '.join(charted)} END", slot)
+        rightly_empty = (f"numbaby < {slot} AND birweit{slot} IS NULL", Score.VALID)
+        return replace(standard, cases=(rightly_empty, *standard.cases)) if slot_aware else standard
 
-    return tuple(weight_check(outside_limits(slot), slot) for slot in BABY_SLOTS)
+    return tuple(map(check, BABY_SLOTS))
 
 
 def record_checks(slot_aware: bool = False) -> tuple[Check, ...]:
     """The 45 checks that need nothing but the episode itself."""
-    return FIELD_CHECKS + baby_checks(slot_aware) + weight_checks()
+    return FIELD_CHECKS + baby_checks(slot_aware) + weight_checks(slot_aware)
 
 
 # True if the episode has one to three babies and every one of them was born alive.
@@ -159,7 +163,7 @@ BIRTH_INTERVAL = Check(
         (f"all_born_alive AND weeks_between_pregnancies <= {LONGEST_DOUBTFUL_WEEKS}", Score.DOUBTFUL),
     ),
 )
-IS_DUPLICATE = Check("is_duplicate", "inter", (("family_size > 1", Score.ILLEGAL),))
+IS_DUPLICATE = Check("is_duplicate", "inter", (("is_duplicate = 'Y'", Score.ILLEGAL),))
 
 RECORD_CHECKS = record_checks()
 INTER_CHECKS = (BIRTH_INTERVAL, IS_DUPLICATE)

@@ -50,9 +50,12 @@ def without_year(episodes: DataFrame) -> DataFrame:
     return episodes.where("year IS NULL")
 
 
-def with_file_row(episodes: DataFrame, load_order: str = "source_row") -> DataFrame:
-    """Add ``file_row``, which numbers each year's episodes from 1 in load order."""
-    return slices.with_row_number(episodes, ["year"], [load_order], "file_row")
+def with_file_row(episodes: DataFrame, load_order: str = "source_row", like: DataFrame | None = None) -> DataFrame:
+    """Add ``file_row``, which numbers each year's episodes from 1 in load order.
+
+    If the episodes are costly to compute, ``like`` gives the same rows as they were before.
+    """
+    return slices.with_row_number(episodes, ["year"], [load_order], "file_row", like)
 
 
 def clean_episodes(episodes: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from episift.maternity.scoring import (
 from episift.operators.checks import Check, Weights, period_factors
 from episift.operators.cleaning import cast_failures
 from episift.operators.keys import assert_unique_key
+from episift.sources.folders import materialize
 from episift.sources.tables import read_table
 
 
@@ -37,7 +38,8 @@ def _totalled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maternity_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each episode's duplicate family across years, its filled fields, and two flags for which copy to keep."""
-    return with_file_row(flag_episodes(clean_episodes(with_year(_episodes(spark, data_dir))))).select(
+    dated = with_year(_episodes(spark, data_dir))
+    return with_file_row(flag_episodes(clean_episodes(dated)), like=dated).select(
         *EPISODE_KEY,
         "source_row",
         "record_family_id",
@@ -109,7 +111,7 @@ def dq_weighted_scores(spark: SparkSession, data_dir: str, weights: Weights = We
 def dq_yearly_check_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each check's yearly factor: its mean score as a share of the best score."""
     factors = period_factors(_scored(spark, data_dir), checks.ALL_CHECKS, Weights(1, 1, 1), "year")
-    return assert_unique_key(factors, ["year"], "the yearly factors")
+    return assert_unique_key(materialize(factors), ["year"], "the yearly factors")
 
 
 def dq_weight_scheme_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,15 +93,15 @@ def compare_weight_schemes(
     rows = materialize(scored.select("source_row", "year", *scheme_totals))
 
     higher = Window.partitionBy("year", "scheme").orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = materialize(
+    ranks = Lookup.stored(
         rows.unpivot("year", [f"total_{label}" for label in labels], "scheme", "total")
         .groupBy("year", "scheme", "total")
         .agg((F.coalesce(F.sum(F.count("*")).over(higher), F.lit(0)) + 1).alias("year_rank"))
     )
     for label in labels:
         of_scheme = ranks.where(f"scheme = 'total_{label}'")
-        lookup = Lookup.of(of_scheme.selectExpr("year", f"total AS total_{label}", f"year_rank AS rank_{label}"))
-        rows = lookup.join(rows, ["year", f"total_{label}"])
+        names = {"total": f"total_{label}", "year_rank": f"rank_{label}"}
+        rows = of_scheme.renamed(names).join(rows, ["year", f"total_{label}"]).drop("scheme")
 
     outcomes = (f"{literal(label)}, total_{label}, rank_{label}, rank_{label} - rank_{labels[0]}" for label in labels)
     return rows.selectExpr(

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episift.functions.dates import whole_weeks_between
+from episift.functions.fields import yes_no
 from episift.maternity.checks import ALL_BORN_ALIVE, BIRTH_INTERVAL, INTER_CHECKS, RECORD_CHECKS
 from episift.maternity.episodes import FAMILY, MOTHER, clean_episodes, with_file_row, with_year
-from episift.operators.checks import Check, Weights, apply_checks, packed_scores, unpack_scores, weight_scores
+from episift.operators.checks import Check, Weights, apply_checks, packed_scores, unpacked_scores, weight_scores
 from episift.operators.groups import Groups, per_group
 
 ADMISSION_ORDER = ("admidate", "year", "source_row")
@@ -48,23 +49,23 @@ def with_birth_interval(rows: DataFrame, groups: Groups, among: Sequence[str] =
 def score_episodes(
     episodes: DataFrame, scoring: Scoring = Scoring(), keep: Sequence[str] = ("source_row", "year")
 ) -> DataFrame:
-    """The ``keep`` columns and every unweighted score of each episode that has a year.
+    """The ``keep`` columns and every unweighted score of each raw episode that has a year.
 
-    ``keep`` may name cleaned fields, ``weeks_between_pregnancies`` and ``file_row``, which is worked
-    out if the input lacks it. A family lies within one mother, so both checks across episodes share
-    a single shuffle, through which the other scores travel packed.
+    ``keep`` may name cleaned fields, ``file_row`` and ``weeks_between_pregnancies``. A family lies
+    within one mother, so both checks across episodes share a single shuffle, through which the
+    other scores travel packed.
     """
-    cleaned = clean_episodes(with_year(episodes))
-    carried = [name for name in cleaned.columns if name in (*FAMILY.key, *ADMISSION_ORDER, *keep)]
-    rows = cleaned.select(
-        *carried, F.expr(ALL_BORN_ALIVE).alias("all_born_alive"), packed_scores(scoring.record_checks).alias("scores")
-    )
+    dated = with_year(episodes)
+    rows = _packed(clean_episodes(dated), scoring, [*FAMILY.key, *keep])
     rows = per_group(rows, [MOTHER], _compare_first_copies if scoring.intervals_skip_duplicates else _compare_all_rows)
-    rows = apply_checks(rows, INTER_CHECKS)
-    if "file_row" in keep and "file_row" not in carried:
-        rows = with_file_row(rows)
-    names = (check.name for check in scoring.checks)
-    return unpack_scores(rows, "scores", scoring.record_checks).selectExpr(*keep, *names)
+    return _unpacked(with_file_row(rows, like=dated) if "file_row" in keep else rows, scoring, keep)
+
+
+def score_flagged_episodes(flagged: DataFrame, scoring: Scoring, keep: Sequence[str]) -> DataFrame:
+    """Like :func:`score_episodes`, for episodes that are already cleaned and flagged as duplicates."""
+    rows = _packed(flagged, scoring, ["is_duplicate", "keep_first_duplicate", *keep])
+    with_interval = _with_first_copy_interval if scoring.intervals_skip_duplicates else with_birth_interval
+    return _unpacked(per_group(rows, [MOTHER], with_interval), scoring, keep)
 
 
 def weighted_episode_scores(
@@ -76,22 +77,38 @@ def weighted_episode_scores(
 
 def intervals_between_first_copies(episodes: DataFrame) -> DataFrame:
     """The birth interval check over each family's first episode only."""
-    rows = clean_episodes(with_year(episodes)).selectExpr(
-        *FAMILY.key, *ADMISSION_ORDER, f"{ALL_BORN_ALIVE} AS all_born_alive"
-    )
-    first_copies = per_group(rows, [MOTHER], _compare_first_copies).where("resent_row IS NULL")
-    return apply_checks(first_copies, [BIRTH_INTERVAL]).select(
-        "source_row", "previous_source_row", "weeks_between_pregnancies", BIRTH_INTERVAL.name
-    )
+    facts = ("source_row", "previous_source_row", "weeks_between_pregnancies")
+    scoring = Scoring(record_checks=(), intervals_skip_duplicates=True)
+    scored = score_episodes(episodes, scoring, keep=(*facts, "keep_first_duplicate"))
+    return scored.where("keep_first_duplicate = 'Y'").select(*facts, BIRTH_INTERVAL.name)
+
+
+def _packed(cleaned: DataFrame, scoring: Scoring, wanted: Sequence[str]) -> DataFrame:
+    carried = [name for name in cleaned.columns if name in (MOTHER, *ADMISSION_ORDER, *wanted)]
+    alive = F.expr(f"{ALL_BORN_ALIVE} AS all_born_alive")
+    return cleaned.select(*carried, alive, packed_scores(scoring.record_checks).alias("scores"))
+
+
+def _unpacked(compared: DataFrame, scoring: Scoring, keep: Sequence[str]) -> DataFrame:
+    across_episodes = (f"{check.sql} AS {check.name}" for check in INTER_CHECKS)
+    return compared.selectExpr(*keep, *unpacked_scores("scores", scoring.record_checks), *across_episodes)
 
 
 def _compare_all_rows(rows: DataFrame, groups: Groups) -> DataFrame:
-    return groups.with_stats(with_birth_interval(rows, groups), FAMILY.key, {"family_size": F.count("*")}, "source_row")
+    return _with_duplicate_flags(with_birth_interval(rows, groups), groups, like=rows)
 
 
 def _compare_first_copies(rows: DataFrame, groups: Groups) -> DataFrame:
+    return _with_first_copy_interval(_with_duplicate_flags(groups.gather(rows, [MOTHER]), groups), groups)
+
+
+def _with_duplicate_flags(rows: DataFrame, groups: Groups, like: DataFrame | None = None) -> DataFrame:
+    rows = groups.with_stats(rows, FAMILY.key, {"family_size": F.count("*"), "first_row": F.min("source_row")}, like)
+    flags = {"is_duplicate": yes_no("family_size > 1"), "keep_first_duplicate": yes_no("source_row = first_row")}
+    return rows.withColumns(flags)
+
+
+def _with_first_copy_interval(rows: DataFrame, groups: Groups) -> DataFrame:
     """A later copy forms a group of its own, so that it neither has nor is a previous episode."""
-    stats = {"family_size": F.count("*"), "first_row": F.min("source_row")}
-    rows = groups.with_stats(groups.gather(rows, [MOTHER]), FAMILY.key, stats, "source_row")
-    rows = rows.withColumn("resent_row", F.expr("nullif(source_row, first_row)"))
+    rows = rows.withColumn("resent_row", F.expr("if(keep_first_duplicate = 'N', source_row, NULL)"))
     return with_birth_interval(rows, groups, among=(MOTHER, "resent_row"))

@@ -46,5 +46,5 @@ def with_research_outcome(episodes: DataFrame, checks: Sequence[Check] = RECORD_
         WHEN lowest = {Score.ILLEGAL:d} THEN 'illegal'
         WHEN lowest = {Score.INFEASIBLE:d} THEN 'infeasible'
         ELSE 'kept' END"""
-    in_families = with_group_stats(judged, FAMILY.key, {"first_row": F.min("source_row")}, "source_row")
+    in_families = with_group_stats(judged, FAMILY.key, {"first_row": F.min("source_row")})
     return in_families.withColumn("outcome", F.expr(outcome)).drop("first_row", "lowest")

@@ -8,13 +8,15 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episift.functions.sql_text import literal, literals, quoted
+from episift.functions.sql_text import compiled_apart, literal, literals, quoted
 from episift.operators.joins import Lookup
 
 Level = Literal["field", "intra", "inter"]
 LEVELS: tuple[Level, ...] = ("field", "intra", "inter")
 TOTAL = "total_record_score"
 
+_MOST_FUSED_CHECKS = 2
+
 
 class Score(IntEnum):
     """The quality scale. A field that ought to be empty is ``VALID`` when it is, else ``ILLEGAL``."""
@@ -100,20 +102,19 @@ def value_cases(column: str, scale: Mapping[Values, Score]) -> list[Case]:
     return [(is_among(column, values), score) for values, score in scale.items()]
 
 
-def apply_checks(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+def apply_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add each check's unweighted score as a column. Works on streams as well."""
-    return rows.selectExpr("*", *(f"{check.sql} AS {check.name}" for check in checks))
+    return rows.selectExpr("*", *(f"{score} AS {check.name}" for check, score in zip(checks, _scores(checks))))
 
 
-def packed_scores(checks: Iterable[Check]) -> Column:
+def packed_scores(checks: Sequence[Check]) -> Column:
     """The scores as one array of bytes, which takes a fifth of their columns' room in a shuffle."""
-    return F.expr(f"array({', '.join(f'tinyint({check.sql})' for check in checks)})")
+    return F.expr(f"array({', '.join(f'tinyint({score})' for score in _scores(checks))})")
 
 
-def unpack_scores(rows: DataFrame, packed: str, checks: Iterable[Check]) -> DataFrame:
-    """Replace a column made by :func:`packed_scores` with one column per check."""
-    scores = (f"int({quoted(packed)}[{place}]) AS {check.name}" for place, check in enumerate(checks))
-    return rows.selectExpr(f"* EXCEPT ({quoted(packed)})", *scores)
+def unpacked_scores(packed: str, checks: Iterable[Check]) -> list[str]:
+    """SQL select items that turn a column made by :func:`packed_scores` into one column per check."""
+    return [f"int(get({quoted(packed)}, {place})) AS {check.name}" for place, check in enumerate(checks)]
 
 
 def weighted_total(checks: Iterable[Check], weights: Weights = Weights()) -> Column:
@@ -173,6 +174,11 @@ def reweight_scores(
     return _with_total(joined, keep, {check.name: f"{check.name} * {check.factor_name}" for check in checks})
 
 
+def _scores(checks: Sequence[Check]) -> list[str]:
+    scores = [check.sql for check in checks]
+    return [compiled_apart(scores[0]), *scores[1:]] if len(scores) > _MOST_FUSED_CHECKS else scores
+
+
 def _with_total(rows: DataFrame, keep: Sequence[str], scores: Mapping[str, str]) -> DataFrame:
     chosen = rows.selectExpr(*map(quoted, keep), *(f"{score} AS {name}" for name, score in scores.items()))
     return chosen.selectExpr("*", f"{_sum_of(list(scores))} AS {TOTAL}")

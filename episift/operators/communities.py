@@ -33,7 +33,7 @@ def find_communities(edges: DataFrame, max_greedy: int = MAX_GREEDY_COMMUNITIES)
         modularity = reached
         arcs = materialize(_contracted(arcs, levels[-1]))
         if arcs.select("node").distinct().count() <= max_greedy:
-            levels.append(Lookup.of(materialize(_merge_greedily(arcs))))
+            levels.append(Lookup.stored(_merge_greedily(arcs)))
             break
 
     membership = levels[0].table
@@ -46,7 +46,7 @@ def find_communities(edges: DataFrame, max_greedy: int = MAX_GREEDY_COMMUNITIES)
 def _sweep_until_settled(arcs: DataFrame, total: float) -> tuple[DataFrame, float]:
     """Start with every node alone and sweep while that pays. Returns the best membership and its modularity."""
     alone = arcs.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
-    state = Lookup.of(materialize(alone))
+    state = Lookup.stored(alone)
     best, best_modularity = state.table, -1.0
     while True:
         moved, modularity = materialize_measuring(_sweep(arcs, state, total), "coalesce(sum(modularity), 0)")

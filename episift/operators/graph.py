@@ -29,9 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in itertools.count():
         stars = materialize(_as_stars(edges, step))
         ends = stars.selectExpr("explode(array(a, b)) AS node", "b AS hub")
-        merge = materialize(ends.groupBy("node").agg(F.expr(f"min_by(hub, xxhash64({step}, hub)) AS leader")))
-        merges.append(merge)
-        leaders = Lookup.of(merge)
+        leaders = Lookup.stored(ends.groupBy("node").agg(F.expr(f"min_by(hub, xxhash64({step}, hub)) AS leader")))
+        merges.append(leaders)
         for end in ("a", "b"):
             stars = leaders.renamed({"node": end, "leader": f"leader_{end}"}).join(stars, [end])
         between_leaders = stars.selectExpr("leader_a AS a", "leader_b AS b").where("a <> b").distinct()
@@ -41,9 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for merge in reversed(merges):
-        later = Lookup.of(labels.toDF("leader", "final_leader")).join(merge, ["leader"])
-        labels = materialize(later.selectExpr("node", "coalesce(final_leader, leader) AS leader"))
-    return with_group_stats(labels, ["leader"], {"component": F.min("node")}, "node").drop("leader")
+        later = labels.renamed({"leader": "final_leader", "node": "leader"}).join(merge.table, ["leader"])
+        labels = Lookup.stored(later.selectExpr("node", "coalesce(final_leader, leader) AS leader"))
+    return with_group_stats(labels.table, ["leader"], {"component": F.min("node")}).drop("leader")
 
 
 def _as_stars(edges: DataFrame, step: int) -> DataFrame:

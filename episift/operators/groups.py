@@ -1,7 +1,8 @@
 """Per-group work that stays balanced when one key holds a large share of the rows.
 
 Ordinary groups get a plain window and a single shuffle. Hot groups, such as a placeholder patient
-id, are set apart and get the same results from :mod:`episift.operators.slices`.
+id, are set apart: their aggregates are combined before the shuffle and joined back, and their
+ordered results come from :mod:`episift.operators.slices`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from episift.operators import slices, windows
+from episift.operators.joins import Lookup
 from episift.operators.skew import pieces_per_key
 from episift.sources.folders import materialize
 
@@ -24,11 +26,15 @@ class Groups:
         """Bring ordinary groups together, so that later steps on finer keys share one shuffle."""
         return rows if self.are_hot else rows.repartition(*keys)
 
-    def with_stats(self, rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], row_id: str) -> DataFrame:
-        """Add aggregates of each row's group. ``row_id`` is a column that tells rows apart."""
-        if self.are_hot:
-            return slices.with_group_stats(materialize(rows), keys, stats, row_id)
-        return windows.with_group_stats(rows, keys, stats)
+    def with_stats(
+        self, rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], like: DataFrame | None = None
+    ) -> DataFrame:
+        """Add aggregates of each row's group. ``like`` may be an earlier, cheaper form of the same rows."""
+        if not self.are_hot:
+            return windows.with_group_stats(rows, keys, stats)
+        like = rows if like is None else like
+        per_key = like.groupBy(*keys).agg(*(stat.alias(name) for name, stat in stats.items()))
+        return Lookup.stored(per_key).join(rows, keys, like=like)
 
     def with_row_number(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
         """Number each group's rows from 1 by ``order``, which must be unique within a group."""
@@ -57,9 +63,9 @@ def per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, G
     return ordinary.unionByName(work(rows.where(pieces > 1), Groups(are_hot=True)))
 
 
-def with_group_stats(rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], row_id: str) -> DataFrame:
+def with_group_stats(rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
     """Add aggregates of each row's group, whatever its size."""
-    return per_group(rows, keys, lambda part, groups: groups.with_stats(part, keys, stats, row_id))
+    return per_group(rows, keys, lambda part, groups: groups.with_stats(part, keys, stats))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:

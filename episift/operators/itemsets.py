@@ -30,7 +30,7 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
         counts = holders.groupBy(*members).count().where(f"count >= {min_count}").withColumn("set_size", F.lit(size))
         if size == max_size:
             break
-        levels.append(Lookup.of(materialize(counts)))
+        levels.append(Lookup.stored(counts))
         holders = levels[-1].join(holders, members, "left_semi")
         holders = holders.selectExpr(*members, "slice(rest, place + 2, size(rest)) AS rest")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from episift import settings
 from episift.functions.sql_text import listed, quoted
 from episift.operators.skew import pieces_per_key
+from episift.sources.folders import materialize_measuring
 
 _SALT = "_salt"
 _FIXED_WIDTH = {"boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp"}
@@ -22,14 +23,14 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", skew_like: DataFrame | None = None
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows``, repeating only its partners in ``other``.
 
     The salt is a hash of the whole row, so a retried task sends every row to the same place. Hot
-    keys are looked for in ``skew_like``, if there is a table with the same keys that is cheaper to read.
+    keys are looked for in ``like``, if there is a table with the same keys that is cheaper to read.
     """
-    pieces = pieces_per_key(rows if skew_like is None else skew_like, keys)
+    pieces = pieces_per_key(rows if like is None else like, keys)
     if pieces is None:
         return join_on(rows, other, keys, how)
     salted = rows.withColumn(_SALT, F.pmod(F.expr(f"hash({listed(rows.columns)})"), pieces))
@@ -37,14 +38,6 @@ def salted_join(
     return join_on(salted, repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The memory that the table's rows take, counted in one pass over them."""
-    sizes = [f"{16 + 8 * len(table.columns)}L"] + [
-        f"coalesce(octet_length(string({quoted(name)})), 0)" for name, kind in table.dtypes if kind not in _FIXED_WIDTH
-    ]
-    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A table that many rows are matched against: broadcast if measured small, else salted."""
@@ -54,15 +47,32 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Measure ``table``. It is read again by each join, so store it first if it is costly."""
-        return cls(table, measured_bytes(table) <= settings.broadcast_bytes(table.sparkSession))
+        """Measure a table that is cheap to read again."""
+        return cls(table, table.selectExpr(_fits_broadcast(table)).first()[0])
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> "Lookup":
+        """Compute a table once into scratch space, measuring it on the way."""
+        return cls(*materialize_measuring(table, _fits_broadcast(table)))
 
     def renamed(self, names: Mapping[str, str]) -> "Lookup":
         """The same lookup under other column names, without measuring it again."""
         return replace(self, table=self.table.withColumnsRenamed(dict(names)))
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """Join ``rows``, as the left side, with the lookup table."""
+    def where(self, condition: str) -> "Lookup":
+        """Part of the lookup, without measuring it again."""
+        return replace(self, table=self.table.where(condition))
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None) -> DataFrame:
+        """Join ``rows``, as the left side, with the lookup table. For ``like``, see :func:`salted_join`."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), keys, how)
-        return salted_join(rows, self.table, keys, how)
+        return salted_join(rows, self.table, keys, how, like)
+
+
+def _fits_broadcast(table: DataFrame) -> str:
+    """The aggregate that says whether the memory taken by the table's rows is within the limit."""
+    sizes = [f"{16 + 8 * len(table.columns)}L"] + [
+        f"coalesce(octet_length(string({quoted(name)})), 0)" for name, kind in table.dtypes if kind not in _FIXED_WIDTH
+    ]
+    return f"coalesce(sum({' + '.join(sizes)}), 0) <= {settings.broadcast_bytes(table.sparkSession)}"

@@ -3,123 +3,141 @@
 The sort order is cut into slices of similar size. Each slice gets an ordinary window, and what
 it needs from the slices before it comes from a table with at most one row per slice, which is
 broadcast. The cut points are constants in the plan, so a row's slice follows from its own values:
-every pass and every retried task agree on it. They only balance the work; any choice of cut
-points gives the same result.
+every pass and every retried task agree on it, which ``repartitionByRange`` does not promise. They
+only balance the work; any choice of cut points gives the same result.
 
 All orders are ascending with nulls last. The input is read several times, though only in the
 columns that order it, so it should be a stored table or cheap to compute.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
-import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from episift import settings
 from episift.functions.sql_text import quoted
 from episift.operators.joins import join_on
 from episift.operators.windows import ascending, previous_name
 
-# Bounds the cut points, and with them everything that this module collects or broadcasts.
-MAX_CUTS = 50_000
-_DRAWS_PER_CUT = 10
+# These bound everything that this module collects or broadcasts, whatever the size of the table.
+MAX_CUTS = 2**16 - 1
+MAX_DRAWN_KEYS = 500_000
 
-_SLICE = "_slice"
-_SORT_KEY = "_sort_key"
-_CARRIED = "_carried"
+_CUTS_PER_TASK = 2
+_DRAWS_PER_CUT = 100
+_HELPERS = ("_slice", "_task", "_carried")
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 by ``order``, which must be unique within a group."""
-    sliced = _with_slice(rows, [*keys, *order])
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.groupBy(_SLICE, *keys).agg(F.sum(F.count("*")).over(earlier_slices).alias(_CARRIED))
-    within_slice = Window.partitionBy(_SLICE, *keys).orderBy(*ascending(order))
-    numbered = _with_carried(sliced.withColumn(name, F.row_number().over(within_slice)), carried, keys)
-    return numbered.withColumn(name, F.expr(f"{quoted(name)} + coalesce({_CARRIED}, 0)")).drop(_SLICE, _CARRIED)
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Number each group's rows from 1 by ``order``, which must be unique within a group.
+
+    ``like`` may give the same rows' keys and order more cheaply than ``rows``, which is then read once.
+    """
+    like = rows if like is None else like
+    slicing = _Slicing(like, [*keys, *order])
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slicing.label(like).groupBy("_slice", *keys).agg(F.sum(F.count("*")).over(earlier_slices).alias("_carried"))
+    within_slice = Window.partitionBy("_task", "_slice", *keys).orderBy(*ascending(order))
+    numbered = _with_carried(slicing.distribute(rows).withColumn(name, F.row_number().over(within_slice)), carried, keys)
+    return numbered.withColumn(name, F.expr(f"{quoted(name)} + coalesce(_carried, 0)")).drop(*_HELPERS)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous_<column>`` from the row before, by ``order``, which must be unique within a group."""
-    sliced = _with_slice(rows, [*keys, *order])
+    slicing = _Slicing(rows, [*keys, *order])
     values = F.struct(*columns)
-    last_of_slice = F.max_by(values, _sort_key(order))
-    across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    carried = sliced.groupBy(_SLICE, *keys).agg(F.lag(last_of_slice).over(across_slices).alias(_CARRIED))
-    within_slice = Window.partitionBy(_SLICE, *keys).orderBy(*ascending(order))
-    lagged = _with_carried(sliced.withColumn("_before", F.lag(values).over(within_slice)), carried, keys)
-    previous = {previous_name(name): F.expr(f"coalesce(_before, {_CARRIED}).{quoted(name)}") for name in columns}
-    return lagged.withColumns(previous).drop(_SLICE, _CARRIED, "_before")
+    last_of_slice = F.max_by(values, F.expr(_sort_key(order)))
+    across_slices = Window.partitionBy(*keys).orderBy("_slice")
+    carried = slicing.label(rows).groupBy("_slice", *keys).agg(F.lag(last_of_slice).over(across_slices).alias("_carried"))
+    within_slice = Window.partitionBy("_task", "_slice", *keys).orderBy(*ascending(order))
+    lagged = _with_carried(slicing.distribute(rows).withColumn("_before", F.lag(values).over(within_slice)), carried, keys)
+    previous = {previous_name(name): F.expr(f"coalesce(_before, _carried).{quoted(name)}") for name in columns}
+    return lagged.withColumns(previous).drop("_before", *_HELPERS)
 
 
-def with_group_stats(
-    rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], row_id: str, rank_name: str | None = None
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], name: str, row_id: str, stats: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Add aggregates of each row's group and, as ``rank_name``, 1 plus the rows whose keys sort earlier.
+    """Add 1 plus the number of rows whose keys sort earlier and, in the same shuffle, aggregates over equal keys.
 
-    A group large enough to matter is all but certain to become a cut point, which gives it a slice
+    A key common enough to matter is all but certain to become a cut point, which gives it a slice
     to itself. It then takes its values from the per-slice summary and needs no window, so its rows
     are spread by ``row_id``. Other slices hold whole, small groups.
     """
-    sliced = _with_slice(rows, keys)
-    of_slice = {name: f"_slice_{name}" for name in stats}
-    summary = _slice_summary(sliced, F.count("*"), [stat.alias(of_slice[name]) for name, stat in stats.items()])
-    single_group = f"{_SLICE} % 2 = 1"
-    spread = sliced.withColumn("_spread", F.expr(f"if({single_group}, {quoted(row_id)}, NULL)"))
-    within_slice = Window.partitionBy(_SLICE, "_spread").orderBy(*ascending(keys))
-    same_group = within_slice.rangeBetween(Window.currentRow, Window.currentRow)
-
-    local = {name: stat.over(same_group) for name, stat in stats.items()}
-    final = {name: F.expr(f"if({single_group}, {quoted(of_slice[name])}, {quoted(name)})") for name in stats}
-    if rank_name:
-        local[rank_name] = F.rank().over(within_slice)
-        final[rank_name] = F.expr(f"{quoted(rank_name)} + {_CARRIED}")
-    joined = join_on(spread.withColumns(local), F.broadcast(summary), [_SLICE], "left")
-    return joined.withColumns(final).drop(_SLICE, _CARRIED, "_spread", *of_slice.values())
-
-
-def _sort_key(columns: Sequence[str]) -> Column:
+    stats = stats or {}
+    slicing = _Slicing(rows, keys)
+    of_slice = {column: f"_slice_{column}" for column in stats}
+    summary = _summary(slicing.label(rows), [stat.alias(of_slice[column]) for column, stat in stats.items()])
+
+    within_slice = Window.partitionBy("_task", "_slice").orderBy(*ascending(keys))
+    same_key = within_slice.rangeBetween(Window.currentRow, Window.currentRow)
+    local = {name: F.rank().over(within_slice)} | {column: stat.over(same_key) for column, stat in stats.items()}
+    final = {name: F.expr(f"{quoted(name)} + _carried")} | {
+        column: F.expr(f"if(_slice % 2 = 1, {quoted(of_slice[column])}, {quoted(column)})") for column in stats
+    }
+    windowed = slicing.distribute(rows, spread_cut_points_by=row_id).withColumns(local)
+    joined = join_on(windowed, F.broadcast(summary), ["_slice"], "left")
+    return joined.withColumns(final).drop(*_HELPERS, *of_slice.values())
+
+
+class _Slicing:
+    """Cut points at estimated quantiles of some columns."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._key = _sort_key(columns)
+        self._tasks = min(MAX_CUTS, settings.shuffle_partitions(rows.sparkSession))
+        keys = rows.select(*columns)
+        pieces = min(MAX_CUTS + 1, _CUTS_PER_TASK * self._tasks)
+        share = min(1.0, min(MAX_DRAWN_KEYS, pieces * _DRAWS_PER_CUT) / max(1, keys.count()))
+        drawn = keys.sample(share, seed=0).selectExpr("*", f"to_json({self._key}) AS _json").toArrow()
+        in_order = drawn.sort_by([(name, "ascending") for name in columns])["_json"].to_pylist()
+        quantiles = (in_order[len(in_order) * piece // pieces] for piece in range(1, pieces) if in_order)
+        self._cuts = list(dict.fromkeys(quantiles))
+        self._key_type = keys.selectExpr(self._key).dtypes[0][1]
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: odd for rows equal to a cut point, even for rows between two.
+
+        This is a binary search written out step by step, as a loop over a lambda is not compiled.
+        """
+        depth = len(self._cuts).bit_length()
+        tried = {f"_cuts{step}": self._cuts[2 ** (depth - step - 1) - 1 :: 2 ** (depth - step)] for step in range(depth)}
+        constants = {
+            name: F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self._key_type}>")
+            for name, cuts in (tried | {"_cuts": self._cuts}).items()
+        }
+        steps = {"_key": f"cast({self._key} AS {self._key_type})", "_at0": "0"} | {
+            f"_at{step + 1}": f"2 * _at{step} + if(get(_cuts{step}, _at{step}) <= _key, 1, 0)" for step in range(depth)
+        }
+        found = f"2 * _at{depth} - if(get(_cuts, _at{depth} - 1) = _key, 1, 0) AS _slice"
+        searched = rows.withColumns(constants).selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()), found)
+        return searched.drop(*constants, *steps)
+
+    def distribute(self, rows: DataFrame, spread_cut_points_by: str | None = None) -> DataFrame:
+        """Label the rows and give each ``_task`` a run of neighbouring slices."""
+        task = f"bigint(_slice) * {self._tasks} DIV {2 * len(self._cuts) + 2}"
+        if spread_cut_points_by:
+            task = f"if(_slice % 2 = 1, pmod(hash({quoted(spread_cut_points_by)}), {self._tasks}), {task})"
+        return self.label(rows).withColumn("_task", F.expr(f"int({task})")).repartitionById(self._tasks, "_task")
+
+
+def _sort_key(columns: Sequence[str]) -> str:
     """A struct that compares as the columns do with nulls last."""
     parts = (f"{quoted(name)} IS NULL AS n{place}, {quoted(name)} AS v{place}" for place, name in enumerate(columns))
-    return F.expr(f"struct({', '.join(parts)})")
-
-
-def _with_slice(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the slice number: odd for rows equal to a cut point, even for rows between two."""
-    keyed = rows.withColumn(_SORT_KEY, _sort_key(columns))
-    cuts, cut_count = _cut_points(keyed.select(_SORT_KEY))
-    key = F.col(_SORT_KEY)
-    halving_steps = ", ".join(str(2**power) for power in reversed(range(max(1, cut_count.bit_length()))))
-    binary_search = F.aggregate(
-        F.expr(f"array({halving_steps})"),
-        F.lit(-1),
-        lambda last, step: F.when(F.get(cuts, last + step) <= key, last + step).otherwise(last),
-        lambda last: last * 2 + F.when(F.get(cuts, last) == key, 1).otherwise(2),
-    )
-    return keyed.withColumn(_SLICE, binary_search).drop(_SORT_KEY)
-
-
-def _cut_points(sort_keys: DataFrame) -> tuple[Column, int]:
-    """A constant, ordered array of distinct keys that estimate the quantiles, and its length."""
-    wanted = min(MAX_CUTS, 8 * settings.shuffle_partitions(sort_keys.sparkSession))
-    drawn = sort_keys.sample(min(1.0, wanted * _DRAWS_PER_CUT / max(1, sort_keys.count())), seed=0)
-    in_order = drawn.selectExpr(f"transform(sort_array(collect_list({_SORT_KEY})), key -> to_json(key))").first()[0]
-    cuts = list(dict.fromkeys(in_order[_DRAWS_PER_CUT // 2 :: _DRAWS_PER_CUT]))[:MAX_CUTS]
-    parsed = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sort_keys.schema[_SORT_KEY].dataType))
-    return F.sort_array(parsed), len(cuts)
-
-
-def _slice_summary(sliced: DataFrame, amount: Column, stats: Sequence[Column]) -> DataFrame:
-    """One row per slice, with ``stats`` and the total ``amount`` of the slices before it."""
-    summary = sliced.groupBy(_SLICE).agg(amount.alias(_CARRIED), *stats).toArrow().sort_by(_SLICE)
-    amounts = summary[_CARRIED].fill_null(0).to_pylist()
-    totals_before = pa.array(list(accumulate(amounts, initial=0))[:-1], pa.int64())
-    return sliced.sparkSession.createDataFrame(summary.set_column(1, _CARRIED, totals_before))
+    return f"struct({', '.join(parts)})"
+
+
+def _summary(labelled: DataFrame, stats: Sequence[Column]) -> DataFrame:
+    """One row per slice, with ``stats`` and the number of rows in the slices before it."""
+    summary = labelled.groupBy("_slice").agg(F.count("*").alias("_rows"), *stats).toArrow().sort_by("_slice")
+    rows_before = pc.subtract(pc.cumulative_sum(summary["_rows"]), summary["_rows"])
+    return labelled.sparkSession.createDataFrame(summary.set_column(1, "_carried", rows_before))
 
 
 def _with_carried(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only the group that reaches into a slice from the one before carries anything: one row per slice."""
-    return join_on(rows, F.broadcast(carried.where(f"{_CARRIED} IS NOT NULL")), [_SLICE, *keys], "left")
+    return join_on(rows, F.broadcast(carried.where("_carried IS NOT NULL")), ["_slice", *keys], "left")

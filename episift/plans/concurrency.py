@@ -1,21 +1,28 @@
 """Running a job's independent Spark actions side by side, so that small ones leave no cores idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(function, *arguments)``. The block ends when all calls have, raising the first failure.
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Wait for all steps, then return their results in order or raise the first failure.
-
-    The steps inherit the caller's job group and scratch scope.
+    The calls inherit the caller's job group and scratch scope.
     """
+    started: list[Future] = []
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+
+        def start(function: Callable, *arguments, **options) -> Future:
+            in_caller_context = inheritable_thread_target(spark)(function)
+            started.append(pool.submit(copy_context().run, in_caller_context, *arguments, **options))
+            return started[-1]
+
+        yield start
+    for call in started:
+        call.result()

@@ -2,16 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from episift.sources.output import Update
 
 _log = logging.getLogger("episift")
 
 
-def store_findings(update: Update, name: str, findings: DataFrame) -> DataFrame:
-    """Store rows that need someone's attention, log how many there are, and return them as stored."""
-    stored = update.replace(name, findings)
-    if count := stored.count():
-        _log.warning("%s: %d rows", name, count)
-    return stored
+def store_findings(update: Update, name: str, findings: DataFrame) -> None:
+    """Store rows that need someone's attention as a table, and log how many there are."""
+    written = Observation()
+    update.replace(name, findings.observe(written, F.expr("count(*) AS rows")))
+    if written.get["rows"]:
+        _log.warning("%s: %d rows", name, written.get["rows"])

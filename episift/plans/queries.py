@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from episift.codes.counts import roll_up
-from episift.codes.fields import BY_WEEK, BY_YEAR, FULL_WIDTH_FIELDS, with_time_parts
+from episift.codes.fields import BY_WEEK, BY_YEAR, FULL_WIDTH_FIELDS
 from episift.functions.dates import is_before
 from episift.maternity.episodes import EPISODE_KEY
 from episift.maternity.scoring import Scoring
@@ -57,7 +57,7 @@ def code_analysis_year_job(spark: SparkSession, data_dir: str, output_dir: str |
 
 def code_analysis_week_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The twelve code reports of ``admission_records`` by provider and week, stored, exported and stacked."""
-    records = with_time_parts(read_table(spark, data_dir, "admission_records"))
+    records = read_table(spark, data_dir, "admission_records")
     analysis, folder = CodeAnalysis(grouping=BY_WEEK), output_location(spark, output_dir)
     tables = code_analysis.run_code_analysis(records, folder, f"{folder}/exports", analysis)
     return code_analysis.stacked_reports(tables, analysis)
@@ -158,7 +158,7 @@ def scoring_csv_job(
     files = _submitted_files(spark, data_dir, csv_layouts.MATERNITY)
     tables = quality_scoring.run_scoring_on_csv(spark, files, output_location(spark, output_dir), Scoring(weights))
     scores, factors = tables.read(quality_scoring.SCORES), tables.read(quality_scoring.YEARLY_FACTORS)
-    return quality_scoring.score_summary(scores, factors, list(EPISODE_KEY))
+    return quality_scoring.score_summary(scores, factors, EPISODE_KEY)
 
 
 def dq_research_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

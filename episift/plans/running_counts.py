@@ -1,7 +1,6 @@
 """Reports that grow by adding each delivery's counts, without going back to earlier records."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from episift.codes.counts import codes_long
 from episift.codes.fields import PROVIDER, STANDARD_FIELDS, delivered_once, with_time_parts
 from episift.operators.joins import join_on
-from episift.plans.concurrency import run_together
+from episift.plans.concurrency import in_background
 from episift.plans.deliveries import merge_once, with_change_note
 from episift.sources.folders import materialize
 from episift.sources.output import Tables, Update
@@ -47,11 +46,9 @@ def add_code_counts(update: Update, name: str, admissions: DataFrame, time: Sequ
     additions = uses.groupBy(*key).agg(
         F.expr("sum(count) AS occurrences"), F.expr("count_if(known IS NULL) AS frequency")
     )
-    writes = [
-        partial(add_to_table, update, name, additions, key),
-        partial(update.append, providers, uses.where("known IS NULL").select(*key, PROVIDER)),
-    ]
-    run_together(admissions.sparkSession, writes)
+    with in_background(admissions.sparkSession) as start:
+        start(add_to_table, update, name, additions, key)
+        start(update.append, providers, uses.where("known IS NULL").select(*key, PROVIDER))
 
 
 def merge_admissions(delivery: DataFrame, output_dir: str, delivery_name: str) -> Tables:
@@ -63,10 +60,8 @@ def merge_admissions(delivery: DataFrame, output_dir: str, delivery_name: str) -
         if COUNTED_ADMISSIONS in update:
             admissions = admissions.join(update.read(COUNTED_ADMISSIONS), "admission_id", "left_anti")
         admissions = materialize(admissions)
-        writes = [
-            partial(add_code_counts, update, YEARLY_CODE_REPORT, admissions, ["year"]),
-            partial(update.append, COUNTED_ADMISSIONS, admissions.select("admission_id")),
-        ]
-        run_together(spark, writes)
+        with in_background(spark) as start:
+            start(add_code_counts, update, YEARLY_CODE_REPORT, admissions, ["year"])
+            start(update.append, COUNTED_ADMISSIONS, admissions.select("admission_id"))
 
     return merge_once(spark, output_dir, delivery_name, merge)

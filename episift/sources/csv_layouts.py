@@ -5,12 +5,13 @@ quotes doubled. An empty unquoted field is null, and an empty quoted one is empt
 kept as it is, integers may be signed or padded with spaces, and dates are ``dd/MM/yyyy``.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, StructType
+from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructField, StructType
 
 from episift.functions.dates import day_first_date
 from episift.functions.sql_text import literal
@@ -35,6 +36,11 @@ class Layout:
         """The names of the fields of one type."""
         return [field.name for field in self.schema if field.dataType == data_type]
 
+    def with_code_fields(self, names: Sequence[str]) -> "Layout":
+        """The layout of an extract that ends in these code fields instead of the usual five."""
+        leading = [field for field in self.schema if not field.name.startswith(("diag_", "oper_"))]
+        return replace(self, schema=StructType(leading + [StructField(name, StringType()) for name in names]))
+
 
 PATIENT = Layout("patient", schemas.PATIENT_RECORD)
 ADMISSION = Layout("admission", schemas.ADMISSION_RECORD)

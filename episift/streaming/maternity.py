@@ -1,7 +1,5 @@
 """Maternity episodes checked, watched and corrected as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from episift.operators.checks import Score, failed_check_count, level_total
 from episift.operators.groups import per_group
 from episift.operators.joins import Lookup
 from episift.plans import corrections
-from episift.plans.concurrency import run_together
+from episift.plans.concurrency import in_background
 from episift.sources.folders import materialize
 from episift.sources.output import OutputFolder, Update
 from episift.streaming.sink import StreamJob
@@ -35,8 +33,9 @@ def record_checks(feed: DataFrame, scoring: Scoring = Scoring()) -> StreamJob:
 
     def merge(update: Update, batch: DataFrame) -> None:
         batch = materialize(batch)
-        appends = [partial(update.append, table, batch.where(f"route = '{name}'")) for name, table in ROUTES.items()]
-        run_together(batch.sparkSession, appends)
+        with in_background(batch.sparkSession) as start:
+            for name, table in ROUTES.items():
+                start(update.append, table, batch.where(f"route = '{name}'"))
 
     return StreamJob(check_records(feed, checks).withColumns(sums).withColumn("route", route), merge)
 
@@ -52,7 +51,7 @@ def birth_interval_alerts(feed: DataFrame) -> StreamJob:
 
     def merge(update: Update, births: DataFrame) -> None:
         update.append(BIRTH_HISTORY, births)
-        mothers = Lookup.of(materialize(births.select(MOTHER).distinct()))
+        mothers = Lookup.stored(births.select(MOTHER).distinct())
         histories = mothers.join(update.read(BIRTH_HISTORY), [MOTHER], "left_semi")
         alerts = (
             per_group(histories, [MOTHER], with_birth_interval)

@@ -1,11 +1,11 @@
 """Taking in the lines of submitted CSV files as they arrive."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episift.plans.concurrency import run_together
+from episift.plans.concurrency import in_background
 from episift.plans.loading import QUARANTINE
 from episift.plans.running_counts import add_to_table
 from episift.sources.csv_layouts import LAYOUTS, Layout, accepted, lines_of, parse_lines, rejected
@@ -28,12 +28,15 @@ def _route_lines(update: Update, lines: DataFrame) -> None:
         return parsed.drop(*layout.schema.names).withColumn("layout", F.lit(layout.name))
 
     spark, key = lines.sparkSession, ["file_name", "layout"]
-    judged = reduce(DataFrame.union, run_together(spark, [partial(take_in, layout) for layout in LAYOUTS]))
+    with in_background(spark) as start:
+        per_layout = [start(take_in, layout) for layout in LAYOUTS]
+    judged = reduce(DataFrame.union, (call.result() for call in per_layout))
     receipts = (
         judged.selectExpr(*key, "if(reason IS NULL, 'accepted', 'rejected') AS fate")
         .union(lines.where("line_no = 1").selectExpr(*key, "'header_lines'"))
         .groupBy(*key)
         .agg(*(F.expr(f"count_if(fate = '{fate}') AS {fate}") for fate in ("header_lines", "accepted", "rejected")))
     )
-    writes = [partial(update.append, QUARANTINE, rejected(judged)), partial(add_to_table, update, RECEIPTS, receipts, key)]
-    run_together(spark, writes)
+    with in_background(spark) as start:
+        start(update.append, QUARANTINE, rejected(judged))
+        start(add_to_table, update, RECEIPTS, receipts, key)

@@ -14,6 +14,9 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tiny inputs never repay the optimising compiler or the capture of call sites.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -31,6 +34,7 @@ def crowded_spark(spark):
     session.conf.set(settings.HOT_GROUP_MIN_ROWS, "1")
     session.conf.set(settings.BROADCAST_BYTES, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
