@@ -4,12 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from episift.codes import queries as code_queries
-from episift.codes.fields import BY_WEEK, BY_YEAR, CodeFields
+from episift.codes.fields import BY_ISO_WEEK, BY_WEEK, BY_YEAR, CodeFields
 from episift.duplicates import queries as duplicate_queries
 from episift.duplicates.families import HEALTH_FAMILY, FamilyRule
 from episift.learning import queries as learning_queries
@@ -24,10 +23,11 @@ from episift.plans import queries as job_queries
 from episift.settings import build_session
 from episift.sources.csv_files import CsvFiles
 from episift.sources.output import OutputFolder, Tables
+from episift.sources.positions import with_file_position
 from episift.streaming import queries as stream_queries
 
 _QUERY_MODULES = (job_queries, duplicate_queries, maternity_queries, code_queries, stream_queries, learning_queries)
-_GROUPINGS = {"year": BY_YEAR, "week": BY_WEEK, "iso-week": replace(BY_WEEK, week_year="iso")}
+_GROUPINGS = {"year": BY_YEAR, "week": BY_WEEK, "iso-week": BY_ISO_WEEK}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -56,9 +56,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(name, *tables.paths(name), sep="\t")
 
 
+def _read_numbered(spark: SparkSession, location: str, row_id: str) -> DataFrame:
+    """Parquet rows with a unique ``row_id``: their own, or else their position in the files."""
+    rows = spark.read.parquet(location)
+    return rows if row_id in rows.columns else with_file_position(rows, row_overall=row_id)
+
+
 def _deduplicate(spark: SparkSession, options: argparse.Namespace) -> Tables:
     rule = FamilyRule(options.key, options.row_id, options.fields)
-    return deduplication.run_deduplication(spark.read.parquet(options.input), options.output, rule, options.ties)
+    records = _read_numbered(spark, options.input, rule.row_id)
+    return deduplication.run_deduplication(records, options.output, rule, options.ties)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -66,7 +73,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> Tables:
     if options.csv:
         files = CsvFiles(options.input)
         return quality_scoring.run_scoring_on_csv(spark, files, options.output, scoring, options.strict)
-    return quality_scoring.run_scoring(spark.read.parquet(options.input), options.output, scoring, options.strict)
+    episodes = _read_numbered(spark, options.input, "source_row")
+    return quality_scoring.run_scoring(episodes, options.output, scoring, options.strict)
 
 
 def _analyse_codes(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -104,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     dedup = job("dedup", _deduplicate, "flag duplicate records", "Parquet records")
     dedup.add_argument("--key", nargs="+", default=HEALTH_FAMILY.key, help="columns that duplicates agree in")
     dedup.add_argument("--fields", nargs="+", default=HEALTH_FAMILY.fields, help="columns to keep and count as filled")
-    dedup.add_argument("--row-id", default=HEALTH_FAMILY.row_id, help="unique column that decides which row is first")
+    dedup.add_argument("--row-id", default=HEALTH_FAMILY.row_id, help="unique column that orders rows; added if absent")
     dedup.add_argument("--ties", choices=["all", "first"], default="all", help="which equally filled rows to flag")
 
     score = job("score", _score, "score the quality of maternity episodes", "Parquet episodes, or CSV files")

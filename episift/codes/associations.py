@@ -45,8 +45,9 @@ def diagnosis_operation_lift(records: DataFrame, fields: CodeFields, min_episode
     """How often each operation comes with each diagnosis, and how far that exceeds its overall rate."""
     pairs = (
         records.select(code_set(fields.diagnoses).alias("diagnoses"), code_set(fields.operations).alias("operations"))
-        .withColumn("oper_code", F.explode("operations"))
-        .withColumn("diag_code", F.explode("diagnoses"))
+        .withColumn("oper_code", F.explode_outer("operations"))
+        .withColumn("diag_code", F.explode_outer("diagnoses"))
+        .where("diag_code IS NOT NULL AND oper_code IS NOT NULL")
         .groupBy("diag_code", "oper_code")
         .agg(F.count("*").alias("episodes"))
         .where(f"episodes >= {min_episodes}")
@@ -65,7 +66,7 @@ def frequent_code_sets(
 ) -> DataFrame:
     """The sets of two to ``max_size`` codes held by at least a share, and at least a number, of the records."""
     threshold = max(min_episodes, math.ceil(min_share * records.count()))
-    baskets = on_all_cores(records).select(code_set(fields))
+    baskets = records.select(code_set(fields))
     members = (f"code_{place}" for place in range(1, max_size + 1))
     return frequent_sets(baskets, threshold, max_size).toDF(*members, "set_size", "episodes")
 
@@ -83,7 +84,8 @@ def network_components(
         .where(f"together >= {min_records}")
         .join(codes, "code")
         .join(codes.toDF("other_code", "other_holders"), "other_code")
-        .where(f"together * {min_overlap.denominator} >= (holders + other_holders - together) * {min_overlap.numerator}")
+        .withColumn("either", F.expr("holders + other_holders - together"))
+        .where(f"together * {min_overlap.denominator} >= either * {min_overlap.numerator}")
         .select("code", "other_code")
     )
     degrees = links.selectExpr("explode(array(code, other_code)) AS code").groupBy("code").count()

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episift.codes.counts import codes_long, roll_up
+from episift.codes.counts import codes_long
 from episift.codes.fields import PROVIDER, CodeFields
 from episift.codes.usage import codes_by_kind
 from episift.functions.text import ascii_upper
 from episift.operators.graph import ancestor_chains
 from episift.operators.joins import Lookup
+from episift.operators.sums import roll_up
 
 
 def invalid_codes(records: DataFrame, fields: CodeFields, catalog: DataFrame) -> DataFrame:

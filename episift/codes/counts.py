@@ -2,6 +2,9 @@
 
 Each is taken once at the finest grain, in one scan and one shuffle. All measures add up, so
 coarser grains are sums of that result and never go back to the records.
+
+Array columns are opened with ``explode_outer``: for a plain ``explode`` the optimiser adds a filter
+on the array's size, which builds the array twice more for every row.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +17,8 @@ from episift.codes.fields import Grouping
 from episift.functions.codes import code_set, distinct_values, non_empty_codes
 from episift.functions.fields import any_null, filled_count
 from episift.functions.sql_text import listed, literal, quoted
+from episift.operators.skew import on_all_cores
+from episift.operators.sums import roll_up
 
 FrequencyMode = Literal["distinct", "occurrence"]
 
@@ -25,7 +30,8 @@ def codes_long(records: DataFrame, fields: Sequence[str], keep: Sequence[str]) -
 
 def codes_held(records: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per record and different non-empty ``code`` in it."""
-    return records.select(*keep, F.explode(F.array_distinct(non_empty_codes(fields))).alias("code"))
+    sets = records.select(*keep, F.array_distinct(non_empty_codes(fields)).alias("codes"))
+    return sets.select(*keep, F.explode_outer("codes").alias("code")).where("code IS NOT NULL")
 
 
 def pairs_held(records: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -81,26 +87,23 @@ def colocated_pairs(records: DataFrame, fields: Sequence[str], groups: Sequence[
 
 def colocated_frequency(records: DataFrame, fields: Sequence[str], groups: Sequence[str]) -> DataFrame:
     """The ``total_occurrences`` of each of :func:`colocated_pairs` in each group."""
-    pairs = colocated_pairs(records, fields, groups)
+    pairs = colocated_pairs(on_all_cores(records), fields, groups)
     return pairs.groupBy(*groups, "code", "other_code").agg(F.count("*").alias("total_occurrences"))
 
 
 def sparseness(records: DataFrame, field_groups: Mapping[str, Sequence[str]], groups: Sequence[str]) -> DataFrame:
     """Per group and ``field_group``, the ``frequency`` of records with each ``num_filled``, zero included."""
-    filled = {name: filled_count(fields) for name, fields in field_groups.items()}
+    filled = (
+        F.struct(F.lit(name).alias("field_group"), filled_count(fields).alias("num_filled"))
+        for name, fields in field_groups.items()
+    )
     return (
-        records.withColumns(filled)
-        .unpivot(list(groups), list(filled), "field_group", "num_filled")
+        records.select(*groups, F.inline(F.array(*filled)))
         .groupBy("field_group", *groups, "num_filled")
         .agg(F.count("*").alias("frequency"))
     )
 
 
-def roll_up(counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sum finer counts up to ``keys``."""
-    return counts.groupBy(*keys).agg(*(F.expr(f"sum({quoted(measure)}) AS {quoted(measure)}") for measure in measures))
-
-
 def at_all_grains(finest: DataFrame, grouping: Grouping, items: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Stack the finest counts of ``items`` with their sums by provider, by time and overall.
 

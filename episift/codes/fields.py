@@ -72,6 +72,7 @@ class Grouping:
 
 BY_YEAR = Grouping(("year",))
 BY_WEEK = Grouping(("week", "year"), date="admission_date")
+BY_ISO_WEEK = Grouping(("week", "year"), date="admission_date", week_year="iso")
 
 
 def with_time_parts(records: DataFrame, date: str = "admission_date", week_year: WeekYear = "calendar") -> DataFrame:
@@ -81,9 +82,3 @@ def with_time_parts(records: DataFrame, date: str = "admission_date", week_year:
     """
     year = {"calendar": F.year, "iso": iso_year}[week_year](date)
     return records.withColumns({"year": year, "month": F.month(date), "week": F.weekofyear(date)})
-
-
-def delivered_once(admissions: DataFrame) -> DataFrame:
-    """Each admission once, however often the feed sent it. On a stream, the ids seen are its state."""
-    # Redeliveries are exact copies, and comparing whole rows lets a batch job hash them instead of sorting.
-    return admissions.dropDuplicates(["admission_id"]) if admissions.isStreaming else admissions.distinct()

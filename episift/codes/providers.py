@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from episift.codes.counts import codes_held, codes_long
 from episift.codes.fields import PROVIDER
-from episift.codes.trends import beside_year_before
+from episift.functions.dates import utc_day
 from episift.operators.similarity import cosine_similarity
+from episift.operators.sums import beside_year_before
 
 _IS_PLACED = f"{PROVIDER} IS NOT NULL AND year IS NOT NULL"
 
@@ -36,7 +37,8 @@ def code_outliers(records: DataFrame, fields: Sequence[str], min_records: int =
 
 def coding_similarity(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The cosine between the code profiles of every two providers that share a code."""
-    profiles = codes_held(records.where(f"{PROVIDER} IS NOT NULL"), fields, [PROVIDER]).groupBy(PROVIDER, "code").count()
+    held = codes_held(records.where(f"{PROVIDER} IS NOT NULL"), fields, [PROVIDER])
+    profiles = held.groupBy(PROVIDER, "code").count()
     return cosine_similarity(profiles).toDF("provider_a", "provider_b", "shared_codes", "cosine")
 
 
@@ -56,3 +58,30 @@ def coding_drift(records: DataFrame, fields: Sequence[str]) -> DataFrame:
             F.expr("count_if(uses = 0) AS codes_dropped"),
         )
     )
+
+
+def delivery_timeliness(admissions: DataFrame) -> DataFrame:
+    """Per provider and year of admission: redeliveries, and the days that records took to arrive.
+
+    Recent weeks of the code reports are incomplete for as long as these delays last. The quantiles
+    are exact; Spark keeps one count per distinct number of days for them.
+    """
+    delays = admissions.select(
+        "admission_id",
+        PROVIDER,
+        F.year("admission_date").alias("year"),
+        F.datediff(utc_day("received_at"), "admission_date").alias("days"),
+    )
+    return (
+        delays.where("year IS NOT NULL")
+        .groupBy(*delays.columns)
+        .count()
+        .groupBy(PROVIDER, "year")
+        .agg(
+            F.expr("count(*) AS admissions"),
+            F.expr("sum(count - 1) AS redeliveries"),
+            F.expr("percentile(days, array(0.5, 0.95))[0] AS median_days"),
+            F.expr("percentile(days, array(0.5, 0.95))[1] AS p95_days"),
+            F.expr("max(days) AS max_days"),
+        )
+    )

@@ -5,7 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from episift.codes import associations, catalog, counts, providers, trends, usage
-from episift.codes.fields import BY_YEAR, FULL_WIDTH_FIELDS, PROVIDER, STANDARD_FIELDS, delivered_once
+from episift.codes.fields import BY_YEAR, FULL_WIDTH_FIELDS, PROVIDER, STANDARD_FIELDS
+from episift.operators.redeliveries import delivered_once
 from episift.sources.tables import read_table
 
 
@@ -116,6 +117,11 @@ def provider_coding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.coding_drift(_records(spark, data_dir), STANDARD_FIELDS.all)
 
 
+def provider_delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each provider's admissions take to arrive, and how often they are sent again."""
+    return providers.delivery_timeliness(read_table(spark, data_dir, "admission_records"))
+
+
 def top_companion_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five codes most often recorded with each code in full-width episodes."""
     return associations.top_companions(_episodes(spark, data_dir), FULL_WIDTH_FIELDS.all)

@@ -177,7 +177,8 @@ FROM profiles a JOIN profiles b USING (code) WHERE a.provider < b.provider GROUP
 
 PROVIDER_DRIFT = f"""{_PLACED},
 shares AS (
-    SELECT healthcare_provider, year, code, count(*) / sum(count(*)) OVER (PARTITION BY healthcare_provider, year) AS share
+    SELECT healthcare_provider, year, code,
+        count(*) / sum(count(*)) OVER (PARTITION BY healthcare_provider, year) AS share
     FROM cells WHERE code <> '' GROUP BY healthcare_provider, year, code),
 earlier AS (SELECT healthcare_provider, year::BIGINT + 1 AS year, code, share AS earlier_share FROM shares)
 SELECT healthcare_provider, year::INT AS year, sum(abs(coalesce(share, 0) - coalesce(earlier_share, 0))) / 2 AS drift,
@@ -186,6 +187,16 @@ FROM shares FULL JOIN earlier USING (healthcare_provider, year, code)
 GROUP BY healthcare_provider, year HAVING count(share) > 0 AND count(earlier_share) > 0
 """
 
+DELIVERY_TIMELINESS = """
+SELECT healthcare_provider, year(admission_date)::INT AS year, count(*) AS admissions,
+    sum(copies - 1)::BIGINT AS redeliveries, median(days) AS median_days, quantile_cont(days, 0.95) AS p95_days,
+    max(days) AS max_days
+FROM (
+    SELECT *, (make_timestamp(epoch_us(received_at))::DATE - admission_date)::INT AS days, count(*) AS copies
+    FROM admission_records WHERE admission_date IS NOT NULL GROUP BY ALL)
+GROUP BY ALL
+"""
+
 TOP_COMPANIONS = f"""{_EPISODES}
 SELECT code, row_number() OVER (PARTITION BY code ORDER BY episodes DESC, other_code)::INT AS companion_rank,
     other_code, episodes, episodes / holders AS share

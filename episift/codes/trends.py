@@ -8,22 +8,11 @@ from pyspark.sql import functions as F
 from episift.codes.counts import codes_held, codes_long, pairs_held
 from episift.codes.fields import PROVIDER
 from episift.functions.dates import iso_year, month_start, week_start
+from episift.operators.sums import beside_year_before
 
 UNKNOWN_YEAR = 1900
 
 
-def beside_year_before(counts: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Put ``previous_<measure>`` beside a yearly count, for every key that either year has; absence is 0."""
-    previous = f"previous_{measure}"
-    return (
-        counts.selectExpr(
-            *keys, f"stack(2, year, {measure}, 0L, try_add(year, 1), 0L, {measure}) AS (seen_from, now, before)"
-        )
-        .groupBy(F.col("seen_from").alias("year"), *keys)
-        .agg(F.sum("now").alias(measure), F.sum("before").alias(previous))
-    )
-
-
 def year_over_year(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Records with each code in consecutive years, as counts and rates, marking codes that are new or gone."""
     dated = records.where("year IS NOT NULL")

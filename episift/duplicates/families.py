@@ -32,6 +32,11 @@ class FamilyRule:
     row_id: str
     fields: Sequence[str]
 
+    @property
+    def columns(self) -> list[str]:
+        """The fields, followed by any part of the key that is not among them."""
+        return list(dict.fromkeys([*self.fields, *self.key]))
+
 
 HEALTH_FAMILY = FamilyRule(("patient_id", "dob", "epistart", "epiend"), "record_id", tuple(HEALTH_RECORD.names))
 
@@ -84,6 +89,27 @@ def summarise_families(records: DataFrame, rule: FamilyRule = HEALTH_FAMILY) ->
     )
 
 
+def merge_families(records: DataFrame, rule: FamilyRule = HEALTH_FAMILY) -> DataFrame:
+    """One row per family: its fullest row, with each gap filled from the fullest copy that has a value."""
+    fullness = f"struct(-filled_fields, {quoted(rule.row_id)})"
+    best_values = (
+        F.expr(f"min_by({field}, if({field} IS NULL, NULL, {fullness})) AS {field}")
+        for field in (quoted(name) for name in rule.fields if name not in rule.key)
+    )
+    return (
+        records.withColumn("filled_fields", filled_count(rule.fields))
+        .groupBy(*rule.key)
+        .agg(
+            best_row(rule, "-filled_fields")["row_id"].alias(rule.row_id),
+            F.count("*").alias("family_size"),
+            F.max("filled_fields").alias("own_fields"),
+            *best_values,
+        )
+        .withColumn("borrowed_fields", filled_count(rule.fields) - F.col("own_fields"))
+        .select(rule.row_id, *rule.columns, "family_size", "borrowed_fields")
+    )
+
+
 def rank_by_completeness(records: DataFrame, rule: FamilyRule = HEALTH_FAMILY) -> DataFrame:
     """Each row's place in its family, fullest first, and the one row that the family keeps."""
     counted = records.select(*rule.key, rule.row_id, filled_count(rule.fields).alias("filled_fields"))

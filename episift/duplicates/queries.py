@@ -25,6 +25,11 @@ def keep_single_most_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.rank_by_completeness(_records(spark, data_dir))
 
 
+def dedup_merged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per family that loses no field: the fullest copy, completed from the others."""
+    return families.merge_families(_records(spark, data_dir))
+
+
 def keep_most_plausible_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate to keep when diagnoses that are impossible for the patient's sex count against it."""
     return families.choose_most_plausible(_records(spark, data_dir), read_table(spark, data_dir, "code_catalog"))

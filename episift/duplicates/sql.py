@@ -60,6 +60,14 @@ FROM {flagged_records()}
 WINDOW fullest_first AS (PARTITION BY first_id ORDER BY filled DESC, record_id)
 """
 
+MERGED_FAMILIES = f"""
+SELECT * EXCLUDE (max_filled), {_FILLED} - max_filled AS borrowed_fields
+FROM (
+    SELECT min(record_id) FILTER (is_most_filled = 'Y') AS record_id, {_KEY},
+        any_value(COLUMNS('sex|ethnicity|diag_.*') ORDER BY filled DESC, copies.record_id), family_size, max_filled
+    FROM {flagged_records()} AS copies GROUP BY {_KEY}, family_size, max_filled)
+"""
+
 MOST_PLAUSIBLE_DUPLICATES = f"""
 WITH conflicts AS (
     SELECT record_id, count(*) FILTER (sex IN ('1', '2') AND only_sex <> sex)::INT AS sex_conflicts

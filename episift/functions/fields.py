@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from episift.functions.sql_text import literals, quoted
+from episift.functions.sql_text import compiled_apart, literals, quoted, sum_of
 
 # Person ids that stand for many people, or for nobody.
 PLACEHOLDER_IDS = ("", "UNLINKED")
@@ -13,7 +13,8 @@ PLACEHOLDER_IDS = ("", "UNLINKED")
 
 def filled_count(columns: Sequence[str]) -> Column:
     """How many of the columns are not null. Empty text counts as filled."""
-    return F.expr(" + ".join(f"int({quoted(column)} IS NOT NULL)" for column in columns) or "0")
+    count = sum_of([f"int({quoted(column)} IS NOT NULL)" for column in columns])
+    return F.expr(compiled_apart(count, len(columns)))
 
 
 def any_null(columns: Sequence[str]) -> Column:

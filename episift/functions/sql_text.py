@@ -1,6 +1,8 @@
 """Safe spelling of names and values inside Spark SQL expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+
+_WIDEST_FUSED = 12
 
 
 def quoted(column: str) -> str:
@@ -25,11 +27,18 @@ def literals(values: Iterable[str | int]) -> str:
     return ", ".join(map(literal, values))
 
 
-def compiled_apart(expression: str) -> str:
-    """The same value, in a way that keeps its whole projection out of whole-stage code generation.
+def compiled_apart(expression: str, width: int) -> str:
+    """The same value, written so that a projection of ``width`` fields, if wide, is not fused with its stage.
 
     Fused into one method, dozens of rules exceed the 8000 bytes above which the JVM only interprets,
     and run three times slower. One lambda anywhere in a projection makes Spark compile it by itself
     in many small methods, whatever the session's settings.
     """
-    return f"if(forall(array(true), always -> always), {expression}, NULL)"
+    return f"if(forall(array(true), always -> always), {expression}, NULL)" if width > _WIDEST_FUSED else expression
+
+
+def sum_of(terms: Sequence[str]) -> str:
+    """A sum bracketed in halves, because a long chain takes the analyser one pass per term."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0"
+    return f"({sum_of(terms[: len(terms) // 2])} + {sum_of(terms[len(terms) // 2 :])})"

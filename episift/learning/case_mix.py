@@ -10,23 +10,32 @@ from pyspark.sql import functions as F
 
 from episift.functions.codes import code_set
 from episift.operators.skew import on_all_cores
-from episift.sources.folders import materialize_measuring
+from episift.sources.folders import materialize, materialize_measuring
+
+# A fit that leaves a group empty is started again, up to this many times in all.
+_STARTS = 5
 
 
 def case_mix_groups(episodes: DataFrame, fields: Sequence[str], groups: int = 20, seed: int = 1) -> DataFrame:
     """The k-means group of each episode that has a code, with its number of different codes.
 
     An episode is a sparse vector of length 1 with equal weight on each of its codes, so that long
-    and short records count alike.
+    and short records count alike. Episodes with the same codes are fitted as one weighted point.
     """
     sets = on_all_cores(episodes).select("episode_id", code_set(fields).alias("codes"))
-    coded, size = materialize_measuring(sets.where("size(codes) > 0"), "count(*)")
+    coded = materialize(sets).where("size(codes) > 0")
+    points, size = materialize_measuring(coded.groupBy("codes").agg(F.count("*").alias("episodes")), "count(*)")
     if size == 0:
         return coded.selectExpr("episode_id", "0 AS code_count", "0 AS group_id")
-    stages = [
-        CountVectorizer(inputCol="codes", outputCol="presence"),
-        Normalizer(inputCol="presence", outputCol="features"),
-        KMeans(k=groups, seed=seed, maxIter=40, tol=1e-3, predictionCol="group_id"),
-    ]
-    grouped = Pipeline(stages=stages).fit(coded).transform(coded)
-    return grouped.selectExpr("episode_id", "size(codes) AS code_count", "group_id")
+    to_vectors = Pipeline(
+        stages=[CountVectorizer(inputCol="codes", outputCol="held"), Normalizer(inputCol="held", outputCol="features")]
+    ).fit(points)
+
+    # Random starts, as k-means|| favours far-out episodes, which here stay alone in their groups.
+    k_means = KMeans(k=groups, initMode="random", solver="row", maxIter=40, tol=0.005, weightCol="episodes")
+    for start in range(_STARTS):
+        model = k_means.setSeed(seed + start).fit(to_vectors.transform(points))
+        if sum(members > 0 for members in model.summary.clusterSizes) == min(groups, size):
+            break
+    grouped = model.transform(to_vectors.transform(coded))
+    return grouped.selectExpr("episode_id", "size(codes) AS code_count", "prediction AS group_id")

@@ -11,7 +11,7 @@ from episift.functions.fields import names_a_person
 from episift.functions.text import blank_to_null, recode
 from episift.learning.holdout import is_holdout
 from episift.operators.joins import salted_join
-from episift.sources.folders import materialize
+from episift.sources.folders import materialize, materialize_measuring
 
 _DIFFERING_KEY_FIELDS = " + ".join(f"int(NOT a.{name} <=> b.{name})" for name in ("id", "dob", "epistart", "epiend"))
 
@@ -68,13 +68,16 @@ def _comparable(records: DataFrame) -> DataFrame:
             **{name: F.upper(blank_to_null(name)) for name in ("ethnicity", *DIAGNOSES)},
         }
     ).withColumns({"id": F.when(names_a_person("id"), F.col("id")), "codes": code_set(DIAGNOSES)})
-    return tidied.select("record_id", F.struct("id", "dob", "epistart", "epiend", "sex", "ethnicity", "codes", *DIAGNOSES))
+    fields = F.struct("id", "dob", "epistart", "epiend", "sex", "ethnicity", "codes", *DIAGNOSES)
+    return tidied.select("record_id", fields)
 
 
 def _fit(labelled: DataFrame) -> Column:
     """The fitted probability as an expression. Pairs with equal evidence are fitted as one weighted row."""
-    patterns = materialize(labelled.groupBy("evidence", "same_episode").count().sortWithinPartitions("evidence", "same_episode"))
-    size, matches = patterns.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * same_episode), 0)").first()
+    patterns, (size, matches) = materialize_measuring(
+        labelled.groupBy("evidence", "same_episode").count().sortWithinPartitions("evidence", "same_episode"),
+        "array(coalesce(sum(count), 0), coalesce(sum(count * same_episode), 0))",
+    )
     if matches in (0, size):
         return F.lit((matches + 1) / (size + 2))
     regression = GeneralizedLinearRegression(

@@ -6,18 +6,18 @@ if its values are more surprising than values in their place normally are.
 """
 
 import json
-from collections.abc import Mapping
-from itertools import combinations
+from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episift.functions.sql_text import literals
+from episift.functions.sql_text import literals, sum_of
 from episift.maternity.checks import RECORD_CHECKS
-from episift.maternity.scoring import check_records
+from episift.maternity.episodes import clean_episodes
 from episift.operators import slices
-from episift.operators.checks import failed_check_count
+from episift.operators.checks import failed_check_count, with_score_summaries
 from episift.sources.folders import materialize
 
 # Each trait of a cleaned episode as a small whole number. Measurements are put into bands.
@@ -51,13 +51,12 @@ def rank_unusual_episodes(episodes: DataFrame, traits: Mapping[str, str] = TRAIT
     values add nothing, as the fixed checks already report them.
     """
     names = list(traits)
-    banded = (f"if(({trait}) IS NULL, 0, int(least(greatest({trait}, 0), {_LEVELS - 2})) + 1)" for trait in traits.values())
-    described = check_records(episodes).select(
-        "source_row",
-        "year",
-        "procode",
-        failed_check_count(RECORD_CHECKS).alias("failures"),
-        F.expr(f"array({', '.join(banded)}) AS levels"),
+    levels = ", ".join(
+        f"if(({trait}) IS NULL, 0, int(least(greatest({trait}, 0), {_LEVELS - 2})) + 1)" for trait in traits.values()
+    )
+    failures = {"failures": failed_check_count(RECORD_CHECKS)}
+    described = with_score_summaries(clean_episodes(episodes), RECORD_CHECKS, failures).selectExpr(
+        "source_row", "year", "procode", "failures", f"array({levels}) AS levels"
     )
     passing = materialize(described).where("failures = 0")
 
@@ -74,7 +73,7 @@ def rank_unusual_episodes(episodes: DataFrame, traits: Mapping[str, str] = TRAIT
         "source_row",
         "year",
         "procode",
-        f"-({' + '.join(f'surprises[{trait}]' for trait in range(len(names)))}) AS usualness",
+        f"-{sum_of([f'surprises[{trait}]' for trait in range(len(names))])} AS usualness",
         f"array({literals(names)})[{oddest}] AS oddest_trait",
         f"array({literals(names[parent] for parent in parents)})[{oddest}] AS given_trait",
     )
@@ -86,13 +85,21 @@ def rank_unusual_episodes(episodes: DataFrame, traits: Mapping[str, str] = TRAIT
 
 def _joint_counts(described: DataFrame, size: int) -> np.ndarray:
     """Episodes by two traits and a level of each. The number of traits and levels bounds what is collected."""
-    cells = (
-        f"({(one * size + other) * _LEVELS} + levels[{one}]) * {_LEVELS} + levels[{other}]"
-        for one, other in combinations(range(size), 2)
-    )
-    counted = described.selectExpr(f"explode(array({', '.join(cells)})) AS cell").groupBy("cell").count().toArrow()
-    joint = np.zeros((size, size, _LEVELS, _LEVELS))
-    joint.flat[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    levels = _LEVELS
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((size, size, levels**2), np.int64)
+        for batch in batches:
+            traits = batch["levels"].flatten().to_numpy().reshape(-1, size).T.copy()
+            for one, other in zip(*np.triu_indices(size, 1)):
+                counts[one, other] += np.bincount(traits[one] * levels + traits[other], minlength=levels**2)
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
+
+    per_task = described.select("levels").mapInArrow(count_pairs, "cell bigint, count bigint")
+    cells, counts = per_task.groupBy("cell").sum("count").toArrow().columns
+    joint = np.zeros((size, size, levels, levels))
+    joint.flat[cells.to_numpy()] = counts.to_numpy()
     return joint + joint.transpose(1, 0, 3, 2)
 
 

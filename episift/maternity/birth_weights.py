@@ -6,8 +6,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episift.maternity.episodes import clean_episodes
+from episift.maternity.episodes import clean_episodes, in_all_slots
 from episift.operators.checks import is_among
+from episift.sources.folders import materialize_measuring
 
 CHART_CELL = ["sexbaby", "gestat"]
 RECORDABLE_WEEKS = range(10, 50)
@@ -58,3 +59,25 @@ def centile_chart(births: DataFrame, centiles: Sequence[int] = (3, 50, 97)) -> D
         .agg(F.count("*").alias("births"), sketch.alias("grams"))
         .selectExpr(*CHART_CELL, "births", *(f"grams[{at}] AS p{centile:02d}" for at, centile in enumerate(centiles)))
     )
+
+
+def rounding_by_provider(episodes: DataFrame, step: int = 100) -> DataFrame:
+    """Per provider, how many believable weights are multiples of ``step`` grams, against the share at all others.
+
+    Scales give few such weights, so a high ``z_score`` points to weights that were rounded or guessed.
+    """
+    counts = (
+        clean_episodes(episodes)
+        .select("procode", F.explode(F.array(*in_all_slots("birweit"))).alias("grams"))
+        .where(is_among("grams", BELIEVABLE_GRAMS))
+        .groupBy("procode")
+        .agg(F.count("*").alias("weights"), F.expr(f"count_if(grams % {step} = 0) AS rounded"))
+    )
+    counts, (weights, rounded) = materialize_measuring(counts, "array(nvl(sum(weights), 0), nvl(sum(rounded), 0))")
+    overall = rounded / max(weights, 1)
+    variance = f"{overall * (1 - overall)}D * (1 / weights + try_divide(1, {weights} - weights))"
+    return counts.selectExpr(
+        "*",
+        "rounded / weights AS rounded_share",
+        f"try_divide({rounded} - rounded, {weights} - weights) AS share_elsewhere",
+    ).withColumn("z_score", F.expr(f"try_divide(rounded_share - share_elsewhere, sqrt({variance}))"))

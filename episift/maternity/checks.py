@@ -119,7 +119,8 @@ def baby_checks(slot_aware: bool = False) -> tuple[Check, ...]:
 def weight_check(outside_limits: str, slot: int | str = "") -> Check:
     """Whether a live baby's weight is believable, given the SQL condition that it is outside its limits."""
     can_be_judged = (
-        f"birstat{slot} BETWEEN 1 AND 4 AND sexbaby{slot} IN (1, 2) AND gestat{slot} <= 49 AND birweit{slot} IS NOT NULL"
+        f"birstat{slot} BETWEEN 1 AND 4 AND sexbaby{slot} IN (1, 2) AND gestat{slot} <= 49"
+        f" AND birweit{slot} IS NOT NULL"
     )
     cases = (
         (f"({can_be_judged}) IS NOT TRUE", Score.BLANK),
@@ -150,10 +151,13 @@ def record_checks(slot_aware: bool = False) -> tuple[Check, ...]:
     return FIELD_CHECKS + baby_checks(slot_aware) + weight_checks(slot_aware)
 
 
+def _over_slots(operator: str, term: str) -> str:
+    return f" {operator} ".join(f"({term.format(slot)})" for slot in BABY_SLOTS)
+
+
 # True if the episode has one to three babies and every one of them was born alive.
-ALL_BORN_ALIVE = "({}) IS TRUE".format(
-    " AND ".join([is_among("numbaby", BABY_SLOTS), *(f"(numbaby < {slot} OR birstat{slot} = 1)" for slot in BABY_SLOTS)])
-)
+_EACH_ALIVE = _over_slots("AND", "numbaby < {0} OR birstat{0} = 1")
+ALL_BORN_ALIVE = f"({is_among('numbaby', BABY_SLOTS)} AND {_EACH_ALIVE}) IS TRUE"
 
 BIRTH_INTERVAL = Check(
     "birth_interval",
@@ -168,3 +172,45 @@ IS_DUPLICATE = Check("is_duplicate", "inter", (("is_duplicate = 'Y'", Score.ILLE
 RECORD_CHECKS = record_checks()
 INTER_CHECKS = (BIRTH_INTERVAL, IS_DUPLICATE)
 ALL_CHECKS = RECORD_CHECKS + INTER_CHECKS
+
+_AGE_AT_ADMISSION = "(year(admidate) - year(dob) - int((month(admidate), day(admidate)) < (month(dob), day(dob))))"
+_SLOTS_USED = _over_slots("+", "int(coalesce(birstat{0}, birweit{0}, gestat{0}) IS NOT NULL)")
+
+# Contradictions between fields that are each valid alone. Not among the 47, but they can be added to a scoring.
+CROSS_FIELD_CHECKS = (
+    Check(
+        "stated_age",
+        "intra",
+        (
+            ("matage IS NULL OR dob IS NULL OR admidate IS NULL", Score.BLANK),
+            (f"matage = {_AGE_AT_ADMISSION}", Score.VALID),
+            (f"abs(bigint(matage) - {_AGE_AT_ADMISSION}) = 1", Score.DOUBTFUL),
+        ),
+        Score.INFEASIBLE,
+    ),
+    Check(
+        "stay_dates",
+        "intra",
+        (
+            ("epiend < epistart OR epistart < admidate", Score.ILLEGAL),
+            ("admidate IS NULL OR epistart IS NULL OR epiend IS NULL", Score.BLANK),
+        ),
+    ),
+    Check(
+        "born_during_stay",
+        "intra",
+        (
+            (_over_slots("OR", "dobbaby{0} > epiend"), Score.INFEASIBLE),
+            ("dobbaby1 IS NULL OR epiend IS NULL", Score.BLANK),
+        ),
+    ),
+    Check(
+        "baby_count",
+        "intra",
+        (
+            ("numbaby IS NULL", Score.BLANK),
+            ("numbaby = 9", Score.UNKNOWN),
+            (f"least(numbaby, {len(BABY_SLOTS)}) <> {_SLOTS_USED}", Score.ILLEGAL),
+        ),
+    ),
+)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from episift.maternity import birth_weights, checks, profiles, score_reports, selection, site_rules
 from episift.maternity.episodes import CLEANING, EPISODE_KEY, clean_episodes, flag_episodes, with_file_row, with_year
 from episift.maternity.scoring import (
+    REFINED_SCORING,
     Scoring,
     check_records,
     intervals_between_first_copies,
     score_episodes,
     weighted_episode_scores,
 )
-from episift.operators.checks import Check, Weights, period_factors
+from episift.operators.checks import TOTAL, Check, Weights, level_totals, period_factors
 from episift.operators.cleaning import cast_failures
 from episift.operators.keys import assert_unique_key
 from episift.sources.folders import materialize
@@ -80,6 +81,11 @@ def dq_birth_weight_plausibility(spark: SparkSession, data_dir: str) -> DataFram
     return _checked(spark, data_dir, checks.weight_checks())
 
 
+def dq_cross_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four further checks that fields agree: stated age, dates of stay, days of birth and number of babies."""
+    return _checked(spark, data_dir, checks.CROSS_FIELD_CHECKS)
+
+
 def dq_birth_weight_limit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each baby's weight suits its sex and gestation, by the site's own chart."""
     limits = read_table(spark, data_dir, "birth_weight_limits")
@@ -108,6 +114,13 @@ def dq_weighted_scores(spark: SparkSession, data_dir: str, weights: Weights = We
     return assert_unique_key(scores, EPISODE_KEY, "the weighted scores")
 
 
+def dq_refined_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each episode's scores by level when spare baby slots may be empty and duplicates have no birth interval."""
+    scores = weighted_episode_scores(_episodes(spark, data_dir), REFINED_SCORING)
+    sums = level_totals(REFINED_SCORING.checks)
+    return scores.withColumns(sums).select("source_row", "year", *sums, TOTAL)
+
+
 def dq_yearly_check_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each check's yearly factor: its mean score as a share of the best score."""
     factors = period_factors(_scored(spark, data_dir), checks.ALL_CHECKS, Weights(1, 1, 1), "year")
@@ -175,3 +188,8 @@ def approx_birth_weight_centiles(spark: SparkSession, data_dir: str) -> DataFram
     """The estimated 3rd, 50th and 97th centile of weight for every sex and week."""
     weeks, grams = birth_weights.RECORDABLE_WEEKS, birth_weights.BELIEVABLE_GRAMS
     return birth_weights.centile_chart(birth_weights.live_single_births(_episodes(spark, data_dir), weeks, grams))
+
+
+def birth_weight_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which providers record birth weights in whole hundreds of grams more often than the rest."""
+    return birth_weights.rounding_by_provider(_episodes(spark, data_dir))

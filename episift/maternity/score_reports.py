@@ -55,15 +55,17 @@ def weak_checks(scored: DataFrame, checks: Sequence[Check] = ALL_CHECKS) -> Data
 
 
 def league_table(totalled: DataFrame) -> DataFrame:
-    """Providers ranked by mean total within each year, with their median and their change on the year before."""
-    per_total = totalled.groupBy("year", "procode", TOTAL).agg(F.count("*").alias("episodes"))
+    """Providers ranked by mean total within each year, with their median and their change on the year before.
+
+    The median is exact. Spark keeps one count per distinct total for it, and there are few of those.
+    """
     history = "OVER (PARTITION BY procode ORDER BY year)"
     return (
-        per_total.groupBy("year", "procode")
+        totalled.groupBy("year", "procode")
         .agg(
-            F.expr("sum(episodes) AS records"),
-            F.expr(f"sum(episodes * {TOTAL}) / sum(episodes) AS mean_score"),
-            F.expr(f"percentile({TOTAL}, 0.5, episodes) AS median_score"),
+            F.expr("count(*) AS records"),
+            F.expr(f"sum({TOTAL}) / count(*) AS mean_score"),
+            F.expr(f"median({TOTAL}) AS median_score"),
         )
         .selectExpr(
             "*",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from episift.functions.dates import whole_weeks_between
 from episift.functions.fields import yes_no
-from episift.maternity.checks import ALL_BORN_ALIVE, BIRTH_INTERVAL, INTER_CHECKS, RECORD_CHECKS
+from episift.maternity.checks import ALL_BORN_ALIVE, BIRTH_INTERVAL, INTER_CHECKS, RECORD_CHECKS, record_checks
 from episift.maternity.episodes import FAMILY, MOTHER, clean_episodes, with_file_row, with_year
 from episift.operators.checks import Check, Weights, apply_checks, packed_scores, unpacked_scores, weight_scores
 from episift.operators.groups import Groups, per_group
@@ -35,6 +35,10 @@ class Scoring:
         return (*self.record_checks, *INTER_CHECKS)
 
 
+# Marks neither the empty slots of a single birth nor the interval of a resent episode down.
+REFINED_SCORING = Scoring(record_checks=record_checks(slot_aware=True), intervals_skip_duplicates=True)
+
+
 def check_records(episodes: DataFrame, checks: Sequence[Check] = RECORD_CHECKS) -> DataFrame:
     """Cleaned episodes with the unweighted scores of checks that need no other row. Works on streams."""
     return apply_checks(clean_episodes(episodes), checks)

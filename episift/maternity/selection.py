@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from episift.duplicates.families import best_row
 from episift.maternity.checks import RECORD_CHECKS
-from episift.maternity.episodes import FAMILY, with_year
-from episift.maternity.scoring import check_records
-from episift.operators.checks import Check, Score, Weights, weighted_total
+from episift.maternity.episodes import FAMILY, clean_episodes, with_year
+from episift.operators.checks import Check, Score, Weights, weighted_total, with_score_summaries
 from episift.operators.groups import with_group_stats
 
 
@@ -18,8 +17,7 @@ def best_scoring_duplicates(
 ) -> DataFrame:
     """Per family of two or more, the row with the best score of its own and its gain over the first row."""
     return (
-        check_records(with_year(episodes), checks)
-        .withColumn("score", weighted_total(checks, weights))
+        with_score_summaries(clean_episodes(with_year(episodes)), checks, {"score": weighted_total(checks, weights)})
         .groupBy(*FAMILY.key)
         .agg(
             F.expr("min(source_row) AS first_source_row"),
@@ -39,8 +37,8 @@ def with_research_outcome(episodes: DataFrame, checks: Sequence[Check] = RECORD_
     That is ``duplicate`` for all but a family's first row, then ``illegal`` or ``infeasible`` after
     its lowest score, and otherwise ``kept``.
     """
-    names = [check.name for check in checks]
-    judged = check_records(with_year(episodes), checks).withColumn("lowest", F.least(*names)).drop(*names)
+    lowest = F.expr(f"array_min(array({', '.join(check.name for check in checks)}))")
+    judged = with_score_summaries(clean_episodes(with_year(episodes)), checks, {"lowest": lowest})
     outcome = f"""CASE
         WHEN source_row <> first_row THEN 'duplicate'
         WHEN lowest = {Score.ILLEGAL:d} THEN 'illegal'

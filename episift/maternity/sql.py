@@ -94,7 +94,9 @@ def _named(expressions: dict[str, str]) -> str:
     return ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
 
 
-_FIELD_SCORES = {f"dq_field_{name}": f"CASE WHEN {name} IS NULL THEN 3 {rule} END" for name, rule in _MOTHER_RULES.items()}
+_FIELD_SCORES = {
+    f"dq_field_{name}": f"CASE WHEN {name} IS NULL THEN 3 {rule} END" for name, rule in _MOTHER_RULES.items()
+}
 _WEIGHT_SCORES = {
     f"dq_intra_realistic_baby_weight{slot}": _weight_score(slot, f"{_CHART}[sexbaby{slot}][gestat{slot}]")
     for slot in _SLOTS
@@ -106,7 +108,9 @@ _WEIGHT_OF = (
     | dict.fromkeys(_INTRA_SCORES, 10)
     | {"dq_inter_birth_interval": 100, "dq_inter_is_duplicate": 100}
 )
-_REWEIGHTED = {name: f"{name} * {weight} * avg({name}) OVER (PARTITION BY year) / 8" for name, weight in _WEIGHT_OF.items()}
+_REWEIGHTED = {
+    name: f"{name} * {weight} * avg({name}) OVER (PARTITION BY year) / 8" for name, weight in _WEIGHT_OF.items()
+}
 _CHECK_NAMES = str(list(_WEIGHT_OF))
 _CHECK_SCORES = f"[{', '.join(_WEIGHT_OF)}]"
 _BIRTH_INTERVAL = """
@@ -302,7 +306,8 @@ GROUP BY procode, check_name, overall_mean, deviation
 
 WORST_RECORDS = f"""{_LONG_SCORES},
 failures AS (
-    SELECT source_row, coalesce(string_agg(check_name, ',' ORDER BY check_name) FILTER (score <= 2), '') AS failed_checks
+    SELECT source_row,
+        coalesce(string_agg(check_name, ',' ORDER BY check_name) FILTER (score <= 2), '') AS failed_checks
     FROM long_scores GROUP BY source_row)
 SELECT procode, year,
     row_number() OVER (PARTITION BY procode, year ORDER BY total_record_score, source_row)::INT AS review_rank,
@@ -355,9 +360,50 @@ trimmed AS (
     SELECT sexbaby, gestat, births, rounds + 1, remaining
     FROM (
         SELECT *, [w FOR w IN weights IF (n * w - s) * (n * w - s) <= 9 * (n * q - s * s)] AS remaining
-        FROM (SELECT *, len(weights) AS n, list_sum(weights) AS s, list_sum([w * w FOR w IN weights]) AS q FROM trimmed))
+        FROM (
+            SELECT *, len(weights) AS n, list_sum(weights) AS s, list_sum([w * w FOR w IN weights]) AS q
+            FROM trimmed))
     WHERE len(remaining) < n)
 SELECT sexbaby, gestat, births, rounds, len(weights) AS kept, list_avg(weights) AS mean_grams,
     list_min(weights)::INT AS min_grams, list_max(weights)::INT AS max_grams
 FROM trimmed QUALIFY rounds = max(rounds) OVER (PARTITION BY sexbaby, gestat)
 """
+
+_SPARE_OR_WEIGHT_SCORE = "if(numbaby < {0} AND birweit{0} IS NULL, 8, dq_intra_realistic_baby_weight{0})"
+_REFINED_INTRA_SCORES = [*_baby_scores(slot_aware=True).values(), *map(_SPARE_OR_WEIGHT_SCORE.format, _SLOTS)]
+
+REFINED_SCORES = f"""{_STEPS}
+SELECT source_row, year, field_points AS field_score, 10 * ({" + ".join(_REFINED_INTRA_SCORES)}) AS intra_score,
+    100 * (coalesce(dq_inter_birth_interval, 8) + if(family_size > 1, 1, 8)) AS inter_score,
+    field_score + intra_score + inter_score AS total_record_score
+FROM compared LEFT JOIN ({FIRST_COPY_INTERVALS}) USING (source_row)
+"""
+
+CROSS_FIELD_SCORES = f"""{_STEPS}
+SELECT source_row,
+    CASE WHEN years_off IS NULL THEN 3 WHEN years_off = 0 THEN 8 WHEN years_off = 1 THEN 7 ELSE 2 END
+        AS dq_intra_stated_age,
+    CASE admidate <= epistart AND epistart <= epiend WHEN true THEN 8 WHEN false THEN 1 ELSE 3 END
+        AS dq_intra_stay_dates,
+    CASE WHEN greatest(dobbaby1, dobbaby2, dobbaby3) > epiend THEN 2 WHEN dobbaby1 <= epiend THEN 8 ELSE 3 END
+        AS dq_intra_born_during_stay,
+    CASE WHEN numbaby IS NULL THEN 3 WHEN numbaby = 9 THEN 4 WHEN least(numbaby, 3) = slots_used THEN 8 ELSE 1 END
+        AS dq_intra_baby_count
+FROM (
+    SELECT *,
+        abs(matage - floor((strftime(admidate, '%Y%m%d')::INT - strftime(dob, '%Y%m%d')::INT) / 10000)) AS years_off,
+        list_count([{", ".join(f"coalesce(birstat{slot}, birweit{slot}, gestat{slot})" for slot in _SLOTS)}])
+            AS slots_used
+    FROM cleaned)
+"""
+
+WEIGHT_ROUNDING = f"""{_STEPS},
+counts AS (
+    SELECT procode, count(*) AS weights, count(*) FILTER (grams % 100 = 0) AS rounded
+    FROM (SELECT procode, unnest([birweit1, birweit2, birweit3]) AS grams FROM cleaned)
+    WHERE grams BETWEEN 201 AND 7000 GROUP BY procode),
+everyone AS (SELECT sum(weights) AS n, sum(rounded) AS k, k / n AS p FROM counts)
+SELECT counts.*, rounded / weights AS rounded_share, (k - rounded) / nullif(n - weights, 0) AS share_elsewhere,
+    (rounded_share - share_elsewhere) * sqrt(weights * (n - weights) / nullif(n * p * (1 - p), 0)) AS z_score
+FROM counts, everyone
+"""

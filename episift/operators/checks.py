@@ -8,15 +8,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episift.functions.sql_text import compiled_apart, literal, literals, quoted
+from episift.functions.sql_text import compiled_apart, literal, literals, quoted, sum_of
 from episift.operators.joins import Lookup
 
 Level = Literal["field", "intra", "inter"]
-LEVELS: tuple[Level, ...] = ("field", "intra", "inter")
 TOTAL = "total_record_score"
 
-_MOST_FUSED_CHECKS = 2
-
 
 class Score(IntEnum):
     """The quality scale. A field that ought to be empty is ``VALID`` when it is, else ``ILLEGAL``."""
@@ -104,32 +101,42 @@ def value_cases(column: str, scale: Mapping[Values, Score]) -> list[Case]:
 
 def apply_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add each check's unweighted score as a column. Works on streams as well."""
-    return rows.selectExpr("*", *(f"{score} AS {check.name}" for check, score in zip(checks, _scores(checks))))
+    return rows.selectExpr("*", *_select_items({check.name: check.sql for check in checks}))
 
 
 def packed_scores(checks: Sequence[Check]) -> Column:
     """The scores as one array of bytes, which takes a fifth of their columns' room in a shuffle."""
-    return F.expr(f"array({', '.join(f'tinyint({score})' for score in _scores(checks))})")
+    return F.expr(compiled_apart(f"array({', '.join(f'tinyint({check.sql})' for check in checks)})", len(checks)))
 
 
 def unpacked_scores(packed: str, checks: Iterable[Check]) -> list[str]:
     """SQL select items that turn a column made by :func:`packed_scores` into one column per check."""
-    return [f"int(get({quoted(packed)}, {place})) AS {check.name}" for place, check in enumerate(checks)]
+    return _select_items({check.name: f"int(get({quoted(packed)}, {place}))" for place, check in enumerate(checks)})
+
+
+def with_score_summaries(rows: DataFrame, checks: Sequence[Check], summaries: Mapping[str, Column]) -> DataFrame:
+    """Add ``summaries`` of the checks' score columns, but not those columns. Works on streams as well.
+
+    Packing the scores in between keeps the optimiser from writing every check into every summary.
+    """
+    scored = rows.withColumn("_scores", packed_scores(checks)).selectExpr("*", *unpacked_scores("_scores", checks))
+    return scored.withColumns(dict(summaries)).selectExpr(*map(quoted, [*rows.columns, *summaries]))
 
 
 def weighted_total(checks: Iterable[Check], weights: Weights = Weights()) -> Column:
     """The sum of unweighted score columns, each times its level's weight."""
-    return F.expr(_sum_of([f"{check.name} * {weights.of(check)}" for check in checks]))
+    return F.expr(sum_of([f"{check.name} * {weights.of(check)}" for check in checks]))
 
 
-def level_total(checks: Iterable[Check], level: Level) -> Column:
-    """The sum of the score columns of one level, as they stand."""
-    return F.expr(_sum_of([check.name for check in checks if check.level == level]))
+def level_totals(checks: Sequence[Check], weights: Weights = Weights(1, 1, 1)) -> dict[str, Column]:
+    """The sum of each level's score columns, by the name ``<level>_score``; as they stand, unless given weights."""
+    by_level = {check.level: [other for other in checks if other.level == check.level] for check in checks}
+    return {f"{level}_score": weighted_total(members, weights) for level, members in by_level.items()}
 
 
 def failed_check_count(checks: Iterable[Check]) -> Column:
     """How many unweighted score columns say illegal or infeasible."""
-    return F.expr(_sum_of([f"int({check.name} <= {Score.INFEASIBLE:d})" for check in checks]))
+    return F.expr(sum_of([f"int({check.name} <= {Score.INFEASIBLE:d})" for check in checks]))
 
 
 def failed_check_names(checks: Iterable[Check]) -> Column:
@@ -174,18 +181,13 @@ def reweight_scores(
     return _with_total(joined, keep, {check.name: f"{check.name} * {check.factor_name}" for check in checks})
 
 
-def _scores(checks: Sequence[Check]) -> list[str]:
-    scores = [check.sql for check in checks]
-    return [compiled_apart(scores[0]), *scores[1:]] if len(scores) > _MOST_FUSED_CHECKS else scores
+def _select_items(scores: Mapping[str, str]) -> list[str]:
+    return [
+        f"{score if place else compiled_apart(score, len(scores))} AS {name}"
+        for place, (name, score) in enumerate(scores.items())
+    ]
 
 
 def _with_total(rows: DataFrame, keep: Sequence[str], scores: Mapping[str, str]) -> DataFrame:
-    chosen = rows.selectExpr(*map(quoted, keep), *(f"{score} AS {name}" for name, score in scores.items()))
-    return chosen.selectExpr("*", f"{_sum_of(list(scores))} AS {TOTAL}")
-
-
-def _sum_of(terms: Sequence[str]) -> str:
-    """A sum bracketed in halves: the analyser resolves one level of an expression per pass."""
-    if len(terms) <= 1:
-        return terms[0] if terms else "0"
-    return f"({_sum_of(terms[: len(terms) // 2])} + {_sum_of(terms[len(terms) // 2 :])})"
+    chosen = rows.selectExpr(*map(quoted, keep), *_select_items(scores))
+    return chosen.selectExpr("*", f"{sum_of(list(scores))} AS {TOTAL}")

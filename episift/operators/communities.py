@@ -69,7 +69,9 @@ def _sweep(arcs: DataFrame, state: Lookup, total: float) -> DataFrame:
         .groupBy("node", "community")
         .agg(F.sum("pull").alias("pull"), F.sum("weight").alias("weight"))
     )
-    options = state.renamed({"community": "own"}).join(Lookup(volumes, state.is_small).join(pulls, ["community"]), ["node"])
+    # There are no more communities than nodes, so their table is small if the state is.
+    options = Lookup(volumes, state.is_small).join(pulls, ["community"])
+    options = state.renamed({"community": "own"}).join(options, ["node"])
     gain = f"pull - degree / {total} * (volume - if(community = own, degree, 0))"
     # Two lone nodes that choose each other would only trade places, so just one of them may move.
     would_trade = "own_members = 1 AND best.members = 1 AND best.community > own"

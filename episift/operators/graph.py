@@ -12,7 +12,7 @@ from episift.operators.groups import with_group_stats
 from episift.operators.joins import Lookup
 from episift.sources.folders import materialize, materialize_measuring
 
-# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
+# A task takes on this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
 
 
@@ -49,7 +49,7 @@ def _as_stars(edges: DataFrame, step: int) -> DataFrame:
     """An equally connected graph: whatever one task sees to be connected, it links to its lowest hash, ``b``."""
     batches_at_once = _BATCHES_AT_ONCE
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link_to_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(itertools.islice(batches, batches_at_once)):
             table = pa.Table.from_batches(chunk)
             ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
@@ -67,7 +67,7 @@ def _as_stars(edges: DataFrame, step: int) -> DataFrame:
             yield pa.record_batch({"a": nodes.take(spokes), "b": nodes.take(hub[spokes])})
 
     hashed = edges.selectExpr("a", "b", f"xxhash64({step}, a) AS hash_a", f"xxhash64({step}, b) AS hash_b")
-    return hashed.mapInArrow(contract, edges.schema.toNullable())
+    return hashed.mapInArrow(link_to_hubs, edges.schema.toNullable())
 
 
 def ancestor_chains(parents: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episift.operators.joins import Lookup
+from episift.operators.skew import on_all_cores
 from episift.sources.folders import materialize
 
 
@@ -18,21 +19,24 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
 
     ``baskets`` has one column: a sorted array of distinct items. The result has ``item_1`` onwards,
     in order and padded with nulls, ``set_size`` and ``count``. A set is extended, by the later items
-    of a basket that holds it, only if both the set and the item are frequent.
+    of a basket that holds it, only if both the set and the item are frequent. Equal baskets are
+    worked through once, as a long one can hold a hundred thousand sets.
     """
-    holders = baskets.toDF("rest")
+    holders = materialize(baskets.toDF("rest").groupBy("rest").agg(F.count("*").alias("copies")))
+    holders = on_all_cores(holders)
     levels: list[Lookup] = []
     for size in range(1, max_size + 1):
         members = [f"item_{place}" for place in range(1, size + 1)]
-        holders = holders.selectExpr("*", f"posexplode(rest) AS (place, {members[-1]})")
+        holders = holders.selectExpr("*", f"posexplode_outer(rest) AS (place, {members[-1]})").where("place >= 0")
         if levels:
             holders = levels[0].renamed({"item_1": members[-1]}).join(holders, members[-1:], "left_semi")
-        counts = holders.groupBy(*members).count().where(f"count >= {min_count}").withColumn("set_size", F.lit(size))
+        counts = holders.groupBy(*members).agg(F.sum("copies").alias("count"), F.lit(size).alias("set_size"))
+        counts = counts.where(f"count >= {min_count}")
         if size == max_size:
             break
         levels.append(Lookup.stored(counts))
         holders = levels[-1].join(holders, members, "left_semi")
-        holders = holders.selectExpr(*members, "slice(rest, place + 2, size(rest)) AS rest")
+        holders = holders.selectExpr(*members, "copies", "slice(rest, place + 2, size(rest)) AS rest")
 
     smaller = (level.table for level in levels[1:])
     found = reduce(lambda sets, more: sets.unionByName(more, allowMissingColumns=True), smaller, counts)

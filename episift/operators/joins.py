@@ -69,6 +69,15 @@ class Lookup:
             return join_on(rows, F.broadcast(self.table), keys, how)
         return salted_join(rows, self.table, keys, how, like)
 
+    def join_to(self, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join the lookup table, as the left side, with a far larger one. Neither may have hot keys.
+
+        A small lookup first picks its partners out of ``stored``, which is then read but not shuffled.
+        """
+        if self.is_small:
+            stored = join_on(stored, F.broadcast(self.table.select(*keys)), keys, "left_semi")
+        return join_on(self.table, stored, keys, how)
+
 
 def _fits_broadcast(table: DataFrame) -> str:
     """The aggregate that says whether the memory taken by the table's rows is within the limit."""

@@ -27,6 +27,7 @@ MAX_DRAWN_KEYS = 500_000
 
 _CUTS_PER_TASK = 2
 _DRAWS_PER_CUT = 100
+_MIN_ROWS_PER_TASK = 10_000
 _HELPERS = ("_slice", "_task", "_carried")
 
 
@@ -40,9 +41,9 @@ def with_row_number(
     like = rows if like is None else like
     slicing = _Slicing(like, [*keys, *order])
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slicing.label(like).groupBy("_slice", *keys).agg(F.sum(F.count("*")).over(earlier_slices).alias("_carried"))
     within_slice = Window.partitionBy("_task", "_slice", *keys).orderBy(*ascending(order))
-    numbered = _with_carried(slicing.distribute(rows).withColumn(name, F.row_number().over(within_slice)), carried, keys)
+    numbered = slicing.distribute(rows).withColumn(name, F.row_number().over(within_slice))
+    numbered = _with_carried(numbered, slicing.label(like), keys, F.sum(F.count("*")).over(earlier_slices))
     return numbered.withColumn(name, F.expr(f"{quoted(name)} + coalesce(_carried, 0)")).drop(*_HELPERS)
 
 
@@ -52,9 +53,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     values = F.struct(*columns)
     last_of_slice = F.max_by(values, F.expr(_sort_key(order)))
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
-    carried = slicing.label(rows).groupBy("_slice", *keys).agg(F.lag(last_of_slice).over(across_slices).alias("_carried"))
     within_slice = Window.partitionBy("_task", "_slice", *keys).orderBy(*ascending(order))
-    lagged = _with_carried(slicing.distribute(rows).withColumn("_before", F.lag(values).over(within_slice)), carried, keys)
+    lagged = slicing.distribute(rows).withColumn("_before", F.lag(values).over(within_slice))
+    lagged = _with_carried(lagged, slicing.label(rows), keys, F.lag(last_of_slice).over(across_slices))
     previous = {previous_name(name): F.expr(f"coalesce(_before, _carried).{quoted(name)}") for name in columns}
     return lagged.withColumns(previous).drop("_before", *_HELPERS)
 
@@ -89,10 +90,12 @@ class _Slicing:
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self._key = _sort_key(columns)
-        self._tasks = min(MAX_CUTS, settings.shuffle_partitions(rows.sparkSession))
-        keys = rows.select(*columns)
+        spark, keys = rows.sparkSession, rows.select(*columns)
+        size = max(1, keys.count())
+        worthwhile = max(spark.sparkContext.defaultParallelism, size // _MIN_ROWS_PER_TASK)
+        self._tasks = min(MAX_CUTS, settings.shuffle_partitions(spark), worthwhile)
         pieces = min(MAX_CUTS + 1, _CUTS_PER_TASK * self._tasks)
-        share = min(1.0, min(MAX_DRAWN_KEYS, pieces * _DRAWS_PER_CUT) / max(1, keys.count()))
+        share = min(1.0, min(MAX_DRAWN_KEYS, pieces * _DRAWS_PER_CUT) / size)
         drawn = keys.sample(share, seed=0).selectExpr("*", f"to_json({self._key}) AS _json").toArrow()
         in_order = drawn.sort_by([(name, "ascending") for name in columns])["_json"].to_pylist()
         quantiles = (in_order[len(in_order) * piece // pieces] for piece in range(1, pieces) if in_order)
@@ -102,10 +105,12 @@ class _Slicing:
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: odd for rows equal to a cut point, even for rows between two.
 
-        This is a binary search written out step by step, as a loop over a lambda is not compiled.
+        This is a binary search written out step by step, as a loop over a lambda is not compiled. Step
+        n holds only the cut points that it can come to try, and ``_at<n>`` says which one of them.
         """
         depth = len(self._cuts).bit_length()
-        tried = {f"_cuts{step}": self._cuts[2 ** (depth - step - 1) - 1 :: 2 ** (depth - step)] for step in range(depth)}
+        strides = (2 ** (depth - step) for step in range(depth))
+        tried = {f"_cuts{step}": self._cuts[stride // 2 - 1 :: stride] for step, stride in enumerate(strides)}
         constants = {
             name: F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self._key_type}>")
             for name, cuts in (tried | {"_cuts": self._cuts}).items()
@@ -114,8 +119,8 @@ class _Slicing:
             f"_at{step + 1}": f"2 * _at{step} + if(get(_cuts{step}, _at{step}) <= _key, 1, 0)" for step in range(depth)
         }
         found = f"2 * _at{depth} - if(get(_cuts, _at{depth} - 1) = _key, 1, 0) AS _slice"
-        searched = rows.withColumns(constants).selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()), found)
-        return searched.drop(*constants, *steps)
+        search = (f"{sql} AS {name}" for name, sql in steps.items())
+        return rows.withColumns(constants).selectExpr("*", *search, found).drop(*constants, *steps)
 
     def distribute(self, rows: DataFrame, spread_cut_points_by: str | None = None) -> DataFrame:
         """Label the rows and give each ``_task`` a run of neighbouring slices."""
@@ -138,6 +143,7 @@ def _summary(labelled: DataFrame, stats: Sequence[Column]) -> DataFrame:
     return labelled.sparkSession.createDataFrame(summary.set_column(1, "_carried", rows_before))
 
 
-def _with_carried(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Only the group that reaches into a slice from the one before carries anything: one row per slice."""
+def _with_carried(rows: DataFrame, labelled: DataFrame, keys: Sequence[str], from_earlier_slices: Column) -> DataFrame:
+    """Add ``_carried``. Only a group that began in an earlier slice has any, so there is one row per slice."""
+    carried = labelled.groupBy("_slice", *keys).agg(from_earlier_slices.alias("_carried"))
     return join_on(rows, F.broadcast(carried.where("_carried IS NOT NULL")), ["_slice", *keys], "left")

@@ -7,12 +7,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from episift.codes.counts import roll_up
-from episift.codes.fields import BY_WEEK, BY_YEAR, FULL_WIDTH_FIELDS
+from episift.codes.fields import BY_ISO_WEEK, BY_WEEK, BY_YEAR, FULL_WIDTH_FIELDS
 from episift.functions.dates import is_before
 from episift.maternity.episodes import EPISODE_KEY
 from episift.maternity.scoring import Scoring
 from episift.operators.checks import TOTAL, Weights
+from episift.operators.sums import roll_up
 from episift.plans import code_analysis, corrections, deduplication, loading, quality_scoring, running_counts
 from episift.plans.code_analysis import CodeAnalysis
 from episift.plans.deliveries import read_with_merge_action
@@ -79,6 +79,14 @@ def code_analysis_csv_job(spark: SparkSession, data_dir: str, output_dir: str |
     return code_analysis.control_totals(tables)
 
 
+def code_analysis_iso_week_csv_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sixteen code reports from submitted dated files: by true ISO week, counting occurrences, with overall grains."""
+    files, folder = _submitted_files(spark, data_dir, csv_layouts.ADMISSION), output_location(spark, output_dir)
+    analysis = CodeAnalysis(grouping=BY_ISO_WEEK, frequency_mode="occurrence", with_general=True)
+    tables = code_analysis.run_code_analysis_on_csv(spark, files, folder, analysis=analysis)
+    return code_analysis.stacked_reports(tables, analysis)
+
+
 def export_report_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The single-code report by provider, exported as ordered CSV and read back with each row's position."""
     report = code_analysis.Report(code_analysis.SINGLE_CODE, BY_YEAR, "provider")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episift.codes.counts import codes_long
-from episift.codes.fields import PROVIDER, STANDARD_FIELDS, delivered_once, with_time_parts
-from episift.operators.joins import join_on
+from episift.codes.fields import PROVIDER, STANDARD_FIELDS, with_time_parts
+from episift.operators.joins import Lookup
+from episift.operators.redeliveries import delivered_once
 from episift.plans.concurrency import in_background
 from episift.plans.deliveries import merge_once, with_change_note
 from episift.sources.folders import materialize
@@ -25,7 +26,7 @@ def add_to_table(update: Update, name: str, additions: DataFrame, key: Sequence[
     measures = [column for column in additions.columns if column not in key]
     stored = update.read(name).select(*key, F.struct(*measures).alias("stored"))
     sums = {measure: F.expr(f"{measure} + coalesce(stored.{measure}, 0)") for measure in measures}
-    summed = join_on(additions, stored, key, "left").withColumns(sums)
+    summed = Lookup.stored(additions).join_to(stored, key).withColumns(sums)
     update.upsert(name, with_change_note(summed, update, is_new="stored IS NULL").drop("stored"), key)
 
 
@@ -39,7 +40,7 @@ def add_code_counts(update: Update, name: str, admissions: DataFrame, time: Sequ
     cells = codes_long(with_time_parts(admissions), STANDARD_FIELDS.all, [*time, PROVIDER])
     uses = cells.groupBy(*key, PROVIDER).count()
     if providers in update:
-        uses = join_on(uses, update.read(providers).withColumn("known", F.lit(True)), [*key, PROVIDER], "left")
+        uses = Lookup.stored(uses).join_to(update.read(providers).withColumn("known", F.lit(True)), [*key, PROVIDER])
     else:
         uses = uses.withColumn("known", F.expr("boolean(NULL)"))
     uses = materialize(uses)
@@ -58,7 +59,8 @@ def merge_admissions(delivery: DataFrame, output_dir: str, delivery_name: str) -
     def merge(update: Update) -> None:
         admissions = delivered_once(delivery.select("admission_id", "admission_date", PROVIDER, *STANDARD_FIELDS.all))
         if COUNTED_ADMISSIONS in update:
-            admissions = admissions.join(update.read(COUNTED_ADMISSIONS), "admission_id", "left_anti")
+            counted = update.read(COUNTED_ADMISSIONS)
+            admissions = Lookup.stored(admissions).join_to(counted, ["admission_id"], "left_anti")
         admissions = materialize(admissions)
         with in_background(spark) as start:
             start(add_code_counts, update, YEARLY_CODE_REPORT, admissions, ["year"])

@@ -42,10 +42,13 @@ def _accepted(layout: str, schema) -> str:
     return f"(SELECT line_id, {', '.join(columns)} FROM {JUDGED_LINES} WHERE layout = '{layout}' AND reason IS NULL)"
 
 
-def _reports(steps: str, time: str = "year", time_name: str = "year") -> str:
-    grains = {f"provider_{time_name}": f"healthcare_provider, {time}", "provider": "healthcare_provider", time_name: time}
+def _reports(steps: str, time: str = "year", time_name: str = "year", all_occurrences: bool = False) -> str:
+    both = f"healthcare_provider, {time}"
+    grains = {f"provider_{time_name}": both, "provider": "healthcare_provider", time_name: time}
+    if all_occurrences:
+        grains["general"] = "NULL::INT AS year"
     counts = {
-        "single_code": f"code, count(DISTINCT (healthcare_provider, {time})) AS frequency FROM cells",
+        "single_code": f"code, count({'*' if all_occurrences else f'DISTINCT ({both})'}) AS frequency FROM cells",
         "coloc_frequency": "code, other_code, count(*) AS frequency FROM pairs",
         "sparse_diag": "list_count(diag)::INT AS num_filled, count(*) AS frequency FROM records",
         "sparse_oper": "list_count(oper)::INT AS num_filled, count(*) AS frequency FROM records",
@@ -55,7 +58,7 @@ def _reports(steps: str, time: str = "year", time_name: str = "year") -> str:
         for subject, count in counts.items()
         for grain, columns in grains.items()
     )
-    return f"{steps} SELECT report, healthcare_provider, {time}, code, other_code, num_filled, frequency FROM ({reports})"
+    return f"{steps} SELECT report, {both}, code, other_code, num_filled, frequency FROM ({reports})"
 
 
 REJECTED_LINES = f"SELECT line_id, file_name, line_no, reason, line_text FROM {JUDGED_LINES} WHERE reason IS NOT NULL"
@@ -78,6 +81,9 @@ REPORTS_BY_YEAR = _reports(coded())
 WITH_WEEK = "*, week(admission_date)::INT AS week, year(admission_date)::INT AS year"
 REPORTS_BY_WEEK = _reports(coded(f"(SELECT {WITH_WEEK} FROM admission_records)"), "week, year", "admission_date")
 
+_WITH_ISO_YEAR = f"(SELECT * REPLACE (isoyear(admission_date)::INT AS year) FROM ({LOADED_ADMISSIONS}))"
+SUBMITTED_REPORTS_BY_ISO_WEEK = _reports(coded(_WITH_ISO_YEAR), "week, year", "admission_date", all_occurrences=True)
+
 _CONTROL_TOTALS = """count(frequency) AS row_count, coalesce(sum(frequency), 0)::BIGINT AS total_frequency,
     coalesce(max(frequency), 0) AS max_frequency"""
 

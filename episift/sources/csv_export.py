@@ -17,7 +17,7 @@ STAMP_FORMAT = "%Y-%b-%d-%H-%M"
 # Null is an empty field and empty text is "". Inner quotes are doubled, and spaces are kept.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark's reader takes "" for null unless given another null marker. These are Unicode noncharacters.
-_UNUSED_NULL_MARKER = "﷐﷑"
+_UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
 
 
 class Exports:
@@ -64,4 +64,4 @@ def read_export(spark: SparkSession, location: str, schema: StructType) -> DataF
     """An export's rows under the report's schema, led by ``row_no``: their position in it, from 1."""
     reader = spark.read.schema(schema).options(**_DIALECT)
     rows = reader.csv(location, multiLine=True, lineSep="\n", nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
-    return with_file_position(rows).withColumnRenamed("row_overall", "row_no").select("row_no", *schema.names)
+    return with_file_position(rows, row_overall="row_no").select("row_no", *schema.names)

@@ -33,9 +33,8 @@ class CsvFiles:
                 "bigint(part[2]) AS line_no",
                 "part[3] AS line_text",
             )
-        return with_file_position(text).selectExpr(
-            "row_overall AS line_id", "file_name", "row_in_file AS line_no", f"{_WITHOUT_LINE_END} AS line_text"
-        )
+        numbered = with_file_position(text, row_overall="line_id", file_name="file_name", row_in_file="line_no")
+        return numbered.selectExpr("line_id", "file_name", "line_no", f"{_WITHOUT_LINE_END} AS line_text")
 
 
 def lay_out_lines(lines: DataFrame, folder: str) -> CsvFiles:

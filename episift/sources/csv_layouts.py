@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructField, StructType
 
 from episift.functions.dates import day_first_date
-from episift.functions.sql_text import literal
+from episift.functions.sql_text import compiled_apart, literal
 from episift.functions.text import whole_number
 from episift.sources import schemas
 
@@ -72,7 +72,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         *(f"WHEN {written[name]} = '' THEN 'missing_{name}'" for name in layout.required),
         *(f"WHEN {written[name]} <> '' AND {name} IS NULL THEN 'bad_date'" for name in dates),
     ]
-    return as_text.withColumns(typed).withColumn("reason", F.expr(f"CASE {' '.join(reasons)} END")).drop("fields")
+    reason = F.expr(compiled_apart(f"CASE {' '.join(reasons)} END", len(written)))
+    return as_text.withColumns(typed).withColumn("reason", reason).drop("fields")
 
 
 def accepted(parsed: DataFrame, layout: Layout) -> DataFrame:

@@ -24,7 +24,7 @@ class SharedPath:
         self._spark = spark
         self.location = str(location).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self.location}/{name}")

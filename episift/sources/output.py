@@ -9,7 +9,7 @@ and a rerun replaces the tables without overwriting files that someone may be re
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -84,15 +84,20 @@ class Update(Tables):
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         part = self._write(name, rows, partition_by)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [part], "changes": []}
+        self.forget(name)
+        self._table_for(name, rows)["parts"].append(part)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table without a key, creating it if need be."""
-        if name in self:
-            self._tables[name]["parts"].append(self._write(name, self._conformed(name, rows)))
-        else:
-            self.replace(name, rows)
+        self._table_for(name, rows)["parts"].append(self._write(name, rows))
+
+    def append_by(self, column: str, names: Mapping[str, str], rows: DataFrame) -> None:
+        """In one pass, append each row to the table that ``names`` gives for its word in ``column``."""
+        tables = {f"by_{column}={word}": self._table_for(name, rows) for word, name in names.items()}
+        part = self._write(column, rows.withColumn(f"by_{column}", F.col(column)), [f"by_{column}"])
+        for folder in tables.keys() & SharedPath(self._spark, f"{self._location}/{part}").names():
+            tables[folder]["parts"].append(f"{part}/{folder}")
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove ``deleted_keys``; together they hold each key once.
@@ -102,11 +107,11 @@ class Update(Tables):
         if name not in self:
             self.replace(name, rows)
             return
-        changes = self._conformed(name, rows).withColumn(_DELETED, F.lit(False))
+        table = self._table_for(name, rows)
+        changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted_keys is not None:
             removals = deleted_keys.select(*key).withColumn(_DELETED, F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        table = self._tables[name]
         table["key"] = list(key)
         table["changes"].append(self._write(f"{name}.changes", changes))
         if len(table["changes"]) >= MAX_CHANGE_SETS:
@@ -116,12 +121,13 @@ class Update(Tables):
         """Take a table, if there is one, out of the folder's current tables. Its files stay."""
         self._tables.pop(name, None)
 
-    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        stored = {field.name: field.dataType.simpleString() for field in schema}
+    def _table_for(self, name: str, rows: DataFrame) -> dict:
+        """The table's entry in the commit, made if there is none. Its columns must be those of ``rows``."""
+        table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": [], "changes": []})
+        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table["schema"])}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"Table {name!r} has the columns {stored}, but the new rows have {dict(rows.dtypes)}")
-        return rows
+        return table
 
     def _write(self, folder_name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = f"{self._run_name}/{folder_name}"
@@ -164,9 +170,11 @@ class OutputFolder:
     def unused_runs(self) -> list[str]:
         """Run folders that no current table needs. Deleting them is left to the folder's owner."""
         tables = self.tables()
-        needed = {path.rsplit("/", 1)[0] for name in tables.names() for path in tables.paths(name)}
-        runs = (f"{self.location}/{name}" for name in self._root.names() if name.startswith("run-"))
-        return [run for run in runs if run not in needed]
+        paths = (path for name in tables.names() for path in tables.paths(name))
+        needed = {path.removeprefix(f"{self.location}/").split("/")[0] for path in paths}
+        # A run with a later number may still be in progress.
+        finished = (name for name in self._root.names() if "run-" < name < f"run-{tables.commit_number + 1:010d}")
+        return [f"{self.location}/{name}" for name in finished if name not in needed]
 
     def _newest_commit(self) -> dict:
         names = self._commits.names()

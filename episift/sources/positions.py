@@ -9,10 +9,17 @@ from episift.operators.joins import Lookup
 from episift.sources.folders import materialize
 
 _SPLIT = ["_path", "_split_start"]
+_POSITIONS = {
+    "file_name": "url_decode(replace(substring_index(_path, '/', -1), '+', '%2B'))",
+    "row_in_file": "_serial - _first + _before - _before_file + 1",
+    "row_overall": "_serial - _first + _before + 1",
+}
 
 
-def with_file_position(scan: DataFrame) -> DataFrame:
-    """Add ``file_name``, ``row_in_file`` and ``row_overall`` (files in name order) to a file scan, from 1.
+def with_file_position(scan: DataFrame, **names: str) -> DataFrame:
+    """Add any of ``file_name``, ``row_in_file`` and ``row_overall`` to a file scan, under the given names.
+
+    Positions start at 1, and files count in name order.
 
     Rows are numbered within each split as it is read and stored that way, then shifted by the sizes
     of the splits before. No row is shuffled, and what is collected is one row per split: as much
@@ -31,13 +38,5 @@ def with_file_position(scan: DataFrame) -> DataFrame:
     rows_before = pc.subtract(pc.cumulative_sum(splits["_rows"]), splits["_rows"])
     offsets = scan.sparkSession.createDataFrame(splits.append_column(pa.field("_before", pa.int64()), rows_before))
     offsets = offsets.withColumn("_before_file", F.min("_before").over(Window.partitionBy("_path")))
-    return (
-        Lookup.of(offsets)
-        .join(stamped, _SPLIT)
-        .select(
-            *scan.columns,
-            F.expr("url_decode(replace(substring_index(_path, '/', -1), '+', '%2B')) AS file_name"),
-            F.expr("_serial - _first + _before - _before_file + 1 AS row_in_file"),
-            F.expr("_serial - _first + _before + 1 AS row_overall"),
-        )
-    )
+    positions = (F.expr(_POSITIONS[position]).alias(name) for position, name in names.items())
+    return Lookup.of(offsets).join(stamped, _SPLIT).select(*scan.columns, *positions)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episift.codes.counts import colocated_pairs
-from episift.codes.fields import BY_YEAR, STANDARD_FIELDS, delivered_once, with_time_parts
+from episift.codes.fields import BY_YEAR, STANDARD_FIELDS, with_time_parts
 from episift.functions.dates import utc_day, week_start
 from episift.functions.fields import filled_count
+from episift.operators.redeliveries import delivered_once
 from episift.plans.running_counts import add_code_counts, add_to_table
 from episift.sources.folders import materialize
 from episift.sources.output import Update

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from episift.functions.fields import names_a_person
 from episift.maternity.checks import ALL_BORN_ALIVE, BIRTH_INTERVAL
-from episift.maternity.episodes import MOTHER, clean_episodes, with_year
-from episift.maternity.scoring import ADMISSION_ORDER, Scoring, check_records, with_birth_interval
-from episift.operators.checks import Score, failed_check_count, level_total
+from episift.maternity.episodes import FIELDS, MOTHER, clean_episodes, with_year
+from episift.maternity.scoring import ADMISSION_ORDER, Scoring, with_birth_interval
+from episift.operators.checks import Score, failed_check_count, failed_check_names, level_totals, with_score_summaries
 from episift.operators.groups import per_group
 from episift.operators.joins import Lookup
 from episift.plans import corrections
-from episift.plans.concurrency import in_background
-from episift.sources.folders import materialize
 from episift.sources.output import OutputFolder, Update
 from episift.streaming.sink import StreamJob
 
@@ -23,27 +21,20 @@ ALERTS = "birth_interval_alerts"
 
 def record_checks(feed: DataFrame, scoring: Scoring = Scoring()) -> StreamJob:
     """Clean and score each episode by itself, and send it to review if it fails a check or has no year."""
-    checks, weights = scoring.record_checks, scoring.weights
-    sums = {
-        "field_score": level_total(checks, "field") * weights.field,
-        "intra_score": level_total(checks, "intra") * weights.intra,
+    checks = scoring.record_checks
+    sums = level_totals(checks, scoring.weights) | {
         "failed_checks": failed_check_count(checks),
+        "failed_check_names": failed_check_names(checks),
     }
     route = F.expr("if(failed_checks > 0 OR year IS NULL, 'review', 'accept')")
-
-    def merge(update: Update, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        with in_background(batch.sparkSession) as start:
-            for name, table in ROUTES.items():
-                start(update.append, table, batch.where(f"route = '{name}'"))
-
-    return StreamJob(check_records(feed, checks).withColumns(sums).withColumn("route", route), merge)
+    summed = with_score_summaries(clean_episodes(feed), checks, sums).selectExpr("source_row", "year", *FIELDS, *sums)
+    return StreamJob(summed.withColumn("route", route), lambda update, batch: update.append_by("route", ROUTES, batch))
 
 
 def birth_interval_alerts(feed: DataFrame) -> StreamJob:
     """Keep ``birth_interval_alerts``: live births too soon after the same mother's previous admission.
 
-    A late episode may fall between any two of a mother's, so her whole history is needed. It is kept
+    A late episode may fall between any two of a mother's, so the whole history is needed. It is kept
     in the table ``birth_history`` and not as one state value per mother, which nothing would bound.
     An arrival can only shorten an interval, so alerts are added or revised but never withdrawn.
     """
@@ -60,7 +51,7 @@ def birth_interval_alerts(feed: DataFrame) -> StreamJob:
             .select("source_row", "previous_source_row", "weeks_between_pregnancies", "score")
         )
         if ALERTS in update:
-            alerts = alerts.join(update.read(ALERTS), alerts.columns, "left_anti")
+            alerts = Lookup.stored(alerts).join_to(update.read(ALERTS), alerts.columns, "left_anti")
         update.upsert(ALERTS, alerts, ["source_row"])
 
     return StreamJob(dated.selectExpr(MOTHER, *ADMISSION_ORDER, f"{ALL_BORN_ALIVE} AS all_born_alive"), merge)

@@ -7,6 +7,7 @@ at most the last batch, and that number shows whether it has already been merged
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from episift.sources.output import OutputFolder, Tables, Update
 
 _PROGRESS = "micro_batch"
+_ONE_START_AT_A_TIME = Lock()
 
 # No record is ever too late, so state grows with the feed. It belongs on disk, not in executor memory.
 _STATE_ON_DISK = {
@@ -49,7 +51,7 @@ class StreamJob:
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(commit)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_on_disk(spark):
+        with _ONE_START_AT_A_TIME, _state_on_disk(spark):
             return writer.start(checkpointLocation=f"{output.location}/_stream")
 
     def catch_up(self, output_dir: str) -> Tables:

@@ -123,7 +123,7 @@ class _Maker:
 
     def csv_field(self, kind):
         if kind == "string":
-            value = self.pick([*PLAIN_CODES, *ODD_TEXT, "a\rb", "\x00", "﻿", "￿", None, None])
+            value = self.pick([*PLAIN_CODES, *ODD_TEXT, "a\rb", "\x00", "\ufeff", "\uffff", None, None])
         elif kind == "int":
             value = self.pick([*ODD_NUMBERS[:7], *ODD_NUMBERS[8:]]) if self.chance(0.3) else "2020"
         else:
@@ -159,10 +159,14 @@ class _Maker:
         ]
 
     def providers(self):
-        return [dict(healthcare_provider=code, provider_name="Made up", area=area) for code, area in [("", ""), ("～", None)]]
+        areas = {"": "", "～": None}
+        return [dict(healthcare_provider=code, provider_name="Made up", area=area) for code, area in areas.items()]
 
     def birth_weight_limits(self):
-        return [dict(sexbaby=9, gestat=37, min_grams=1, max_grams=2), dict(sexbaby=1, gestat=49, min_grams=9, max_grams=2)]
+        return [
+            dict(sexbaby=9, gestat=37, min_grams=1, max_grams=2),
+            dict(sexbaby=1, gestat=49, min_grams=9, max_grams=2),
+        ]
 
     def check_rules(self):
         return [

@@ -91,4 +91,10 @@ SQL_OF = {
     stream_queries.stream_record_checks: stream_sql.ROUTED_EPISODES,
     stream_queries.stream_birth_interval_alerts: stream_sql.BIRTH_INTERVAL_ALERTS,
     stream_queries.stream_apply_corrections: job_sql.CORRECTED_EPISODES,
+    job_queries.code_analysis_iso_week_csv_job: job_sql.SUBMITTED_REPORTS_BY_ISO_WEEK,
+    duplicate_queries.dedup_merged_records: duplicate_sql.MERGED_FAMILIES,
+    maternity_queries.dq_cross_field_checks: maternity_sql.CROSS_FIELD_SCORES,
+    maternity_queries.dq_refined_scores: maternity_sql.REFINED_SCORES,
+    maternity_queries.birth_weight_rounding: maternity_sql.WEIGHT_ROUNDING,
+    code_queries.provider_delivery_timeliness: code_sql.DELIVERY_TIMELINESS,
 }

@@ -42,7 +42,8 @@ def run_sql(data_dir, sql, **tables):
 def assert_same_rows(rows, expected):
     """The same columns, types and rows in any order. Doubles may differ by rounding."""
     actual = rows.toArrow()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     assert actual.num_rows == expected.num_rows

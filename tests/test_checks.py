@@ -60,7 +60,7 @@ CASES = [
     *(
         ("dq_intra_realistic_baby_weight1", changes, score)
         for changes, score in [
-            *((dict([missing]), 3) for missing in dict.fromkeys(["birstat1", "gestat1", "sexbaby1", "birweit1"]).items()),
+            *(({missing: None}, 3) for missing in ["birstat1", "gestat1", "sexbaby1", "birweit1"]),
             (dict(birstat1="9"), 3),
             (dict(sexbaby1="0"), 3),
             (dict(gestat1="50"), 3),
@@ -110,7 +110,8 @@ def test_birth_intervals_count_whole_weeks_and_only_live_births(spark):
         episode(number, f"M{number}", first + timedelta(days), **changes)
         for number, (days, changes) in enumerate(later_births, 1)
     ]
-    scored = score_episodes(episodes(spark, rows), Scoring(record_checks=()), ["source_row", "weeks_between_pregnancies"])
+    keep = ["source_row", "weeks_between_pregnancies"]
+    scored = score_episodes(episodes(spark, rows), Scoring(record_checks=()), keep)
     outcomes = [row[1:3] for row in tuples(scored.where("source_row > 0"))]
     assert outcomes == [(22, 2), (23, 7), (25, 7), (26, 8), (1, 8), (1, 8)]
 

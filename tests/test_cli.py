@@ -31,6 +31,12 @@ def test_any_table_can_be_deduplicated_by_its_own_key(spark, tmp_path):
     assert tuples(OutputFolder(spark, f"{tmp_path}/out").read("kept_most_filled"), "id") == [(1,), (3,)]
 
 
+def test_records_without_an_id_are_numbered_in_file_order(spark, tmp_path):
+    spark.range(0, 4, 1, 2).selectExpr("id DIV 3 AS visit", "9 - id AS note").write.parquet(f"{tmp_path}/in")
+    cli.main(["dedup", f"{tmp_path}/in", f"{tmp_path}/out", "--key", "visit", "--fields", "note"])
+    assert tuples(OutputFolder(spark, f"{tmp_path}/out").read("kept_first"), "record_id", "note") == [(1, 9), (4, 6)]
+
+
 def test_refused_input_ends_with_a_plain_message(tmp_path):
     (tmp_path / "sent.csv").write_text("header\ntoo,short\n")
     with pytest.raises(SystemExit, match="sent.csv, line 2: field_count"):

@@ -32,7 +32,8 @@ def test_every_line_is_loaded_or_quarantined(spark, tmp_path):
     bad = ['P2,2020,"open,,,,,', "", "P3,2020,,,,,,,", 'P4,"",,,,,,', 'P5,2020,a"b,,,,,']
     tables = loading.load_patients(spark, submit(tmp_path / "in", one=good, two=bad), str(tmp_path / "out"))
 
-    assert tuples(tables.read("patient_records")) == [("P1", 2020, "", "NULL", 'a,"b"', " c\\", None, None), (None,) * 8]
+    loaded = tuples(tables.read("patient_records"))
+    assert loaded == [("P1", 2020, "", "NULL", 'a,"b"', " c\\", None, None), (None,) * 8]
     assert tuples(tables.read(loading.QUARANTINE), "file_name", "line_no", "reason", "line_text") == [
         ("two.csv", line_no, reason, bad[line_no - 2])
         for line_no, reason in enumerate(["quoting", "field_count", "field_count", "bad_year", "quoting"], 2)
@@ -64,7 +65,7 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
 def test_an_export_in_several_files_reads_back_unchanged(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    values = [None, *ODD_TEXT, "code", "a\nb", "a\r\nb", "\r", "\x00", "﻿", "￿", '" ', "x" * 70_000]
+    values = [None, *ODD_TEXT, "code", "a\nb", "a\r\nb", "\r", "\x00", "\ufeff", "\uffff", '" ', "x" * 70_000]
     rows = [(value, place, value) for place, value in enumerate(values)]
     report = frame(session, "code string, place int, other string", rows[::-1])
     with exporting(session, str(tmp_path), RUN_TIME) as exports:
@@ -72,7 +73,8 @@ def test_an_export_in_several_files_reads_back_unchanged(spark, tmp_path):
 
     assert exports.locations == {"codes": f"{tmp_path}/results_codes2024-Mar-05-14-30"}
     assert len(list(Path(exports.locations["codes"]).glob("*.csv"))) > 1
-    assert tuples(read_export(session, exports.locations["codes"], report.schema)) == [(row[1] + 1, *row) for row in rows]
+    read_back = read_export(session, exports.locations["codes"], report.schema)
+    assert tuples(read_back) == [(row[1] + 1, *row) for row in rows]
 
 
 def test_exports_never_overwrite_and_never_show_half_done(spark, tmp_path):
@@ -96,7 +98,8 @@ def test_code_analysis_from_dated_files_of_another_width_to_ordered_exports(spar
         [part] = exports.glob(f"results_{report}[0-9]*/*.csv")
         return [" ".join(row) for row in csv.reader(part.read_text().splitlines())]
 
-    stamped = [re.fullmatch(r"results_(\D+)\d{4}-[A-Z][a-z]{2}-\d\d-\d\d-\d\d", path.name) for path in exports.iterdir()]
+    pattern = re.compile(r"results_(\D+)\d{4}-[A-Z][a-z]{2}-\d\d-\d\d-\d\d")
+    stamped = [pattern.fullmatch(path.name) for path in exports.iterdir()]
     assert {name[1] for name in stamped} == {report.name for report in analysis.reports()}
     assert exported("single_code_provider") == [
         *("healthcare_provider code frequency", "A x 1"),

@@ -24,9 +24,9 @@ def assert_quantiles(estimates, groups, quantiles, tolerance):
 
 
 def test_score_quantiles(spark, awkward_dir):
-    totals = run_sql(awkward_dir, f"{scoring_steps()} SELECT year, list(total_record_score) AS numbers FROM scored GROUP BY 1")
+    sql = f"{scoring_steps()} SELECT year, list(total_record_score) AS numbers FROM scored GROUP BY year"
     estimates = tuples(maternity_queries.approx_score_quantiles(spark, awkward_dir))
-    assert_quantiles(estimates, totals, [0.05, 0.25, 0.5, 0.75, 0.95], tolerance=0.002)
+    assert_quantiles(estimates, run_sql(awkward_dir, sql), [0.05, 0.25, 0.5, 0.75, 0.95], tolerance=0.002)
 
 
 def test_birth_weight_centiles(spark, data_root):

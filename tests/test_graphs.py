@@ -24,7 +24,8 @@ def test_components_follow_long_chains_spread_over_many_tasks(spark):
     chain = list(pairwise(range(1000)))
     star = [(5000, leaf) for leaf in range(2000, 2500)]
     edges = frame(session, "a bigint, b bigint", [*chain, *star, (7000, 7001), (7001, 7000), (9000, 9000)])
-    expected = dict.fromkeys(range(1000), 0) | dict.fromkeys([5000, *range(2000, 2500)], 2000) | {7000: 7000, 7001: 7000}
+    expected = dict.fromkeys(range(1000), 0) | dict.fromkeys([5000, *range(2000, 2500)], 2000)
+    expected |= {7000: 7000, 7001: 7000}
     assert tuples(connected_components(edges)) == sorted(expected.items())
 
 
@@ -59,7 +60,8 @@ def test_cosines_are_exact_across_blocks(spark):
 def test_a_large_set_of_near_families_yields_every_pair_once(spark):
     day = date(2020, 1, 1)
     records = [(number, "P", day - timedelta(number), day, day) for number in range(600)]
-    pairs = near_pairs(frame(spark, "record_id bigint, patient_id string, dob date, epistart date, epiend date", records))
+    schema = "record_id bigint, patient_id string, dob date, epistart date, epiend date"
+    pairs = near_pairs(frame(spark, schema, records))
     assert tuples(pairs) == [(*pair, "dob") for pair in combinations(range(600), 2)]
 
 
@@ -79,7 +81,8 @@ def test_code_communities_cover_all_codes_and_have_high_modularity(spark, awkwar
     communities = code_queries.code_network_communities(spark, awkward_dir).toArrow()
     sql = f"""{coded("coded_episodes", 20, 24)},
         shares AS (
-            SELECT coalesce(sum(t.episodes) FILTER (a.community = b.community), 0) / sum(sum(t.episodes)) OVER () AS inside,
+            SELECT coalesce(sum(t.episodes) FILTER (a.community = b.community), 0) / sum(sum(t.episodes)) OVER ()
+                    AS inside,
                 sum(t.episodes) / sum(sum(t.episodes)) OVER () AS volume
             FROM together t JOIN found a USING (code) JOIN found b ON b.code = other_code GROUP BY a.community)
         SELECT sum(inside - volume ** 2) AS modularity, (SELECT list(code) FROM holders) AS codes FROM shares"""

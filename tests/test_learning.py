@@ -27,12 +27,14 @@ def data_dir(data_root):
 
 def test_matcher_beats_the_exact_key_on_held_out_pairs(spark, data_dir):
     sql = """
-        SELECT count(*) FILTER (predicted <> same_episode) AS model, count(*) FILTER (same_key::INT <> same_episode) AS rule
+        SELECT count(*) FILTER (predicted <> same_episode) AS model,
+            count(*) FILTER (same_key::INT <> same_episode) AS rule
         FROM (
             SELECT *, (a.patient_id, a.dob, a.epistart, a.epiend)
                 IS NOT DISTINCT FROM (b.patient_id, b.dob, b.epistart, b.epiend) AS same_key
             FROM matched JOIN reviewed_pairs USING (pair_id)
-            JOIN health_records a ON a.record_id = left_record_id JOIN health_records b ON b.record_id = right_record_id)
+            JOIN health_records a ON a.record_id = left_record_id
+            JOIN health_records b ON b.record_id = right_record_id)
         WHERE is_holdout"""
     [errors] = run_sql(data_dir, sql, matched=queries.learn_duplicate_matcher(spark, data_dir).toArrow()).to_pylist()
     assert errors["model"] <= 0.5 * errors["rule"]

@@ -63,6 +63,16 @@ def test_upserts_apply_in_order_before_and_after_they_are_folded_in(spark, tmp_p
     assert len(output.tables().paths("pairs")) == 2
 
 
+def test_rows_are_routed_to_their_tables_even_if_one_gets_none(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    for rows, expected_odd in [([("even", 2)], []), ([("even", 4), ("odd", 1)], [("odd", 1)])]:
+        with output.update() as update:
+            update.append_by("key", {"even": "evens", "odd": "odds"}, frame(spark, PAIRS, rows))
+        assert tuples(output.read("odds")) == expected_odd
+    assert tuples(output.read("evens")) == [("even", 2), ("even", 4)]
+    assert output.unused_runs() == []
+
+
 def test_rows_of_another_shape_are_not_appended(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     with output.update() as update:
