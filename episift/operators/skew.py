@@ -3,26 +3,32 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episift import settings
 from episift.functions.sql_text import listed
 
+_SMALL_BYTES_PER_CORE = 2 * 2**20
+
+
+def most_rows_per_key(spark: SparkSession, table_rows: int) -> float:
+    """The size above which a key is hot: half an average shuffle partition, unless that is tiny."""
+    return max(1, settings.hot_group_min_rows(spark), table_rows / (2 * settings.shuffle_partitions(spark)))
+
 
 def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of tasks a row's key should be spread over, or None if it is always 1.
 
     Rows are counted per hash bucket of their key. There is a fixed number of buckets, so the pass
     combines to almost nothing before its shuffle, and its result is small however many keys exist.
-    A bucket is hot if it exceeds half an average shuffle partition. The few ordinary keys that
-    share a bucket with a hot one are treated as hot too, which costs time but changes no result.
+    The few ordinary keys that share a bucket with a hot one are treated as hot too, which costs
+    time but changes no result.
     """
     spark = rows.sparkSession
-    partitions = settings.shuffle_partitions(spark)
-    bucket = f"int(pmod(xxhash64({listed(keys)}), {max(1024, 16 * partitions)}))"
+    bucket = f"int(pmod(xxhash64({listed(keys)}), {max(1024, 16 * settings.shuffle_partitions(spark))}))"
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    piece_rows = max(1, settings.hot_group_min_rows(spark), sum(sizes.values()) / (2 * partitions))
+    piece_rows = most_rows_per_key(spark, sum(sizes.values()))
     hot = [f"{number}, {math.ceil(size / piece_rows)}" for number, size in sizes.items() if size > piece_rows]
     if not hot:
         return None
@@ -30,9 +36,12 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer tasks than half the cores, ahead of costly work on each row.
+    """Spread an input so small that Spark reads it in a task or two, ahead of costly work on each row.
 
-    A large input has more splits than the cluster has cores and is returned as it is.
+    A larger input has a split for every core anyway and is returned as it is.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.select().rdd.getNumPartitions() < cores else rows
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows

@@ -12,13 +12,15 @@ columns that order it, so it should be a stored table or cheap to compute.
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episift import settings
-from episift.functions.sql_text import quoted
+from episift.functions.sql_text import listed, literals, quoted
 from episift.operators.joins import join_on
+from episift.operators.skew import most_rows_per_key
 from episift.operators.windows import ascending, previous_name
 
 # These bound everything that this module collects or broadcasts, whatever the size of the table.
@@ -65,24 +67,32 @@ def with_rank(
 ) -> DataFrame:
     """Add 1 plus the number of rows whose keys sort earlier and, in the same shuffle, aggregates over equal keys.
 
-    A key common enough to matter is all but certain to become a cut point, which gives it a slice
-    to itself. It then takes its values from the per-slice summary and needs no window, so its rows
-    are spread by ``row_id``. Other slices hold whole, small groups.
+    A hot key is all but certain to become a cut point, which gives it a slice to itself. Its rank
+    then follows from the slice sizes and its aggregates are joined on, so it needs no window and
+    its rows are spread by ``row_id``. Other slices hold whole, small groups.
     """
     stats = stats or {}
     slicing = _Slicing(rows, keys)
-    of_slice = {column: f"_slice_{column}" for column in stats}
-    summary = _summary(slicing.label(rows), [stat.alias(of_slice[column]) for column, stat in stats.items()])
+    key_hash = f"xxhash64({listed(keys)})"
+    sizes = slicing.label(rows).groupBy("_slice").agg(F.count("*").alias("size"), F.expr(f"max({key_hash}) AS hash"))
+    sizes = sizes.toArrow().sort_by("_slice")
+    rows_before = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["size"])
+    carried = rows.sparkSession.createDataFrame(pa.table({"_slice": sizes["_slice"], "_carried": rows_before}))
+    hot = [row["hash"] for row in sizes.to_pylist() if row["_slice"] % 2 and row["size"] > slicing.hot_above]
+    is_hot = f"{key_hash} IN ({literals(hot)})" if hot else "false"
 
     within_slice = Window.partitionBy("_task", "_slice").orderBy(*ascending(keys))
     same_key = within_slice.rangeBetween(Window.currentRow, Window.currentRow)
     local = {name: F.rank().over(within_slice)} | {column: stat.over(same_key) for column, stat in stats.items()}
-    final = {name: F.expr(f"{quoted(name)} + _carried")} | {
-        column: F.expr(f"if(_slice % 2 = 1, {quoted(of_slice[column])}, {quoted(column)})") for column in stats
-    }
-    windowed = slicing.distribute(rows, spread_cut_points_by=row_id).withColumns(local)
-    joined = join_on(windowed, F.broadcast(summary), ["_slice"], "left")
-    return joined.withColumns(final).drop(*_HELPERS, *of_slice.values())
+    ranked = slicing.distribute(rows, spread=(f"_slice % 2 = 1 AND {is_hot}", row_id)).withColumns(local)
+    ranked = join_on(ranked, F.broadcast(carried), ["_slice"], "left")
+    ranked = ranked.withColumn(name, F.expr(f"{quoted(name)} + _carried")).drop(*_HELPERS)
+    if not (hot and stats):
+        return ranked
+    of_whole_key = F.struct(*(stat.alias(column) for column, stat in stats.items())).alias("_whole")
+    joined = join_on(ranked, F.broadcast(rows.where(is_hot).groupBy(*keys).agg(of_whole_key)), keys, "left")
+    merged = {column: F.expr(f"if(_whole IS NULL, {quoted(column)}, _whole.{quoted(column)})") for column in stats}
+    return joined.withColumns(merged).drop("_whole")
 
 
 class _Slicing:
@@ -94,6 +104,7 @@ class _Slicing:
         size = max(1, keys.count())
         worthwhile = max(spark.sparkContext.defaultParallelism, size // _MIN_ROWS_PER_TASK)
         self._tasks = min(MAX_CUTS, settings.shuffle_partitions(spark), worthwhile)
+        self.hot_above = most_rows_per_key(spark, size)
         pieces = min(MAX_CUTS + 1, _CUTS_PER_TASK * self._tasks)
         share = min(1.0, min(MAX_DRAWN_KEYS, pieces * _DRAWS_PER_CUT) / size)
         drawn = keys.sample(share, seed=0).selectExpr("*", f"to_json({self._key}) AS _json").toArrow()
@@ -122,11 +133,15 @@ class _Slicing:
         search = (f"{sql} AS {name}" for name, sql in steps.items())
         return rows.withColumns(constants).selectExpr("*", *search, found).drop(*constants, *steps)
 
-    def distribute(self, rows: DataFrame, spread_cut_points_by: str | None = None) -> DataFrame:
-        """Label the rows and give each ``_task`` a run of neighbouring slices."""
+    def distribute(self, rows: DataFrame, spread: tuple[str, str] | None = None) -> DataFrame:
+        """Label the rows and give each ``_task`` a run of neighbouring slices.
+
+        ``spread`` is an SQL condition and a column: rows that meet it go to any task, by that column.
+        """
         task = f"bigint(_slice) * {self._tasks} DIV {2 * len(self._cuts) + 2}"
-        if spread_cut_points_by:
-            task = f"if(_slice % 2 = 1, pmod(hash({quoted(spread_cut_points_by)}), {self._tasks}), {task})"
+        if spread:
+            condition, column = spread
+            task = f"if({condition}, pmod(hash({quoted(column)}), {self._tasks}), {task})"
         return self.label(rows).withColumn("_task", F.expr(f"int({task})")).repartitionById(self._tasks, "_task")
 
 
@@ -136,13 +151,6 @@ def _sort_key(columns: Sequence[str]) -> str:
     return f"struct({', '.join(parts)})"
 
 
-def _summary(labelled: DataFrame, stats: Sequence[Column]) -> DataFrame:
-    """One row per slice, with ``stats`` and the number of rows in the slices before it."""
-    summary = labelled.groupBy("_slice").agg(F.count("*").alias("_rows"), *stats).toArrow().sort_by("_slice")
-    rows_before = pc.subtract(pc.cumulative_sum(summary["_rows"]), summary["_rows"])
-    return labelled.sparkSession.createDataFrame(summary.set_column(1, "_carried", rows_before))
-
-
 def _with_carried(rows: DataFrame, labelled: DataFrame, keys: Sequence[str], from_earlier_slices: Column) -> DataFrame:
     """Add ``_carried``. Only a group that began in an earlier slice has any, so there is one row per slice."""
     carried = labelled.groupBy("_slice", *keys).agg(from_earlier_slices.alias("_carried"))

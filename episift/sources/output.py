@@ -13,18 +13,21 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from episift.functions.sql_text import quoted
 from episift.operators.joins import join_on
+from episift.operators.windows import top_per_group
 from episift.sources.folders import OwnFolder, SharedPath, scratch_scope
 
 _DELETED = "_deleted"
-_AGE = "_age"
 
-# Upserts are kept beside a table and applied on reading; this many of them are folded into it.
-MAX_CHANGE_SETS = 24
+# Upserts are kept beside a table and applied on reading. This many are combined into one, or
+# folded into the table itself once they have grown to this share of its size.
+MAX_CHANGE_SETS = 16
+FOLD_AT_SHARE = 0.25
 
 
 class Tables:
@@ -55,20 +58,20 @@ class Tables:
             raise KeyError(f"{self._location} holds no table {name!r}")
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
-        rows = self._scan(schema, table["parts"]).select(*schema.names)
+        rows = self._scan(schema, table["parts"]).selectExpr(*map(quoted, schema.names))
         if not table["changes"]:
             return rows
-        change_schema = StructType(list(schema.fields)).add(_DELETED, "boolean")
-        change_sets = [
-            self._scan(change_schema, [part]).withColumn(_AGE, F.lit(age))
-            for age, part in enumerate(reversed(table["changes"]))
-        ]
-        changes = latest = reduce(DataFrame.unionByName, change_sets)
-        if len(change_sets) > 1:
-            newest_first = Window.partitionBy(*table["key"]).orderBy(_AGE)
-            latest = changes.withColumn(_AGE, F.row_number().over(newest_first)).where(f"{_AGE} = 1")
-        untouched = join_on(rows, changes.select(*table["key"]), table["key"], "left_anti")
-        return untouched.unionByName(latest.where(f"NOT {_DELETED}").drop(_DELETED, _AGE))
+        changed_keys = self._scan(schema, table["changes"]).select(*table["key"])
+        changed_rows = self._latest_changes(table).where(f"NOT {_DELETED}").drop(_DELETED)
+        return join_on(rows, changed_keys, table["key"], "left_anti").unionByName(changed_rows)
+
+    def _latest_changes(self, table: dict) -> DataFrame:
+        schema = StructType.fromJson(table["schema"]).add(_DELETED, "boolean")
+        newest_first = [self._scan(schema, [part]) for part in reversed(table["changes"])]
+        if len(newest_first) == 1:
+            return newest_first[0]
+        aged = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first)))
+        return top_per_group(aged, table["key"], [F.asc("_age")], 1, "_place").drop("_age", "_place")
 
     def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*(f"{self._location}/{part}" for part in parts))
@@ -114,8 +117,12 @@ class Update(Tables):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         table["key"] = list(key)
         table["changes"].append(self._write(f"{name}.changes", changes))
-        if len(table["changes"]) >= MAX_CHANGE_SETS:
+        if len(table["changes"]) < MAX_CHANGE_SETS:
+            return
+        if self._size(table["changes"]) >= FOLD_AT_SHARE * self._size(table["parts"]):
             self.replace(name, self.read(name))
+        else:
+            table["changes"] = [self._write(f"{name}.combined_changes", self._latest_changes(table))]
 
     def forget(self, name: str) -> None:
         """Take a table, if there is one, out of the folder's current tables. Its files stay."""
@@ -129,6 +136,9 @@ class Update(Tables):
             raise ValueError(f"Table {name!r} has the columns {stored}, but the new rows have {dict(rows.dtypes)}")
         return table
 
+    def _size(self, parts: Sequence[str]) -> int:
+        return sum(SharedPath(self._spark, f"{self._location}/{part}").size() for part in parts)
+
     def _write(self, folder_name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = f"{self._run_name}/{folder_name}"
         rows.write.parquet(f"{self._location}/{part}", partitionBy=list(partition_by) or None)

@@ -12,6 +12,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from episift.sources.folders import SharedPath
 from episift.sources.output import OutputFolder, Tables, Update
 
 _PROGRESS = "micro_batch"
@@ -39,6 +40,9 @@ class StreamJob:
         """Start or resume: run a batch ``every`` interval, or else stop when the feed has been caught up with."""
         spark = self.rows.sparkSession
         output = OutputFolder(spark, output_dir)
+        checkpoint = SharedPath(spark, output_dir) / "_stream"
+        if _PROGRESS in output.tables().progress and not checkpoint.names():
+            raise FileNotFoundError(f"{checkpoint.location} is gone, so there is no telling what has been merged.")
 
         def commit(batch: DataFrame, number: int) -> None:
             if number <= output.tables().progress.get(_PROGRESS, -1):
@@ -52,7 +56,7 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(commit)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _ONE_START_AT_A_TIME, _state_on_disk(spark):
-            return writer.start(checkpointLocation=f"{output.location}/_stream")
+            return writer.start(checkpointLocation=checkpoint.location)
 
     def catch_up(self, output_dir: str) -> Tables:
         """Merge everything that has arrived since the last run, and return the tables."""

@@ -49,7 +49,9 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert tuples(output.read("ids")) == [(0,)]
 
 
-def test_upserts_apply_in_order_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("fold_at_share", "table_is_rewritten"), [(0, True), (1000, False)])
+def test_upserts_apply_in_order_however_they_are_kept(spark, tmp_path, monkeypatch, fold_at_share, table_is_rewritten):
+    monkeypatch.setattr(output_module, "FOLD_AT_SHARE", fold_at_share)
     monkeypatch.setattr(output_module, "MAX_CHANGE_SETS", 3)
     output, expected = OutputFolder(spark, str(tmp_path)), {}
     steps = [({"a": 1, "b": 1, None: 1}, []), ({None: 2}, ["a"]), ({"a": 3}, [None]), ({"c": 4}, []), ({"b": 5}, ["z"])]
@@ -60,7 +62,9 @@ def test_upserts_apply_in_order_before_and_after_they_are_folded_in(spark, tmp_p
         expected = {key: value for key, value in (expected | changes).items() if key not in removed}
         rows = tuples(output.read("pairs"))
         assert (dict(rows), len(rows)) == (expected, len(expected))
-    assert len(output.tables().paths("pairs")) == 2
+    base, *change_sets = output.tables().paths("pairs")
+    assert ("run-0000000001" not in base) == table_is_rewritten
+    assert len(change_sets) == (1 if table_is_rewritten else 2)
 
 
 def test_rows_are_routed_to_their_tables_even_if_one_gets_none(spark, tmp_path):

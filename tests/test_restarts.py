@@ -1,5 +1,6 @@
 """Streams and merges give the same tables whatever the batches, and wherever they are stopped."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -93,6 +94,14 @@ def test_a_stopped_stream_resumes_without_loss_or_repeats(
         assert tuples(result, "sum(on_time_records)") == [(delivered - tables.read(admissions.SET_ASIDE).count(),)]
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_guess(spark, awkward_dir, tmp_path):
+    stream_queries.stream_duplicate_families(spark, awkward_dir, str(tmp_path / "whole"))
+    assert list((tmp_path / "whole" / "_stream" / "state").rglob("*.changelog"))
+    shutil.copytree(tmp_path / "whole", tmp_path / "copy", ignore=shutil.ignore_patterns("_stream"))
+    with pytest.raises(FileNotFoundError, match="_stream"):
+        stream_queries.stream_duplicate_families(spark, awkward_dir, str(tmp_path / "copy"))
+
+
 @pytest.mark.parametrize("query", [job_queries.dedup_incremental_merge, job_queries.code_reports_incremental_merge])
 def test_a_merge_can_be_repeated_after_a_stop(spark, awkward_dir, tmp_path, stop_at_next_commit, query):
     for after_commit in (True, False):
