@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from episift.codes import queries as code_queries
@@ -16,8 +17,6 @@ from episift.maternity import queries as maternity_queries
 from episift.maternity.checks import record_checks
 from episift.maternity.scoring import Scoring
 from episift.operators.checks import Weights
-from episift.operators.cleaning import CastError
-from episift.operators.keys import KeyViolationError
 from episift.plans import code_analysis, deduplication, loading, quality_scoring
 from episift.plans import queries as job_queries
 from episift.settings import build_session
@@ -41,7 +40,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print where its tables are. Data that a strict run refuses ends it with status 1."""
+    """Run one command and print where its tables are. Input that is missing or refused ends it with status 1."""
     options = _parser().parse_args(arguments)
     if options.command == "queries":
         for name, query in named_queries().items():
@@ -50,8 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         tables = options.run(build_session(), options)
-    except (loading.BadLineError, CastError, KeyViolationError) as refusal:
-        raise SystemExit(f"Stopped, and nothing was changed. {refusal}") from refusal
+    except (ValueError, AnalysisException) as refusal:
+        raise SystemExit(f"Stopped, and nothing was changed. {str(refusal).splitlines()[0]}") from refusal
     for name in tables.names():
         print(name, *tables.paths(name), sep="\t")
 

@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episift.codes.fields import Grouping
-from episift.functions.codes import code_set, distinct_values, non_empty_codes
+from episift.functions.codes import code_set, non_empty_codes
 from episift.functions.fields import any_null, filled_count
-from episift.functions.sql_text import listed, literal, quoted
+from episift.functions.sql_text import compiled_apart, listed, literal, quoted
 from episift.operators.skew import on_all_cores
 from episift.operators.sums import roll_up
 
 FrequencyMode = Literal["distinct", "occurrence"]
 
+PAIR = ("code", "other_code")
+DIRECTIONS = ("forward", "backward")
+
 
 def codes_long(records: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per non-null field, with its value as ``code`` beside the ``keep`` columns."""
@@ -71,24 +74,41 @@ def code_usage(records: DataFrame, fields: Sequence[str], groups: Sequence[str])
 
 
 def colocated_pairs(records: DataFrame, fields: Sequence[str], groups: Sequence[str]) -> DataFrame:
-    """Pair each different ``code`` of a record with every field that holds a non-empty ``other_code``.
+    """Every two fields of a record with different values, ``code`` before ``other_code``, and what they count.
 
-    So x, x, y gives (x, y) once and (y, x) twice. A record with a null in ``groups`` gives no pairs.
-    Pairs are made within the row, so their number is bounded by its width and nothing is joined.
+    A record pairs each of its different codes with every field that holds another, non-empty code:
+    x, x, y gives (x, y) once and (y, x) twice. One row carries both directions, as ``forward`` and
+    ``backward``, which halves what is aggregated and shuffled. Pairs are made within the row, so its
+    width bounds their number and nothing is joined. A record with a null in ``groups`` gives none.
     """
+    in_order = compiled_apart(f"sort_array(array({listed(fields)}))", len(fields))
     return (
         records.where(~any_null(groups))
-        .select(*groups, distinct_values(fields).alias("codes"), non_empty_codes(fields).alias("others"))
-        .select(*groups, F.explode_outer("codes").alias("code"), "others")
-        .select(*groups, "code", F.explode_outer("others").alias("other_code"))
+        .select(*groups, F.expr(f"{in_order} AS codes"))
+        .selectExpr("*", "posexplode_outer(codes) AS (place, code)")
+        .where("code IS NOT NULL")
+        .selectExpr("*", "posexplode(slice(codes, place + 2, size(codes))) AS (skipped, other_code)")
         .where("code <> other_code")
+        .select(
+            *groups,
+            "code",
+            "other_code",
+            F.expr("if(get(codes, place - 1) = code, 0, 1) AS forward"),
+            F.expr("if(get(codes, place + skipped) = other_code OR code = '', 0, 1) AS backward"),
+        )
     )
 
 
-def colocated_frequency(records: DataFrame, fields: Sequence[str], groups: Sequence[str]) -> DataFrame:
-    """The ``total_occurrences`` of each of :func:`colocated_pairs` in each group."""
-    pairs = colocated_pairs(on_all_cores(records), fields, groups)
-    return pairs.groupBy(*groups, "code", "other_code").agg(F.count("*").alias("total_occurrences"))
+def colocated_counts(records: DataFrame, fields: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """The sums of :func:`colocated_pairs` per group and pair. Sum them further before :func:`both_directions`."""
+    return roll_up(colocated_pairs(on_all_cores(records), fields, groups), [*groups, *PAIR], DIRECTIONS)
+
+
+def both_directions(pairs: DataFrame) -> DataFrame:
+    """One row for each direction in which a pair occurs, with its ``total_occurrences``."""
+    others = [name for name in pairs.columns if name not in (*PAIR, *DIRECTIONS)]
+    mirrored = F.expr("stack(2, code, other_code, forward, other_code, code, backward)")
+    return pairs.select(*others, mirrored.alias(*PAIR, "total_occurrences")).where("total_occurrences > 0")
 
 
 def sparseness(records: DataFrame, field_groups: Mapping[str, Sequence[str]], groups: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from episift.codes.counts import codes_held, codes_long
 from episift.codes.fields import PROVIDER
 from episift.functions.dates import utc_day
+from episift.operators.joins import Lookup
 from episift.operators.similarity import cosine_similarity
 from episift.operators.sums import beside_year_before
 
@@ -21,16 +22,15 @@ def code_outliers(records: DataFrame, fields: Sequence[str], min_records: int =
     """
     placed = records.where(_IS_PLACED)
     held = codes_held(placed, fields, [PROVIDER, "year"])
-    volumes = placed.groupBy(PROVIDER, "year").agg(F.count("*").alias("volume"))
-    year_totals = volumes.groupBy("year").agg(F.sum("volume").alias("total"))
+    volumes = Lookup.stored(placed.groupBy(PROVIDER, "year").agg(F.count("*").alias("volume")))
+    year_totals = volumes.table.groupBy("year").agg(F.sum("volume").alias("total"))
+    holders = held.groupBy("year", "code").count().join(year_totals, "year")
+    rates = Lookup.stored(holders.selectExpr("year", "code", "count / total AS rate"))
+    observed = held.groupBy(PROVIDER, "code").agg(F.count("*").alias("observed")).where(f"observed >= {min_records}")
     return (
-        held.groupBy(PROVIDER, "code")
-        .agg(F.count("*").alias("observed"))
-        .where(f"observed >= {min_records}")
-        .join(volumes.join(year_totals, "year"), PROVIDER)
-        .join(held.groupBy("year", "code").agg(F.count("*").alias("holders")), ["year", "code"])
+        rates.join(volumes.join(observed, [PROVIDER], "inner"), ["year", "code"], "inner")
         .groupBy(PROVIDER, "code", "observed")
-        .agg(F.expr("sum(holders / total * volume) AS expected"))
+        .agg(F.expr("sum(rate * volume) AS expected"))
         .selectExpr("*", "observed / expected AS ratio", "(observed - expected) / sqrt(expected) AS z_score")
     )
 

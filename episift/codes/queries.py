@@ -32,8 +32,8 @@ def code_frequency_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def colocated_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that share a record, counted by provider and year, either, and neither."""
-    finest = counts.colocated_frequency(_records(spark, data_dir), STANDARD_FIELDS.all, BY_YEAR.columns)
-    return counts.at_all_grains(finest, BY_YEAR, ["code", "other_code"], ["total_occurrences"])
+    finest = counts.colocated_counts(_records(spark, data_dir), STANDARD_FIELDS.all, BY_YEAR.columns)
+    return counts.both_directions(counts.at_all_grains(finest, BY_YEAR, counts.PAIR, counts.DIRECTIONS))
 
 
 def sparseness_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:

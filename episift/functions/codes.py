@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from episift.functions.sql_text import compiled_apart, listed, quoted
 
 
-def distinct_values(fields: Sequence[str]) -> Column:
-    """The different non-null values of the fields, empty text included."""
-    return F.expr(compiled_apart(f"array_except(array({listed(fields)}), array(string(NULL)))", len(fields)))
-
-
 def non_empty_codes(fields: Sequence[str]) -> Column:
     """The non-null, non-empty values in field order, repeats included."""
     values = ", ".join(f"coalesce({quoted(field)}, '')" for field in fields)

@@ -1,6 +1,6 @@
 """Safe spelling of names and values inside Spark SQL expressions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 _WIDEST_FUSED = 12
 
@@ -37,6 +37,14 @@ def compiled_apart(expression: str, width: int) -> str:
     return f"if(forall(array(true), always -> always), {expression}, NULL)" if width > _WIDEST_FUSED else expression
 
 
+def select_items(expressions: Mapping[str, str]) -> list[str]:
+    """Named expressions as items for ``selectExpr``, :func:`compiled_apart` if there are many."""
+    return [
+        f"{expression if place else compiled_apart(expression, len(expressions))} AS {quoted(name)}"
+        for place, (name, expression) in enumerate(expressions.items())
+    ]
+
+
 def sum_of(terms: Sequence[str]) -> str:
     """A sum bracketed in halves, because a long chain takes the analyser one pass per term."""
     if len(terms) <= 1:

@@ -10,7 +10,7 @@ from episift.functions.codes import code_set
 from episift.functions.fields import names_a_person
 from episift.functions.text import blank_to_null, recode
 from episift.learning.holdout import is_holdout
-from episift.operators.joins import salted_join
+from episift.operators.joins import Lookup
 from episift.sources.folders import materialize, materialize_measuring
 
 _DIFFERING_KEY_FIELDS = " + ".join(f"int(NOT a.{name} <=> b.{name})" for name in ("id", "dob", "epistart", "epiend"))
@@ -47,9 +47,11 @@ def match_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     The model is a logistic regression on :data:`EVIDENCE`, fitted to the decided pairs that are not
     held out. New candidates can be scored by adding them to ``pairs`` without a verdict.
     """
-    comparable = _comparable(records)
-    both = salted_join(pairs, comparable.toDF("left_record_id", "a"), ["left_record_id"])
-    both = salted_join(both, comparable.toDF("right_record_id", "b"), ["right_record_id"], like=pairs)
+    named = Lookup.stored(pairs.selectExpr("explode(array(left_record_id, right_record_id)) AS record_id").distinct())
+    comparable = Lookup.stored(_comparable(named.join(records, ["record_id"], "left_semi")))
+    both = pairs
+    for record_id, side in (("left_record_id", "a"), ("right_record_id", "b")):
+        both = comparable.renamed({"record_id": record_id, "fields": side}).join(both, [record_id], "inner", like=pairs)
     evidence = F.expr(f"array({', '.join(f'if({fact}, 1, 0)' for fact in EVIDENCE)})")
     compared = materialize(
         both.select("pair_id", is_holdout("pair_id").alias("is_holdout"), "same_episode", evidence.alias("evidence"))
@@ -69,7 +71,7 @@ def _comparable(records: DataFrame) -> DataFrame:
         }
     ).withColumns({"id": F.when(names_a_person("id"), F.col("id")), "codes": code_set(DIAGNOSES)})
     fields = F.struct("id", "dob", "epistart", "epiend", "sex", "ethnicity", "codes", *DIAGNOSES)
-    return tidied.select("record_id", fields)
+    return tidied.select("record_id", fields.alias("fields"))
 
 
 def _fit(labelled: DataFrame) -> Column:

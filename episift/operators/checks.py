@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episift.functions.sql_text import compiled_apart, literal, literals, quoted, sum_of
+from episift.functions.sql_text import compiled_apart, literal, literals, quoted, select_items, sum_of
 from episift.operators.joins import Lookup
 
 Level = Literal["field", "intra", "inter"]
@@ -101,7 +101,7 @@ def value_cases(column: str, scale: Mapping[Values, Score]) -> list[Case]:
 
 def apply_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add each check's unweighted score as a column. Works on streams as well."""
-    return rows.selectExpr("*", *_select_items({check.name: check.sql for check in checks}))
+    return rows.selectExpr("*", *select_items({check.name: check.sql for check in checks}))
 
 
 def packed_scores(checks: Sequence[Check]) -> Column:
@@ -111,7 +111,7 @@ def packed_scores(checks: Sequence[Check]) -> Column:
 
 def unpacked_scores(packed: str, checks: Iterable[Check]) -> list[str]:
     """SQL select items that turn a column made by :func:`packed_scores` into one column per check."""
-    return _select_items({check.name: f"int(get({quoted(packed)}, {place}))" for place, check in enumerate(checks)})
+    return select_items({check.name: f"int(get({quoted(packed)}, {place}))" for place, check in enumerate(checks)})
 
 
 def with_score_summaries(rows: DataFrame, checks: Sequence[Check], summaries: Mapping[str, Column]) -> DataFrame:
@@ -181,13 +181,6 @@ def reweight_scores(
     return _with_total(joined, keep, {check.name: f"{check.name} * {check.factor_name}" for check in checks})
 
 
-def _select_items(scores: Mapping[str, str]) -> list[str]:
-    return [
-        f"{score if place else compiled_apart(score, len(scores))} AS {name}"
-        for place, (name, score) in enumerate(scores.items())
-    ]
-
-
 def _with_total(rows: DataFrame, keep: Sequence[str], scores: Mapping[str, str]) -> DataFrame:
-    chosen = rows.selectExpr(*map(quoted, keep), *_select_items(scores))
+    chosen = rows.selectExpr(*map(quoted, keep), *select_items(scores))
     return chosen.selectExpr("*", f"{sum_of(list(scores))} AS {TOTAL}")

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from episift import settings
 from episift.functions.sql_text import listed
 
+_TINY_GROUP_ROWS = 1000
 _SMALL_BYTES_PER_CORE = 2 * 2**20
 
 
 def most_rows_per_key(spark: SparkSession, table_rows: int) -> float:
-    """The size above which a key is hot: half an average shuffle partition, unless that is tiny."""
-    return max(1, settings.hot_group_min_rows(spark), table_rows / (2 * settings.shuffle_partitions(spark)))
+    """The size above which a key is hot: half an average shuffle partition.
+
+    Splitting has a fixed cost, so a small group is left whole unless it dominates a small table.
+    """
+    worth_splitting = min(settings.hot_group_min_rows(spark), max(_TINY_GROUP_ROWS, table_rows / 8))
+    return max(1, worth_splitting, table_rows / (2 * settings.shuffle_partitions(spark)))
 
 
 def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:

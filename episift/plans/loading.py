@@ -11,26 +11,20 @@ from episift.plans.findings import store_findings
 from episift.sources import csv_layouts
 from episift.sources.csv_files import CsvFiles
 from episift.sources.csv_layouts import ADMISSION, MATERNITY, PATIENT, Layout
-from episift.sources.folders import materialize
 from episift.sources.output import OutputFolder, Tables, Update
 
 QUARANTINE = "quarantined_lines"
 
 
-class BadLineError(ValueError):
-    """A strict load met a line that it cannot accept."""
-
-
 def take_in(update: Update, spark: SparkSession, files: CsvFiles, layout: Layout, strict: bool = False) -> DataFrame:
     """Parse the files once, quarantine their bad lines, and return the good records with their ``line_id``.
 
     With ``strict``, the first bad line raises instead.
     """
-    parsed = materialize(csv_layouts.parse_lines(files.lines(spark), layout))
-    bad_lines = csv_layouts.rejected(parsed)
-    if strict and (line := bad_lines.orderBy("line_id").first()):
-        raise BadLineError(f"{line.file_name}, line {line.line_no}: {line.reason}")
-    store_findings(update, QUARANTINE, bad_lines)
+    parsed = files.parsed(spark, layout)
+    if strict:
+        csv_layouts.assert_no_bad_lines(parsed)
+    store_findings(update, QUARANTINE, csv_layouts.rejected(parsed))
     return csv_layouts.accepted(parsed, layout)
 
 

@@ -12,7 +12,6 @@ from episift.functions.dates import is_before
 from episift.maternity.episodes import EPISODE_KEY
 from episift.maternity.scoring import Scoring
 from episift.operators.checks import TOTAL, Weights
-from episift.operators.sums import roll_up
 from episift.plans import code_analysis, corrections, deduplication, loading, quality_scoring, running_counts
 from episift.plans.code_analysis import CodeAnalysis
 from episift.plans.deliveries import read_with_merge_action
@@ -90,8 +89,7 @@ def code_analysis_iso_week_csv_job(spark: SparkSession, data_dir: str, output_di
 def export_report_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The single-code report by provider, exported as ordered CSV and read back with each row's position."""
     report = code_analysis.Report(code_analysis.SINGLE_CODE, BY_YEAR, "provider")
-    finest = CodeAnalysis().count(read_table(spark, data_dir, "patient_records"), report.subject)
-    rows = roll_up(finest, report.key, [report.subject.count])
+    rows = report.rows(CodeAnalysis().count(read_table(spark, data_dir, "patient_records"), report.subject.basis))
     with exporting(spark, output_location(spark, output_dir)) as exports:
         exports.add(report.name, rows, report.export_order())
     return read_export(spark, exports.locations[report.name], rows.schema)

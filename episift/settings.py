@@ -34,5 +34,5 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def hot_group_min_rows(spark: SparkSession) -> int:
-    """The size up to which a group is not worth splitting, whatever its share of the table."""
-    return int(spark.conf.get(HOT_GROUP_MIN_ROWS, "1000"))
+    """The size up to which a group of a large table is not worth splitting."""
+    return int(spark.conf.get(HOT_GROUP_MIN_ROWS, "100000"))

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from episift.sources.csv_layouts import IS_HEADER, Layout, accepted, assert_no_bad_lines, parse_lines
+from episift.sources.folders import materialize
 from episift.sources.positions import with_file_position
 
 _WITHOUT_LINE_END = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
@@ -23,18 +25,29 @@ class CsvFiles:
     location: str
     bundled: bool = False
 
-    def lines(self, spark: SparkSession) -> DataFrame:
-        """Every line, headers included. ``line_id`` gives the load order and ``line_no`` starts at 1."""
+    def parsed(self, spark: SparkSession, layout: Layout) -> DataFrame:
+        """Every line but the headers, parsed once and stored. ``line_id`` gives the load order."""
         text = spark.read.text(self.location, lineSep="\n")
         if self.bundled:
-            return text.selectExpr(f"explode(array(split({_WITHOUT_LINE_END}, ',', 4))) AS part").selectExpr(
+            lines = text.selectExpr(f"explode(array(split({_WITHOUT_LINE_END}, ',', 4))) AS part").selectExpr(
                 "bigint(part[0]) AS line_id",
                 "url_decode(part[1]) AS file_name",
                 "bigint(part[2]) AS line_no",
                 "part[3] AS line_text",
             )
-        numbered = with_file_position(text, row_overall="line_id", file_name="file_name", row_in_file="line_no")
-        return numbered.selectExpr("line_id", "file_name", "line_no", f"{_WITHOUT_LINE_END} AS line_text")
+            return materialize(parse_lines(lines.where(f"NOT {IS_HEADER}"), layout))
+
+        def parse(rows: DataFrame) -> DataFrame:
+            return parse_lines(rows.selectExpr("* EXCEPT (value)", f"{_WITHOUT_LINE_END} AS line_text"), layout)
+
+        numbered = with_file_position(text, parse, row_overall="line_id", file_name="file_name", row_in_file="line_no")
+        return numbered.where(f"NOT {IS_HEADER}")
+
+    def records(self, spark: SparkSession, layout: Layout) -> DataFrame:
+        """The typed records with their ``line_id``. A bad line raises; the loading jobs can set such lines aside."""
+        parsed = self.parsed(spark, layout)
+        assert_no_bad_lines(parsed)
+        return accepted(parsed, layout)
 
 
 def lay_out_lines(lines: DataFrame, folder: str) -> CsvFiles:

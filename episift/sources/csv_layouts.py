@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructField, StructType
 
 from episift.functions.dates import day_first_date
-from episift.functions.sql_text import compiled_apart, literal
+from episift.functions.sql_text import compiled_apart, literal, select_items
 from episift.functions.text import whole_number
 from episift.sources import schemas
 
-LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
+IS_HEADER = "line_no = 1"
 REJECT_COLUMNS = ("line_id", "file_name", "line_no", "reason", "line_text")
 
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
 
+class BadLineError(ValueError):
+    """A strict load met a line that it cannot accept."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """The declared schema of one kind of file, with the integer fields that must not be null."""
@@ -49,19 +53,19 @@ LAYOUTS = (PATIENT, ADMISSION, MATERNITY)
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Every line but the headers, with the layout's typed fields and the first ``reason`` to refuse it.
+    """Add the typed fields of each ``line_text`` and the first ``reason`` to refuse it.
 
     The reason is null for a good line, and otherwise ``quoting``, ``field_count``, ``bad_<field>``
-    for an integer, ``missing_<field>`` or ``bad_date``.
+    for an integer, ``missing_<field>`` or ``bad_date``. Only bad lines keep their text.
     """
     fields = rf"""CASE
         WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
         WHEN line_text RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN regexp_extract_all(',' || line_text, ',({_FIELD})')
         END"""
     # Passing through a generator keeps later filters from splitting the line again for each field they name.
-    split = lines.where("line_no <> 1").selectExpr(*LINE_COLUMNS, f"explode(array({fields})) AS fields")
+    split = lines.selectExpr("*", f"explode(array({fields})) AS fields")
     written = {name: f"get(fields, {place})" for place, name in enumerate(layout.schema.names)}
-    as_text = split.selectExpr("*", *(f"{_unquoted(field)} AS {name}" for name, field in written.items()))
+    as_text = split.selectExpr("*", *select_items({name: _unquoted(field) for name, field in written.items()}))
 
     integers, dates = layout.fields_of(IntegerType()), layout.fields_of(DateType())
     typed = {name: whole_number(name) for name in integers} | {name: day_first_date(name) for name in dates}
@@ -73,7 +77,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         *(f"WHEN {written[name]} <> '' AND {name} IS NULL THEN 'bad_date'" for name in dates),
     ]
     reason = F.expr(compiled_apart(f"CASE {' '.join(reasons)} END", len(written)))
-    return as_text.withColumns(typed).withColumn("reason", reason).drop("fields")
+    judged = as_text.withColumns(typed).withColumn("reason", reason)
+    return judged.selectExpr("* EXCEPT (fields, line_text)", "if(reason IS NULL, NULL, line_text) AS line_text")
 
 
 def accepted(parsed: DataFrame, layout: Layout) -> DataFrame:
@@ -86,14 +91,21 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 
+def assert_no_bad_lines(parsed: DataFrame) -> None:
+    """Raise for the first bad line, if there is one."""
+    if line := rejected(parsed).orderBy("line_id").first():
+        raise BadLineError(f"{line.file_name}, line {line.line_no}: {line.reason}")
+
+
 def lines_of(lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines whose ``layout`` column names this layout."""
     return lines.where(f"layout = {literal(layout.name)}")
 
 
 def rejected_in_any_layout(lines: DataFrame) -> DataFrame:
-    """The bad lines of all known layouts, each judged by its own."""
-    return reduce(DataFrame.union, (rejected(parse_lines(lines_of(lines, layout), layout)) for layout in LAYOUTS))
+    """The bad lines of all known layouts, each judged by its own. Headers are not judged."""
+    body = lines.where(f"NOT {IS_HEADER}")
+    return reduce(DataFrame.union, (rejected(parse_lines(lines_of(body, layout), layout)) for layout in LAYOUTS))
 
 
 def _unquoted(field: str) -> str:

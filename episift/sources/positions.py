@@ -1,5 +1,7 @@
 """Where a row stands in a set of files, although the files are split and read in parallel."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -9,6 +11,11 @@ from episift.operators.joins import Lookup
 from episift.sources.folders import materialize
 
 _SPLIT = ["_path", "_split_start"]
+_STAMPS = {
+    "_path": "_metadata.file_path",
+    "_split_start": "_metadata.file_block_start",
+    "_serial": "monotonically_increasing_id()",
+}
 _POSITIONS = {
     "file_name": "url_decode(replace(substring_index(_path, '/', -1), '+', '%2B'))",
     "row_in_file": "_serial - _first + _before - _before_file + 1",
@@ -16,27 +23,24 @@ _POSITIONS = {
 }
 
 
-def with_file_position(scan: DataFrame, **names: str) -> DataFrame:
+def with_file_position(
+    scan: DataFrame, add_columns: Callable[[DataFrame], DataFrame] = lambda rows: rows, **names: str
+) -> DataFrame:
     """Add any of ``file_name``, ``row_in_file`` and ``row_overall`` to a file scan, under the given names.
 
-    Positions start at 1, and files count in name order.
+    Positions start at 1, and files count in name order. ``add_columns`` is any row-by-row work
+    whose result should be stored in the same pass.
 
     Rows are numbered within each split as it is read and stored that way, then shifted by the sizes
     of the splits before. No row is shuffled, and what is collected is one row per split: as much
     as Spark holds anyway to plan the scan.
     """
-    stamped = materialize(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path AS _path",
-            "_metadata.file_block_start AS _split_start",
-            "monotonically_increasing_id() AS _serial",
-        )
-    )
+    stamps = {name: F.expr(value) for name, value in _STAMPS.items()}
+    stamped = materialize(add_columns(scan.withColumns(stamps)))
     splits = stamped.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first")).toArrow()
     splits = splits.sort_by([(name, "ascending") for name in _SPLIT])
     rows_before = pc.subtract(pc.cumulative_sum(splits["_rows"]), splits["_rows"])
     offsets = scan.sparkSession.createDataFrame(splits.append_column(pa.field("_before", pa.int64()), rows_before))
     offsets = offsets.withColumn("_before_file", F.min("_before").over(Window.partitionBy("_path")))
-    positions = (F.expr(_POSITIONS[position]).alias(name) for position, name in names.items())
-    return Lookup.of(offsets).join(stamped, _SPLIT).select(*scan.columns, *positions)
+    positions = {name: F.expr(_POSITIONS[position]) for position, name in names.items()}
+    return Lookup.of(offsets).join(stamped, _SPLIT).withColumns(positions).drop(*_STAMPS, *offsets.columns)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episift.codes.counts import colocated_pairs
+from episift.codes.counts import DIRECTIONS, PAIR, both_directions, colocated_pairs
 from episift.codes.fields import BY_YEAR, STANDARD_FIELDS, with_time_parts
 from episift.functions.dates import utc_day, week_start
 from episift.functions.fields import filled_count
 from episift.operators.redeliveries import delivered_once
+from episift.operators.sums import roll_up
 from episift.plans.running_counts import add_code_counts, add_to_table
 from episift.sources.folders import materialize
 from episift.sources.output import Update
@@ -32,10 +33,13 @@ def weekly_code_counts(feed: DataFrame) -> StreamJob:
 
 def colocated_counts(feed: DataFrame) -> StreamJob:
     """Keep ``yearly_colocated_report``: how often each two codes shared a record in each year."""
-    key = ["year", "code", "other_code"]
+    key = ["year", *PAIR]
     pairs = colocated_pairs(with_time_parts(delivered_once(feed)), STANDARD_FIELDS.all, BY_YEAR.columns)
-    totals = pairs.groupBy(*key).agg(F.count("*").alias("total_occurrences"))
-    return StreamJob(totals, lambda update, changed: update.upsert(COLOCATED_CODES, changed, key), "update")
+
+    def merge(update: Update, changed: DataFrame) -> None:
+        update.upsert(COLOCATED_CODES, both_directions(changed), key)
+
+    return StreamJob(roll_up(pairs, key, DIRECTIONS), merge, "update")
 
 
 def weekly_filling(feed: DataFrame, days_open: int = DAYS_A_WEEK_STAYS_OPEN) -> StreamJob:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from episift.plans.concurrency import in_background
 from episift.plans.loading import QUARANTINE
 from episift.plans.running_counts import add_to_table
-from episift.sources.csv_layouts import LAYOUTS, Layout, accepted, lines_of, parse_lines, rejected
+from episift.sources.csv_layouts import IS_HEADER, LAYOUTS, Layout, accepted, lines_of, parse_lines, rejected
 from episift.sources.folders import materialize
 from episift.sources.output import Update
 from episift.streaming.sink import StreamJob
@@ -23,7 +23,7 @@ def csv_intake(feed: DataFrame) -> StreamJob:
 
 def _route_lines(update: Update, lines: DataFrame) -> None:
     def take_in(layout: Layout) -> DataFrame:
-        parsed = materialize(parse_lines(lines_of(lines, layout), layout))
+        parsed = materialize(parse_lines(lines_of(lines, layout).where(f"NOT {IS_HEADER}"), layout))
         update.append(f"{layout.name}_records", accepted(parsed, layout))
         return parsed.drop(*layout.schema.names).withColumn("layout", F.lit(layout.name))
 
@@ -33,7 +33,7 @@ def _route_lines(update: Update, lines: DataFrame) -> None:
     judged = reduce(DataFrame.union, (call.result() for call in per_layout))
     receipts = (
         judged.selectExpr(*key, "if(reason IS NULL, 'accepted', 'rejected') AS fate")
-        .union(lines.where("line_no = 1").selectExpr(*key, "'header_lines'"))
+        .union(lines.where(IS_HEADER).selectExpr(*key, "'header_lines'"))
         .groupBy(*key)
         .agg(*(F.expr(f"count_if(fate = '{fate}') AS {fate}") for fate in ("header_lines", "accepted", "rejected")))
     )

@@ -13,6 +13,7 @@ from episift.codes.fields import BY_WEEK, CodeFields
 from episift.plans import code_analysis, loading
 from episift.sources.csv_export import exporting, read_export
 from episift.sources.csv_files import CsvFiles
+from episift.sources.csv_layouts import PATIENT, BadLineError
 from episift.sources.output import OutputFolder
 from tests.awkward_tables import ODD_TEXT
 from tests.support import frame, tuples
@@ -43,7 +44,7 @@ def test_every_line_is_loaded_or_quarantined(spark, tmp_path):
 def test_dates_are_day_first_and_a_strict_failure_keeps_the_earlier_load(spark, tmp_path):
     output = str(tmp_path / "out")
     loading.load_admissions(spark, submit(tmp_path / "in", a=["P,06/11/2019,,,,,,", "P,01/01/2021,,,,,,"]), output)
-    with pytest.raises(loading.BadLineError, match="b.csv, line 2: bad_date"):
+    with pytest.raises(BadLineError, match="b.csv, line 2: bad_date"):
         loading.load_admissions(spark, submit(tmp_path / "in", b=["P,29/02/2019,,,,,,"]), output, strict=True)
 
     loaded = OutputFolder(spark, output).read("admission_records")
@@ -59,7 +60,15 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (tmp_path / "b +%ä.csv").write_text("".join(f"b{number}\n" for number in range(1, 1001)))
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"a1\na2"))
     expected = [("a.csv.gz", 1, "a1"), ("a.csv.gz", 2, "a2")] + [("b +%ä.csv", n, f"b{n}") for n in range(1, 1001)]
-    assert tuples(CsvFiles(str(tmp_path)).lines(session)) == [(at, *line) for at, line in enumerate(expected, 1)]
+    lines = tuples(CsvFiles(str(tmp_path)).parsed(session, PATIENT), "line_id", "file_name", "line_no", "line_text")
+    assert lines == [(at, *line) for at, line in enumerate(expected, 1) if line[1] > 1]
+
+
+def test_sound_files_can_be_read_without_a_job(spark, tmp_path):
+    records = submit(tmp_path, a=["P1,2020,H,x,,,,"], empty=[]).records(spark, PATIENT)
+    assert tuples(records, "patient_id", "year", "diag_01") == [("P1", 2020, "x")]
+    with pytest.raises(BadLineError, match="b.csv, line 2: bad_year"):
+        submit(tmp_path, b=["P1,20x0,H,x,,,,"]).records(spark, PATIENT)
 
 
 def test_an_export_in_several_files_reads_back_unchanged(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timezone
 
-from episift.codes.counts import colocated_frequency
+from episift.codes.counts import both_directions, colocated_counts
 from episift.codes.fields import with_time_parts
 from episift.functions.codes import code_set, coding_phrase
 from episift.functions.dates import day_first_date, utc_day, week_start
@@ -56,8 +56,8 @@ def test_phrases_keep_everything_and_sets_only_real_codes(spark):
 
 def test_a_repeated_code_pairs_once_as_code_and_each_time_as_other_code(spark):
     rows = [(1, "x", "x", "y"), (2, "x%", "", "x1"), (None, "x", "y", "z")]
-    pairs = colocated_frequency(frame(spark, "year int, a string, b string, c string", rows), ["a", "b", "c"], ["year"])
-    assert tuples(pairs) == [
+    pairs = colocated_counts(frame(spark, "year int, a string, b string, c string", rows), ["a", "b", "c"], ["year"])
+    assert tuples(both_directions(pairs)) == [
         *[(1, "x", "y", 1), (1, "y", "x", 2)],
         *[(2, "", "x%", 1), (2, "", "x1", 1), (2, "x%", "x1", 1), (2, "x1", "x%", 1)],
     ]
