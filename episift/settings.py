@@ -9,7 +9,7 @@ HOT_GROUP_MIN_ROWS = "spark.episift.hotGroupMinRows"
 
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
-    # The JVM never compiles methods above 8000 bytes, and the 47 checks fused into one are larger.
+    # The JVM never compiles methods above 8000 bytes, which a stage over 50 columns can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Wide jobs use more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -28,6 +28,8 @@ _DELETED = "_deleted"
 # folded into the table itself once they have grown to this share of its size.
 MAX_CHANGE_SETS = 16
 FOLD_AT_SHARE = 0.25
+# When appends have given a table this many folders, the smaller half of them is written as one.
+MAX_PARTS = 64
 
 
 class Tables:
@@ -94,6 +96,7 @@ class Update(Tables):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table without a key, creating it if need be."""
         self._table_for(name, rows)["parts"].append(self._write(name, rows))
+        self._combine_small_parts(name)
 
     def append_by(self, column: str, names: Mapping[str, str], rows: DataFrame) -> None:
         """In one pass, append each row to the table that ``names`` gives for its word in ``column``."""
@@ -101,6 +104,8 @@ class Update(Tables):
         part = self._write(column, rows.withColumn(f"by_{column}", F.col(column)), [f"by_{column}"])
         for folder in tables.keys() & SharedPath(self._spark, f"{self._location}/{part}").names():
             tables[folder]["parts"].append(f"{part}/{folder}")
+        for name in names.values():
+            self._combine_small_parts(name)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove ``deleted_keys``; together they hold each key once.
@@ -119,7 +124,7 @@ class Update(Tables):
         table["changes"].append(self._write(f"{name}.changes", changes))
         if len(table["changes"]) < MAX_CHANGE_SETS:
             return
-        if self._size(table["changes"]) >= FOLD_AT_SHARE * self._size(table["parts"]):
+        if self._size(*table["changes"]) >= FOLD_AT_SHARE * self._size(*table["parts"]):
             self.replace(name, self.read(name))
         else:
             table["changes"] = [self._write(f"{name}.combined_changes", self._latest_changes(table))]
@@ -136,7 +141,14 @@ class Update(Tables):
             raise ValueError(f"Table {name!r} has the columns {stored}, but the new rows have {dict(rows.dtypes)}")
         return table
 
-    def _size(self, parts: Sequence[str]) -> int:
+    def _combine_small_parts(self, name: str) -> None:
+        table = self._tables[name]
+        if len(table["parts"]) >= MAX_PARTS:
+            by_size = sorted(table["parts"], key=self._size)
+            small = self._scan(StructType.fromJson(table["schema"]), by_size[: MAX_PARTS // 2])
+            table["parts"] = [*by_size[MAX_PARTS // 2 :], self._write(f"{name}.combined", small)]
+
+    def _size(self, *parts: str) -> int:
         return sum(SharedPath(self._spark, f"{self._location}/{part}").size() for part in parts)
 
     def _write(self, folder_name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:

@@ -67,6 +67,16 @@ def test_upserts_apply_in_order_however_they_are_kept(spark, tmp_path, monkeypat
     assert len(change_sets) == (1 if table_is_rewritten else 2)
 
 
+def test_many_appends_do_not_pile_up_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(output_module, "MAX_PARTS", 4)
+    output = OutputFolder(spark, str(tmp_path))
+    for number in range(6):
+        with output.update() as update:
+            update.append("ids", spark.range(number, number + 1))
+    assert tuples(output.read("ids")) == [(number,) for number in range(6)]
+    assert len(output.tables().paths("ids")) == 3
+
+
 def test_rows_are_routed_to_their_tables_even_if_one_gets_none(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     for rows, expected_odd in [([("even", 2)], []), ([("even", 4), ("odd", 1)], [("odd", 1)])]:
