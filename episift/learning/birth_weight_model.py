@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from episift.learning.holdout import is_holdout
 from episift.maternity.birth_weights import CHART_CELL
+from episift.operators.checks import through
 from episift.sources.folders import materialize
 
-VIABLE_WEEKS = range(22, 45)
+VIABLE_WEEKS = through(22, 44)
 
 # What is expected when there is nothing to learn from.
 _TYPICAL_GRAMS = 3400

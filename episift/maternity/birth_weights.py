@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episift.maternity.episodes import clean_episodes, in_all_slots
-from episift.operators.checks import is_among
+from episift.operators.checks import is_among, through
 from episift.sources.folders import materialize_measuring
 
 CHART_CELL = ["sexbaby", "gestat"]
-RECORDABLE_WEEKS = range(10, 50)
-RECORDABLE_GRAMS = range(1, 9999)
-BELIEVABLE_GRAMS = range(201, 7001)
+RECORDABLE_WEEKS = through(10, 49)
+RECORDABLE_GRAMS = through(1, 9998)
+BELIEVABLE_GRAMS = through(201, 7000)
 
 
 def live_single_births(episodes: DataFrame, weeks: range, grams: range) -> DataFrame:

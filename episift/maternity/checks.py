@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import replace
 
-from episift.operators.checks import Case, Check, Score, Values, is_among, value_cases
+from episift.operators.checks import Case, Check, Score, Values, is_among, through, value_cases
 from episift.sources.schemas import BABY_SLOTS
 
 Scale = Mapping[Values, Score]
@@ -17,27 +17,27 @@ MOTHER_SCALES: dict[str, Scale] = {
         "X": Score.UNKNOWN,
     },
     "sex": {0: Score.UNKNOWN, 1: Score.INFEASIBLE, 2: Score.VALID, 9: Score.NOT_SPECIFIED},
-    "epitype": {range(1, 7): Score.VALID},
-    "epiorder": {range(1, 88): Score.VALID, 98: Score.NOT_SPECIFIED, 99: Score.UNKNOWN},
-    "numbaby": {range(1, 6): Score.VALID, 6: Score.INFEASIBLE, 9: Score.UNKNOWN},
+    "epitype": {through(1, 6): Score.VALID},
+    "epiorder": {through(1, 87): Score.VALID, 98: Score.NOT_SPECIFIED, 99: Score.UNKNOWN},
+    "numbaby": {through(1, 5): Score.VALID, 6: Score.INFEASIBLE, 9: Score.UNKNOWN},
 }
 
 # The same for the fields of each baby. Birth weights are in grams; those above 9999 are not questioned.
 BABY_SCALES: dict[str, Scale] = {
-    "delstat": {range(1, 4): Score.VALID, 8: Score.OTHER, 9: Score.UNKNOWN},
-    "biresus": {range(1, 7): Score.VALID, 8: Score.NOT_SPECIFIED, 9: Score.UNKNOWN},
-    "birorder": {range(1, 8): Score.VALID, 8: Score.NOT_SPECIFIED, 9: Score.UNKNOWN},
-    "birstat": {range(1, 5): Score.VALID, 9: Score.UNKNOWN},
+    "delstat": {through(1, 3): Score.VALID, 8: Score.OTHER, 9: Score.UNKNOWN},
+    "biresus": {through(1, 6): Score.VALID, 8: Score.NOT_SPECIFIED, 9: Score.UNKNOWN},
+    "birorder": {through(1, 7): Score.VALID, 8: Score.NOT_SPECIFIED, 9: Score.UNKNOWN},
+    "birstat": {through(1, 4): Score.VALID, 9: Score.UNKNOWN},
     "birweit": {
-        range(0, 201): Score.INFEASIBLE,
-        range(201, 5000): Score.VALID,
-        range(5000, 7001): Score.INFEASIBLE,
+        through(0, 200): Score.INFEASIBLE,
+        through(201, 4999): Score.VALID,
+        through(5000, 7000): Score.INFEASIBLE,
         9999: Score.UNKNOWN,
-        range(10_000, 2**31): Score.VALID,
+        through(10_000, 2**31 - 1): Score.VALID,
     },
     "delmeth": {tuple("012345678"): Score.VALID, "9": Score.OTHER, "X": Score.UNKNOWN},
-    "delplace": {range(0, 8): Score.VALID, 8: Score.OTHER, 9: Score.UNKNOWN},
-    "gestat": {range(10, 50): Score.VALID, 99: Score.UNKNOWN},
+    "delplace": {through(0, 7): Score.VALID, 8: Score.OTHER, 9: Score.UNKNOWN},
+    "gestat": {through(10, 49): Score.VALID, 99: Score.UNKNOWN},
     "sexbaby": {0: Score.UNKNOWN, (1, 2): Score.VALID, 9: Score.NOT_SPECIFIED},
 }
 

@@ -35,7 +35,7 @@ class Scoring:
         return (*self.record_checks, *INTER_CHECKS)
 
 
-# Marks neither the empty slots of a single birth nor the interval of a resent episode down.
+# The empty slots of a single birth count as valid, and a resent episode gets no birth interval.
 REFINED_SCORING = Scoring(record_checks=record_checks(slot_aware=True), intervals_skip_duplicates=True)
 
 

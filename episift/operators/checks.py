@@ -85,10 +85,15 @@ class Weights:
         return getattr(self, check.level)
 
 
+def through(first: int, last: int) -> range:
+    """The integers from ``first`` to ``last``, both included, as data dictionaries give them."""
+    return range(first, last + 1)
+
+
 def is_among(column: str, values: Values) -> str:
     """The SQL condition that a column holds one value, one of a tuple, or an integer of a range."""
     if isinstance(values, range):
-        return f"{quoted(column)} >= {values.start} AND {quoted(column)} < {values.stop}"
+        return f"{quoted(column)} >= {values[0]} AND {quoted(column)} <= {values[-1]}"
     if isinstance(values, tuple):
         return f"{quoted(column)} IN ({literals(values)})"
     return f"{quoted(column)} = {literal(values)}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from episift import settings
 from episift.functions.sql_text import listed
 
-_TINY_GROUP_ROWS = 1000
+_TINY_GROUP_ROWS = 5000
 _SMALL_BYTES_PER_CORE = 2 * 2**20
 
 

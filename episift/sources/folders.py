@@ -29,9 +29,13 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self.location}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The names in this folder, in order; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
@@ -66,7 +70,7 @@ class OwnFolder(SharedPath):
     def publish(self, name: str, target: SharedPath) -> None:
         """Move a finished file or folder from here to its final place. Never overwrites."""
         self._files.mkdirs(target._path.getParent())
-        if self._files.exists(target._path) or not self._files.rename((self / name)._path, target._path):
+        if target.exists() or not self._files.rename((self / name)._path, target._path):
             raise FileExistsError(target.location)
 
     def remove(self) -> None:

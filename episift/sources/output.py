@@ -67,6 +67,11 @@ class Tables:
         changed_rows = self._latest_changes(table).where(f"NOT {_DELETED}").drop(_DELETED)
         return join_on(rows, changed_keys, table["key"], "left_anti").unionByName(changed_rows)
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
+
     def _latest_changes(self, table: dict) -> DataFrame:
         schema = StructType.fromJson(table["schema"]).add(_DELETED, "boolean")
         newest_first = [self._scan(schema, [part]) for part in reversed(table["changes"])]
@@ -164,6 +169,7 @@ class OutputFolder:
         self._spark = spark
         self._root = SharedPath(spark, location)
         self._commits = self._root / "_commits"
+        self._last_seen = 0
         self.location = self._root.location
 
     def tables(self) -> Tables:
@@ -187,7 +193,7 @@ class OutputFolder:
             run.remove()
             raise
         (run / "commit.json").write_text(json.dumps(commit))
-        run.publish("commit.json", self._commits / f"{commit['number']:010d}.json")
+        run.publish("commit.json", self._commit_file(commit["number"]))
 
     def unused_runs(self) -> list[str]:
         """Run folders that no current table needs. Deleting them is left to the folder's owner."""
@@ -198,8 +204,16 @@ class OutputFolder:
         finished = (name for name in self._root.names() if "run-" < name < f"run-{tables.commit_number + 1:010d}")
         return [f"{self.location}/{name}" for name in finished if name not in needed]
 
+    def _commit_file(self, number: int) -> SharedPath:
+        return self._commits / f"{number:010d}.json"
+
     def _newest_commit(self) -> dict:
-        names = self._commits.names()
-        if not names:
+        """A stream makes many commits, so they are listed only once and followed from there."""
+        if not self._last_seen:
+            numbers = (name.removesuffix(".json") for name in self._commits.names())
+            self._last_seen = max((int(number) for number in numbers if number.isdigit()), default=0)
+        while self._commit_file(self._last_seen + 1).exists():
+            self._last_seen += 1
+        if not self._last_seen:
             return {"number": 0, "tables": {}, "progress": {}}
-        return json.loads((self._commits / names[-1]).read_text())
+        return json.loads(self._commit_file(self._last_seen).read_text())

@@ -97,3 +97,11 @@ TABLES = {
         _ids("rule_id") + _text("field_name", "match_text") + _integers("min_value", "max_value", "score")
     ),
 }
+
+
+def assert_has_columns(actual: StructType, declared: StructType) -> None:
+    """Raise unless every declared column is there with its declared type. Further columns are fine."""
+    found = {field.name: field.dataType for field in actual}
+    lacking = [field.simpleString() for field in declared if found.get(field.name) != field.dataType]
+    if lacking:
+        raise ValueError(f"The input lacks these columns, or has them in another type: {', '.join(lacking)}")

@@ -24,7 +24,8 @@ def test_a_rerun_replaces_the_tables_and_leaves_readers_their_files(spark, tmp_p
         assert tuples(output.read("ids")) == [(0,)]
 
     assert tuples(output.read("ids")) == [(5,)]
-    assert tuples(earlier.read("ids")) == [(0,)]
+    earlier.create_views()
+    assert tuples(spark.sql("SELECT * FROM ids")) == [(0,)]
     assert output.unused_runs() == [str(Path(earlier.paths("ids")[0]).parent)]
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from episift.duplicates import queries as duplicate_queries
+from episift.maternity.scoring import REFINED_SCORING
 from episift.operators.cleaning import CastError
 from episift.operators.keys import KeyViolationError
 from episift.plans import corrections, quality_scoring
@@ -16,8 +17,8 @@ from episift.plans.loading import QUARANTINE
 from episift.plans.sql import CORRECTED_SCORES, LOADED_PATIENTS, REJECTED_LINES
 from episift.sources.folders import OwnFolder
 from episift.sources.output import OutputFolder
-from episift.sources.tables import read_table
-from episift.streaming import admissions, maternity
+from episift.sources.tables import read_feed, read_table
+from episift.streaming import admissions, health_records, maternity
 from episift.streaming import queries as stream_queries
 from tests.stated_results import SQL_OF
 from tests.support import assert_same_rows, run_sql, tuples
@@ -62,7 +63,8 @@ def feed_in_halves(table, source_dir, folder):
     if table == "maternity_corrections":
         (folder / "maternity_episodes.parquet").symlink_to(Path(source_dir) / "maternity_episodes.parquet")
     for number, half in enumerate([rows.slice(0, rows.num_rows // 2), rows.slice(rows.num_rows // 2)]):
-        yield pq.write_table(half, folder / f"{table}.parquet" / f"{number}.parquet")
+        pq.write_table(half, folder / "in transit")
+        yield (folder / "in transit").rename(folder / f"{table}.parquet" / f"{number}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -94,6 +96,22 @@ def test_a_stopped_stream_resumes_without_loss_or_repeats(
         assert tuples(result, "sum(on_time_records)") == [(delivered - tables.read(admissions.SET_ASIDE).count(),)]
 
 
+def test_a_running_stream_takes_up_files_as_they_come(spark, awkward_dir, tmp_path):
+    deliveries, output_dir = feed_in_halves("health_records", awkward_dir, tmp_path / "feed"), str(tmp_path / "out")
+    next(deliveries)
+    job = health_records.duplicate_families(read_feed(spark, str(tmp_path / "feed"), "health_records"))
+    stream = job.start(output_dir, every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        next(deliveries)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    expected = run_sql(awkward_dir, SQL_OF[stream_queries.stream_duplicate_families])
+    families = OutputFolder(spark, output_dir).read(health_records.FAMILIES)
+    assert_same_rows(families.select(expected.schema.names), expected)
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_guess(spark, awkward_dir, tmp_path):
     stream_queries.stream_duplicate_families(spark, awkward_dir, str(tmp_path / "whole"))
     assert list((tmp_path / "whole" / "_stream" / "state").rglob("*.changelog"))
@@ -122,6 +140,8 @@ def test_corrections_may_come_in_parts_and_twice(spark, awkward_dir, tmp_path):
     columns = ["source_row", "total_record_score", "reweighted_score"]
     summary = quality_scoring.score_summary(scores, factors, ["source_row"])
     assert_same_rows(summary.select(*columns), run_sql(awkward_dir, CORRECTED_SCORES).select(columns))
+    with pytest.raises(ValueError, match="other checks or weights"):
+        corrections.merge_corrections(feed, str(tmp_path), REFINED_SCORING)
 
 
 def test_the_research_extract_holds_exactly_the_kept_rows(spark, awkward_dir, tmp_path):
@@ -141,3 +161,9 @@ def test_strict_runs_stop_and_write_nothing(spark, awkward_dir, tmp_path):
     with pytest.raises(KeyViolationError):
         duplicate_queries.raw_key_violations(spark, awkward_dir, strict=True)
     assert list(tmp_path.iterdir()) == []
+
+
+def test_episodes_of_the_wrong_shape_are_refused(spark, awkward_dir, tmp_path):
+    episodes = read_table(spark, awkward_dir, "maternity_episodes").selectExpr("* EXCEPT (dob, sex)", "2 AS sex")
+    with pytest.raises(ValueError, match="dob:date, sex:string"):
+        quality_scoring.run_scoring(episodes, str(tmp_path))
