@@ -11,6 +11,7 @@ from episift.codes.usage import codes_by_kind
 from episift.functions.text import ascii_upper
 from episift.operators.graph import ancestor_chains
 from episift.operators.joins import Lookup
+from episift.operators.skew import on_all_cores
 from episift.operators.sums import roll_up
 
 
@@ -55,7 +56,7 @@ def hierarchy_rollup(records: DataFrame, fields: Sequence[str], catalog: DataFra
         .selectExpr("year", "code", "if(code = node, count, 0) AS own_occurrences", "count AS occurrences")
     )
 
-    lifted = records.select("year", *fields)
+    lifted = on_all_cores(records.select("year", *fields))
     for place, field in enumerate(fields):
         lifted = chains.renamed({"node": field, "chain": f"chain_{place}"}).join(lifted, [field])
     covering = ", ".join(f"coalesce(chain_{place}, array())" for place in range(len(fields)))

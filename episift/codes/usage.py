@@ -11,6 +11,7 @@ from episift.functions.codes import coding_phrase
 from episift.functions.fields import names_a_person
 from episift.functions.sql_text import listed, literal, literals, quoted
 from episift.operators.joins import Lookup, join_on
+from episift.operators.skew import on_all_cores
 from episift.operators.windows import top_per_group
 
 
@@ -87,7 +88,7 @@ def patients_per_code(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     The overall figure merges the yearly sketches, so the records are read once.
     """
     yearly = (
-        codes_held(records.where(names_a_person("patient_id")), fields, ["year", "patient_id"])
+        codes_held(on_all_cores(records).where(names_a_person("patient_id")), fields, ["year", "patient_id"])
         .groupBy("year", "code")
         .agg(F.count("*").alias("records"), F.hll_sketch_agg("patient_id", 13).alias("patients"))
     )

@@ -1,5 +1,7 @@
 """The command line, run in the tests' own session."""
 
+from pathlib import Path
+
 import pytest
 
 from episift import cli
@@ -17,6 +19,11 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(cli.named_queries())
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in cli.named_queries() if f"- `{name}`: " not in readme] == []
+
+
 def test_a_named_query_is_stored_where_the_command_says(spark, awkward_dir, tmp_path, capsys):
     cli.main(["query", awkward_dir, str(tmp_path), "--name", "verify_keep_strategies"])
     name, path = capsys.readouterr().out.strip().split("\t")
