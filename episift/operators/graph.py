@@ -14,6 +14,8 @@ from episift.sources.folders import materialize, materialize_measuring
 
 # A task takes on this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
+# The more edges a task sees, the more it contracts, so tasks become fewer as the graph shrinks.
+_EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,10 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of the nodes, so long chains cost no more steps than other shapes. Nodes that are only
     linked to themselves get no row.
     """
-    edges = edges.toDF("a", "b").where("a <> b").distinct()
+    edges, remaining = materialize_measuring(edges.toDF("a", "b").where("a <> b").distinct(), "count(*)")
     merges = []
     for step in itertools.count():
-        stars = materialize(_as_stars(edges, step))
+        stars = materialize(_as_stars(edges.coalesce(1 + remaining // _EDGES_PER_TASK), step))
         ends = stars.selectExpr("explode(array(a, b)) AS node", "b AS hub")
         leaders = Lookup.stored(ends.groupBy("node").agg(F.expr(f"min_by(hub, xxhash64({step}, hub)) AS leader")))
         merges.append(leaders)

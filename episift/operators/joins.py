@@ -23,17 +23,22 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows``, repeating only its partners in ``other``.
 
-    The salt is a hash of the whole row, so a retried task sends every row to the same place. Hot
-    keys are looked for in ``like``, if there is a table with the same keys that is cheaper to read.
+    The salt is a hash of ``salt_by``, or else of the whole row, so a retried task sends every row to the same
+    place. Hot keys are looked for in ``like``, if there is a table with the same keys that is cheaper to read.
     """
     pieces = pieces_per_key(rows if like is None else like, keys)
     if pieces is None:
         return join_on(rows, other, keys, how)
-    salted = rows.withColumn(_SALT, F.pmod(F.expr(f"hash({listed(rows.columns)})"), pieces))
+    salted = rows.withColumn(_SALT, F.pmod(F.expr(f"hash({listed(salt_by or rows.columns)})"), pieces))
     repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_on(salted, repeated, [*keys, _SALT], how).drop(_SALT)
 
@@ -63,11 +68,18 @@ class Lookup:
         """Part of the lookup, without measuring it again."""
         return replace(self, table=self.table.where(condition))
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None) -> DataFrame:
-        """Join ``rows``, as the left side, with the lookup table. For ``like``, see :func:`salted_join`."""
+    def join(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "left",
+        like: DataFrame | None = None,
+        salt_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Join ``rows``, as the left side, with the lookup table. For the last two, see :func:`salted_join`."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), keys, how)
-        return salted_join(rows, self.table, keys, how, like)
+        return salted_join(rows, self.table, keys, how, like, salt_by)
 
     def join_to(self, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join the lookup table, as the left side, with a far larger one. Neither may have hot keys.

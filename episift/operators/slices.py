@@ -41,7 +41,7 @@ def with_row_number(
     ``like`` may give the same rows' keys and order more cheaply than ``rows``, which is then read once.
     """
     like = rows if like is None else like
-    slicing = _Slicing(like, [*keys, *order])
+    slicing = Slicing(like, [*keys, *order])
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     within_slice = Window.partitionBy("_task", "_slice", *keys).orderBy(*ascending(order))
     numbered = slicing.distribute(rows).withColumn(name, F.row_number().over(within_slice))
@@ -51,7 +51,7 @@ def with_row_number(
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous_<column>`` from the row before, by ``order``, which must be unique within a group."""
-    slicing = _Slicing(rows, [*keys, *order])
+    slicing = Slicing(rows, [*keys, *order])
     values = F.struct(*columns)
     last_of_slice = F.max_by(values, F.expr(_sort_key(order)))
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
@@ -72,7 +72,7 @@ def with_rank(
     its rows are spread by ``row_id``. Other slices hold whole, small groups.
     """
     stats = stats or {}
-    slicing = _Slicing(rows, keys)
+    slicing = Slicing(rows, keys)
     key_hash = f"xxhash64({listed(keys)})"
     sizes = slicing.label(rows).groupBy("_slice").agg(F.count("*").alias("size"), F.expr(f"max({key_hash}) AS hash"))
     sizes = sizes.toArrow().sort_by("_slice")
@@ -95,7 +95,7 @@ def with_rank(
     return joined.withColumns(merged).drop("_whole")
 
 
-class _Slicing:
+class Slicing:
     """Cut points at estimated quantiles of some columns."""
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
@@ -106,9 +106,9 @@ class _Slicing:
         self._tasks = min(MAX_CUTS, settings.shuffle_partitions(spark), worthwhile)
         self.hot_above = most_rows_per_key(spark, size)
         pieces = min(MAX_CUTS + 1, _CUTS_PER_TASK * self._tasks)
-        share = min(1.0, min(MAX_DRAWN_KEYS, pieces * _DRAWS_PER_CUT) / size)
-        drawn = keys.sample(share, seed=0).selectExpr("*", f"to_json({self._key}) AS _json").toArrow()
-        in_order = drawn.sort_by([(name, "ascending") for name in columns])["_json"].to_pylist()
+        draws = min(MAX_DRAWN_KEYS, pieces * _DRAWS_PER_CUT)
+        drawn = keys.sample(min(1.0, draws / size), seed=0).orderBy(*ascending(columns))
+        in_order = [key for (key,) in drawn.selectExpr(f"to_json({self._key})").take(2 * draws)]
         quantiles = (in_order[len(in_order) * piece // pieces] for piece in range(1, pieces) if in_order)
         self._cuts = list(dict.fromkeys(quantiles))
         self._key_type = keys.selectExpr(self._key).dtypes[0][1]
@@ -134,7 +134,11 @@ class _Slicing:
         return rows.withColumns(constants).selectExpr("*", *search, found).drop(*constants, *steps)
 
     def distribute(self, rows: DataFrame, spread: tuple[str, str] | None = None) -> DataFrame:
-        """Label the rows and give each ``_task`` a run of neighbouring slices.
+        """Label the rows and send them :meth:`to_tasks`."""
+        return self.to_tasks(self.label(rows), spread)
+
+    def to_tasks(self, labelled: DataFrame, spread: tuple[str, str] | None = None) -> DataFrame:
+        """Give each ``_task`` a run of neighbouring slices.
 
         ``spread`` is an SQL condition and a column: rows that meet it go to any task, by that column.
         """
@@ -142,7 +146,7 @@ class _Slicing:
         if spread:
             condition, column = spread
             task = f"if({condition}, pmod(hash({quoted(column)}), {self._tasks}), {task})"
-        return self.label(rows).withColumn("_task", F.expr(f"int({task})")).repartitionById(self._tasks, "_task")
+        return labelled.withColumn("_task", F.expr(f"int({task})")).repartitionById(self._tasks, "_task")
 
 
 def _sort_key(columns: Sequence[str]) -> str:

@@ -18,7 +18,8 @@ from episift.operators.similarity import cosine_similarity
 from tests.support import frame, run_sql, tuples
 
 
-def test_components_follow_long_chains_spread_over_many_tasks(spark):
+def test_components_follow_long_chains_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("episift.operators.graph._EDGES_PER_TASK", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     chain = list(pairwise(range(1000)))
