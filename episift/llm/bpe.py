@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from episift.llm.batches import chunked, values_of
+from episift.llm.batches import chunked, use_small_batches, values_of
 from episift.llm.expressions import text_or_empty
 from episift.llm.pair_index import MergeTable, merge_pairs
 
@@ -106,6 +106,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ro
     texts give no ids. Each row, repeated or not, is encoded by itself. Other columns are kept,
     unless they have the name of an added one, and an empty table stays empty.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
@@ -123,6 +124,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ro
 
 def decode_texts(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
     """Add, or replace, ``decoded``: the text of each row's ids, special tokens included. A null list is empty."""
+    use_small_batches(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     @F.arrow_udf("string")
@@ -133,7 +135,9 @@ def decode_texts(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "toke
 
 
 def _words(piece: str) -> list[str]:
-    """Pattern engines disagree on whether the newest characters are letters, so the format's own decides on those."""
+    if piece.removeprefix(" ").isalpha():
+        return [piece]
+    # Pattern engines disagree on whether the newest characters are letters, so the format's own decides on those.
     if piece.isascii() or piece.isprintable() or "Cn" not in map(unicodedata.category, piece):
         return _WORD.findall(piece)
     return [piece[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(piece)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episift.llm.batches import ngram_hashes, values_of, word_hashes
+from episift.llm.batches import ngram_hashes, use_small_batches, values_of, word_hashes
 from episift.llm.binary_codes import polar
 from episift.llm.expressions import text_or_empty
 from episift.llm.frames import bounded_sample, uniform
@@ -66,6 +66,7 @@ def fit_quality(
     both the fit and the broadcast, which is 5 MB at the defaults. Labels that are null, contradict
     each other or name no document are ignored. Of several texts under one id, the lowest is used.
     """
+    use_small_batches(docs.sparkSession)
     verdicts = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)").groupBy("doc_id")
     agreed = verdicts.agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
     chosen = bounded_sample(agreed.join(docs.select("doc_id"), "doc_id", "left_semi"), max_examples, uniform("doc_id"))
@@ -139,6 +140,7 @@ def _utf8(text: str) -> Column:
 
 
 def _score(docs: DataFrame, model: QualityModel, text: str) -> Column:
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from episift.llm.automata import ALPHABET, Automaton, chance_log_likelihood, infer_format, letter_chain
-from episift.llm.batches import chunked, values_of
+from episift.llm.batches import chunked, use_small_batches, values_of
 from episift.llm.expressions import text_or_empty
 from episift.llm.frames import bounded_sample, uniform
 
@@ -101,6 +101,7 @@ def find_secrets(docs: DataFrame, formats: Formats, text: str = "text", min_bits
     repeated or not, is searched by itself. Other columns are kept, except one named ``spans``, and
     an empty table stays empty.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
