@@ -51,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         tables = options.run(build_session(), options)
     except (ValueError, AnalysisException) as refusal:
         raise SystemExit(f"Stopped, and nothing was changed. {str(refusal).splitlines()[0]}") from refusal
+    if options.database:
+        tables.publish_views(options.database)
     for name in tables.names():
         print(name, *tables.paths(name), sep="\t")
 
@@ -64,7 +66,7 @@ def _read_numbered(spark: SparkSession, location: str, row_id: str) -> DataFrame
 def _deduplicate(spark: SparkSession, options: argparse.Namespace) -> Tables:
     rule = FamilyRule(options.key, options.row_id, options.fields)
     records = _read_numbered(spark, options.input, rule.row_id)
-    return deduplication.run_deduplication(records, options.output, rule, options.ties)
+    return deduplication.run_deduplication(records, options.output, rule, options.ties, options.strict_keys)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -78,7 +80,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> Tables:
 
 def _analyse_codes(spark: SparkSession, options: argparse.Namespace) -> Tables:
     fields, grouping = CodeFields.numbered(*options.fields), _GROUPINGS[options.by]
-    job = (options.output, options.export, code_analysis.CodeAnalysis(fields, grouping, options.count, options.general))
+    analysis = code_analysis.CodeAnalysis(fields, grouping, options.count, options.general, options.strict_keys)
+    job = (options.output, options.export, analysis)
     if options.csv:
         return code_analysis.run_code_analysis_on_csv(spark, CsvFiles(options.input), *job, options.strict)
     return code_analysis.run_code_analysis(spark.read.parquet(options.input), *job)
@@ -129,6 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     load = job("load", _load, "load submitted CSV files into a typed table", "CSV file, folder or pattern")
     load.add_argument("--layout", choices=list(loading.LOADERS), required=True)
 
+    for command in (dedup, codes):
+        command.add_argument("--strict-keys", action="store_true", help="stop if a result has a repeated or null key")
     for command in (score, codes):
         command.add_argument("--csv", action="store_true", help="the input is submitted CSV files")
     for command in (score, codes, load):
@@ -141,4 +146,6 @@ def _parser() -> argparse.ArgumentParser:
     tables = commands.add_parser("tables", help="show where the current tables of an output folder are")
     tables.add_argument("output")
     tables.set_defaults(run=lambda spark, options: OutputFolder(spark, options.output).tables())
+    for command in (dedup, score, codes, load, query, tables):
+        command.add_argument("--database", help="also name the tables in this database of Spark's catalog, as views")
     return parser

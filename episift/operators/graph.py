@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from episift.operators.groups import with_group_stats
 from episift.operators.joins import Lookup
-from episift.sources.folders import materialize, materialize_measuring
+from episift.sources.folders import materialize, materialize_measuring, release
 
 # A task takes on this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
@@ -33,10 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = stars.selectExpr("explode(array(a, b)) AS node", "b AS hub")
         leaders = Lookup.stored(ends.groupBy("node").agg(F.expr(f"min_by(hub, xxhash64({step}, hub)) AS leader")))
         merges.append(leaders)
+        spent = (edges, stars)
         for end in ("a", "b"):
             stars = leaders.renamed({"node": end, "leader": f"leader_{end}"}).join(stars, [end])
         between_leaders = stars.selectExpr("leader_a AS a", "leader_b AS b").where("a <> b").distinct()
         edges, remaining = materialize_measuring(between_leaders, "count(*)")
+        release(*spent)
         if not remaining:
             break
 
@@ -82,9 +84,11 @@ def ancestor_chains(parents: DataFrame) -> DataFrame:
     while True:
         onward = chains.selectExpr("node AS next", "chain AS more", "next AS beyond")
         doubled = (
-            chains.join(onward, "next", "left")
+            chains.where("next IS NOT NULL")
+            .join(onward, "next", "left")
             .selectExpr("node", "coalesce(array_union(chain, more), chain) AS chain", "beyond")
             .selectExpr("node", "chain", "if(array_contains(chain, beyond), NULL, beyond) AS next")
+            .union(chains.where("next IS NULL"))
         )
         chains, unfinished = materialize_measuring(doubled, "count(next)")
         if not unfinished:

@@ -49,6 +49,16 @@ def with_row_number(
     return numbered.withColumn(name, F.expr(f"{quoted(name)} + coalesce(_carried, 0)")).drop(*_HELPERS)
 
 
+def with_total_before(rows: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the sum of ``column`` over all earlier rows of the table, by ``order``, which must be unique."""
+    slicing = Slicing(rows, order)
+    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = earlier_slices.partitionBy("_task", "_slice").orderBy(*ascending(order))
+    summed = slicing.distribute(rows).withColumn(name, F.sum(column).over(earlier_rows))
+    summed = _with_carried(summed, slicing.label(rows), [], F.sum(F.sum(column)).over(earlier_slices))
+    return summed.withColumn(name, F.expr(f"coalesce({quoted(name)}, 0) + coalesce(_carried, 0)")).drop(*_HELPERS)
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous_<column>`` from the row before, by ``order``, which must be unique within a group."""
     slicing = Slicing(rows, [*keys, *order])

@@ -18,29 +18,33 @@ YEARLY_CODE_REPORT = "yearly_code_report"
 COUNTED_ADMISSIONS = "counted_admissions"
 
 
-def add_to_table(update: Update, name: str, additions: DataFrame, key: Sequence[str]) -> None:
-    """Add counts, one row per key, to a stored table. Only the keys that they touch are written."""
+def add_to_table(
+    update: Update, name: str, additions: DataFrame, key: Sequence[str], shard_by: str | None = None
+) -> None:
+    """Add counts, one row per key, to a stored table. Only their shards are read, and only their keys written."""
     if name not in update:
-        update.replace(name, with_change_note(additions, update, is_new="true"))
+        update.append(name, with_change_note(additions, update, is_new="true"), shard_by)
         return
     measures = [column for column in additions.columns if column not in key]
-    stored = update.read(name).select(*key, F.struct(*measures).alias("stored"))
+    added = Lookup.stored(additions)
+    stored = update.read(name, added.table).select(*key, F.struct(*measures).alias("stored"))
     sums = {measure: F.expr(f"{measure} + coalesce(stored.{measure}, 0)") for measure in measures}
-    summed = Lookup.stored(additions).join_to(stored, key).withColumns(sums)
+    summed = added.join_to(stored, key).withColumns(sums)
     update.upsert(name, with_change_note(summed, update, is_new="stored IS NULL").drop("stored"), key)
 
 
-def add_code_counts(update: Update, name: str, admissions: DataFrame, time: Sequence[str]) -> None:
+def add_code_counts(update: Update, name: str, admissions: DataFrame, time: Sequence[str], shard_by: str) -> None:
     """Add new admissions to a report of each code's ``occurrences`` and provider ``frequency`` per period.
 
     Distinct providers do not add up, so ``<name>_providers`` remembers who has used each code in each
-    period, and only newcomers raise the frequency.
+    period, and only newcomers raise the frequency. Both tables are sharded by ``shard_by``, a stretch of time.
     """
     key, providers = [*time, "code"], f"{name}_providers"
     cells = codes_long(with_time_parts(admissions), STANDARD_FIELDS.all, [*time, PROVIDER])
     uses = cells.groupBy(*key, PROVIDER).count()
     if providers in update:
-        uses = Lookup.stored(uses).join_to(update.read(providers).withColumn("known", F.lit(True)), [*key, PROVIDER])
+        used = Lookup.stored(uses)
+        uses = used.join_to(update.read(providers, used.table).withColumn("known", F.lit(True)), [*key, PROVIDER])
     else:
         uses = uses.withColumn("known", F.expr("boolean(NULL)"))
     uses = materialize(uses)
@@ -48,8 +52,8 @@ def add_code_counts(update: Update, name: str, admissions: DataFrame, time: Sequ
         F.expr("sum(count) AS occurrences"), F.expr("count_if(known IS NULL) AS frequency")
     )
     with in_background(admissions.sparkSession) as start:
-        start(add_to_table, update, name, additions, key)
-        start(update.append, providers, uses.where("known IS NULL").select(*key, PROVIDER))
+        start(add_to_table, update, name, additions, key, shard_by)
+        start(update.append, providers, uses.where("known IS NULL").select(*key, PROVIDER), shard_by)
 
 
 def merge_admissions(delivery: DataFrame, output_dir: str, delivery_name: str) -> Tables:
@@ -63,7 +67,7 @@ def merge_admissions(delivery: DataFrame, output_dir: str, delivery_name: str) -
             admissions = Lookup.stored(admissions).join_to(counted, ["admission_id"], "left_anti")
         admissions = materialize(admissions)
         with in_background(spark) as start:
-            start(add_code_counts, update, YEARLY_CODE_REPORT, admissions, ["year"])
+            start(add_code_counts, update, YEARLY_CODE_REPORT, admissions, ["year"], "coalesce(year, 0)")
             start(update.append, COUNTED_ADMISSIONS, admissions.select("admission_id"))
 
-    return merge_once(spark, output_dir, delivery_name, merge)
+    return merge_once(delivery, output_dir, delivery_name, merge)

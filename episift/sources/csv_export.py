@@ -1,6 +1,7 @@
 """Reports as ordered, time-stamped CSV that reads back without loss."""
 
 import itertools
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -19,6 +20,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Spark's reader takes "" for null unless given another null marker. These are Unicode noncharacters.
 _UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
 
+_DRAFTS = "_drafts"
+_LIST = "_list.json"
+
 
 class Exports:
     """The CSV exports of one run. Without a folder to export to, it writes nothing."""
@@ -39,25 +43,41 @@ def exporting(spark: SparkSession, folder: str | None, run_time: datetime | None
     """Collect exports out of sight, and name them ``results_<report><stamp>`` once the block succeeds.
 
     All share one stamp. Earlier exports are never touched: a second run within a minute adds ``_2``.
+    The list of a set is recorded before its first report is named, and follows the last one as
+    ``_complete<stamp>.json``. If a run stops in between, the next one first finishes that set.
     """
     if folder is None:
         yield Exports(None)
         return
     minute = (run_time or datetime.now()).strftime(STAMP_FORMAT)
     target = SharedPath(spark, folder)
-    drafts = OwnFolder(spark, target.location, "_drafts")
+    for name in target.names():
+        if name.startswith(_DRAFTS) and (target / name / _LIST).exists():
+            _publish_set(target / name, target)
+    drafts = OwnFolder(spark, target.location, _DRAFTS)
     exports = Exports(drafts)
     try:
         yield exports
-        reports, taken = drafts.names(), set(target.names())
+        reports, taken = drafts.names(), target.names()
         stamps = itertools.chain([minute], (f"{minute}_{repeat}" for repeat in itertools.count(2)))
-        stamp = next(stamp for stamp in stamps if taken.isdisjoint(f"results_{name}{stamp}" for name in reports))
-        for name in reports:
-            location = target / f"results_{name}{stamp}"
-            drafts.publish(name, location)
-            exports.locations[name] = location.location
-    finally:
+        stamp = next(stamp for stamp in stamps if not any(name.removesuffix(".json").endswith(stamp) for name in taken))
+        listed = {"stamp": stamp, "reports": {name: f"results_{name}{stamp}" for name in reports}}
+        (drafts / f"{_LIST}.draft").write_text(json.dumps(listed))
+    except BaseException:
         drafts.remove()
+        raise
+    drafts.publish(f"{_LIST}.draft", drafts / _LIST)
+    exports.locations = _publish_set(drafts, target)
+    drafts.remove()
+
+
+def _publish_set(drafts: SharedPath, target: SharedPath) -> dict[str, str]:
+    """Move out what is left of a recorded set, and return where all its reports are."""
+    listed = json.loads((drafts / _LIST).read_text())
+    for name in sorted(listed["reports"].keys() & drafts.names()):
+        drafts.publish(name, target / listed["reports"][name])
+    drafts.publish(_LIST, target / f"_complete{listed['stamp']}.json")
+    return {name: f"{target.location}/{final_name}" for name, final_name in listed["reports"].items()}
 
 
 def read_export(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -59,6 +60,12 @@ class SharedPath:
         finally:
             stream.close()
 
+    def publish(self, name: str, target: "SharedPath") -> None:
+        """Move a finished file or folder from here to its final place. Never overwrites."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename((self / name)._path, target._path):
+            raise FileExistsError(target.location)
+
 
 class OwnFolder(SharedPath):
     """A folder with a fresh random name. Only this run writes there, so only it can be removed."""
@@ -67,12 +74,6 @@ class OwnFolder(SharedPath):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def publish(self, name: str, target: SharedPath) -> None:
-        """Move a finished file or folder from here to its final place. Never overwrites."""
-        self._files.mkdirs(target._path.getParent())
-        if target.exists() or not self._files.rename((self / name)._path, target._path):
-            raise FileExistsError(target.location)
-
     def remove(self) -> None:
         """Delete the folder with everything this run put into it."""
         self._files.delete(self._path, True)
@@ -97,6 +98,7 @@ def output_location(spark: SparkSession, chosen: str | None) -> str:
 
 _until_exit: list[OwnFolder] = []
 _scratch_tables: ContextVar[list[OwnFolder]] = ContextVar("scratch_tables", default=_until_exit)
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 @atexit.register
@@ -121,16 +123,28 @@ def scratch_scope() -> Iterator[None]:
 
 def scratch_location(spark: SparkSession) -> str:
     """A new location under the shared folder, removed when the scratch scope or the program ends."""
+    return _scratch_folder(spark).location
+
+
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, shared_root(spark), "scratch")
     _scratch_tables.get().append(folder)
-    return folder.location
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a reader of that table."""
-    location = scratch_location(rows.sparkSession)
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    folder = _scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder.location)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables, as :func:`materialize` returned them, as soon as nothing will read them again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
 
 
 def materialize_measuring(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:

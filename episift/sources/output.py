@@ -6,10 +6,13 @@ and a rerun replaces the tables without overwriting files that someone may be re
 
     output/_commits/0000000002.json
     output/run-0000000002-<random>/<table>/part-*.parquet
+
+A table that is merged into again and again can be *sharded* by an SQL expression for a small whole
+number. Each shard has folders of its own, so that a merge reads only the shards that it touches.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -17,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from episift.functions.sql_text import quoted
+from episift.functions.sql_text import listed, quoted
 from episift.operators.joins import join_on
 from episift.operators.windows import top_per_group
 from episift.sources.folders import OwnFolder, SharedPath, scratch_scope
 
 _DELETED = "_deleted"
+_SHARD = "shard_no"
 
 # Upserts are kept beside a table and applied on reading. This many are combined into one, or
 # folded into the table itself once they have grown to this share of its size.
@@ -54,17 +58,21 @@ class Tables:
         """The Parquet folders that make up a table. A table that was written whole has one."""
         return [f"{self._location}/{part}" for part in self._tables[name]["parts"] + self._tables[name]["changes"]]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or of just those shards of it that rows of ``touched_by`` belong to."""
         if name not in self:
             raise KeyError(f"{self._location} holds no table {name!r}")
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
-        rows = self._scan(schema, table["parts"]).selectExpr(*map(quoted, schema.names))
+        shards = None
+        if touched_by is not None and table.get("shard_by"):
+            numbers = touched_by.selectExpr(table["shard_by"]).distinct().collect()
+            shards = {f"{_SHARD}={number}" for (number,) in numbers}
+        rows = self._scan(table, table["parts"], shards).selectExpr(*map(quoted, schema.names))
         if not table["changes"]:
             return rows
-        changed_keys = self._scan(schema, table["changes"]).select(*table["key"])
-        changed_rows = self._latest_changes(table).where(f"NOT {_DELETED}").drop(_DELETED)
+        changed_keys = self._scan(table, table["changes"], shards).select(*table["key"])
+        changed_rows = self._latest_changes(table, shards).where(f"NOT {_DELETED}").drop(_DELETED)
         return join_on(rows, changed_keys, table["key"], "left_anti").unionByName(changed_rows)
 
     def create_views(self) -> None:
@@ -72,16 +80,40 @@ class Tables:
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
 
-    def _latest_changes(self, table: dict) -> DataFrame:
-        schema = StructType.fromJson(table["schema"]).add(_DELETED, "boolean")
-        newest_first = [self._scan(schema, [part]) for part in reversed(table["changes"])]
+    def publish_views(self, database: str) -> None:
+        """Create or replace a permanent view of every table, so that any user of Spark's catalog finds it by name."""
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        for name in self.names():
+            self._spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {self._as_sql(name)}")
+
+    def _as_sql(self, name: str) -> str:
+        table = self._tables[name]
+        schema = StructType.fromJson(table["schema"])
+        typed = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+        versions = [f"SELECT {typed}, false AS {_DELETED}, 0 AS _version WHERE false"]
+        for version, path in enumerate(self.paths(name)):
+            deleted = "false" if version < len(table["parts"]) else _DELETED
+            if any(not entry.startswith("_") for entry in SharedPath(self._spark, path).names()):
+                versions.append(f"SELECT {listed(schema.names)}, {deleted}, {version} FROM parquet.{quoted(path)}")
+        newest = f"max(_version) OVER (PARTITION BY {listed(table['key'])})" if table["changes"] else "_version"
+        rows = f"SELECT *, {newest} AS _newest FROM ({' UNION ALL '.join(versions)})"
+        return f"SELECT {listed(schema.names)} FROM ({rows}) WHERE _version = _newest AND NOT {_DELETED}"
+
+    def _latest_changes(self, table: dict, shards: Collection[str] | None = None) -> DataFrame:
+        newest_first = [self._scan(table, [part], shards) for part in reversed(table["changes"])]
         if len(newest_first) == 1:
             return newest_first[0]
         aged = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first)))
         return top_per_group(aged, table["key"], [F.asc("_age")], 1, "_place").drop("_age", "_place")
 
-    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{self._location}/{part}" for part in parts))
+    def _scan(self, table: dict, parts: Sequence[str], shards: Collection[str] | None = None) -> DataFrame:
+        """Some folders of a table, with the mark for deleted keys that only folders of changes fill."""
+        paths = [f"{self._location}/{part}" for part in parts]
+        if shards is not None:
+            wanted = (f"{path}/{shard}" for path in paths for shard in shards)
+            paths = [path for path in wanted if SharedPath(self._spark, path).exists()]
+        reader = self._spark.read.schema(StructType.fromJson(table["schema"]).add(_DELETED, "boolean"))
+        return reader.parquet(*paths, recursiveFileLookup=bool(table.get("shard_by")))
 
 
 class Update(Tables):
@@ -93,54 +125,64 @@ class Update(Tables):
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        part = self._write(name, rows, partition_by)
+        part = self._write(name, rows, partition_by=partition_by)
         self.forget(name)
         self._table_for(name, rows)["parts"].append(part)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table without a key, creating it if need be."""
-        self._table_for(name, rows)["parts"].append(self._write(name, rows))
+    def append(self, name: str, rows: DataFrame, shard_by: str | None = None) -> None:
+        """Add rows to an unpartitioned table without a key. If there is none, it is made with ``shard_by``."""
+        table = self._table_for(name, rows, shard_by)
+        table["parts"].append(self._write(name, rows, table.get("shard_by")))
         self._combine_small_parts(name)
 
     def append_by(self, column: str, names: Mapping[str, str], rows: DataFrame) -> None:
         """In one pass, append each row to the table that ``names`` gives for its word in ``column``."""
         tables = {f"by_{column}={word}": self._table_for(name, rows) for word, name in names.items()}
-        part = self._write(column, rows.withColumn(f"by_{column}", F.col(column)), [f"by_{column}"])
+        part = self._write(column, rows.withColumn(f"by_{column}", F.col(column)), partition_by=[f"by_{column}"])
         for folder in tables.keys() & SharedPath(self._spark, f"{self._location}/{part}").names():
             tables[folder]["parts"].append(f"{part}/{folder}")
         for name in names.values():
             self._combine_small_parts(name)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], deleted_keys: DataFrame | None = None) -> None:
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        deleted_keys: DataFrame | None = None,
+        shard_by: str | None = None,
+    ) -> None:
         """Insert or replace ``rows`` and remove ``deleted_keys``; together they hold each key once.
 
-        Only the changes are written, so the cost follows their size and not the table's.
+        Only the changes are written, so the cost follows their size and not the table's. A new
+        table is made with ``shard_by``, which must always give one key the same shard.
         """
         if name not in self:
-            self.replace(name, rows)
+            self.append(name, rows, shard_by)
             return
         table = self._table_for(name, rows)
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted_keys is not None:
             removals = deleted_keys.select(*key).withColumn(_DELETED, F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        table["key"] = list(key)
-        table["changes"].append(self._write(f"{name}.changes", changes))
+        table["key"], shard_by = list(key), table.get("shard_by")
+        table["changes"].append(self._write(f"{name}.changes", changes, shard_by))
         if len(table["changes"]) < MAX_CHANGE_SETS:
             return
         if self._size(*table["changes"]) >= FOLD_AT_SHARE * self._size(*table["parts"]):
-            self.replace(name, self.read(name))
+            table |= {"parts": [self._write(name, self.read(name), shard_by)], "changes": []}
         else:
-            table["changes"] = [self._write(f"{name}.combined_changes", self._latest_changes(table))]
+            table["changes"] = [self._write(f"{name}.combined_changes", self._latest_changes(table), shard_by)]
 
     def forget(self, name: str) -> None:
         """Take a table, if there is one, out of the folder's current tables. Its files stay."""
         self._tables.pop(name, None)
 
-    def _table_for(self, name: str, rows: DataFrame) -> dict:
+    def _table_for(self, name: str, rows: DataFrame, shard_by: str | None = None) -> dict:
         """The table's entry in the commit, made if there is none. Its columns must be those of ``rows``."""
-        table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": [], "changes": []})
+        new = {"schema": rows.schema.jsonValue(), "parts": [], "changes": [], "shard_by": shard_by}
+        table = self._tables.setdefault(name, new)
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table["schema"])}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"Table {name!r} has the columns {stored}, but the new rows have {dict(rows.dtypes)}")
@@ -150,14 +192,16 @@ class Update(Tables):
         table = self._tables[name]
         if len(table["parts"]) >= MAX_PARTS:
             by_size = sorted(table["parts"], key=self._size)
-            small = self._scan(StructType.fromJson(table["schema"]), by_size[: MAX_PARTS // 2])
-            table["parts"] = [*by_size[MAX_PARTS // 2 :], self._write(f"{name}.combined", small)]
+            small = self._scan(table, by_size[: MAX_PARTS // 2]).drop(_DELETED)
+            table["parts"] = [*by_size[MAX_PARTS // 2 :], self._write(f"{name}.combined", small, table.get("shard_by"))]
 
     def _size(self, *parts: str) -> int:
         return sum(SharedPath(self._spark, f"{self._location}/{part}").size() for part in parts)
 
-    def _write(self, folder_name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = f"{self._run_name}/{folder_name}"
+    def _write(self, name: str, rows: DataFrame, shard_by: str | None = None, partition_by: Sequence[str] = ()) -> str:
+        part = f"{self._run_name}/{name}"
+        if shard_by:
+            rows, partition_by = rows.withColumn(_SHARD, F.expr(shard_by)).hint("rebalance", _SHARD), [_SHARD]
         rows.write.parquet(f"{self._location}/{part}", partitionBy=list(partition_by) or None)
         return part
 
@@ -170,6 +214,7 @@ class OutputFolder:
         self._root = SharedPath(spark, location)
         self._commits = self._root / "_commits"
         self._last_seen = 0
+        self._own_runs: dict[str, OwnFolder] = {}
         self.location = self._root.location
 
     def tables(self) -> Tables:
@@ -194,9 +239,15 @@ class OutputFolder:
             raise
         (run / "commit.json").write_text(json.dumps(commit))
         run.publish("commit.json", self._commit_file(commit["number"]))
+        self._own_runs[run.location] = run
+
+    def remove_own_unused_runs(self) -> None:
+        """Free those :meth:`unused_runs` that this very object wrote. Readers of older commits lose their files."""
+        for location in self._own_runs.keys() & self.unused_runs():
+            self._own_runs.pop(location).remove()
 
     def unused_runs(self) -> list[str]:
-        """Run folders that no current table needs. Deleting them is left to the folder's owner."""
+        """Run folders that no current table needs. Deleting those of earlier programs is left to the folder's owner."""
         tables = self.tables()
         paths = (path for name in tables.names() for path in tables.paths(name))
         needed = {path.removeprefix(f"{self.location}/").split("/")[0] for path in paths}

@@ -2,12 +2,11 @@
 
 from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from episift.operators.joins import Lookup
+from episift.operators.slices import with_total_before
 from episift.sources.folders import materialize
 
 _SPLIT = ["_path", "_split_start"]
@@ -32,15 +31,12 @@ def with_file_position(
     whose result should be stored in the same pass.
 
     Rows are numbered within each split as it is read and stored that way, then shifted by the sizes
-    of the splits before. No row is shuffled, and what is collected is one row per split: as much
-    as Spark holds anyway to plan the scan.
+    of the splits before. Those shifts are a table of one row per split, which is never collected.
     """
     stamps = {name: F.expr(value) for name, value in _STAMPS.items()}
     stamped = materialize(add_columns(scan.withColumns(stamps)))
-    splits = stamped.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first")).toArrow()
-    splits = splits.sort_by([(name, "ascending") for name in _SPLIT])
-    rows_before = pc.subtract(pc.cumulative_sum(splits["_rows"]), splits["_rows"])
-    offsets = scan.sparkSession.createDataFrame(splits.append_column(pa.field("_before", pa.int64()), rows_before))
+    splits = stamped.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+    offsets = with_total_before(materialize(splits), _SPLIT, "_rows", "_before")
     offsets = offsets.withColumn("_before_file", F.min("_before").over(Window.partitionBy("_path")))
     positions = {name: F.expr(_POSITIONS[position]) for position, name in names.items()}
-    return Lookup.of(offsets).join(stamped, _SPLIT).withColumns(positions).drop(*_STAMPS, *offsets.columns)
+    return Lookup.stored(offsets).join(stamped, _SPLIT).withColumns(positions).drop(*_STAMPS, *offsets.columns)

@@ -21,12 +21,14 @@ SET_ASIDE = "late_or_undated_admissions"
 
 DAYS_A_WEEK_STAYS_OPEN = 35
 
+_FOUR_WEEKS = "coalesce(year * 100 + week DIV 4, 0)"
+
 
 def weekly_code_counts(feed: DataFrame) -> StreamJob:
     """Keep ``weekly_code_report``: each code's occurrences and number of providers per year and week."""
 
     def merge(update: Update, admissions: DataFrame) -> None:
-        add_code_counts(update, WEEKLY_CODES, admissions, ["year", "week"])
+        add_code_counts(update, WEEKLY_CODES, admissions, ["year", "week"], _FOUR_WEEKS)
 
     return StreamJob(delivered_once(feed), merge)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from episift import settings
 from episift.functions.fields import names_a_person
 from episift.maternity.checks import ALL_BORN_ALIVE, BIRTH_INTERVAL
 from episift.maternity.episodes import FIELDS, MOTHER, clean_episodes, with_year
@@ -11,6 +12,7 @@ from episift.operators.checks import Score, failed_check_count, failed_check_nam
 from episift.operators.groups import per_group
 from episift.operators.joins import Lookup
 from episift.plans import corrections
+from episift.sources.folders import materialize
 from episift.sources.output import OutputFolder, Update
 from episift.streaming.sink import StreamJob
 
@@ -37,22 +39,25 @@ def birth_interval_alerts(feed: DataFrame) -> StreamJob:
     A late episode may fall between any two of a mother's, so the whole history is needed. It is kept
     in the table ``birth_history`` and not as one state value per mother, which nothing would bound.
     An arrival can only shorten an interval, so alerts are added or revised but never withdrawn.
+    Both tables are sharded by mother, and a batch reads only the shards of its own mothers, once.
     """
     dated = clean_episodes(with_year(feed)).where(names_a_person(MOTHER)).where("admidate IS NOT NULL")
+    by_mother = settings.hash_shard(feed.sparkSession, MOTHER)
 
     def merge(update: Update, births: DataFrame) -> None:
-        update.append(BIRTH_HISTORY, births)
+        update.append(BIRTH_HISTORY, births, by_mother)
         mothers = Lookup.stored(births.select(MOTHER).distinct())
-        histories = mothers.join(update.read(BIRTH_HISTORY), [MOTHER], "left_semi")
+        histories = materialize(mothers.join(update.read(BIRTH_HISTORY, mothers.table), [MOTHER], "left_semi"))
         alerts = (
             per_group(histories, [MOTHER], with_birth_interval)
             .withColumn("score", F.expr(BIRTH_INTERVAL.sql))
             .where(f"score < {Score.VALID:d}")
-            .select("source_row", "previous_source_row", "weeks_between_pregnancies", "score")
+            .select(MOTHER, "source_row", "previous_source_row", "weeks_between_pregnancies", "score")
         )
         if ALERTS in update:
-            alerts = Lookup.stored(alerts).join_to(update.read(ALERTS), alerts.columns, "left_anti")
-        update.upsert(ALERTS, alerts, ["source_row"])
+            raised = Lookup.stored(alerts)
+            alerts = raised.join_to(update.read(ALERTS, raised.table), alerts.columns, "left_anti")
+        update.upsert(ALERTS, alerts, ["source_row"], shard_by=by_mother)
 
     return StreamJob(dated.selectExpr(MOTHER, *ADMISSION_ORDER, f"{ALL_BORN_ALIVE} AS all_born_alive"), merge)
 

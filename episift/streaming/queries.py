@@ -55,7 +55,8 @@ def stream_record_checks(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_birth_interval_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alerts on implausibly close births, revised as episodes arrive out of order."""
     job = maternity.birth_interval_alerts(read_feed(spark, data_dir, "maternity_episodes"))
-    return job.catch_up(output_location(spark, output_dir)).read(maternity.ALERTS)
+    alerts = job.catch_up(output_location(spark, output_dir)).read(maternity.ALERTS)
+    return alerts.select("source_row", "previous_source_row", "weeks_between_pregnancies", "score")
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

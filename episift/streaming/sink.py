@@ -16,6 +16,7 @@ from episift.sources.folders import SharedPath
 from episift.sources.output import OutputFolder, Tables, Update
 
 _PROGRESS = "micro_batch"
+_STARTED_EMPTY = "started_empty"
 _ONE_START_AT_A_TIME = Lock()
 
 # No record is ever too late, so state grows with the feed. It belongs on disk, not in executor memory.
@@ -36,8 +37,12 @@ class StreamJob:
     merge: Callable[[Update, DataFrame], object]
     output_mode: str = "append"
 
-    def start(self, output_dir: str, every: str | None = None) -> StreamingQuery:
-        """Start or resume: run a batch ``every`` interval, or else stop when the feed has been caught up with."""
+    def start(self, output_dir: str, every: str | None = None, tidy: bool = False) -> StreamingQuery:
+        """Start or resume: run a batch ``every`` interval, or else stop when the feed has been caught up with.
+
+        With ``tidy``, the stream removes the folders that it has written and later replaced. Readers
+        of the tables then have until the end of the next batch.
+        """
         spark = self.rows.sparkSession
         output = OutputFolder(spark, output_dir)
         checkpoint = SharedPath(spark, output_dir) / "_stream"
@@ -52,6 +57,8 @@ class StreamJob:
             with output.update() as update:
                 self.merge(update, batch)
                 update.progress[_PROGRESS] = number
+                if tidy:
+                    output.remove_own_unused_runs()
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(commit)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -59,9 +66,14 @@ class StreamJob:
             return writer.start(checkpointLocation=checkpoint.location)
 
     def catch_up(self, output_dir: str) -> Tables:
-        """Merge everything that has arrived since the last run, and return the tables."""
+        """Merge everything that has arrived since the last run, and return the tables, empty if nothing ever has."""
         self.start(output_dir).awaitTermination()
-        return OutputFolder(self.rows.sparkSession, output_dir).tables()
+        output = OutputFolder(self.rows.sparkSession, output_dir)
+        if output.tables().progress.keys().isdisjoint([_PROGRESS, _STARTED_EMPTY]):
+            with output.update() as update:
+                self.merge(update, self.rows.sparkSession.createDataFrame([], self.rows.schema))
+                update.progress[_STARTED_EMPTY] = update.commit_number
+        return output.tables()
 
 
 @contextmanager

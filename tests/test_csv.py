@@ -1,6 +1,7 @@
 """Loading real CSV files and exporting reports. The records and the damaged lines are made up for the tests."""
 
 import csv
+import json
 import gzip
 import re
 from datetime import date, datetime
@@ -15,6 +16,7 @@ from episift.sources.csv_export import exporting, read_export
 from episift.sources.csv_files import CsvFiles
 from episift.sources.csv_layouts import PATIENT, BadLineError
 from episift.sources.output import OutputFolder
+from episift.sources.folders import SharedPath
 from tests.awkward_tables import ODD_TEXT
 from tests.support import frame, tuples
 
@@ -93,8 +95,31 @@ def test_exports_never_overwrite_and_never_show_half_done(spark, tmp_path):
     with pytest.raises(KeyboardInterrupt), exporting(spark, str(tmp_path), RUN_TIME) as exports:
         exports.add("ids", spark.range(3), [F.asc("id")])
         raise KeyboardInterrupt
-    names = sorted(path.name for path in tmp_path.iterdir())
-    assert names == ["results_ids2024-Mar-05-14-30", "results_ids2024-Mar-05-14-30_2"]
+    names = sorted(path.name for path in tmp_path.glob("[!.]*"))
+    assert names == [
+        *("_complete2024-Mar-05-14-30.json", "_complete2024-Mar-05-14-30_2.json"),
+        *("results_ids2024-Mar-05-14-30", "results_ids2024-Mar-05-14-30_2"),
+    ]
+
+
+def test_a_rerun_finishes_a_set_of_exports_that_stopped_between_two_reports(spark, tmp_path, monkeypatch):
+    files, exports = submit(tmp_path / "in", a=["P,2020,A,x,y"]), tmp_path / "exports"
+    job = (spark, files, str(tmp_path / "out"), str(exports), code_analysis.CodeAnalysis(CodeFields.numbered(1, 1)))
+    publish = SharedPath.publish
+
+    def stop_at_the_sixth(folder, name, target):
+        if len(list(exports.glob("results_*"))) == 5:
+            raise KeyboardInterrupt
+        publish(folder, name, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(SharedPath, "publish", stop_at_the_sixth)
+        code_analysis.run_code_analysis_on_csv(*job)
+    assert list(exports.glob("_complete*")) == []
+    code_analysis.run_code_analysis_on_csv(*job)
+    sets = [json.loads(path.read_text())["reports"].values() for path in exports.glob("_complete*")]
+    assert list(map(len, sets)) == [12, 12]
+    assert {path.parent.name for path in exports.glob("**/*.csv")} == {*sets[0], *sets[1]}
 
 
 def test_code_analysis_from_dated_files_of_another_width_to_ordered_exports(spark, tmp_path):
@@ -108,7 +133,7 @@ def test_code_analysis_from_dated_files_of_another_width_to_ordered_exports(spar
         return [" ".join(row) for row in csv.reader(part.read_text().splitlines())]
 
     pattern = re.compile(r"results_(\D+)\d{4}-[A-Z][a-z]{2}-\d\d-\d\d-\d\d")
-    stamped = [pattern.fullmatch(path.name) for path in exports.iterdir()]
+    stamped = [pattern.fullmatch(path.name) for path in exports.glob("[!._]*")]
     assert {name[1] for name in stamped} == {report.name for report in analysis.reports()}
     assert exported("single_code_provider") == [
         *("healthcare_provider code frequency", "A x 1"),

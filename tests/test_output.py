@@ -7,7 +7,7 @@ import pytest
 
 from episift.plans.concurrency import in_background
 from episift.sources import output as output_module
-from episift.sources.folders import materialize, scratch_scope, shared_root
+from episift.sources.folders import materialize, release, scratch_scope, shared_root
 from episift.sources.output import OutputFolder
 from tests.support import frame, tuples
 
@@ -29,6 +29,28 @@ def test_a_rerun_replaces_the_tables_and_leaves_readers_their_files(spark, tmp_p
     assert output.unused_runs() == [str(Path(earlier.paths("ids")[0]).parent)]
 
 
+def test_a_published_view_follows_each_run(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    for rows in ([("a", 1)], [], [("b", 2)]):
+        with output.update() as update:
+            update.replace("latest", frame(spark, PAIRS, rows), partition_by=["value"])
+        output.tables().publish_views("results")
+        assert tuples(spark.newSession().table("results.latest")) == rows
+
+
+def test_tidying_spares_earlier_programs_runs_and_the_users_files(spark, tmp_path):
+    own_file = tmp_path / "run-0000000000-mine" / "notes.txt"
+    own_file.parent.mkdir()
+    own_file.write_text("mine")
+    earlier, output = OutputFolder(spark, str(tmp_path)), OutputFolder(spark, str(tmp_path))
+    for number, writer in enumerate([earlier, output, output]):
+        with writer.update() as update:
+            update.replace("ids", spark.range(number))
+    output.remove_own_unused_runs()
+    assert sorted(int(path.name.split("-")[1]) for path in tmp_path.glob("run-*")) == [0, 1, 3]
+    assert own_file.exists() and output.read("ids").count() == 2
+
+
 def test_a_failed_run_leaves_nothing_behind(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     with output.update() as update:
@@ -51,7 +73,10 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("fold_at_share", "table_is_rewritten"), [(0, True), (1000, False)])
-def test_upserts_apply_in_order_however_they_are_kept(spark, tmp_path, monkeypatch, fold_at_share, table_is_rewritten):
+@pytest.mark.parametrize("shard_by", [None, "coalesce(ascii(key) % 2, -1)"])
+def test_upserts_apply_in_order_however_they_are_kept(
+    spark, tmp_path, monkeypatch, fold_at_share, table_is_rewritten, shard_by
+):
     monkeypatch.setattr(output_module, "FOLD_AT_SHARE", fold_at_share)
     monkeypatch.setattr(output_module, "MAX_CHANGE_SETS", 3)
     output, expected = OutputFolder(spark, str(tmp_path)), {}
@@ -59,10 +84,12 @@ def test_upserts_apply_in_order_however_they_are_kept(spark, tmp_path, monkeypat
     for changes, removed in steps:
         with output.update() as update:
             deleted_keys = frame(spark, "key string", [(key,) for key in removed])
-            update.upsert("pairs", frame(spark, PAIRS, list(changes.items())), ["key"], deleted_keys)
+            update.upsert("pairs", frame(spark, PAIRS, list(changes.items())), ["key"], deleted_keys, shard_by)
         expected = {key: value for key, value in (expected | changes).items() if key not in removed}
         rows = tuples(output.read("pairs"))
         assert (dict(rows), len(rows)) == (expected, len(expected))
+    output.tables().publish_views("results")
+    assert tuples(spark.newSession().table("results.pairs")) == rows
     base, *change_sets = output.tables().paths("pairs")
     assert ("run-0000000001" not in base) == table_is_rewritten
     assert len(change_sets) == (1 if table_is_rewritten else 2)
@@ -103,6 +130,13 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_a_scratch_table_can_be_released_early(spark):
+    spent, needed = materialize(spark.range(3)), materialize(spark.range(4))
+    files = [Path(uri.removeprefix("file://")) for uri in spent.inputFiles()]
+    release(spent)
+    assert needed.count() == 4 and not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

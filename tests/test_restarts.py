@@ -1,6 +1,7 @@
 """Streams and merges give the same tables whatever the batches, and wherever they are stopped."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,12 +12,12 @@ from episift.duplicates import queries as duplicate_queries
 from episift.maternity.scoring import REFINED_SCORING
 from episift.operators.cleaning import CastError
 from episift.operators.keys import KeyViolationError
-from episift.plans import corrections, quality_scoring
+from episift.plans import code_analysis, corrections, deduplication, quality_scoring
 from episift.plans import queries as job_queries
 from episift.plans.loading import QUARANTINE
 from episift.plans.sql import CORRECTED_SCORES, LOADED_PATIENTS, REJECTED_LINES
-from episift.sources.folders import OwnFolder
-from episift.sources.output import OutputFolder
+from episift.sources.folders import SharedPath
+from episift.sources.output import OutputFolder, Tables
 from episift.sources.tables import read_feed, read_table
 from episift.streaming import admissions, health_records, maternity
 from episift.streaming import queries as stream_queries
@@ -42,16 +43,16 @@ class Stopped(Exception):
 @pytest.fixture
 def stop_at_next_commit(monkeypatch):
     """Arm a stop that comes just before the next commit takes effect, or just after."""
-    publish = OwnFolder.publish
+    publish = SharedPath.publish
 
     def arm(after_it):
         def stop(*arguments):
-            monkeypatch.setattr(OwnFolder, "publish", publish)
+            monkeypatch.setattr(SharedPath, "publish", publish)
             if after_it:
                 publish(*arguments)
             raise Stopped
 
-        monkeypatch.setattr(OwnFolder, "publish", stop)
+        monkeypatch.setattr(SharedPath, "publish", stop)
 
     return arm
 
@@ -96,6 +97,48 @@ def test_a_stopped_stream_resumes_without_loss_or_repeats(
         assert tuples(result, "sum(on_time_records)") == [(delivered - tables.read(admissions.SET_ASIDE).count(),)]
 
 
+@pytest.mark.parametrize("query", FEEDS, ids=lambda query: query.__name__)
+def test_a_feed_without_files_gives_a_table_without_rows(spark, empty_dir, tmp_path, query):
+    (tmp_path / f"{FEEDS[query]}.parquet").mkdir()
+    if query is stream_queries.stream_apply_corrections:
+        shutil.copy(f"{empty_dir}/maternity_episodes.parquet", tmp_path)
+    assert_same_rows(query(spark, str(tmp_path)), run_sql(empty_dir, SQL_OF[query]))
+
+
+@pytest.mark.parametrize(
+    ("query", "last_row"),
+    [
+        (stream_queries.stream_weekly_code_counts, "diag_01 > '' AND admission_date IS NOT NULL"),
+        (stream_queries.stream_birth_interval_alerts, "length(extract_hes_id) = 10 AND year = year(admidate)"),
+        (stream_queries.stream_apply_corrections, "true"),
+    ],
+    ids=["counts", "alerts", "corrections"],
+)
+def test_a_batch_of_one_row_reads_one_shard(spark, awkward_dir, tmp_path, monkeypatch, query, last_row):
+    feed = tmp_path / f"{FEEDS[query]}.parquet"
+    feed.mkdir()
+    shutil.copy(f"{awkward_dir}/{feed.name}", feed)
+    if query is stream_queries.stream_apply_corrections:
+        shutil.copy(f"{awkward_dir}/maternity_episodes.parquet", tmp_path)
+    query(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len({path.name for path in tmp_path.glob("out/run-*/*/shard_no=*")}) > 20
+
+    row_id = pq.read_schema(feed / feed.name).names[0]
+    late = f"SELECT * REPLACE (-77::BIGINT AS {row_id}) FROM {feed.stem} WHERE {last_row} LIMIT 1"
+    pq.write_table(run_sql(awkward_dir, late), feed / "late.parquet")
+    read, folders = Tables.read, set()
+
+    def noting_folders(update, *arguments):
+        rows = read(update, *arguments)
+        folders.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr("episift.sources.output.Update.read", noting_folders)
+    result = query(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(folders) == 1 and folders.pop().startswith("shard_no=")
+    assert_same_rows(result, run_sql(awkward_dir, SQL_OF[query], **{feed.stem: pq.read_table(feed)}))
+
+
 def test_a_running_stream_takes_up_files_as_they_come(spark, awkward_dir, tmp_path):
     deliveries, output_dir = feed_in_halves("health_records", awkward_dir, tmp_path / "feed"), str(tmp_path / "out")
     next(deliveries)
@@ -121,13 +164,18 @@ def test_a_stream_without_its_checkpoint_refuses_to_guess(spark, awkward_dir, tm
 
 
 @pytest.mark.parametrize("query", [job_queries.dedup_incremental_merge, job_queries.code_reports_incremental_merge])
-def test_a_merge_can_be_repeated_after_a_stop(spark, awkward_dir, tmp_path, stop_at_next_commit, query):
+def test_a_merge_can_be_repeated_after_a_stop_but_not_with_other_rows(
+    spark, awkward_dir, empty_dir, tmp_path, stop_at_next_commit, query
+):
     for after_commit in (True, False):
         stop_at_next_commit(after_commit)
         with pytest.raises(Stopped):
             query(spark, awkward_dir, str(tmp_path))
     for _ in range(2):
         assert_same_rows(query(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, SQL_OF[query]))
+    for data_dir, shift in [(empty_dir, 0), (awkward_dir, 400)]:
+        with pytest.raises(ValueError, match="holds other rows"):
+            query(spark, data_dir, str(tmp_path), job_queries.DELIVERY_CUTOFF + timedelta(shift))
 
 
 def test_corrections_may_come_in_parts_and_twice(spark, awkward_dir, tmp_path):
@@ -160,6 +208,12 @@ def test_strict_runs_stop_and_write_nothing(spark, awkward_dir, tmp_path):
             job(spark, awkward_dir, str(tmp_path), strict=True)
     with pytest.raises(KeyViolationError):
         duplicate_queries.raw_key_violations(spark, awkward_dir, strict=True)
+    with pytest.raises(KeyViolationError):
+        deduplication.run_deduplication(read_table(spark, awkward_dir, "health_records"), tmp_path, strict_keys=True)
+    without_provider = read_table(spark, awkward_dir, "patient_records").where("healthcare_provider IS NULL")
+    analysis = code_analysis.CodeAnalysis(strict_keys=True)
+    with pytest.raises(KeyViolationError):
+        code_analysis.run_code_analysis(without_provider, str(tmp_path), str(tmp_path), analysis)
     assert list(tmp_path.iterdir()) == []
 
 
