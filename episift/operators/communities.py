@@ -2,24 +2,19 @@
 
 This is the Louvain method (Blondel et al., 2008) with all nodes moving at once: a few sweeps let
 each node join the neighbouring community that gains most, then communities are contracted into
-nodes and the same is done again. Once few are left, they are merged greedily (Clauset, Newman and
-Moore, 2004), which is more careful than moving them all at once.
+nodes and the same is done again, until that no longer pays.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episift.operators.joins import Lookup
-from episift.sources.folders import materialize, materialize_measuring
+from episift.sources.folders import materialize, materialize_measuring, release
 
 MIN_GAIN = 0.005
-# The greedy merge holds a square matrix over this many communities at most.
-MAX_GREEDY_COMMUNITIES = 1000
 
 
-def find_communities(edges: DataFrame, max_greedy: int = MAX_GREEDY_COMMUNITIES) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """``node`` and ``community`` for three columns: two integer nodes, each pair once, and a positive weight."""
     arcs, total = materialize_measuring(
         edges.toDF("a", "b", "weight").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight"), "sum(weight)"
@@ -31,10 +26,8 @@ def find_communities(edges: DataFrame, max_greedy: int = MAX_GREEDY_COMMUNITIES)
         if reached < modularity + MIN_GAIN:
             break
         modularity = reached
-        arcs = materialize(_contracted(arcs, levels[-1]))
-        if arcs.select("node").distinct().count() <= max_greedy:
-            levels.append(Lookup.stored(_merge_greedily(arcs)))
-            break
+        finer, arcs = arcs, materialize(_contracted(arcs, levels[-1]))
+        release(finer)
 
     membership = levels[0].table
     for level in levels[1:]:
@@ -91,23 +84,3 @@ def _contracted(arcs: DataFrame, membership: Lookup) -> DataFrame:
     for end in ("node", "neighbour"):
         arcs = membership.renamed({"node": end}).join(arcs, [end]).drop(end).withColumnRenamed("community", end)
     return arcs.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-
-
-def _merge_greedily(arcs: DataFrame) -> DataFrame:
-    """Merge the two communities that gain most, for as long as any two gain."""
-
-    def merge(links: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(links[["node", "neighbour"]], return_inverse=True)
-        shares = np.zeros((len(nodes), len(nodes)))
-        shares[tuple(ends.reshape(-1, 2).T)] = links["weight"] / links["weight"].sum()
-        gains = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
-        np.fill_diagonal(gains, -np.inf)
-        community = nodes.copy()
-        while gains.max() > 0:
-            kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
-            gains[kept] = gains[:, kept] = gains[kept] + gains[absorbed]
-            gains[absorbed] = gains[:, absorbed] = -np.inf
-            community[community == nodes[absorbed]] = nodes[kept]
-        return pd.DataFrame({"node": nodes, "community": community})
-
-    return arcs.groupBy().applyInPandas(merge, "node bigint, community bigint")

@@ -66,18 +66,35 @@ def test_a_large_set_of_near_families_yields_every_pair_once(spark):
     assert tuples(pairs) == [(*pair, "dob") for pair in combinations(range(600), 2)]
 
 
-@pytest.mark.parametrize("max_greedy", [0, 1000])
-def test_communities_recover_cliques_joined_in_a_ring(spark, max_greedy):
+def test_communities_recover_cliques_joined_in_a_ring(spark):
     cliques = [range(start, start + 6) for start in range(0, 30, 6)]
     inside = [(*pair, 3) for clique in cliques for pair in combinations(clique, 2)]
     ring = [(clique[-1], (clique[-1] + 1) % 30, 1) for clique in cliques]
     members = defaultdict(list)
     edges = frame(spark, "a bigint, b bigint, weight bigint", inside + ring)
-    for node, community in tuples(find_communities(edges, max_greedy)):
+    for node, community in tuples(find_communities(edges)):
         members[community].append(node)
     assert sorted(members.values()) == [list(clique) for clique in cliques]
 
 
+def test_communities_of_a_noisy_graph_do_not_depend_on_its_partitions(spark):
+    draw = random.Random(3)
+    pairs = [(a, b) for a, b in combinations(range(90), 2) if draw.random() < (0.6 if a // 15 == b // 15 else 0.03)]
+    edges = [(*pair, draw.randint(1, 4)) for pair in pairs]
+    found = []
+    for partitions in (1, 3):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found.append(dict(tuples(find_communities(frame(session, "a long, b long, w long", edges)))))
+    assert found[0] == found[1]
+    total, volumes = sum(weight for *_, weight in edges), Counter()
+    for a, b, weight in edges:
+        volumes.update([found[0][a], found[0][b]] * weight)
+    inside = sum(weight for a, b, weight in edges if found[0][a] == found[0][b])
+    assert inside / total - sum((volume / 2 / total) ** 2 for volume in volumes.values()) > 0.55
+
+
 def test_code_communities_cover_all_codes_and_have_high_modularity(spark, awkward_dir):
     communities = code_queries.code_network_communities(spark, awkward_dir).toArrow()
     sql = f"""{coded("coded_episodes", 20, 24)},
