@@ -1,41 +1,97 @@
-"""Case-mix groups: episodes clustered by the codes they hold, whatever those mean."""
+"""Case-mix groups: episodes clustered by the codes they hold, whatever those mean.
 
+This is k-means with both the points and the centres as tables, so every code has a coordinate
+however many there are. Only the size and the squared length of each centre are collected.
+"""
+
+import itertools
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from episift.functions.codes import code_set
+from episift.operators.joins import Lookup
 from episift.operators.skew import on_all_cores
-from episift.sources.folders import materialize, materialize_measuring
+from episift.sources.folders import materialize, materialize_measuring, release
 
-# A fit that leaves a group empty is started again, up to this many times in all.
-_STARTS = 5
+# Squared distances that differ by less are equal, so that rounding cannot send a point to and fro.
+_NOISE = 1e-12
 
 
-def case_mix_groups(episodes: DataFrame, fields: Sequence[str], groups: int = 20, seed: int = 1) -> DataFrame:
+def case_mix_groups(
+    episodes: DataFrame, fields: Sequence[str], groups: int = 20, seed: int = 1, tolerance: float = 0.01
+) -> DataFrame:
     """The k-means group of each episode that has a code, with its number of different codes.
 
     An episode is a sparse vector of length 1 with equal weight on each of its codes, so that long
     and short records count alike. Episodes with the same codes are fitted as one weighted point.
+    The fit ends when at most the share ``tolerance`` of the episodes is nearer to another centre than
+    to its own. No group is empty, unless there are fewer sets of codes than groups.
     """
     sets = on_all_cores(episodes).select("episode_id", code_set(fields).alias("codes"))
     coded = materialize(sets).where("size(codes) > 0")
-    points, size = materialize_measuring(coded.groupBy("codes").agg(F.count("*").alias("episodes")), "count(*)")
-    if size == 0:
+    distinct = coded.groupBy("codes").agg(F.count("*").alias("episodes"))
+    points, state = _stored(distinct.selectExpr("*", "-1 AS group_id", "1D AS distance", "false AS moved"), groups)
+    if points.isEmpty():
         return coded.selectExpr("episode_id", "0 AS code_count", "0 AS group_id")
-    to_vectors = Pipeline(
-        stages=[CountVectorizer(inputCol="codes", outputCol="held"), Normalizer(inputCol="held", outputCol="features")]
-    ).fit(points)
-
-    # Random starts, as k-means|| favours far-out episodes, which here stay alone in their groups.
-    k_means = KMeans(k=groups, initMode="random", solver="row", maxIter=40, tol=0.005, weightCol="episodes")
-    for start in range(_STARTS):
-        model = k_means.setSeed(seed + start).fit(to_vectors.transform(points))
-        if sum(members > 0 for members in model.summary.clusterSizes) == min(groups, size):
-            break
-    grouped = model.transform(to_vectors.transform(coded))
-    return grouped.selectExpr("episode_id", "size(codes) AS code_count", "prediction AS group_id")
+    is_small = None
+    for step in itertools.count():
+        empty = [group for group, size in enumerate(state.sizes) if not size]
+        if empty and (reseeded := _reseeded(points, empty, f"xxhash64({seed}, {step}, codes)")):
+            following, state = _stored(reseeded, groups)
+        else:
+            (centres, lengths), placed = _centres(points, state.sizes), sum(state.sizes)
+            # Every step has the same codes, so the first measurement of the centres still holds.
+            is_small = Lookup.of(centres).is_small if is_small is None else is_small
+            following, state = _stored(_assigned(points, Lookup(centres, is_small), lengths), groups)
+            release(centres)
+            if placed == sum(state.sizes) and state.moved <= tolerance * placed:
+                break
+        release(points)
+        points = following
+    grouped = Lookup.of(points.select("codes", "group_id")).join(coded, ["codes"])
+    return grouped.selectExpr("episode_id", "size(codes) AS code_count", "group_id")
+
+
+def _stored(points: DataFrame, groups: int) -> tuple[DataFrame, Row]:
+    """The points as a scratch table, with the ``sizes`` of the groups and the episodes that have just ``moved``."""
+    sizes = ", ".join(f"coalesce(sum(if(group_id = {group}, episodes, 0)), 0) AS of{group}" for group in range(groups))
+    moved = "coalesce(sum(if(moved, episodes, 0)), 0)"
+    return materialize_measuring(points, f"struct(struct({sizes}) AS sizes, {moved} AS moved)")
+
+
+def _reseeded(points: DataFrame, empty: Sequence[int], draw: str) -> DataFrame | None:
+    """Give each empty group one point, drawn by its share of the squared distances. None if all lie on centres."""
+    wait = F.expr(f"-ln((shiftrightunsigned({draw}, 11) + 1) / {2**53}) / (episodes * distance)")
+    chosen = points.where(f"distance > {_NOISE}").orderBy(wait).selectExpr(draw).take(len(empty))
+    if not chosen:
+        return None
+    cases = " ".join(f"WHEN {drawn} THEN {group}" for (drawn,), group in zip(chosen, empty))
+    founds = F.expr(f"CASE {draw} {cases} END")
+    distance = F.when(founds.isNull(), F.col("distance")).otherwise(0)
+    return points.withColumns({"group_id": F.coalesce(founds, "group_id"), "distance": distance})
+
+
+def _centres(points: DataFrame, sizes: Sequence[int]) -> tuple[DataFrame, dict[int, float]]:
+    """Each code's coordinate ``at<group>`` in the centre of every group with members, and their squared lengths."""
+    filled = [group for group, size in enumerate(sizes) if size]
+    mass = f"episodes / sqrt(size(codes)) / get(array({', '.join(f'{size}L' for size in sizes)}), group_id)"
+    cells = points.selectExpr("explode(codes) AS code", "group_id", f"{mass} AS mass")
+    coordinates = (F.expr(f"sum(if(group_id = {group}, mass, 0)) AS at{group}") for group in filled)
+    squares = ", ".join(f"sum(at{group} * at{group}) AS of{group}" for group in filled)
+    centres, lengths = materialize_measuring(cells.groupBy("code").agg(*coordinates), f"struct({squares})")
+    return centres, dict(zip(filled, lengths))
+
+
+def _assigned(points: DataFrame, centres: Lookup, lengths: dict[int, float]) -> DataFrame:
+    """Each point in the group of its nearest centre, with the squared ``distance`` to it."""
+    point = ["codes", "episodes", "group_id"]
+    cells = centres.join(points.select(*point, F.explode("codes").alias("code")), ["code"])
+    offers = ", ".join(
+        f"struct({1 + length}D - 2 * sum(at{group}) / sqrt(size(codes)) - if(group_id = {group}, {_NOISE}, 0)"
+        f" AS distance, {group} AS group_id)"
+        for group, length in lengths.items()
+    )
+    nearest = cells.groupBy(*point).agg(F.expr(f"array_min(array({offers})) AS nearest"))
+    return nearest.selectExpr("codes", "episodes", "nearest.*", "nearest.group_id <> group_id AS moved")

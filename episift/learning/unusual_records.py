@@ -2,7 +2,7 @@
 
 The usual combinations of values are learned as a dependence tree (Chow and Liu, 1968): each trait
 of an episode is predicted from the one other trait that says most about it. An episode is unusual
-if its values are more surprising than values in their place normally are.
+if one of its values is far more surprising than values in that place normally are.
 """
 
 import json
@@ -18,9 +18,9 @@ from episift.maternity.checks import RECORD_CHECKS
 from episift.maternity.episodes import clean_episodes
 from episift.operators import slices
 from episift.operators.checks import failed_check_count, with_score_summaries
-from episift.sources.folders import materialize
+from episift.sources.folders import materialize, materialize_measuring
 
-# Each trait of a cleaned episode as a small whole number. Measurements are put into bands.
+# Each trait of a cleaned episode as a 32-bit integer. Measurements are put into bands.
 TRAITS = {
     "gestat1": "nullif(gestat1, 99) DIV 2",
     "birweit1": "nullif(birweit1, 9999) DIV 400",
@@ -35,45 +35,52 @@ TRAITS = {
     "epitype": "epitype",
     "matage": "matage DIV 4",
     "age_by_birth_date": "datediff(admidate, dob) DIV 1461",
-    "days_of_stay": "least(datediff(epiend, epistart), 14) + 1",
-    "days_until_birth": "least(datediff(dobbaby1, admidate), 7)",
+    "days_of_stay": "datediff(epiend, epistart)",
+    "days_until_birth": "datediff(dobbaby1, admidate)",
 }
 
-# Level 0 stands for a missing value; numbers beyond the other levels fall into the first or the last.
-_LEVELS = 32
+# Numbers from 0 to 31 are bands of their own. Above these and below zero, each doubling is one band.
+_BAND = "CASE WHEN n < 0 THEN -length(bin(-bigint(n))) WHEN n < 32 THEN n ELSE 26 + length(bin(n)) END"
 _PRIOR_EPISODES = 5
+# A value lends this share of its plausibility to the next band, so the further out one lies, the more it surprises.
+_SPREAD = 0.25
 
 
 def rank_unusual_episodes(episodes: DataFrame, traits: Mapping[str, str] = TRAITS) -> DataFrame:
     """Episodes with no illegal or infeasible score, ranked from 1 by their excess ``surprise_bits``.
 
     ``oddest_trait`` is the trait that adds most to that, in the light of ``given_trait``. Missing
-    values add nothing, as the fixed checks already report them.
+    values are no surprise, as the fixed checks already report them. The traits' odds are averaged, not
+    their bits, so that ordinary traits cannot make up for an absurd one.
     """
     names = list(traits)
-    levels = ", ".join(
-        f"if(({trait}) IS NULL, 0, int(least(greatest({trait}, 0), {_LEVELS - 2})) + 1)" for trait in traits.values()
-    )
+    bands = f"transform(array({', '.join(f'int({trait})' for trait in traits.values())}), n -> {_BAND})"
     failures = {"failures": failed_check_count(RECORD_CHECKS)}
     described = with_score_summaries(clean_episodes(episodes), RECORD_CHECKS, failures).selectExpr(
-        "source_row", "year", "procode", "failures", f"array({levels}) AS levels"
+        "source_row", "year", "procode", "failures", f"{bands} AS bands"
     )
-    passing = materialize(described).where("failures = 0")
-
-    joint = _joint_counts(passing, len(names))
+    extent = "struct(least(min(array_min(bands)), 0) AS lowest, greatest(max(array_max(bands)), 0) AS highest)"
+    described, (lowest, highest) = materialize_measuring(described, extent)
+    # Levels count the bands from 1, and 0 stands for a missing value. There are at most 91.
+    levels = highest - lowest + 2
+    as_levels = F.expr(f"transform(bands, band -> coalesce(band + {1 - lowest}, 0))")
+    passing = described.where("failures = 0").withColumn("levels", as_levels)
+
+    joint = _joint_counts(passing, len(names), levels)
     parents = _dependence_tree(joint)
     surprises = [
         F.from_json(F.lit(json.dumps(_excess_surprise(joint[parent, trait]).ravel().tolist())), "array<double>")[
-            F.expr(f"levels[{parent}] * {_LEVELS} + levels[{trait}]")
+            F.expr(f"levels[{parent}] * {levels} + levels[{trait}]")
         ]
         for trait, parent in enumerate(parents)
     ]
+    odds = sum_of([f"pow(2, surprises[{trait}])" for trait in range(len(names))])
     oddest = "int(array_position(surprises, array_max(surprises))) - 1"
     scored = passing.withColumn("surprises", F.array(*surprises)).selectExpr(
         "source_row",
         "year",
         "procode",
-        f"-{sum_of([f'surprises[{trait}]' for trait in range(len(names))])} AS usualness",
+        f"-log2({odds} / {len(names)}) AS usualness",
         f"array({literals(names)})[{oddest}] AS oddest_trait",
         f"array({literals(names[parent] for parent in parents)})[{oddest}] AS given_trait",
     )
@@ -83,9 +90,8 @@ def rank_unusual_episodes(episodes: DataFrame, traits: Mapping[str, str] = TRAIT
     )
 
 
-def _joint_counts(described: DataFrame, size: int) -> np.ndarray:
+def _joint_counts(described: DataFrame, size: int, levels: int) -> np.ndarray:
     """Episodes by two traits and a level of each. The number of traits and levels bounds what is collected."""
-    levels = _LEVELS
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((size, size, levels**2), np.int64)
@@ -118,9 +124,17 @@ def _dependence_tree(joint: np.ndarray) -> list[int]:
 
 
 def _excess_surprise(counts: np.ndarray) -> np.ndarray:
-    """By the parent's level and the trait's: its surprise in bits, less the mean surprise for that parent level."""
-    overall = counts[:, 1:].sum(axis=0) + 1 / _LEVELS
-    smoothed = counts[:, 1:] + _PRIOR_EPISODES * overall / overall.sum()
-    chances = smoothed / smoothed.sum(axis=1, keepdims=True)
-    bits = -np.log2(chances)
-    return np.pad(bits - (chances * bits).sum(axis=1, keepdims=True), ((0, 0), (1, 0)))
+    """By the parent's level and the trait's: its surprise in bits, less the mean surprise for that parent level.
+
+    An episode is judged by the others alone, so that a lone value cannot vouch for itself.
+    """
+    known = counts[:, 1:]
+    places = np.arange(known.shape[1])
+    lent = _SPREAD ** np.abs(places[:, None] - places) - np.eye(len(places))
+    overall = known.sum(axis=0)
+    borrowed = overall @ lent + _SPREAD ** len(places)
+    prior_share = _PRIOR_EPISODES / (overall + borrowed).sum()
+    episodes = known.sum(axis=1, keepdims=True) + _PRIOR_EPISODES
+    chances = (known + prior_share * (overall + borrowed)) / episodes
+    by_others = (np.maximum(known - 1, 0) + prior_share * (np.maximum(overall - 1, 0) + borrowed)) / episodes
+    return np.pad((chances * np.log2(chances)).sum(axis=1, keepdims=True) - np.log2(by_others), ((0, 0), (1, 0)))

@@ -1,6 +1,7 @@
 """The learned models are accurate on rows they did not see, and those rows influence nothing."""
 
 import random
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -103,6 +104,21 @@ def test_case_mix_groups_are_settled_and_explain_variance(spark, data_dir):
     groups = queries.learn_case_mix_groups(spark, data_dir).toArrow()
     sql = f"{coded('coded_episodes', 20, 24)} SELECT * FROM held LEFT JOIN found USING (episode_id)"
     cells = run_sql(data_dir, sql, found=groups).to_pandas()
+    assert_settled_groups(cells)
+
+
+def test_case_mix_gives_every_code_of_a_long_tail_its_coordinate(spark):
+    draw, rows = random.Random(1), []
+    for episode_id in range(1200):
+        theme = draw.randrange(25)
+        common = [f"{theme}.{code}" for code in draw.sample(range(4), draw.randrange(4))]
+        rows.append((episode_id, *common, *(f"rare {episode_id}.{place}" for place in range(4 - len(common)))))
+    episodes = frame(spark, "episode_id long, a string, b string, c string, d string", rows)
+    cells = episodes.selectExpr("episode_id", "explode(array(a, b, c, d)) AS code")
+    assert_settled_groups(cells.join(case_mix_groups(episodes, list("abcd")), "episode_id").toPandas())
+
+
+def assert_settled_groups(cells):
     rows, columns = pd.factorize(cells.episode_id)[0], pd.factorize(cells.code)[0]
     points = np.zeros((rows.max() + 1, columns.max() + 1))
     points[rows, columns] = cells.code_count**-0.5
@@ -124,6 +140,19 @@ def test_case_mix_with_fewer_code_sets_than_groups(spark):
     assert grouped[0][2] == grouped[1][2] != grouped[2][2]
 
 
+def test_absurd_spans_of_time_rank_in_the_top_hundredth(spark, data_dir):
+    admitted = date(2016, 5, 15)
+    planted = [
+        episode(-1, birweit1="3000", epiend=admitted + timedelta(3000)),
+        episode(-2, birweit1="3000", dobbaby1=admitted + timedelta(3000)),
+        episode(-3, birweit1="3000", epiend=admitted - timedelta(300)),
+    ]
+    episodes = read_table(spark, data_dir, "maternity_episodes")
+    ranked = rank_unusual_episodes(episodes.union(frame(spark, episodes.schema, planted)))
+    ranks = dict(tuples(ranked, "source_row", "unusual_rank"))
+    assert max(ranks[-1], ranks[-2], ranks[-3]) <= len(ranks) / 100
+
+
 def test_common_values_in_an_unusual_combination_rank_first(spark):
     draw = random.Random(4)
     weeks = [draw.choice([28, 34, 40]) for _ in range(600)]
