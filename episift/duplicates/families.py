@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episift.functions.fields import filled_count, yes_no
+from episift.functions.fields import filled_count, names_a_person, yes_no
 from episift.functions.sql_text import quoted
 from episift.operators import slices
 from episift.operators.groups import Groups, per_group, with_group_stats
@@ -89,8 +89,12 @@ def summarise_families(records: DataFrame, rule: FamilyRule = HEALTH_FAMILY) ->
     )
 
 
-def merge_families(records: DataFrame, rule: FamilyRule = HEALTH_FAMILY) -> DataFrame:
-    """One row per family: its fullest row, with each gap filled from the fullest copy that has a value."""
+def merge_families(records: DataFrame, rule: FamilyRule = HEALTH_FAMILY, person: str = "patient_id") -> DataFrame:
+    """One row per family: its fullest row, with each gap filled from the fullest copy that has a value.
+
+    Rows whose ``person`` is null or a placeholder may be different people, so they pass through unmerged.
+    """
+    unknown_person = F.when(~names_a_person(person), F.col(rule.row_id)).alias("_alone")
     fullness = f"struct(-filled_fields, {quoted(rule.row_id)})"
     best_values = (
         F.expr(f"min_by({field}, if({field} IS NULL, NULL, {fullness})) AS {field}")
@@ -98,7 +102,7 @@ def merge_families(records: DataFrame, rule: FamilyRule = HEALTH_FAMILY) -> Data
     )
     return (
         records.withColumn("filled_fields", filled_count(rule.fields))
-        .groupBy(*rule.key)
+        .groupBy(*rule.key, unknown_person)
         .agg(
             best_row(rule, "-filled_fields")["row_id"].alias(rule.row_id),
             F.count("*").alias("family_size"),

@@ -200,8 +200,8 @@ CROSS_FIELD_CHECKS = (
         "born_during_stay",
         "intra",
         (
-            (_over_slots("OR", "dobbaby{0} > epiend"), Score.INFEASIBLE),
-            ("dobbaby1 IS NULL OR epiend IS NULL", Score.BLANK),
+            (_over_slots("OR", "dobbaby{0} NOT BETWEEN least(admidate, epistart) AND epiend"), Score.INFEASIBLE),
+            ("dobbaby1 IS NULL OR least(admidate, epistart) IS NULL OR epiend IS NULL", Score.BLANK),
         ),
     ),
     Check(

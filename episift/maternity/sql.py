@@ -385,7 +385,9 @@ SELECT source_row,
         AS dq_intra_stated_age,
     CASE admidate <= epistart AND epistart <= epiend WHEN true THEN 8 WHEN false THEN 1 ELSE 3 END
         AS dq_intra_stay_dates,
-    CASE WHEN greatest(dobbaby1, dobbaby2, dobbaby3) > epiend THEN 2 WHEN dobbaby1 <= epiend THEN 8 ELSE 3 END
+    CASE WHEN greatest(dobbaby1, dobbaby2, dobbaby3) > epiend THEN 2
+        WHEN least(dobbaby1, dobbaby2, dobbaby3) < least(admidate, epistart) THEN 2
+        WHEN dobbaby1 <= epiend AND (dobbaby1 >= admidate OR dobbaby1 >= epistart) THEN 8 ELSE 3 END
         AS dq_intra_born_during_stay,
     CASE WHEN numbaby IS NULL THEN 3 WHEN numbaby = 9 THEN 4 WHEN least(numbaby, 3) = slots_used THEN 8 ELSE 1 END
         AS dq_intra_baby_count
