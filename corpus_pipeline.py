@@ -1,8 +1,11 @@
 """From raw documents to training tokens: filter by quality, de-duplicate, mask personal data, mix and encode.
 
 A stage takes the session, the documents that the stage before kept, and the folder of input tables.
+As a program, this takes that folder and a new one for the tokens.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,8 @@ from episift.llm.mixing import mix_sources
 from episift.llm.pii import mask_personal_data
 from episift.llm.quality import drop_poor_documents
 from episift.llm.queries import MIN_QUALITY, SOURCE_MIX, byte_vocabulary, quality_model, read_corpus_table
-from episift.sources.folders import materialize
+from episift.settings import build_session
+from episift.sources.folders import scratch_location, scratch_scope
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is stored as Parquet and read by the next stage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        location = scratch_location(spark)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(location)
+        docs = spark.read.parquet(location)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)

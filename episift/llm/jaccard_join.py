@@ -24,8 +24,8 @@ from episift.operators.joins import Lookup
 from episift.sources.folders import materialize, materialize_measuring
 
 _NEIGHBOURHOOD = ["band", "hub"]
-_BLOCK_SHINGLES = 2**19
-_ROWS_PER_SHARED_MEMBER = 32
+_BLOCK_BYTES, _FEWEST_BLOCK_ROWS = 2**22, 8
+_SHARED_MEMBERS = "3 + block_rows DIV 32"
 
 
 def group_near_duplicates(
@@ -51,7 +51,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     grouped = _grouped(docs, ParitySketcher(width, threshold), block_rows)
     fates = grouped.groupBy("row_key").agg(F.expr("any(row_key = first.row_key) AS stays"), F.count("*").alias("rows"))
     affected = Lookup.stored(fates.where("NOT stays OR rows > 1").drop("rows"))
-    judged = affected.join(packed(docs, row_key=fingerprint("doc_id", "text")), ["row_key"], "left", grouped, ["row_key"])
+    keyed = packed(docs, row_key=fingerprint("doc_id", "text"))
+    judged = affected.join(keyed, ["row_key"], like=grouped, salt_by=["row_key"])
     kept = judged.where("stays IS NULL")
     if not affected.table.where("stays").isEmpty():
         kept = kept.union(judged.where("stays").dropDuplicates(["row_key"]))
@@ -78,12 +79,13 @@ def _members(candidates: Candidates, block_rows: int) -> DataFrame:
 
     ``size`` is the number of members, and ``block_rows`` how many of them fit a block.
     """
-    sets = candidates.documents.where("digest IS NOT NULL").groupBy("set_id", "digest", "n_shingles")
-    members = materialize(candidates.members.join(sets.agg(F.min("row_key").alias("row_key")), "set_id"))
-    stats = {"size": F.count("*"), "all_visit": F.min("visitor"), "longest": F.max("n_shingles")}
+    sets = candidates.documents.where("digest IS NOT NULL").groupBy("set_id", "digest")
+    sets = sets.agg(F.min(F.struct("n_bytes", "row_key")).alias("shortest")).select("set_id", "digest", "shortest.*")
+    members = materialize(candidates.members.join(sets, "set_id"))
+    stats = {"size": F.count("*"), "all_visit": F.min("visitor"), "mean_bytes": F.avg("n_bytes")}
     members = with_group_stats(members, _NEIGHBOURHOOD, stats).where("size > 1 AND all_visit = 0")
-    fitting = F.expr(f"least({block_rows}, ceil({_BLOCK_SHINGLES} / longest)) AS block_rows")
-    return materialize(members.select(*_NEIGHBOURHOOD, "digest", "row_key", "size", fitting))
+    fitting = f"least({block_rows}, greatest({_FEWEST_BLOCK_ROWS}, ceil({_BLOCK_BYTES} / mean_bytes)))"
+    return materialize(members.selectExpr(*_NEIGHBOURHOOD, "digest", "row_key", "size", f"{fitting} AS block_rows"))
 
 
 def _components(members: DataFrame, texts: DataFrame, sketcher: ParitySketcher) -> Lookup:
@@ -111,7 +113,7 @@ def _components(members: DataFrame, texts: DataFrame, sketcher: ParitySketcher)
 def _blocks(members: DataFrame) -> DataFrame:
     """Each member in one block of its neighbourhood, and a few in all, to connect a group that fills many."""
     blocks = "ceil(size / block_rows)"
-    is_shared = f"pmod(xxhash64(digest, hub), size) <= block_rows DIV {_ROWS_PER_SHARED_MEMBER}"
+    is_shared = f"pmod(xxhash64(digest, hub), size) < {_SHARED_MEMBERS}"
     places = f"if({is_shared}, sequence(0, {blocks} - 1), array(pmod(xxhash64(hub, digest), {blocks})))"
     placed = members.selectExpr("*", f"explode({places}) AS block")
     return placed.selectExpr("*", "block AS low", "block AS high", "digest AS component")

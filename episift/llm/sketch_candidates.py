@@ -34,13 +34,14 @@ _ENTRIES_PER_BUCKET = 2**19
 _COMMON, _EMPTY = 2**48, 2**62
 _ENTRY = np.dtype([("key", "<u4"), ("band", "u1"), ("set_id", "<i8")])
 # One shuffle carries three kinds of row, so that texts are sketched once.
-_DOCUMENT = {"doc_id": pa.int64(), "row_key": pa.binary(), "digest": pa.binary(), "n_shingles": pa.int64()}
+_DOCUMENT = {"doc_id": pa.int64(), "row_key": pa.binary(), "digest": pa.binary()}
+_DOCUMENT |= {"n_shingles": pa.int64(), "n_bytes": pa.int64()}
 _TALLY = {name: pa.int64() for name in ("set_id", "band", "holders", "hub", "segments", "must_agree", "visitor")}
 _ROWS = pa.schema({"bucket": pa.int64(), "entries": pa.binary(), "counted": pa.bool_()} | _DOCUMENT | _TALLY)
 
 
 class Candidates(NamedTuple):
-    """``documents`` has each input row with the ``digest`` (null if empty) and ``n_shingles`` of its set.
+    """``documents`` has each row with its text's ``n_bytes``, and its set's ``n_shingles`` and ``digest``, if any.
 
     ``members`` has the ``band`` and ``hub`` of each neighbourhood that a ``set_id`` is in, and 1 as
     ``visitor`` if that is not its home band.
@@ -94,7 +95,7 @@ def _sketched(batches: Iterator[pa.RecordBatch], sketcher: ParitySketcher) -> It
             shingles = sketcher.shingles(text)
             digest = xxh3_128_digest(shingles) if len(shingles) else None
             set_id = int.from_bytes(digest[:8], signed=True) if digest else None
-            documents.append((doc_id, row_key, digest, len(shingles), set_id))
+            documents.append((doc_id, row_key, digest, len(shingles), len(text), set_id))
             for visitor, (band, differences) in enumerate(sketcher.bands_of(len(shingles)) if digest else ()):
                 segments = sketcher.segments_in(band)
                 keys.append(sketcher.segment_keys(shingles, band))
