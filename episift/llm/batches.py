@@ -8,18 +8,18 @@ from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
 # Texts are worked on in runs of about this length, which bounds a task's memory.
-CHUNK_SIZE = 2**23
+CHUNK_SIZE = 3 * 2**20
 _ROW_OVERHEAD = 256
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 4 MB at a time, unless the session has a limit of its own.
+    """Send texts to Python a chunk at a time, unless the session has a limit of its own.
 
     Each task holds a batch several times over outside the JVM's heap, which is too much at Spark's default.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, str(CHUNK_SIZE // 2))
+        spark.conf.set(_BATCH_BYTES, str(CHUNK_SIZE))
 
 
 def chunked[T](items: Iterable[T], size_of: Callable[[T], int] = len, limit: int = CHUNK_SIZE) -> Iterator[list[T]]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from episift.llm.batches import chunked, table_of
+from episift.llm.batches import chunked, table_of, use_small_batches
 from episift.llm.frames import uniform
 from episift.llm.parity_sketch import ParitySketcher
 from episift.sources.folders import materialize, materialize_measuring
@@ -53,6 +53,7 @@ class Candidates(NamedTuple):
 
 def find_candidates(texts: DataFrame, sketcher: ParitySketcher) -> Candidates:
     """Sketch a table of ``doc_id``, ``row_key`` and binary ``text``, and sort its sets into neighbourhoods."""
+    use_small_batches(texts.sparkSession)
     common, entries = _preview(texts, sketcher)
     context = texts.sparkSession.sparkContext
     shared, buckets = context.broadcast(common), max(context.defaultParallelism, entries // _ENTRIES_PER_BUCKET)
