@@ -22,7 +22,8 @@ from episift.llm.expressions import text_or_empty
 from episift.llm.frames import bounded_sample, uniform
 
 # Bytes beyond ASCII count as small letters, and all that are not listed as one further shape.
-_SHAPES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:", "!?", "'\"()-", "<>{}|")
+_MARKS = (" \t", "\r\n", ".,;:", "!?", "'\"()-", "<>{}|")
+_SHAPES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *_MARKS)
 _SHAPE_OF = bytes(
     next((shape for shape, marks in enumerate(_SHAPES) if byte > 127 or chr(byte) in marks), len(_SHAPES))
     for byte in range(256)
@@ -104,7 +105,7 @@ def drop_poor_documents(docs: DataFrame, model: QualityModel, min_score: float,
 
 
 def terms_of(text: bytes) -> np.ndarray:
-    """The square root of each term's share within its family, so that length does not count and families weigh alike."""
+    """The square root of each term's share in its family, so that length does not count and families weigh alike."""
     words = word_hashes(text)
     shapes = np.frombuffer((b" %b " % text if text else b"").translate(_SHAPE_OF), np.uint8).astype(np.int16)
     kinds = len(_SHAPES) + 1

@@ -54,9 +54,8 @@ PATTERNS = (
     Pattern("hex", r"[0-9a-f]{24,}"),
 )
 _CANDIDATE = Pattern(ORDINARY, r"[A-Za-z0-9+/_-]{20,}")
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "format": pa.string(), "bits": pa.float64()})
-)
+_SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "format": pa.string(), "bits": pa.float64()}
+_SPANS = pa.list_(pa.struct(_SPAN))
 
 
 def label_tokens(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -66,7 +66,9 @@ def test_no_text_can_forge_a_turn(spark):
         assert loss_text == "".join(turn["text"] for turn in chat if turn["role"] == "assistant")
 
 
-@pytest.mark.parametrize("marks", [("<a<", "<b>", "<c>"), ("<a>", "<a>", "<c>"), ("", "<b>", "<c>"), ("<a>", ";", "[c]")])
+@pytest.mark.parametrize(
+    "marks", [("<a<", "<b>", "<c>"), ("<a>", "<a>", "<c>"), ("", "<b>", "<c>"), ("<a>", ";", "[c]")]
+)
 def test_templates_that_could_not_be_read_back_are_refused(marks):
     with pytest.raises(ValueError, match="Control strings"):
         ChatTemplate(*marks)

@@ -51,7 +51,8 @@ def test_held_out_credentials_are_found_by_their_format_alone(spark):
 
 
 def test_the_report_keeps_every_plain_match_and_adds_learned_ones(spark, tmp_path):
-    parts = [*"=:\"'  \n.é😀", "token", "PassWord", "api_key", "ſecret", "AKIA", "AKIA0123456789", "ABCDEFGH", "abcdef0123"]
+    parts = [*"=:\"'  \n.é😀", "token", "PassWord", "api_key", "ſecret"]
+    parts += ["AKIA", "AKIA0123456789", "ABCDEFGH", "abcdef0123"]
     draw = random.Random(1)
     *assigned, bare = tokens(1, 2000, "kqx_", LETTERS_AND_DIGITS, 32)
     texts = [f"secret: {token}" for token in assigned]
