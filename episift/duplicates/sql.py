@@ -65,7 +65,8 @@ SELECT * EXCLUDE (max_filled), {_FILLED} - max_filled AS borrowed_fields
 FROM (
     SELECT min(record_id) FILTER (is_most_filled = 'Y') AS record_id, {_KEY},
         any_value(COLUMNS('sex|ethnicity|diag_.*') ORDER BY filled DESC, copies.record_id), family_size, max_filled
-    FROM {flagged_records()} AS copies WHERE patient_id NOT IN ('', 'UNLINKED') GROUP BY {_KEY}, family_size, max_filled)
+    FROM {flagged_records()} AS copies
+    WHERE patient_id NOT IN ('', 'UNLINKED') GROUP BY {_KEY}, family_size, max_filled)
 UNION ALL
 SELECT * EXCLUDE (received_at), 1, 0 FROM health_records WHERE coalesce(patient_id, '') IN ('', 'UNLINKED')
 """
