@@ -51,9 +51,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         *(text_or_empty(name).alias(name) for name in ("role", "text")),
     )
     messages = messages.select(*_MESSAGE, content.alias("content")).dropna(subset=_MESSAGE)
-    messages = materialize(messages.groupBy(*_MESSAGE).agg(F.max("content").alias("best")).select(*_MESSAGE, "best.*"))
-    rooted, jumps = _climb(messages)
-    leaves = rooted.join(messages.select("conv_id", "parent_id").distinct().toDF(*_MESSAGE), _MESSAGE, "left_anti")
+    links = messages.groupBy(*_MESSAGE).agg(F.max(F.struct("content.score", "content.parent_id")).alias("best"))
+    links = materialize(links.select(*_MESSAGE, "best.*"))
+    rooted, jumps = _climb(links)
+    leaves = rooted.join(links.select("conv_id", "parent_id").distinct().toDF(*_MESSAGE), _MESSAGE, "left_anti")
     leaves = leaves.withColumn("score", F.expr("total / depth"))
     order = [F.desc("score"), F.desc("depth"), F.asc("message_id")]
     path = ["conv_id", "branch", "leaf_id", "score"]
@@ -62,7 +63,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     for level, jump in reversed(list(enumerate(jumps))):
         both_ends = f"stack(2, message_id, depth, above, depth - {2**level}) AS (message_id, depth)"
         steps = steps.join(jump, _MESSAGE, "left").selectExpr(*path, both_ends).where("depth > 0")
-    spoken = steps.join(messages.select(*_MESSAGE, F.struct("role", "text").alias("turn")), _MESSAGE)
+    spoken = steps.join(messages, _MESSAGE).groupBy(*path, "message_id", "depth").agg(F.max("content").alias("best"))
+    spoken = spoken.withColumn("turn", F.struct("best.role", "best.text"))
     return spoken.groupBy(*path).agg(F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"].alias("turns"))
 
 
