@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from episift.codes import associations, catalog, counts, providers, trends, usage
+from episift.codes import associations, catalog, counts, journeys, providers, trends, usage
 from episift.codes.fields import BY_YEAR, FULL_WIDTH_FIELDS, PROVIDER, STANDARD_FIELDS
 from episift.operators.redeliveries import delivered_once
 from episift.sources.tables import read_table
@@ -156,3 +156,8 @@ def code_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_network_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole weighted network of co-located codes, divided into communities that are mostly used together."""
     return associations.network_communities(_episodes(spark, data_dir), FULL_WIDTH_FIELDS.all)
+
+
+def code_succession_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which codes follow which from one of a patient's visits to the next, how often and how soon."""
+    return journeys.code_successions(read_table(spark, data_dir, "admission_records"), STANDARD_FIELDS.all)

@@ -249,3 +249,18 @@ SELECT code, (SELECT count(*) FROM edges WHERE edges.code = lowest.code) AS link
     count(*) OVER (PARTITION BY component) AS component_size
 FROM lowest
 """
+
+CODE_SUCCESSIONS = f"""{_ADMISSIONS},
+visit_codes AS (SELECT DISTINCT patient_id, admission_date, code FROM held),
+steps AS (
+    SELECT *, lead(admission_date) OVER (PARTITION BY patient_id ORDER BY admission_date) AS next_date
+    FROM (SELECT DISTINCT patient_id, admission_date FROM records)
+    WHERE patient_id NOT IN ('', 'UNLINKED') AND admission_date <> DATE '1900-01-01'),
+departures AS (
+    SELECT *, count(*) OVER (PARTITION BY code) AS total
+    FROM steps JOIN visit_codes USING (patient_id, admission_date) WHERE next_date IS NOT NULL)
+SELECT a.code, b.code AS next_code, count(*) AS successions, count(DISTINCT a.patient_id) AS patients,
+    avg(a.next_date - a.admission_date) AS mean_days, count(*) / max(total) AS share
+FROM departures a JOIN visit_codes b ON a.patient_id = b.patient_id AND a.next_date = b.admission_date
+GROUP BY a.code, b.code
+"""
