@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from episift.duplicates import audits, families, near, timelines
+from episift.duplicates import audits, candidate_keys, families, near, timelines
 from episift.sources.tables import read_table
 
 
@@ -63,3 +63,8 @@ def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of records that chains of exact and near duplicates connect."""
     return near.near_clusters(_records(spark, data_dir))
+
+
+def duplicate_key_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of six identifying fields, by the families it forms and its agreement with clerks."""
+    return candidate_keys.compare_keys(_records(spark, data_dir), read_table(spark, data_dir, "reviewed_pairs"))

@@ -1,5 +1,7 @@
 """What the duplicate queries return, stated in plain DuckDB SQL. The tests compare the two."""
 
+from itertools import combinations
+
 _KEY = "patient_id, dob, epistart, epiend"
 _FIELDS = f"{_KEY}, sex, ethnicity, diag_01, diag_02, diag_03"
 _FILLED = " + ".join(f"({field} IS NOT NULL)::INT" for field in _FIELDS.split(", "))
@@ -170,3 +172,26 @@ SELECT record_id,
     count(*) OVER (PARTITION BY cluster_id) AS cluster_size
 FROM {flagged_records()} LEFT JOIN lowest USING (first_id)
 """
+
+
+def _candidate_key(fields: tuple[str, ...]) -> str:
+    matches = " AND ".join(f"a.{field} IS NOT DISTINCT FROM b.{field}" for field in fields)
+    return f"""
+SELECT '{",".join(fields)}' AS key_fields, * FROM (
+    SELECT count(*) AS families, coalesce(sum(size) FILTER (size > 1), 0)::BIGINT AS duplicate_rows,
+        coalesce(max(size), 0) AS largest_family
+    FROM (SELECT count(*) AS size FROM health_records GROUP BY {", ".join(fields)})
+) POSITIONAL JOIN (
+    SELECT count(*) FILTER (same_episode = 1 AND {matches}) AS true_matches,
+        count(*) FILTER (same_episode = 1 AND NOT ({matches})) AS missed_matches,
+        count(*) FILTER (same_episode = 0 AND {matches}) AS false_matches
+    FROM reviewed_pairs
+    JOIN health_records a ON left_record_id = a.record_id JOIN health_records b ON right_record_id = b.record_id)
+"""
+
+
+KEY_COMPARISON = "UNION ALL".join(
+    _candidate_key(fields)
+    for size in range(1, 7)
+    for fields in combinations([*_KEY.split(", "), "sex", "ethnicity"], size)
+)

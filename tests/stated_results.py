@@ -97,4 +97,6 @@ SQL_OF = {
     maternity_queries.dq_refined_scores: maternity_sql.REFINED_SCORES,
     maternity_queries.birth_weight_rounding: maternity_sql.WEIGHT_ROUNDING,
     code_queries.provider_delivery_timeliness: code_sql.DELIVERY_TIMELINESS,
+    duplicate_queries.duplicate_key_comparison: duplicate_sql.KEY_COMPARISON,
+    code_queries.code_succession_counts: code_sql.CODE_SUCCESSIONS,
 }
