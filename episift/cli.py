@@ -17,12 +17,14 @@ from episift.maternity import queries as maternity_queries
 from episift.maternity.checks import record_checks
 from episift.maternity.scoring import Scoring
 from episift.operators.checks import Weights
-from episift.plans import code_analysis, deduplication, loading, quality_scoring
+from episift.plans import code_analysis, deduplication, loading, publishing, quality_scoring
 from episift.plans import queries as job_queries
 from episift.settings import build_session
 from episift.sources.csv_files import CsvFiles
 from episift.sources.output import OutputFolder, Tables
 from episift.sources.positions import with_file_position
+from episift.sources.releases import PublishedFolder
+from episift.sources.tables import read_table
 from episift.streaming import queries as stream_queries
 
 _QUERY_MODULES = (job_queries, duplicate_queries, maternity_queries, code_queries, stream_queries, learning_queries)
@@ -91,6 +93,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return loading.LOADERS[options.layout](spark, CsvFiles(options.input), options.output, options.strict)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> PublishedFolder:
+    inputs = (read_table(spark, options.input, name) for name in publishing.INPUT_TABLES)
+    return publishing.publish_results(*inputs, options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> Tables:
     query = named_queries()[options.name]
     own_folder = [f"{options.output}/{options.name}"] if "output_dir" in inspect.signature(query).parameters else []
@@ -139,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (score, codes, load):
         command.add_argument("--strict", action="store_true", help="stop on bad input instead of setting it aside")
 
+    publish = job("publish", _publish, "publish all three jobs' results under fixed names", "folder of input tables")
+    publish.set_defaults(database=None)
+
     query = job("query", _query, "store the result of a named query", "folder of input tables")
     query.add_argument("--name", choices=list(named_queries()), required=True, metavar="NAME")
     commands.add_parser("queries", help="list the named queries")

@@ -30,3 +30,9 @@ def yes_no(condition: str) -> Column:
 def names_a_person(column: str) -> Column:
     """Whether an id is neither null nor a placeholder."""
     return F.expr(f"{quoted(column)} IS NOT NULL AND {quoted(column)} NOT IN ({literals(PLACEHOLDER_IDS)})")
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that follows from the rows, whatever their order. Hashes skip nulls, so those are marked."""
+    values = ", ".join(f"{quoted(column)} IS NULL, {quoted(column)}" for column in sorted(columns))
+    return F.expr(f"coalesce(sum(cast(xxhash64({values}) AS DECIMAL(20))), 0)")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from episift.functions.fields import checksum
 from episift.sources.output import OutputFolder, Tables, Update
 
 
@@ -15,22 +16,16 @@ def merge_once(delivery: DataFrame, output_dir: str, delivery_name: str, merge:
     under a name that has been used raise ``ValueError``.
     """
     output, mark = OutputFolder(delivery.sparkSession, output_dir), f"delivery {delivery_name}"
-    checksum, progress = _checksum(delivery), output.tables().progress
-    if progress.get(mark, checksum) != checksum:
+    content, progress = int(delivery.agg(checksum(delivery.columns)).first()[0]), output.tables().progress
+    if progress.get(mark, content) != content:
         raise ValueError(f"{output_dir} holds other rows as delivery {delivery_name!r}. Use a new name or folder.")
     if mark not in progress:
         with output.update() as update:
             merge(update)
-            update.progress[mark] = checksum
+            update.progress[mark] = content
     return output.tables()
 
 
-def _checksum(rows: DataFrame) -> int:
-    """A number that follows from the rows, whatever their order. Hashes skip nulls, so those are marked."""
-    values = (part for name in sorted(rows.columns) for part in (rows[name].isNull(), rows[name]))
-    return int(rows.agg(F.sum(F.xxhash64(*values).cast("decimal(20)"))).first()[0] or 0)
-
-
 def with_change_note(changes: DataFrame, update: Update, is_new: str) -> DataFrame:
     """Note on each row that this commit inserted it, where the SQL condition holds, or else updated it."""
     return changes.withColumns(

@@ -10,9 +10,10 @@ from episift.sources.output import Update
 _log = logging.getLogger("episift")
 
 
-def store_findings(update: Update, name: str, findings: DataFrame) -> None:
-    """Store rows that need someone's attention as a table, and log how many there are."""
+def store_findings(update: Update, name: str, findings: DataFrame) -> DataFrame:
+    """Store rows that need someone's attention as a table, log how many there are, and return them as stored."""
     written = Observation()
-    update.replace(name, findings.observe(written, F.expr("count(*) AS rows")))
+    stored = update.replace(name, findings.observe(written, F.expr("count(*) AS rows")))
     if written.get["rows"]:
         _log.warning("%s: %d rows", name, written.get["rows"])
+    return stored

@@ -3,22 +3,30 @@
 Each writes to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from episift.codes.fields import BY_ISO_WEEK, BY_WEEK, BY_YEAR, FULL_WIDTH_FIELDS
+from episift.duplicates.families import HEALTH_FAMILY, flag_duplicates
 from episift.functions.dates import is_before
+from episift.functions.sql_text import literal
 from episift.maternity.episodes import EPISODE_KEY
 from episift.maternity.scoring import Scoring
 from episift.operators.checks import TOTAL, Weights
 from episift.plans import code_analysis, corrections, deduplication, loading, quality_scoring, running_counts
 from episift.plans.code_analysis import CodeAnalysis
+from episift.plans.concurrency import in_background
 from episift.plans.deliveries import read_with_merge_action
+from episift.plans.key_gate import attempt_report
+from episift.plans.publishing import INPUT_TABLES, publish_results, published_totals
 from episift.sources import csv_layouts
 from episift.sources.csv_export import exporting, read_export
 from episift.sources.csv_files import CsvFiles, lay_out_lines
-from episift.sources.folders import output_location, scratch_location
+from episift.sources.folders import materialize, output_location, scratch_location
+from episift.sources.output import Tables
 from episift.sources.tables import read_table
 
 # The merge queries treat what was received before this instant as stored, and the rest as newly delivered.
@@ -186,3 +194,41 @@ def dq_rescore_after_corrections(spark: SparkSession, data_dir: str, output_dir:
         .join(previous, "source_row", "left")
         .select("source_row", "year", "previous_score", TOTAL, "reweighted_score")
     )
+
+
+def publish_results_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = DELIVERY_CUTOFF
+) -> DataFrame:
+    """Publish the results for the earlier rows and then for all rows, with what a reader finds after each release."""
+    folder = output_location(spark, output_dir)
+    records, episodes, coded = (read_table(spark, data_dir, name) for name in INPUT_TABLES)
+
+    def release(number: int, *rows: DataFrame) -> DataFrame:
+        publish_results(*rows, folder)
+        return materialize(published_totals(spark, folder).selectExpr(f"{number} AS release_no", "*"))
+
+    is_earlier, earlier_years = is_before("received_at", cutoff), f"year < {cutoff.year}"
+    first = release(1, records.where(is_earlier), episodes.where(earlier_years), coded.where(earlier_years))
+    return first.union(release(2, records, episodes, coded))
+
+
+def key_gate_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run de-duplication and code analysis strictly, on screened and then on all rows, and show what each stored."""
+    folder = output_location(spark, output_dir)
+    records, coded = read_table(spark, data_dir, "health_records"), read_table(spark, data_dir, "patient_records")
+    fullest = flag_duplicates(records.dropna(subset=HEALTH_FAMILY.key), ties="first").where("is_most_filled = 'Y'")
+
+    def analyse(rows: DataFrame, location: str) -> Tables:
+        return code_analysis.run_code_analysis(rows, location, f"{location}/exports", CodeAnalysis(strict_keys=True))
+
+    def attempts(job: str, run: Callable[[DataFrame, str], Tables], screened: DataFrame, raw: DataFrame) -> DataFrame:
+        def attempt(number: int, rows: DataFrame) -> DataFrame:
+            report = attempt_report(spark, partial(run, rows), f"{folder}/{job}")
+            return report.selectExpr(f"{literal(job)} AS job", f"{number} AS attempt", "*")
+
+        return attempt(1, screened).union(attempt(2, raw))
+
+    with in_background(spark) as start:
+        dedup = start(attempts, "dedup", partial(deduplication.run_deduplication, strict_keys=True), fullest, records)
+        codes = start(attempts, "codes", analyse, coded.dropna(subset=BY_YEAR.columns), coded)
+    return dedup.result().union(codes.result())
