@@ -90,5 +90,9 @@ def format_conversations(messages: DataFrame, template: ChatTemplate = ChatTempl
     Spans are in code points, without the end. The input, the other columns of the result and the
     handling of nulls, ties and repeated rows are those of :func:`.reply_trees.best_paths`.
     """
-    rendered = best_paths(messages, branches).withColumn("turns", template.render(F.col("turns")))
-    return rendered.select("*", "turns.*").drop("turns")
+    return format_paths(best_paths(messages, branches), template)
+
+
+def format_paths(paths: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Replace the ``turns`` of paths, as :mod:`.reply_trees` gives them, by ``formatted`` and ``loss_spans``."""
+    return paths.withColumn("turns", template.render(F.col("turns"))).select("*", "turns.*").drop("turns")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from episift.functions.sql_text import literals
 from episift.llm.bpe import Vocabulary, encode_texts
-from episift.llm.chat_format import ChatTemplate, format_conversations
+from episift.llm.chat_format import ChatTemplate, format_paths
 from episift.llm.embedding_duplicates import find_embedding_duplicates
 from episift.llm.jaccard_join import group_near_duplicates
 from episift.llm.mixing import Mix, cycling_weights, plan_mix
 from episift.llm.neighbours import build_index, search
 from episift.llm.pii import find_personal_data
 from episift.llm.quality import QualityModel, fit_quality, score_quality
-from episift.llm.reply_trees import turns_as_replies
+from episift.llm.reply_trees import paths_of_turns
 from episift.llm.secret_scan import PATTERNS, find_secrets, label_tokens, learn_formats
 from episift.llm.url_filter import judge_urls
 from episift.operators.skew import on_all_cores
@@ -109,7 +109,7 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format rows of turns, and sum up the turns and the masked text that are read back from the result."""
     formatted = F.col("formatted")
-    read_back = format_conversations(turns_as_replies(turns), template).select(
+    read_back = format_paths(paths_of_turns(turns), template).select(
         "conv_id",
         "formatted",
         template.read_turns(formatted).alias("turns"),

@@ -2,34 +2,38 @@
 
 Self-joins double the known stretch of every message's way to its root, summing scores as they go,
 so a depth of d takes log d passes. Only the paths that win are then spelled out, by the same jumps
-in reverse. No pass carries a text or a list of ids.
+in reverse. No pass carries a text or a list of ids: texts are shuffled only at the end, to their paths.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episift.llm.expressions import text_or_empty
-from episift.operators.groups import per_group
+from episift.operators.groups import Groups, per_group
 from episift.operators.joins import salted_join
 from episift.operators.windows import top_per_group
 from episift.sources.folders import materialize, materialize_measuring
 
+_TREE = ["conv_id"]
 _MESSAGE = ["conv_id", "message_id"]
+_PATH = ["conv_id", "branch", "leaf_id", "score"]
+_LAST_TURN = 2**63 - 1
 
 
-def turns_as_replies(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, of which each replies to the turn before.
+def paths_of_turns(turns: DataFrame) -> DataFrame:
+    """:func:`best_paths` for rows of ``conv_id``, ``turn``, ``role`` and ``text``: a turn replies to the one before.
 
     Null turns come last. Rows that share a turn are all kept, in order of role and text.
     """
-    spoken = turns.select("conv_id", "turn", *(text_or_empty(name).alias(name) for name in ("role", "text")))
-    order = ["turn", "role", "text"]
-    numbered = per_group(
-        spoken, ["conv_id"], lambda part, groups: groups.with_row_number(part, ["conv_id"], order, "message_id")
-    )
-    return materialize(
-        numbered.selectExpr(*_MESSAGE, "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score")
-    )
+    message_id = F.expr(f"coalesce(bigint(turn), {_LAST_TURN}L) AS message_id")
+    contents = turns.select("conv_id", message_id, F.struct(*_spoken()).alias("content")).dropna(subset=_TREE)
+
+    def with_turn_before(ids: DataFrame, groups: Groups) -> DataFrame:
+        return groups.with_previous(groups.gather(ids, _TREE).distinct(), _TREE, ["message_id"], ["message_id"])
+
+    links = per_group(contents.select(*_MESSAGE), _TREE, with_turn_before)
+    steps = _best_steps(links.selectExpr(*_MESSAGE, "previous_message_id AS parent_id", "0D AS score"), branches=1)
+    return _with_turns(steps, contents, F.sort_array(F.collect_list("content")))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -48,24 +52,47 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     content = F.struct(
         F.expr("coalesce(nanvl(double(score), 0D), 0D) AS score"),
         F.col("parent_id").cast(messages.select("message_id").schema[0].dataType).alias("parent_id"),
-        *(text_or_empty(name).alias(name) for name in ("role", "text")),
+        *_spoken(),
     )
-    messages = messages.select(*_MESSAGE, content.alias("content")).dropna(subset=_MESSAGE)
-    links = messages.groupBy(*_MESSAGE).agg(F.max(F.struct("content.score", "content.parent_id")).alias("best"))
-    links = materialize(links.select(*_MESSAGE, "best.*"))
+    contents = messages.select(*_MESSAGE, content.alias("content")).dropna(subset=_MESSAGE)
+    links = contents.groupBy(*_MESSAGE).agg(F.max(F.struct("content.score", "content.parent_id")).alias("best"))
+    steps = _best_steps(links.select(*_MESSAGE, "best.*"), branches)
+    return _with_turns(steps, contents, F.array(F.max("content").dropFields("score", "parent_id")))
+
+
+def _spoken() -> list[Column]:
+    return [text_or_empty(name).alias(name) for name in ("role", "text")]
+
+
+def _best_steps(links: DataFrame, branches: int) -> DataFrame:
+    """One row for each chosen path and message on it, with that message's ``depth``."""
+    links = materialize(links)
     rooted, jumps = _climb(links)
     leaves = rooted.join(links.select("conv_id", "parent_id").distinct().toDF(*_MESSAGE), _MESSAGE, "left_anti")
     leaves = leaves.withColumn("score", F.expr("total / depth"))
     order = [F.desc("score"), F.desc("depth"), F.asc("message_id")]
-    path = ["conv_id", "branch", "leaf_id", "score"]
-    steps = top_per_group(leaves, ["conv_id"], order, branches, "branch").withColumn("leaf_id", F.col("message_id"))
-    steps = steps.select(*path, "message_id", "depth")
+    steps = top_per_group(leaves, _TREE, order, branches, "branch").withColumn("leaf_id", F.col("message_id"))
+    steps = steps.select(*_PATH, "message_id", "depth")
     for level, jump in reversed(list(enumerate(jumps))):
         both_ends = f"stack(2, message_id, depth, above, depth - {2**level}) AS (message_id, depth)"
-        steps = steps.join(jump, _MESSAGE, "left").selectExpr(*path, both_ends).where("depth > 0")
-    spoken = steps.join(messages, _MESSAGE).groupBy(*path, "message_id", "depth").agg(F.max("content").alias("best"))
-    spoken = spoken.withColumn("turn", F.struct("best.role", "best.text"))
-    return spoken.groupBy(*path).agg(F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"].alias("turns"))
+        steps = steps.join(jump, _MESSAGE, "left").selectExpr(*_PATH, both_ends).where("depth > 0")
+    return materialize(steps)
+
+
+def _with_turns(steps: DataFrame, contents: DataFrame, said: Column) -> DataFrame:
+    """One row per path, with its ``turns``. ``said`` aggregates the ``content`` of a message's rows into turns.
+
+    Steps and texts meet in a union, so an ordinary tree is shuffled once. A hot one is spread by message first.
+    """
+    steps = steps.select(*_MESSAGE, F.struct("branch", "leaf_id", "score", "depth").alias("step"))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("depth", "said")))["said"])
+
+    def spell_out(rows: DataFrame, groups: Groups) -> DataFrame:
+        by_message = groups.gather(rows, _TREE).groupBy(*_MESSAGE)
+        messages = by_message.agg(said.alias("said"), F.collect_list("step").alias("steps"))
+        return messages.select("conv_id", "said", F.inline("steps")).groupBy(*_PATH).agg(in_order.alias("turns"))
+
+    return per_group(contents.unionByName(steps, allowMissingColumns=True), _TREE, spell_out)
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

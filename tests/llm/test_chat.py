@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from episift.llm.chat_format import ChatTemplate, format_conversations
 from episift.llm.queries import conversation_digests
-from episift.llm.reply_trees import best_paths
+from episift.llm.reply_trees import best_paths, paths_of_turns
 from tests.llm.support import ODD_TEXTS, digest, with_extras
 from tests.support import frame, tuples
 
@@ -83,3 +83,10 @@ def test_digests_of_odd_turns(spark):
     (found,) = tuples(conversation_digests(turns))
     assert found == (1, 10, digest(whole), len(loss_text), digest(loss_text), len(whole) + 10 * 13)
     assert conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_a_conversation_with_most_of_the_rows_keeps_its_order(crowded_spark):
+    spoken = {1: [(turn // 2, "user", f"{turn:03d}") for turn in range(32)], 2: [(7, "user", "alone")]}
+    rows = [(conv_id, *turn) for conv_id, turns in spoken.items() for turn in reversed(turns)]
+    found = tuples(paths_of_turns(frame(crowded_spark, TURNS, rows)), "conv_id", "turns.text")
+    assert found == [(conv_id, [text for *_, text in turns]) for conv_id, turns in spoken.items()]
