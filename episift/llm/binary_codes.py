@@ -65,9 +65,9 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def matrix_of(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
+def matrix_of(lists: pa.ChunkedArray | pa.Array, dtype: type | None = None) -> np.ndarray:
     """Equally long lists as the rows of a matrix."""
-    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+    return np.asarray(pc.list_flatten(lists), dtype).reshape(len(lists), -1)
 
 
 def polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +86,7 @@ def with_codes(rows: DataFrame, coder: BinaryCoder, centres: Mapping[int, np.nda
         for batch in batches:
             for dimension in batch["dimension"].unique().to_pylist():
                 alike = batch.filter(pc.equal(batch["dimension"], dimension))
-                radius, units = polar(matrix_of(alike["vector"]) - centres.get(dimension, 0))
+                radius, units = polar(matrix_of(alike["vector"], np.float64) - centres.get(dimension, 0))
                 codes, alignment = coder.encode(units)
                 added = {"code": pa.array(map(bytes, codes), pa.binary()), "radius": radius, "alignment": alignment}
                 yield pa.record_batch(dict(zip(alike.schema.names, alike.columns)) | added)

@@ -78,10 +78,12 @@ def find_embedding_duplicates(
     with each other. A row without an id links as usual but is never kept. Other columns are
     ignored, and an empty table gives an empty result.
     """
+    # Single precision is widened only inside tasks, which is exact and halves what is stored and shuffled.
+    is_single = rows.select(vector).dtypes[0][1] == "array<float>"
     own = rows.select(
         F.col(id_column).cast("long").alias("vec_id"),
         F.col(label).cast("string").alias("label"),
-        F.col(vector).cast("array<double>").alias("vector"),
+        F.col(vector).cast("array<float>" if is_single else "array<double>").alias("vector"),
     )
     can_link = F.col("label").isNotNull() & is_usable(F.col("vector"))
     own = own.withColumn("node", F.when(can_link, fingerprint("label", "vector")))
@@ -113,7 +115,7 @@ def _in_cells(nodes: DataFrame, search: CosineSearch) -> DataFrame:
             shapes = np.column_stack([shapes, batch["dimension"]])
             for shape in np.unique(shapes, axis=0):
                 alike = batch.filter((shapes == shape).all(axis=1))
-                units = polar(matrix_of(alike["vector"]))[1]
+                units = polar(matrix_of(alike["vector"], np.float64))[1]
                 cuts = np.random.default_rng([search.seed, 1]).standard_normal(shape)
                 cells = np.column_stack([(units @ planes.T > 0) @ (1 << np.arange(len(planes))) for planes in cuts])
                 yield alike.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
@@ -129,6 +131,7 @@ def _links_by_tile(located: DataFrame, coder: BinaryCoder, search: CosineSearch)
     split = Lookup.stored(blocks.where("blocks > 1")).join(located, cell, salt_by=["node"]).fillna({"blocks": 1})
     tiled = split.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
     tiled = tiled.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    tiled = tiled.drop("peers", "radius", "blocks", "other")
     return tiled.groupBy(*cell, "low", "high").applyInArrow(
         lambda tile: _link_tile(tile, coder, search), "node binary, links long, reaches binary"
     )
@@ -139,7 +142,7 @@ def _link_tile(tile: pa.Table, coder: BinaryCoder, search: CosineSearch) -> pa.T
     block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
     earlier_cells = matrix_of(tile["cells"])[:, : tile["cut"][0].as_py()]
-    units = polar(matrix_of(tile["vector"]))[1]
+    units = polar(matrix_of(tile["vector"], np.float64))[1]
     estimators, errors = coder.estimators(tile)
     margins = search.standard_errors * math.sqrt(1 - search.threshold**2) * errors + ROUNDING_SLACK
     may_link = coder.probes(units[left]) @ estimators[right].T >= (search.threshold - margins[right]).astype(np.float32)

@@ -102,3 +102,11 @@ def test_duplicates_of_odd_rows(spark):
     linked = [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (7, 1, 7, True)]
     assert tuples(find_embedding_duplicates(rows)) == [*sorted(alone + linked), (None, 1, 7, False)]
     assert tuples(find_embedding_duplicates(rows.limit(0))) == []
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    rise = float(np.float32(0.39))
+    vectors = [[1.0, 0.0], [1.0, rise], [1.0, -float(np.nextafter(np.float32(rise), np.float32(1)))]]
+    rows = frame(spark, VECTORS.replace("double", "float"), [(*row, 0) for row in enumerate(vectors)])
+    just_reached = CosineSearch(threshold=1 / math.hypot(1, rise) - 1e-12)
+    assert tuples(find_embedding_duplicates(rows, just_reached), "vec_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
