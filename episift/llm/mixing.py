@@ -23,6 +23,8 @@ from episift.operators.slices import with_row_number
 from episift.sources.folders import materialize, materialize_measuring
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_IDENTITY = ("doc_id", "source", "text")
+_COPIES_OF_ROW = "copies DIV rows + if(place <= copies % rows, 1, 0)"
 
 type Weighting = Callable[[DataFrame], DataFrame]
 
@@ -72,17 +74,33 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     The result follows from the rows and the seed, not from their order or partitions. A null source
     is a source of its own. A text that is null or has no words has size 0 and is never taken. Rows
-    that repeat id, source and text each get a row, with the same number of copies. Other columns
-    are ignored, and an empty table gives an empty result.
+    that repeat id, source and text each get a row, and share their document's copies as evenly as
+    they can. Other columns are ignored, and an empty table gives an empty result.
     """
-    planned = _planned(docs, mix).withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
-    return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
+    planned = _planned(docs, mix)
+    runs = planned.where("rows > 1").selectExpr("*", f"explode(sequence(1, rows, {mix.fan_in})) AS start")
+    places = f"explode(sequence(start, least(rows, start + {mix.fan_in - 1}))) AS place"
+    repeats = runs.repartition("key", "start").selectExpr("*", places).withColumn("copies", F.expr(_COPIES_OF_ROW))
+    each_row = planned.where("rows = 1").unionByName(repeats.drop("start", "place"))
+    return each_row.select("doc_id", "source", "size", "source_size", "target", F.col("copies").cast("int"))
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Each row, with all its columns unchanged, as many times as :func:`plan_mix` takes it."""
-    wanted = _planned(docs, mix).where("copies > 0").select("key", "copies")
-    taken = packed(docs, key=fingerprint("doc_id", "source", "text")).join(wanted.hint("shuffle_hash"), "key")
+    """Each row, with all its columns unchanged, as many times as :func:`plan_mix` takes it.
+
+    Among rows that differ only in other columns than id, source and text, any may get the larger share.
+    """
+    planned = _planned(docs, mix).select("key", "rows", "copies")
+    repeated = Lookup.stored(planned.where("rows > 1"))
+    # Equal rows hash alike, so only the partition that they come from can spread them.
+    keyed = packed(docs, key=fingerprint(*_IDENTITY), split=F.spark_partition_id())
+    marked = repeated.join(keyed, ["key"], salt_by=["split"])
+    wanted = planned.where("rows = 1 AND copies > 0").drop("rows")
+    taken = marked.where("rows IS NULL").select("key", "row").join(wanted.hint("shuffle_hash"), "key")
+    if not repeated.table.isEmpty():
+        repeats = materialize(marked.where("copies > 0").withColumn("serial", F.monotonically_increasing_id()))
+        repeats = with_row_number(repeats, ["key"], ["serial"], "place")
+        taken = taken.unionByName(repeats.selectExpr("key", "row", f"{_COPIES_OF_ROW} AS copies").where("copies > 0"))
     return unpacked(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
@@ -105,21 +123,20 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _planned(docs: DataFrame, mix: Mix) -> DataFrame:
-    """One row for each distinct document, with its ``key``, the ``rows`` that hold it, and its ``copies``."""
+    """One row for each distinct document, with its ``key``, the ``rows`` that hold it, and all their ``copies``."""
     sized = docs.select(
-        fingerprint("doc_id", "source", "text").alias("key"),
+        fingerprint(*_IDENTITY).alias("key"),
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         F.regexp_count(text_or_empty("text"), F.lit(_WORD)).cast("long").alias("size"),
     )
-    units = sized.groupBy(*sized.columns).agg(F.count("*").alias("rows"))
-    units = materialize(units.withColumn("words", F.expr("size * rows")))
+    units = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
     leaves = F.ceil(F.count("*") / mix.fan_in)
-    sources = units.groupBy("source").agg(F.sum("words").alias("source_size"), leaves.alias("nodes"))
+    sources = units.groupBy("source").agg(F.expr("sum(size * rows) AS source_size"), leaves.alias("nodes"))
     rated = Lookup.stored(source_targets(sources, mix)).join(units, ["source"], salt_by=["key"])
-    rate = F.expr("if(size = 0, 0, target / source_size)")
+    due = F.expr("if(size = 0, 0, target / source_size * rows)")
     leaf = F.expr("pmod(xxhash64(key), nodes)")
-    pending = rated.withColumns({"whole": F.floor(rate), "chance": rate - F.floor(rate), "node": leaf})
+    pending = rated.withColumns({"whole": F.floor(due), "chance": due % 1, "words": F.col("size"), "node": leaf})
 
     decided = []
     goes_up = "chance > 0 AND chance < 1 AND nodes > 1"
@@ -133,7 +150,7 @@ def _planned(docs: DataFrame, mix: Mix) -> DataFrame:
         parents = {"node": F.expr(f"node DIV {mix.fan_in}"), "nodes": F.ceil(F.col("nodes") / mix.fan_in)}
         pending = paired.where(goes_up).withColumns(parents)
     # The one document that a source's root leaves undecided goes the way that is nearer to the target.
-    return reduce(DataFrame.unionByName, decided).withColumn("copies", F.expr("int(whole + round(chance))"))
+    return reduce(DataFrame.unionByName, decided).withColumn("copies", F.expr("whole + bigint(round(chance))"))
 
 
 def pair_off(group: pa.Table) -> pa.Table:

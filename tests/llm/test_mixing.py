@@ -60,3 +60,12 @@ def test_odd_rows_are_repeated_whole(spark):
     assert Counter(tuples(mixed, "doc_id", "source", "text")) == {rows[2]: 6, rows[4]: 3}
     assert tuples(plan_mix(docs, mix), "doc_id", "copies") == [(1, 0), (2, 0), (3, 3), (3, 3), (5, 0), (None, 3)]
     assert mix_sources(docs.limit(0), queries.SOURCE_MIX).count() == 0
+
+
+@pytest.mark.parametrize("session", ["spark", "crowded_spark"])
+def test_a_source_of_one_repeated_row_meets_its_target(session, request):
+    rows = [(1, "a", "x y")] * 100 + [(2, "b", "z")] * 100
+    docs = with_extras(frame(request.getfixturevalue(session), DOCS, rows), "serial", "place", "split", "rows")
+    mix = Mix(fixed_weights({"a": 1, "b": 1}), fan_in=7)
+    assert Counter(tuples(plan_mix(docs, mix), "doc_id", "copies")) == {(1, 0): 25, (1, 1): 75, (2, 1): 50, (2, 2): 50}
+    assert Counter(tuples(mix_sources(docs, mix), "doc_id", "source", "text")) == {rows[0]: 75, rows[-1]: 150}
