@@ -59,6 +59,12 @@ class BinaryCoder:
         return units @ self._rotations[dimension]
 
 
+def as_vector(rows: DataFrame, column: str) -> Column:
+    """A column as floating-point numbers. Single precision is widened only inside tasks, which halves what moves."""
+    is_single = rows.select(column).dtypes[0][1] == "array<float>"
+    return F.col(column).cast("array<float>" if is_single else "array<double>")
+
+
 def is_usable(vector: Column) -> Column:
     """Whether a vector is neither null nor zero and has only finite components."""
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from episift.llm.binary_codes import ROUNDING_SLACK, BinaryCoder, is_usable, matrix_of, polar, with_codes
+from episift.llm.binary_codes import ROUNDING_SLACK, BinaryCoder, as_vector, is_usable, matrix_of, polar, with_codes
 from episift.llm.frames import fingerprint
 from episift.operators.graph import connected_components
 from episift.operators.groups import with_group_stats
@@ -78,12 +78,10 @@ def find_embedding_duplicates(
     with each other. A row without an id links as usual but is never kept. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    # Single precision is widened only inside tasks, which is exact and halves what is stored and shuffled.
-    is_single = rows.select(vector).dtypes[0][1] == "array<float>"
     own = rows.select(
         F.col(id_column).cast("long").alias("vec_id"),
         F.col(label).cast("string").alias("label"),
-        F.col(vector).cast("array<float>" if is_single else "array<double>").alias("vector"),
+        as_vector(rows, vector).alias("vector"),
     )
     can_link = F.col("label").isNotNull() & is_usable(F.col("vector"))
     own = own.withColumn("node", F.when(can_link, fingerprint("label", "vector")))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episift.llm.binary_codes import ROUNDING_SLACK, BinaryCoder, is_usable, matrix_of, polar, with_codes
+from episift.llm.binary_codes import ROUNDING_SLACK, BinaryCoder, as_vector, is_usable, matrix_of, polar, with_codes
 from episift.operators.windows import top_per_group
 from episift.sources.folders import materialize
 
@@ -36,17 +36,18 @@ def build_index(rows: DataFrame, id_column: str = "vec_id", vector: str = "embed
     """Encode every row's vector, relative to the mean vector.
 
     Rows without an id, and vectors that are null, zero or hold null or non-finite components, take
-    no part. Vectors of different dimensions are indexed apart. Other columns are ignored.
+    no part. Repeated rows are indexed once, and vectors of different dimensions apart. Other
+    columns are ignored.
     """
     vectors = _usable(rows, id_column, vector)
     components = vectors.select("dimension", F.posexplode("vector")).groupBy("dimension", "pos")
-    centres, sizes = {}, {}
+    centres = {}
     # The mean is rounded so that the order in which tasks add it up does not show in the codes.
-    for dimension, place, mean, size in components.agg(F.avg("col").cast("float"), F.count("*")).collect():
+    for dimension, place, mean in components.agg(F.avg("col").cast("float")).collect():
         centres.setdefault(dimension, np.zeros(dimension))[place] = mean if math.isfinite(mean) else 0
-        sizes[dimension] = size
     coder = BinaryCoder(seed)
-    return VectorIndex(materialize(with_codes(vectors, coder, centres)), coder, centres, sizes)
+    table = materialize(with_codes(vectors.distinct(), coder, centres))
+    return VectorIndex(table, coder, centres, _sizes(table))
 
 
 def search(
@@ -69,8 +70,8 @@ def search(
     indexed get no rows. Rows that repeat an id count as one, at their smallest distance. Either
     side being empty gives an empty result.
     """
-    asked = materialize(_usable(queries, id_column, vector))
-    query_blocks = _blocks(dict(asked.groupBy("dimension").count().collect()), block_values)
+    asked = materialize(_usable(queries, id_column, vector).distinct())
+    query_blocks = _blocks(_sizes(asked), block_values)
     index_blocks = _blocks(index.sizes, block_values)
     coder, centres = index.coder, index.centres
 
@@ -89,10 +90,14 @@ def search(
 
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
-    own = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    own = rows.select(F.col(id_column).cast("long").alias("id"), as_vector(rows, vector).alias("vector"))
     return own.where(F.col("id").isNotNull() & is_usable(F.col("vector"))).withColumn("dimension", F.size("vector"))
 
 
+def _sizes(vectors: DataFrame) -> dict[int, int]:
+    return dict(vectors.groupBy("dimension").count().collect())
+
+
 def _blocks(sizes: dict[int, int], block_values: int) -> Column:
     """The number of blocks for a row's dimension."""
     blocks = F.lit(1)
@@ -104,7 +109,7 @@ def _blocks(sizes: dict[int, int], block_values: int) -> Column:
 
 def _dealt(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
     """Each row in one block of its own side, repeated for every block of the other side."""
-    placed = rows.withColumn(own, F.pmod(F.hash("id"), own_blocks))
+    placed = rows.withColumn(own, F.pmod(F.hash("id", "vector"), own_blocks))
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
 
 
@@ -112,7 +117,7 @@ def _nearest_in_block(
     questions: pa.Table, block: pa.Table, coder: BinaryCoder, centre: np.ndarray, k: int, standard_errors: float
 ) -> pa.Table:
     block = block.sort_by("id")
-    ids, vectors, radii = block["id"].to_numpy(), matrix_of(block["vector"]), block["radius"].to_numpy()
+    ids, vectors, radii = block["id"].to_numpy(), matrix_of(block["vector"], np.float64), block["radius"].to_numpy()
     estimators, errors = coder.estimators(block)
     margins = standard_errors * errors + ROUNDING_SLACK
 
@@ -124,7 +129,7 @@ def _nearest_in_block(
 
     found = []
     for strip in questions.to_batches(_QUERIES_AT_ONCE):
-        queries = matrix_of(strip["vector"])
+        queries = matrix_of(strip["vector"], np.float64)
         lengths, units = polar(queries - centre)
         estimates = coder.probes(units) @ estimators.T
         for query_id, query, length, cosines in zip(strip["id"].to_numpy(), queries, lengths, estimates):

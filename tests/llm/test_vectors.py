@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from episift.llm import queries
+from episift.llm import neighbours, queries
 from episift.llm.binary_codes import BinaryCoder, polar
 from episift.llm.embedding_duplicates import CosineSearch, find_embedding_duplicates
 from episift.llm.neighbours import build_index, search
@@ -60,6 +60,25 @@ def test_neighbours_are_found_across_blocks_among_vectors_of_any_length(spark):
     assert len({row[:3] for row in found} & set(expected)) >= 0.99 * len(expected)
 
 
+def test_no_block_grows_with_a_repeated_id_or_row(spark, monkeypatch):
+    vectors = np.random.default_rng(3).standard_normal((600, 4), np.float32).tolist()
+    listed = [(max(0, place - 300), vector) for place, vector in enumerate(vectors)] + [(299, vectors[-1])] * 300
+    rows = frame(spark, "vec_id long, embedding array<float>", listed)
+    unbounded = neighbours._nearest_in_block
+
+    def bounded(questions, block, *rest):
+        if max(len(questions), len(block)) > 150:
+            raise MemoryError("A block is far above its 100 rows")
+        return unbounded(questions, block, *rest)
+
+    monkeypatch.setattr(neighbours, "_nearest_in_block", bounded)
+    found = tuples(search(build_index(rows), rows.where("vec_id = 299"), block_values=400), "score", "vec_id")
+    farthest_first = sorted(((math.dist(vector, vectors[-1]), other) for other, vector in listed[:599]), reverse=True)
+    closest = {other: distance for distance, other in farthest_first}
+    expected = sorted(closest, key=closest.get)[:10]
+    assert found == [(pytest.approx(closest[other], rel=1e-14), other) for other in expected]
+
+
 def test_neighbours_of_odd_rows(spark):
     usable = [(3, [1.0, 0.0]), (2, [1.0, 2.0]), (2, [1.0, 2.0]), (1, [1.0, -2.0]), (None, [1.0, 0.1]), (4, [5.0] * 3)]
     rows = frame(spark, "vec_id long, embedding array<double>", [*usable, *enumerate(UNUSABLE, 10)])
