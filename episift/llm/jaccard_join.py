@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from episift.llm.expressions import text_or_empty
 from episift.llm.frames import fingerprint, packed, unpacked
+from episift.llm.link_counts import links_per_set
 from episift.llm.parity_sketch import ParitySketcher
 from episift.llm.sketch_candidates import Candidates, find_candidates
 from episift.operators.graph import connected_components
@@ -29,7 +30,7 @@ _SHARED_MEMBERS = "3 + block_rows DIV 32"
 
 
 def group_near_duplicates(
-    docs: DataFrame, width: int = 5, threshold: float = 0.75, block_rows: int = 1024
+    docs: DataFrame, width: int = 5, threshold: float = 0.75, block_rows: int = 1024, count_links: bool = False
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for every row.
 
@@ -38,12 +39,16 @@ def group_near_duplicates(
     Two texts link if their Jaccard similarity is ``threshold`` or more. A block has at most about
     ``block_rows`` texts, and fewer if they are long; that does not change the result.
 
+    ``count_links`` adds ``n_links``, the other rows that a row links with directly. No pair can be
+    skipped for that, so n different near copies then cost n² comparisons, spread over tiles.
+
     A text that is null or has no words links with nothing, and texts of any length are used whole.
     Repeated rows and ids each get a row. A row without an id links as usual. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    grouped = _grouped(docs, ParitySketcher(width, threshold), block_rows)
-    return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    grouped = _grouped(docs, ParitySketcher(width, threshold), block_rows, count_links)
+    counts = ["n_links"] if count_links else []
+    return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), *counts)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75, block_rows: int = 1024) -> DataFrame:
@@ -59,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     return unpacked(kept)
 
 
-def _grouped(docs: DataFrame, sketcher: ParitySketcher, block_rows: int) -> DataFrame:
+def _grouped(docs: DataFrame, sketcher: ParitySketcher, block_rows: int, count_links: bool = False) -> DataFrame:
     """Every row with its ``row_key``, and as ``first`` the id and key of the row that leads its group."""
     texts = docs.select(
         F.col("doc_id").cast("long"),
@@ -67,9 +72,14 @@ def _grouped(docs: DataFrame, sketcher: ParitySketcher, block_rows: int) -> Data
         text_or_empty("text").cast("binary").alias("text"),
     )
     candidates = find_candidates(texts, sketcher)
-    components = _components(_members(candidates, block_rows), texts, sketcher)
-    labelled = components.join(candidates.documents, ["digest"], salt_by=["row_key"])
-    labelled = labelled.selectExpr("doc_id", "row_key", "n_shingles", "coalesce(component, digest, row_key) AS group")
+    members = _members(candidates, block_rows)
+    texts = _texts_of(members, texts)
+    labelled = _components(members, texts, sketcher).join(candidates.documents, ["digest"], salt_by=["row_key"])
+    if count_links:
+        counts = Lookup.stored(links_per_set(candidates.documents, members, texts, sketcher))
+        labelled = counts.join(labelled, ["digest"], like=candidates.documents, salt_by=["row_key"])
+        labelled = labelled.fillna({"n_links": 0})
+    labelled = labelled.withColumn("group", F.coalesce("component", "digest", "row_key"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))
     return with_group_stats(labelled, ["group"], {"first": first})
 
@@ -88,11 +98,15 @@ def _members(candidates: Candidates, block_rows: int) -> DataFrame:
     return materialize(members.selectExpr(*_NEIGHBOURHOOD, "digest", "row_key", "size", f"{fitting} AS block_rows"))
 
 
-def _components(members: DataFrame, texts: DataFrame, sketcher: ParitySketcher) -> Lookup:
-    """The ``component`` of each ``digest`` that has a link."""
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """One ``text`` for each ``digest`` among the members."""
     wanted = Lookup.stored(members.select("row_key", "digest").distinct())
     texts = wanted.join(texts, ["row_key"], "inner", wanted.table, ["row_key"]).select("digest", "text")
-    texts = materialize(texts.dropDuplicates(["digest"]))
+    return materialize(texts.dropDuplicates(["digest"]))
+
+
+def _components(members: DataFrame, texts: DataFrame, sketcher: ParitySketcher) -> Lookup:
+    """The ``component`` of each ``digest`` that has a link."""
 
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = tiles.select(*_NEIGHBOURHOOD, "low", "high", "block", "digest", "component").join(texts, "digest")

@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs of invented texts."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -15,7 +16,7 @@ from tests.llm.support import invented_words, numbered, smallest_reachable, with
 from tests.support import frame, tuples
 
 
-def all_pairs(texts, width=5, percent=75):
+def all_pairs(texts, width=5, percent=75, count_links=False):
     sets = {}
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
@@ -25,8 +26,9 @@ def all_pairs(texts, width=5, percent=75):
         for (one, a), (other, b) in combinations(sets.items(), 2)
         if a and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
     ]
-    smallest = smallest_reachable(sets, links)
-    return sorted((doc_id, len(shingles), smallest[doc_id]) for doc_id, shingles in sets.items())
+    smallest, n_links = smallest_reachable(sets, links), Counter(end for link in links for end in link)
+    rows = sorted((doc_id, len(shingles), smallest[doc_id]) for doc_id, shingles in sets.items())
+    return [(*row, n_links[row[0]]) for row in rows] if count_links else rows
 
 
 def families():
@@ -73,6 +75,18 @@ def test_no_link_is_lost_to_small_blocks_or_a_small_draw(crowded_spark, monkeypa
     assert tuples(found) == all_pairs(dict(enumerate(texts)), 3, 85)
 
 
+@pytest.mark.parametrize("session, width, percent", [("spark", 5, 75), ("crowded_spark", 2, 85)])
+def test_every_link_is_counted_once(session, width, percent, request):
+    texts = [*families(), None, "", "", "a b", "A  b", "alone"]
+    docs = with_extras(numbered(request.getfixturevalue(session), texts), "n_links", "copies", "hubs")
+    found = group_near_duplicates(docs, width, percent / 100, block_rows=40, count_links=True)
+    assert tuples(found) == all_pairs(dict(enumerate(texts)), width, percent, count_links=True)
+
+
+def test_an_empty_table_has_no_links_to_count(spark):
+    assert tuples(group_near_duplicates(numbered(spark, []), count_links=True), "n_links") == []
+
+
 def test_texts_that_only_share_a_passage_or_are_exact_copies_are_never_compared(spark):
     passage = invented_words(0, 60)
     texts = [" ".join(invented_words(seed, 100) + passage) for seed in range(1, 600)]
