@@ -32,13 +32,15 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows``, repeating only its partners in ``other``.
 
-    The salt is a hash of ``salt_by``, or else of the whole row, so a retried task sends every row to the same
-    place. Hot keys are looked for in ``like``, if there is a table with the same keys that is cheaper to read.
+    The salt is a hash of ``salt_by``, or else of the whole row, and of the partition that the row is in. So even
+    equal rows are spread, and a retried task sends every row to the same place, in whatever order it reads them.
+    Hot keys are looked for in ``like``, if there is a table with the same keys that is cheaper to read.
     """
     pieces = pieces_per_key(rows if like is None else like, keys)
     if pieces is None:
         return join_on(rows, other, keys, how)
-    salted = rows.withColumn(_SALT, F.pmod(F.expr(f"hash({listed(salt_by or rows.columns)})"), pieces))
+    salt = F.expr(f"hash(spark_partition_id(), {listed(salt_by or rows.columns)})")
+    salted = rows.withColumn(_SALT, F.pmod(salt, pieces))
     repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_on(salted, repeated, [*keys, _SALT], how).drop(_SALT)
 
