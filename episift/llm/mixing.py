@@ -92,9 +92,7 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     planned = _planned(docs, mix).select("key", "rows", "copies")
     repeated = Lookup.stored(planned.where("rows > 1"))
-    # Equal rows hash alike, so only the partition that they come from can spread them.
-    keyed = packed(docs, key=fingerprint(*_IDENTITY), split=F.spark_partition_id())
-    marked = repeated.join(keyed, ["key"], salt_by=["split"])
+    marked = repeated.join(packed(docs, key=fingerprint(*_IDENTITY)), ["key"], salt_by=["key"])
     wanted = planned.where("rows = 1 AND copies > 0").drop("rows")
     taken = marked.where("rows IS NULL").select("key", "row").join(wanted.hint("shuffle_hash"), "key")
     if not repeated.table.isEmpty():
