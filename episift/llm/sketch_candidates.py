@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -60,7 +61,7 @@ def find_candidates(texts: DataFrame, sketcher: ParitySketcher) -> Candidates:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _sketched(batches, sketcher):
-            for rows in _dealt(chunk, shared.value, buckets):
+            for rows in _dealt(chunk, shared.value, buckets, TaskContext.get().partitionId()):
                 yield from rows.to_batches()
 
     schema = from_arrow_schema(_ROWS)
@@ -126,10 +127,13 @@ def _preview(texts: DataFrame, sketcher: ParitySketcher) -> tuple[dict[str, np.n
     return {name: common[name].to_numpy() for name in common.column_names}, int(drawn / share)
 
 
-def _dealt(chunk: _Chunk, common: dict[str, np.ndarray], buckets: int) -> Iterator[pa.Table]:
-    """The documents, the tallies that need no counting, and all other keys packed by the bucket that counts them."""
+def _dealt(chunk: _Chunk, common: dict[str, np.ndarray], buckets: int, partition: int) -> Iterator[pa.Table]:
+    """The documents, the tallies that need no counting, and all other keys packed by the bucket that counts them.
+
+    Documents may go to any bucket. The number of their ``partition`` keeps equal rows from all going to one.
+    """
     documents, sketches, keys, owners = chunk
-    spread = np.array([int.from_bytes(row_key) % buckets for row_key in documents["row_key"]])
+    spread = np.array([(int.from_bytes(row_key) + partition) % buckets for row_key in documents["row_key"]])
     yield table_of(_ROWS, bucket=spread, **documents)
 
     def tallies(of: np.ndarray, **columns) -> pa.Table:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from episift.llm import queries
+from episift.llm import queries, sketch_candidates
 from episift.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
 from episift.llm.parity_sketch import ParitySketcher
 from episift.llm.sketch_candidates import find_candidates
@@ -94,6 +94,20 @@ def test_texts_that_only_share_a_passage_or_are_exact_copies_are_never_compared(
     assert find_candidates(rows, ParitySketcher(5, 0.75)).members.count() == 0
 
 
+def test_equal_rows_do_not_meet_in_one_task(spark, monkeypatch):
+    unbounded = sketch_candidates._count_holders
+
+    def bounded(bucket):
+        if len(bucket["row_key"].drop_null()) == 1600:
+            raise MemoryError("One bucket holds every row")
+        return unbounded(bucket)
+
+    monkeypatch.setattr(sketch_candidates, "_count_holders", bounded)
+    monkeypatch.setattr(sketch_candidates, "_ENTRIES_PER_BUCKET", 200)
+    rows = spark.range(1600, numPartitions=16).selectExpr("7L AS doc_id", "X'07' AS row_key", "binary('same') AS text")
+    assert find_candidates(rows, ParitySketcher(5, 0.75)).documents.count() == 1600
+
+
 def test_odd_rows(spark):
     long = " ".join(invented_words(1, 60_000))
     rows = [(1, None), (2, ""), (3, ""), (4, "A b"), (5, "a\x0bB "), (6, "É"), (7, "é"), (8, "a\xa0b"), (9, "b a")]
