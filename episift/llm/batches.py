@@ -65,3 +65,9 @@ def ngram_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for place in range(1, width):
         hashes = scrambled(hashes) + words[place : place + len(hashes)]
     return hashes
+
+
+def unrolled(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For owners with these numbers of items, each item's owner and its place among that owner's items."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]

@@ -11,8 +11,10 @@ from episift.llm.bpe import Vocabulary, encode_texts
 from episift.llm.chat_format import ChatTemplate, format_paths
 from episift.llm.embedding_duplicates import find_embedding_duplicates
 from episift.llm.jaccard_join import group_near_duplicates
+from episift.llm.language_id import fit_languages, identify_languages
 from episift.llm.mixing import Mix, cycling_weights, plan_mix
 from episift.llm.neighbours import build_index, search
+from episift.llm.periodic_runs import RunRule, find_periodic_runs
 from episift.llm.pii import find_personal_data
 from episift.llm.quality import QualityModel, fit_quality, score_quality
 from episift.llm.reply_trees import paths_of_turns
@@ -30,6 +32,7 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 _HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
+_LANGUAGE_HELD_OUT = "crc32(binary(string(doc_id))) % 4 = 2"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -125,6 +128,28 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate
     )
 
 
+def run_digests(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """Each document's number of periodic runs and its longest, with digests of all runs and of the collapsed text."""
+    longest = "array_min(transform(runs, run -> struct(-run.length, run))).run"
+    listed = r"array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), '')"
+    found = find_periodic_runs(docs.select("doc_id", "text"), rule).withColumn("longest", F.expr(longest))
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest language of each document, and whether its own ``lang`` was held out of the training."""
+    model = fit_languages(read_corpus_table(spark, data_dir, "documents").where(f"NOT {_LANGUAGE_HELD_OUT}"))
+    judged = identify_languages(_documents(spark, data_dir), model)
+    return judged.selectExpr("doc_id", f"{_LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_corpus_table(spark, data_dir, "documents"))
 
