@@ -25,12 +25,14 @@ class FamilyRule:
 
     Rows equal in ``key`` form a family; null equals null and text compares exactly. ``row_id`` is a
     unique, non-null column whose order decides which row is first. ``fields`` are the columns that
-    count towards how filled a row is.
+    count towards how filled a row is. A ``collation`` of Spark's, such as ``en``, numbers the families
+    in that order of text instead of by code point; it never changes which rows form one.
     """
 
     key: Sequence[str]
     row_id: str
     fields: Sequence[str]
+    collation: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -64,9 +66,9 @@ def flag_duplicates(
         "_fullest": F.max("filled_fields") if ties == "all" else best_row(rule, "-filled_fields"),
     }
     if with_family_id:
-        grouped = slices.with_rank(counted, rule.key, "record_family_id", rule.row_id, stats)
+        grouped = slices.with_rank(counted, rule.key, "record_family_id", rule.row_id, stats, rule.collation)
     else:
-        grouped = with_group_stats(counted, rule.key, stats)
+        grouped = with_group_stats(counted, rule.key, stats, like=records)
     flags = {
         "is_duplicate": yes_no("family_size > 1"),
         "is_first": yes_no(f"{row_id} = _first"),

@@ -1,5 +1,7 @@
 """Named queries about duplicates in ``health_records``."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from episift.duplicates import audits, candidate_keys, families, near, timelines
@@ -15,6 +17,13 @@ def raw_key_violations(spark: SparkSession, data_dir: str, strict: bool = False)
     return audits.family_key_violations(_records(spark, data_dir), strict=strict)
 
 
+def dedup_collated_families(spark: SparkSession, data_dir: str, collation: str = "en") -> DataFrame:
+    """Each record's family, numbered in a language's dictionary order, as a database with that collation does."""
+    rule = replace(families.HEALTH_FAMILY, collation=collation)
+    flagged = families.flag_duplicates(_records(spark, data_dir), rule, with_family_id=True)
+    return flagged.select("record_id", *rule.key, "record_family_id", "family_size")
+
+
 def verify_keep_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether keeping all rows, first rows or most filled rows leaves a valid key."""
     return audits.verify_strategies(families.flag_duplicates(_records(spark, data_dir)))

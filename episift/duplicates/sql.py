@@ -27,6 +27,12 @@ def flagged_records(source: str = "health_records") -> str:
 
 FLAGGED_RECORDS = f"SELECT record_id, {_FIELDS}, record_family_id, is_first, is_most_filled FROM {flagged_records()}"
 
+FAMILIES_IN_DICTIONARY_ORDER = f"""
+SELECT record_id, {_KEY}, rank() OVER (ORDER BY patient_id COLLATE en, {_KEY}) AS record_family_id,
+    count(*) OVER (PARTITION BY {_KEY}) AS family_size
+FROM health_records
+"""
+
 KEY_VIOLATIONS = f"""
 SELECT {_KEY}, count(*) AS records, min(record_id) AS first_record_id,
     count(*) > 1 AS is_repeated, {_KEY_HAS_NULL} AS has_null

@@ -1,5 +1,7 @@
 """From raw maternity episodes to typed, numbered and duplicate-flagged ones."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from episift.duplicates.families import FamilyRule, flag_duplicates
@@ -64,9 +66,9 @@ def clean_episodes(episodes: DataFrame) -> DataFrame:
     return clean(episodes.withColumn("epiorder_text", as_written), CLEANING)
 
 
-def flag_episodes(cleaned: DataFrame) -> DataFrame:
+def flag_episodes(cleaned: DataFrame, collation: str | None = None) -> DataFrame:
     """Add each cleaned episode's family id, its count of filled fields and its three duplicate flags."""
-    return flag_duplicates(cleaned, FAMILY, with_family_id=True).withColumnsRenamed(
+    return flag_duplicates(cleaned, replace(FAMILY, collation=collation), with_family_id=True).withColumnsRenamed(
         {
             "filled_fields": "num_filled_fields",
             "is_first": "keep_first_duplicate",

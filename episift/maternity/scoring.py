@@ -22,12 +22,13 @@ class Scoring:
 
     By default the interval runs from the mother's previous row, so an episode that was sent twice
     is marked down both as a duplicate and as too soon. With ``intervals_skip_duplicates`` it runs
-    between first copies only.
+    between first copies only. A ``collation`` orders the family ids of stored episodes, and changes no score.
     """
 
     weights: Weights = Weights()
     record_checks: Sequence[Check] = RECORD_CHECKS
     intervals_skip_duplicates: bool = False
+    collation: str | None = None
 
     @property
     def checks(self) -> tuple[Check, ...]:
@@ -69,7 +70,7 @@ def score_flagged_episodes(flagged: DataFrame, scoring: Scoring, keep: Sequence[
     """Like :func:`score_episodes`, for episodes that are already cleaned and flagged as duplicates."""
     rows = _packed(flagged, scoring, ["is_duplicate", "keep_first_duplicate", *keep])
     with_interval = _with_first_copy_interval if scoring.intervals_skip_duplicates else with_birth_interval
-    return _unpacked(per_group(rows, [MOTHER], with_interval), scoring, keep)
+    return _unpacked(per_group(rows, [MOTHER], with_interval, like=flagged), scoring, keep)
 
 
 def weighted_episode_scores(

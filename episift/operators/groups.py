@@ -51,21 +51,26 @@ class Groups:
         return windows.with_previous(rows, keys, order, columns)
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+def per_group(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame], like: DataFrame | None = None
+) -> DataFrame:
     """Apply ``work`` to the ordinary and the hot groups of ``keys``, and unite the results.
 
-    ``work`` may group by ``keys`` or by anything finer.
+    ``work`` may group by ``keys`` or by anything finer. Hot keys are looked for in ``like``, if the
+    rows come from a stored table with the same keys.
     """
-    pieces = pieces_per_key(rows, keys)
+    pieces = pieces_per_key(rows if like is None else like, keys)
     if pieces is None:
         return work(rows, Groups(are_hot=False))
     ordinary = work(rows.where(pieces == 1), Groups(are_hot=False))
     return ordinary.unionByName(work(rows.where(pieces > 1), Groups(are_hot=True)))
 
 
-def with_group_stats(rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
-    """Add aggregates of each row's group, whatever its size."""
-    return per_group(rows, keys, lambda part, groups: groups.with_stats(part, keys, stats))
+def with_group_stats(
+    rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], like: DataFrame | None = None
+) -> DataFrame:
+    """Add aggregates of each row's group, whatever its size. For ``like``, see :func:`per_group`."""
+    return per_group(rows, keys, lambda part, groups: groups.with_stats(part, keys, stats), like)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:

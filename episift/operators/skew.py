@@ -1,16 +1,23 @@
 """Finding the keys that hold too many rows for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from episift import settings
 from episift.functions.sql_text import listed
+from episift.sources.folders import materialize
 
 _TINY_GROUP_ROWS = 5000
 _SMALL_BYTES_PER_CORE = 2 * 2**20
+# Spark's limit on the items of a frequent-items sketch.
+_LARGEST_SKETCH = 1_000_000
+_PARTITIONS_WATCHED_WHOLE = 8
+
+_watched: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], Column | None]] = WeakKeyDictionary()
 
 
 def most_rows_per_key(spark: SparkSession, table_rows: int) -> float:
@@ -25,19 +32,36 @@ def most_rows_per_key(spark: SparkSession, table_rows: int) -> float:
 def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of tasks a row's key should be spread over, or None if it is always 1.
 
-    Rows are counted per hash bucket of their key. There is a fixed number of buckets, so the pass
-    combines to almost nothing before its shuffle, and its result is small however many keys exist.
-    The few ordinary keys that share a bucket with a hot one are treated as hot too, which costs
-    time but changes no result.
+    For a table that :func:`store_watching` returned, this is known already. Otherwise rows are counted
+    per hash bucket of their key. There is a fixed number of buckets, so the pass combines to almost
+    nothing before its shuffle, and its result is small however many keys exist. The few ordinary keys
+    that share a bucket with a hot one are treated as hot too, which costs time but changes no result.
     """
-    spark = rows.sparkSession
-    bucket = f"int(pmod(xxhash64({listed(keys)}), {max(1024, 16 * settings.shuffle_partitions(spark))}))"
+    if tuple(keys) in _watched.get(rows, {}):
+        return _watched[rows][tuple(keys)]
+    bucket = f"pmod(xxhash64({listed(keys)}), {_counters(rows.sparkSession)})"
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    piece_rows = most_rows_per_key(spark, sum(sizes.values()))
-    hot = [f"{number}, {math.ceil(size / piece_rows)}" for number, size in sizes.items() if size > piece_rows]
-    if not hot:
-        return None
-    return F.expr(f"coalesce(try_element_at(map({', '.join(hot)}), {bucket}), 1)")
+    return _pieces(rows.sparkSession, bucket, sizes, sum(sizes.values()))
+
+
+def store_watching(
+    rows: DataFrame, keys: Sequence[str], store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Have ``store`` write the rows and return them as stored, and find the hot ``keys`` during that write.
+
+    A frequent-items sketch of the keys' hashes is observed. Its error is at most a third of the size from
+    which a key is hot. Every task sends its sketch to the driver, so the more shuffle partitions a
+    session has, the smaller is the share of the rows that is drawn into it.
+    """
+    spark, key_hash, seen = rows.sparkSession, f"xxhash64({listed(keys)})", Observation()
+    partitions, counters = settings.shuffle_partitions(spark), min(_LARGEST_SKETCH, _counters(spark))
+    one_in = max(1, partitions // _PARTITIONS_WATCHED_WHOLE)
+    drawn = rows.withColumn("_drawn", F.expr(f"if(rand(0) * {one_in} < 1, {key_hash}, NULL)"))
+    heaviest = F.expr(f"approx_top_k(_drawn, {counters // 4}, {counters}) AS heaviest")
+    stored = store(drawn.observe(seen, heaviest, F.expr("count(*) AS rows")).drop("_drawn"))
+    sizes = {item: count * one_in for item, count in seen.get.get("heaviest") or () if item is not None}
+    _watched[stored] = {tuple(keys): _pieces(spark, key_hash, sizes, seen.get.get("rows", 0))}
+    return stored
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -50,3 +74,14 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
+
+
+def _counters(spark: SparkSession) -> int:
+    return max(1024, 16 * settings.shuffle_partitions(spark))
+
+
+def _pieces(spark: SparkSession, group: str, sizes: Mapping[int, int], table_rows: int) -> Column | None:
+    """The result of :func:`pieces_per_key`, given the rows that share each value of the SQL ``group``."""
+    piece_rows = most_rows_per_key(spark, table_rows)
+    hot = [f"{number}L, {math.ceil(size / piece_rows)}" for number, size in sizes.items() if size > piece_rows]
+    return F.expr(f"coalesce(try_element_at(map({', '.join(hot)}), {group}), 1)") if hot else None

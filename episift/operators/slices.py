@@ -12,6 +12,7 @@ columns that order it, so it should be a stored table or cheap to compute.
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from episift import settings
 from episift.functions.sql_text import listed, literals, quoted
 from episift.operators.joins import join_on
+from episift.operators.samples import WEIGHT, weighted_sample
 from episift.operators.skew import most_rows_per_key
 from episift.operators.windows import ascending, previous_name
 
@@ -73,30 +75,40 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
 
 
 def with_rank(
-    rows: DataFrame, keys: Sequence[str], name: str, row_id: str, stats: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    row_id: str,
+    stats: Mapping[str, Column] | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """Add 1 plus the number of rows whose keys sort earlier and, in the same shuffle, aggregates over equal keys.
 
     A hot key is all but certain to become a cut point, which gives it a slice to itself. Its rank
     then follows from the slice sizes and its aggregates are joined on, so it needs no window and
     its rows are spread by ``row_id``. Other slices hold whole, small groups.
+
+    Text sorts by code point, or by one of Spark's collations, such as ``en`` or ``UNICODE_CI``. Texts that
+    a ``collation`` takes for equal stay different keys, and sort by code point among themselves.
     """
     stats = stats or {}
-    slicing = Slicing(rows, keys)
+    rows, order = _in_collation(rows, keys, collation)
+    slicing = Slicing(rows, order)
     key_hash = f"xxhash64({listed(keys)})"
     sizes = slicing.label(rows).groupBy("_slice").agg(F.count("*").alias("size"), F.expr(f"max({key_hash}) AS hash"))
     sizes = sizes.toArrow().sort_by("_slice")
     rows_before = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["size"])
     carried = rows.sparkSession.createDataFrame(pa.table({"_slice": sizes["_slice"], "_carried": rows_before}))
-    hot = [row["hash"] for row in sizes.to_pylist() if row["_slice"] % 2 and row["size"] > slicing.hot_above]
+    hot_above = most_rows_per_key(rows.sparkSession, sum(sizes["size"].to_pylist()))
+    hot = [row["hash"] for row in sizes.to_pylist() if row["_slice"] % 2 and row["size"] > hot_above]
     is_hot = f"{key_hash} IN ({literals(hot)})" if hot else "false"
 
-    within_slice = Window.partitionBy("_task", "_slice").orderBy(*ascending(keys))
+    within_slice = Window.partitionBy("_task", "_slice").orderBy(*ascending(order))
     same_key = within_slice.rangeBetween(Window.currentRow, Window.currentRow)
     local = {name: F.rank().over(within_slice)} | {column: stat.over(same_key) for column, stat in stats.items()}
     ranked = slicing.distribute(rows, spread=(f"_slice % 2 = 1 AND {is_hot}", row_id)).withColumns(local)
     ranked = join_on(ranked, F.broadcast(carried), ["_slice"], "left")
-    ranked = ranked.withColumn(name, F.expr(f"{quoted(name)} + _carried")).drop(*_HELPERS)
+    ranked = ranked.withColumn(name, F.expr(f"{quoted(name)} + _carried")).drop(*_HELPERS, *{*order} - {*keys})
     if not (hot and stats):
         return ranked
     of_whole_key = F.struct(*(stat.alias(column) for column, stat in stats.items())).alias("_whole")
@@ -106,21 +118,21 @@ def with_rank(
 
 
 class Slicing:
-    """Cut points at estimated quantiles of some columns."""
+    """Cut points at quantiles of some columns, estimated in one pass."""
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self._key = _sort_key(columns)
         spark, keys = rows.sparkSession, rows.select(*columns)
-        size = max(1, keys.count())
-        worthwhile = max(spark.sparkContext.defaultParallelism, size // _MIN_ROWS_PER_TASK)
-        self._tasks = min(MAX_CUTS, settings.shuffle_partitions(spark), worthwhile)
-        self.hot_above = most_rows_per_key(spark, size)
+        most_tasks = min(MAX_CUTS, settings.shuffle_partitions(spark))
+        draws = min(MAX_DRAWN_KEYS, most_tasks * _CUTS_PER_TASK * _DRAWS_PER_CUT)
+        drawn = weighted_sample(keys, draws).orderBy(*ascending(columns))
+        in_order = drawn.selectExpr(f"to_json({self._key})", WEIGHT).take(draws)
+        rows_so_far = np.cumsum([weight for _, weight in in_order])
+        size = rows_so_far.max(initial=0)
+        self._tasks = min(most_tasks, max(spark.sparkContext.defaultParallelism, int(size / _MIN_ROWS_PER_TASK)))
         pieces = min(MAX_CUTS + 1, _CUTS_PER_TASK * self._tasks)
-        draws = min(MAX_DRAWN_KEYS, pieces * _DRAWS_PER_CUT)
-        drawn = keys.sample(min(1.0, draws / size), seed=0).orderBy(*ascending(columns))
-        in_order = [key for (key,) in drawn.selectExpr(f"to_json({self._key})").take(2 * draws)]
-        quantiles = (in_order[len(in_order) * piece // pieces] for piece in range(1, pieces) if in_order)
-        self._cuts = list(dict.fromkeys(quantiles))
+        places = np.searchsorted(rows_so_far, size * np.arange(1, pieces) / pieces) if in_order else []
+        self._cuts = list(dict.fromkeys(in_order[place][0] for place in places))
         self._key_type = keys.selectExpr(self._key).dtypes[0][1]
 
     def label(self, rows: DataFrame) -> DataFrame:
@@ -159,6 +171,17 @@ class Slicing:
         return labelled.withColumn("_task", F.expr(f"int({task})")).repartitionById(self._tasks, "_task")
 
 
+def _in_collation(rows: DataFrame, keys: Sequence[str], collation: str | None) -> tuple[DataFrame, list[str]]:
+    """The rows with a collated twin of each text key, and the keys with each twin just before its original."""
+    twins, order = {}, []
+    for key in keys:
+        if collation and dict(rows.dtypes)[key] == "string":
+            order.append(f"_collated{len(twins)}")
+            twins[order[-1]] = F.collate(quoted(key), collation)
+        order.append(key)
+    return rows.withColumns(twins) if twins else rows, order
+
+
 def _sort_key(columns: Sequence[str]) -> str:
     """A struct that compares as the columns do with nulls last."""
     parts = (f"{quoted(name)} IS NULL AS n{place}, {quoted(name)} AS v{place}" for place, name in enumerate(columns))

@@ -1,5 +1,6 @@
 """Helpers that several test modules share."""
 
+import uuid
 from datetime import date
 
 import duckdb
@@ -59,6 +60,33 @@ def _first_difference(actual, expected, columns):
     return next(pair for pair in pairs if pair[0] != pair[1])
 
 
+def bytes_read_by(spark, work):
+    """The bytes that Spark reads from local files during a call. The session must be :func:`metered`."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = statistics.getLong("bytesRead")
+    work()
+    return statistics.getLong("bytesRead") - before
+
+
+def metered(spark):
+    """A session whose reads all count in Hadoop's statistics, which Parquet's vectored reads would not."""
+    session = spark.newSession()
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    return session
+
+
+def jobs_run_by(spark, work):
+    """The number of Spark jobs that a call starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def baby(slot, born, **changes):
     """The raw fields of a healthy baby in one slot."""
     fields = dict(dobbaby=born, biresus="1", delstat="1", birorder="1", birstat="1", birweit="2000")

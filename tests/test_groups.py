@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from episift.operators import groups, slices
 from episift.operators.joins import Lookup, join_on
 from episift.operators.keys import KeyViolationError, assert_unique_key, key_violations
-from episift.operators.skew import pieces_per_key
-from tests.support import frame, tuples
+from episift.operators.samples import weighted_sample
+from episift.operators.skew import pieces_per_key, store_watching
+from tests.support import frame, jobs_run_by, tuples
 
 IN_ORDER = "OVER (PARTITION BY key ORDER BY day NULLS LAST, id)"
 
@@ -29,6 +30,10 @@ def largest_task_share(rows, column):
     return max(sizes) / sum(sizes)
 
 
+def hot_keys(rows):
+    return tuples(rows.select("key", pieces_per_key(rows, ["key"]).alias("pieces")).where("pieces > 1").distinct())
+
+
 def test_row_numbers_run_on_across_slices(skewed):
     numbered = slices.with_row_number(skewed, ["key"], ["day", "id"], "number")
     assert tuples(numbered) == tuples(skewed, "*", f"row_number() {IN_ORDER}")
@@ -63,6 +68,64 @@ def test_results_do_not_depend_on_the_number_of_slices(spark, skewed, partitions
     assert tuples(numbered) == tuples(skewed, "*", f"row_number() {IN_ORDER}")
 
 
+def test_cut_points_cost_one_pass(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    slices.Slicing(spark.range(50_000).mapInArrow(counting, "id long"), ["id"])
+    assert rows_read.value == 50_000
+
+
+def test_a_sample_is_bounded_and_weighs_large_and_small_tasks_fairly(spark):
+    rows = spark.range(0, 900_000, 1, 3).union(spark.range(900_000, 1_000_000, 1, 40))
+    sample = tuples(weighted_sample(rows, 2000))
+    assert 1900 < len(sample) <= 2000
+    for bound in (100_000, 500_000, 900_000, 1_000_000):
+        assert sum(weight for number, weight in sample if number < bound) == pytest.approx(bound, abs=60_000)
+    assert tuples(weighted_sample(spark.range(0, 9, 1, 2), 10**9)) == [(number, 1) for number in range(9)]
+    assert tuples(weighted_sample(rows.limit(0), 10)) == []
+
+
+@pytest.mark.parametrize("collation", ["en", "sv", "UNICODE_CI_AI"])
+def test_a_collation_orders_the_ranks_but_merges_no_keys(skewed, collation):
+    spelt = "concat(element_at(array('a', 'A', 'ä', 'B', 'z', ' '), int(pmod(id, 6)) + 1), key)"
+    rows = skewed.withColumn("key", F.expr(f"if(key = 'hot', key, {spelt})"))
+    ranked = slices.with_rank(rows, ["key", "day"], "rank", "id", {"size": F.count("*")}, collation)
+    order = f"key COLLATE {collation} NULLS LAST, key, day NULLS LAST"
+    plain = [f"rank() OVER (ORDER BY {order})", "count(*) OVER (PARTITION BY key, day)"]
+    assert tuples(ranked) == tuples(rows, "*", *plain)
+    assert largest_task_share(ranked, "rank") < 0.25
+
+
+def test_languages_number_the_same_families_differently(spark):
+    rows = frame(spark, "id int, name string", list(enumerate(["Zoe", "ada", "Ada", "ada", "Åsa", None])))
+    ranks = {None: [2, 3, 1, 3, 5, 6], "en": [5, 1, 3, 1, 4, 6], "sv": [4, 1, 3, 1, 5, 6]}
+    for collation, expected in ranks.items():
+        ranked = slices.with_rank(rows, ["name"], "rank", "id", collation=collation)
+        assert tuples(ranked, "id", "rank") == list(enumerate(expected))
+
+
+def test_a_watched_table_knows_its_hot_keys_without_being_read(skewed):
+    spark, stored = skewed.sparkSession, store_watching(skewed, ["key"])
+    assert jobs_run_by(spark, lambda: pieces_per_key(stored, ["key"])) == 0
+    assert jobs_run_by(spark, lambda: pieces_per_key(stored, ["day"])) > 0
+    assert hot_keys(stored) == [("hot", 6), (None, 2)]
+    sized = groups.with_group_stats(stored.drop("day"), ["key"], {"size": F.count("*")}, like=stored)
+    assert tuples(sized) == tuples(skewed, "id", "key", "count(*) OVER (PARTITION BY key)")
+    assert pieces_per_key(store_watching(skewed.limit(0), ["key"]), ["key"]) is None
+
+
+def test_hot_keys_are_seen_among_far_more_keys_than_the_sketch_holds(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id > 1775000 THEN -2 ELSE id END AS key"
+    assert hot_keys(store_watching(session.range(2_000_000).selectExpr(key), ["key"])) == [(-2, 2), (-1, 7)]
+
+
 def test_group_stats_spread_a_hot_key(skewed):
     sized = groups.with_group_stats(skewed, ["key"], {"size": F.count("*")})
     assert tuples(sized) == tuples(skewed, "*", "count(*) OVER (PARTITION BY key)")
