@@ -13,17 +13,18 @@ from episift.plans.concurrency import in_background
 from episift.plans.deliveries import merge_once, with_change_note
 from episift.sources.folders import materialize
 from episift.sources.output import Tables, Update
+from episift.sources.table_layouts import Sharded, Sorted, TableLayout
 
 YEARLY_CODE_REPORT = "yearly_code_report"
 COUNTED_ADMISSIONS = "counted_admissions"
 
 
 def add_to_table(
-    update: Update, name: str, additions: DataFrame, key: Sequence[str], shard_by: str | None = None
+    update: Update, name: str, additions: DataFrame, key: Sequence[str], layout: TableLayout = TableLayout()
 ) -> None:
     """Add counts, one row per key, to a stored table. Only their shards are read, and only their keys written."""
     if name not in update:
-        update.append(name, with_change_note(additions, update, is_new="true"), shard_by)
+        update.append(name, with_change_note(additions, update, is_new="true"), layout)
         return
     measures = [column for column in additions.columns if column not in key]
     added = Lookup.stored(additions)
@@ -52,22 +53,25 @@ def add_code_counts(update: Update, name: str, admissions: DataFrame, time: Sequ
         F.expr("sum(count) AS occurrences"), F.expr("count_if(known IS NULL) AS frequency")
     )
     with in_background(admissions.sparkSession) as start:
-        start(add_to_table, update, name, additions, key, shard_by)
-        start(update.append, providers, uses.where("known IS NULL").select(*key, PROVIDER), shard_by)
+        start(add_to_table, update, name, additions, key, Sharded(shard_by))
+        start(update.append, providers, uses.where("known IS NULL").select(*key, PROVIDER), Sharded(shard_by))
 
 
 def merge_admissions(delivery: DataFrame, output_dir: str, delivery_name: str) -> Tables:
-    """Merge a delivery into ``yearly_code_report``, counting each admission once however often it is sent."""
+    """Merge a delivery into ``yearly_code_report``, counting each admission once however often it is sent.
+
+    The ids that have been counted are stored in order, so only the pages around the delivery's own are read.
+    """
     spark = delivery.sparkSession
 
     def merge(update: Update) -> None:
         admissions = delivered_once(delivery.select("admission_id", "admission_date", PROVIDER, *STANDARD_FIELDS.all))
         if COUNTED_ADMISSIONS in update:
-            counted = update.read(COUNTED_ADMISSIONS)
-            admissions = Lookup.stored(admissions).join_to(counted, ["admission_id"], "left_anti")
+            sent = Lookup.stored(admissions)
+            admissions = sent.join_to(update.read(COUNTED_ADMISSIONS, sent.table), ["admission_id"], "left_anti")
         admissions = materialize(admissions)
         with in_background(spark) as start:
             start(add_code_counts, update, YEARLY_CODE_REPORT, admissions, ["year"], "coalesce(year, 0)")
-            start(update.append, COUNTED_ADMISSIONS, admissions.select("admission_id"))
+            start(update.append, COUNTED_ADMISSIONS, admissions.select("admission_id"), Sorted(["admission_id"]))
 
     return merge_once(delivery, output_dir, delivery_name, merge)

@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.episift.broadcastBytes"
 HOT_GROUP_MIN_ROWS = "spark.episift.hotGroupMinRows"
-HASH_SHARDS = "spark.episift.hashShards"
 
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,11 +33,6 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
-def hash_shard(spark: SparkSession, column: str) -> str:
-    """The SQL by which a new stored table is sharded on a column that has no useful order."""
-    return f"pmod(xxhash64({column}), {int(spark.conf.get(HASH_SHARDS, '32'))})"
-
-
 def hot_group_min_rows(spark: SparkSession) -> int:
     """The size up to which a group of a large table is not worth splitting."""
     return int(spark.conf.get(HOT_GROUP_MIN_ROWS, "100000"))

@@ -7,14 +7,14 @@ and a rerun replaces the tables without overwriting files that someone may be re
     output/_commits/0000000002.json
     output/run-0000000002-<random>/<table>/part-*.parquet
 
-A table that is merged into again and again can be *sharded* by an SQL expression for a small whole
-number. Each shard has folders of its own, so that a merge reads only the shards that it touches.
+A table keeps the layout (:mod:`.table_layouts`) that it was made with, which decides how little of it
+a merge has to read.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,12 @@ from episift.functions.sql_text import listed, quoted
 from episift.operators.joins import join_on
 from episift.operators.windows import top_per_group
 from episift.sources.folders import OwnFolder, SharedPath, scratch_scope
+from episift.sources.table_layouts import FILE, Partitioned, Scan, TableLayout
 
 _DELETED = "_deleted"
-_SHARD = "shard_no"
 
-# Upserts are kept beside a table and applied on reading. This many are combined into one, or
-# folded into the table itself once they have grown to this share of its size.
+# Upserts are kept beside a table and applied on reading. At this many, the newer ones are combined, or
+# all are folded into the table itself once they have grown to this share of its size.
 MAX_CHANGE_SETS = 16
 FOLD_AT_SHARE = 0.25
 # When appends have given a table this many folders, the smaller half of them is written as one.
@@ -56,23 +56,19 @@ class Tables:
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up a table. A table that was written whole has one."""
-        return [f"{self._location}/{part}" for part in self._tables[name]["parts"] + self._tables[name]["changes"]]
+        return self._located(self._tables[name]["parts"] + self._tables[name]["changes"])
 
     def read(self, name: str, touched_by: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table, or of just those shards of it that rows of ``touched_by`` belong to."""
+        """The current rows of a table. Its layout may leave out those that no row of ``touched_by`` can match."""
         if name not in self:
             raise KeyError(f"{self._location} holds no table {name!r}")
         table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        shards = None
-        if touched_by is not None and table.get("shard_by"):
-            numbers = touched_by.selectExpr(table["shard_by"]).distinct().collect()
-            shards = {f"{_SHARD}={number}" for (number,) in numbers}
-        rows = self._scan(table, table["parts"], shards).selectExpr(*map(quoted, schema.names))
+        scan = self._whole(table) if touched_by is None else _layout(table).scan_for(touched_by, self.paths(name))
+        rows = scan(_schema(table), self._located(table["parts"])).selectExpr(*map(quoted, _schema(table).names))
         if not table["changes"]:
             return rows
-        changed_keys = self._scan(table, table["changes"], shards).select(*table["key"])
-        changed_rows = self._latest_changes(table, shards).where(f"NOT {_DELETED}").drop(_DELETED)
+        changed_keys = scan(_schema(table, of_changes=True), self._located(table["changes"])).select(*table["key"])
+        changed_rows = self._latest_changes(table, table["changes"], scan).where(f"NOT {_DELETED}").drop(_DELETED)
         return join_on(rows, changed_keys, table["key"], "left_anti").unionByName(changed_rows)
 
     def create_views(self) -> None:
@@ -88,32 +84,31 @@ class Tables:
 
     def _as_sql(self, name: str) -> str:
         table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
+        schema = _schema(table)
         typed = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
         versions = [f"SELECT {typed}, false AS {_DELETED}, 0 AS _version WHERE false"]
         for version, path in enumerate(self.paths(name)):
-            deleted = "false" if version < len(table["parts"]) else _DELETED
+            is_change = version >= len(table["parts"])
             if any(not entry.startswith("_") for entry in SharedPath(self._spark, path).names()):
-                versions.append(f"SELECT {listed(schema.names)}, {deleted}, {version} FROM parquet.{quoted(path)}")
+                source = _layout(table).sql_source(self._spark, _schema(table, is_change), path)
+                deleted = _DELETED if is_change else "false"
+                versions.append(f"SELECT {listed(schema.names)}, {deleted}, {version} FROM {source}")
         newest = f"max(_version) OVER (PARTITION BY {listed(table['key'])})" if table["changes"] else "_version"
         rows = f"SELECT *, {newest} AS _newest FROM ({' UNION ALL '.join(versions)})"
         return f"SELECT {listed(schema.names)} FROM ({rows}) WHERE _version = _newest AND NOT {_DELETED}"
 
-    def _latest_changes(self, table: dict, shards: Collection[str] | None = None) -> DataFrame:
-        newest_first = [self._scan(table, [part], shards) for part in reversed(table["changes"])]
-        if len(newest_first) == 1:
-            return newest_first[0]
-        aged = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first)))
-        return top_per_group(aged, table["key"], [F.asc("_age")], 1, "_place").drop("_age", "_place")
+    def _latest_changes(self, table: dict, parts: Sequence[str], scan: Scan) -> DataFrame:
+        """The last change of each key. A later run's files have later names."""
+        changes = scan(_schema(table, of_changes=True), self._located(parts))
+        if len(parts) > 1:
+            changes = top_per_group(changes, table["key"], [F.desc(FILE)], 1, "_place")
+        return changes.drop(FILE, "_place")
 
-    def _scan(self, table: dict, parts: Sequence[str], shards: Collection[str] | None = None) -> DataFrame:
-        """Some folders of a table, with the mark for deleted keys that only folders of changes fill."""
-        paths = [f"{self._location}/{part}" for part in parts]
-        if shards is not None:
-            wanted = (f"{path}/{shard}" for path in paths for shard in shards)
-            paths = [path for path in wanted if SharedPath(self._spark, path).exists()]
-        reader = self._spark.read.schema(StructType.fromJson(table["schema"]).add(_DELETED, "boolean"))
-        return reader.parquet(*paths, recursiveFileLookup=bool(table.get("shard_by")))
+    def _whole(self, table: dict) -> Scan:
+        return partial(_layout(table).scan, self._spark)
+
+    def _located(self, parts: Sequence[str]) -> list[str]:
+        return [f"{self._location}/{part}" for part in parts]
 
 
 class Update(Tables):
@@ -123,23 +118,23 @@ class Update(Tables):
         super().__init__(spark, location, commit)
         self._run_name = run_name
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: TableLayout = TableLayout()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        part = self._write(name, rows, partition_by=partition_by)
+        part = self._write(name, rows, layout)
         self.forget(name)
-        self._table_for(name, rows)["parts"].append(part)
+        self._table_for(name, rows, layout)["parts"].append(part)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, shard_by: str | None = None) -> None:
-        """Add rows to an unpartitioned table without a key. If there is none, it is made with ``shard_by``."""
-        table = self._table_for(name, rows, shard_by)
-        table["parts"].append(self._write(name, rows, table.get("shard_by")))
+    def append(self, name: str, rows: DataFrame, layout: TableLayout = TableLayout()) -> None:
+        """Add rows to an unpartitioned table without a key. If there is none, it is made with ``layout``."""
+        table = self._table_for(name, rows, layout)
+        table["parts"].append(self._write(name, rows, _layout(table)))
         self._combine_small_parts(name)
 
     def append_by(self, column: str, names: Mapping[str, str], rows: DataFrame) -> None:
         """In one pass, append each row to the table that ``names`` gives for its word in ``column``."""
         tables = {f"by_{column}={word}": self._table_for(name, rows) for word, name in names.items()}
-        part = self._write(column, rows.withColumn(f"by_{column}", F.col(column)), partition_by=[f"by_{column}"])
+        part = self._write(column, rows.withColumn(f"by_{column}", F.col(column)), Partitioned([f"by_{column}"]))
         for folder in tables.keys() & SharedPath(self._spark, f"{self._location}/{part}").names():
             tables[folder]["parts"].append(f"{part}/{folder}")
         for name in names.values():
@@ -151,58 +146,64 @@ class Update(Tables):
         rows: DataFrame,
         key: Sequence[str],
         deleted_keys: DataFrame | None = None,
-        shard_by: str | None = None,
+        layout: TableLayout = TableLayout(),
     ) -> None:
         """Insert or replace ``rows`` and remove ``deleted_keys``; together they hold each key once.
 
         Only the changes are written, so the cost follows their size and not the table's. A new
-        table is made with ``shard_by``, which must always give one key the same shard.
+        table is made with ``layout``, which may arrange the rows by their key alone.
         """
         if name not in self:
-            self.append(name, rows, shard_by)
+            self.append(name, rows, layout)
             return
         table = self._table_for(name, rows)
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted_keys is not None:
             removals = deleted_keys.select(*key).withColumn(_DELETED, F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        table["key"], shard_by = list(key), table.get("shard_by")
-        table["changes"].append(self._write(f"{name}.changes", changes, shard_by))
-        if len(table["changes"]) < MAX_CHANGE_SETS:
-            return
-        if self._size(*table["changes"]) >= FOLD_AT_SHARE * self._size(*table["parts"]):
-            table |= {"parts": [self._write(name, self.read(name), shard_by)], "changes": []}
-        else:
-            table["changes"] = [self._write(f"{name}.combined_changes", self._latest_changes(table), shard_by)]
+        table["key"] = list(key)
+        table["changes"].append(self._write(f"{name}.changes", changes, _layout(table)))
+        self._combine_changes(name)
 
     def forget(self, name: str) -> None:
         """Take a table, if there is one, out of the folder's current tables. Its files stay."""
         self._tables.pop(name, None)
 
-    def _table_for(self, name: str, rows: DataFrame, shard_by: str | None = None) -> dict:
+    def _table_for(self, name: str, rows: DataFrame, layout: TableLayout = TableLayout()) -> dict:
         """The table's entry in the commit, made if there is none. Its columns must be those of ``rows``."""
-        new = {"schema": rows.schema.jsonValue(), "parts": [], "changes": [], "shard_by": shard_by}
+        new = {"schema": rows.schema.jsonValue(), "parts": [], "changes": [], "layout": layout.as_json()}
         table = self._tables.setdefault(name, new)
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table["schema"])}
+        stored = {field.name: field.dataType.simpleString() for field in _schema(table)}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"Table {name!r} has the columns {stored}, but the new rows have {dict(rows.dtypes)}")
         return table
 
+    def _combine_changes(self, name: str) -> None:
+        """Older changes are left alone while they outweigh all newer ones, so few rows are written many times."""
+        table = self._tables[name]
+        if len(table["changes"]) < MAX_CHANGE_SETS:
+            return
+        sizes = list(map(self._size, table["changes"]))
+        if sum(sizes) >= FOLD_AT_SHARE * sum(map(self._size, table["parts"])):
+            table |= {"parts": [self._write(name, self.read(name), _layout(table))], "changes": []}
+            return
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), -2)
+        newer = self._latest_changes(table, table["changes"][first:], self._whole(table))
+        table["changes"][first:] = [self._write(f"{name}.combined_changes", newer, _layout(table))]
+
     def _combine_small_parts(self, name: str) -> None:
         table = self._tables[name]
         if len(table["parts"]) >= MAX_PARTS:
             by_size = sorted(table["parts"], key=self._size)
-            small = self._scan(table, by_size[: MAX_PARTS // 2]).drop(_DELETED)
-            table["parts"] = [*by_size[MAX_PARTS // 2 :], self._write(f"{name}.combined", small, table.get("shard_by"))]
+            small = self._whole(table)(_schema(table), self._located(by_size[: MAX_PARTS // 2])).drop(FILE)
+            table["parts"] = [*by_size[MAX_PARTS // 2 :], self._write(f"{name}.combined", small, _layout(table))]
 
-    def _size(self, *parts: str) -> int:
-        return sum(SharedPath(self._spark, f"{self._location}/{part}").size() for part in parts)
+    def _size(self, part: str) -> int:
+        return SharedPath(self._spark, f"{self._location}/{part}").size()
 
-    def _write(self, name: str, rows: DataFrame, shard_by: str | None = None, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, name: str, rows: DataFrame, layout: TableLayout) -> str:
         part = f"{self._run_name}/{name}"
-        if shard_by:
-            rows, partition_by = rows.withColumn(_SHARD, F.expr(shard_by)).hint("rebalance", _SHARD), [_SHARD]
-        rows.write.parquet(f"{self._location}/{part}", partitionBy=list(partition_by) or None)
+        layout.write(rows, f"{self._location}/{part}")
         return part
 
 
@@ -268,3 +269,13 @@ class OutputFolder:
         if not self._last_seen:
             return {"number": 0, "tables": {}, "progress": {}}
         return json.loads(self._commit_file(self._last_seen).read_text())
+
+
+def _layout(table: dict) -> TableLayout:
+    return TableLayout.from_json(table["layout"]) if "layout" in table else TableLayout()
+
+
+def _schema(table: dict, of_changes: bool = False) -> StructType:
+    """Folders of changes also have a mark for deleted keys."""
+    schema = StructType.fromJson(table["schema"])
+    return schema.add(_DELETED, "boolean") if of_changes else schema

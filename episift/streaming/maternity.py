@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episift import settings
 from episift.functions.fields import names_a_person
 from episift.maternity.checks import ALL_BORN_ALIVE, BIRTH_INTERVAL
 from episift.maternity.episodes import FIELDS, MOTHER, clean_episodes, with_year
 from episift.maternity.scoring import ADMISSION_ORDER, Scoring, with_birth_interval
 from episift.operators.checks import Score, failed_check_count, failed_check_names, level_totals, with_score_summaries
-from episift.operators.groups import per_group
-from episift.operators.joins import Lookup
+from episift.operators.groups import Groups
+from episift.operators.joins import Lookup, join_on
 from episift.plans import corrections
-from episift.sources.folders import materialize
+from episift.sources.folders import materialize, materialize_measuring
 from episift.sources.output import OutputFolder, Update
+from episift.sources.table_layouts import Sorted
+from episift.streaming.keyed_memory import IS_ARRIVAL, IS_OVERFLOW, KeyedMemory
 from episift.streaming.sink import StreamJob
 
 ROUTES = {"accept": "accepted_episodes", "review": "episodes_for_review"}
@@ -33,33 +34,35 @@ def record_checks(feed: DataFrame, scoring: Scoring = Scoring()) -> StreamJob:
     return StreamJob(summed.withColumn("route", route), lambda update, batch: update.append_by("route", ROUTES, batch))
 
 
-def birth_interval_alerts(feed: DataFrame) -> StreamJob:
+def birth_interval_alerts(feed: DataFrame, episodes_in_state: int = 48) -> StreamJob:
     """Keep ``birth_interval_alerts``: live births too soon after the same mother's previous admission.
 
-    A late episode may fall between any two of a mother's, so the whole history is needed. It is kept
-    in the table ``birth_history`` and not as one state value per mother, which nothing would bound.
+    A late episode may fall between any two of a mother's, so all of them are needed. They are the
+    stream's state, which a batch looks up by mother: it reads no stored table, however long the history.
+    An id with more than ``episodes_in_state`` episodes is shared by many women. Those are looked up in the
+    sorted table ``birth_history`` instead and ordered in slices, which gives the same alerts.
     An arrival can only shorten an interval, so alerts are added or revised but never withdrawn.
-    Both tables are sharded by mother, and a batch reads only the shards of its own mothers, once.
     """
     dated = clean_episodes(with_year(feed)).where(names_a_person(MOTHER)).where("admidate IS NOT NULL")
-    by_mother = settings.hash_shard(feed.sparkSession, MOTHER)
-
-    def merge(update: Update, births: DataFrame) -> None:
-        update.append(BIRTH_HISTORY, births, by_mother)
-        mothers = Lookup.stored(births.select(MOTHER).distinct())
-        histories = materialize(mothers.join(update.read(BIRTH_HISTORY, mothers.table), [MOTHER], "left_semi"))
-        alerts = (
-            per_group(histories, [MOTHER], with_birth_interval)
-            .withColumn("score", F.expr(BIRTH_INTERVAL.sql))
-            .where(f"score < {Score.VALID:d}")
-            .select(MOTHER, "source_row", "previous_source_row", "weeks_between_pregnancies", "score")
-        )
-        if ALERTS in update:
-            raised = Lookup.stored(alerts)
-            alerts = raised.join_to(update.read(ALERTS, raised.table), alerts.columns, "left_anti")
-        update.upsert(ALERTS, alerts, ["source_row"], shard_by=by_mother)
-
-    return StreamJob(dated.selectExpr(MOTHER, *ADMISSION_ORDER, f"{ALL_BORN_ALIVE} AS all_born_alive"), merge)
+    births = dated.selectExpr(MOTHER, *ADMISSION_ORDER, f"{ALL_BORN_ALIVE} AS all_born_alive")
+    memory, key = KeyedMemory(births, [MOTHER], episodes_in_state), [MOTHER, "source_row"]
+
+    def new_alerts_of_shared_ids(update: Update, mothers: Lookup) -> DataFrame:
+        histories = mothers.join(update.read(BIRTH_HISTORY, mothers.table), [MOTHER], "left_semi")
+        alerts = _alerts(histories, Groups(are_hot=True))
+        if ALERTS not in update:
+            return alerts
+        return join_on(alerts, update.read(ALERTS, mothers.table), alerts.columns, "left_anti")
+
+    def merge(update: Update, batch: DataFrame) -> None:
+        batch, shared_ids = materialize_measuring(batch, f"count_if({IS_OVERFLOW})")
+        update.append(BIRTH_HISTORY, batch.where(IS_ARRIVAL).select(*births.columns), Sorted(key))
+        alerts = _alerts(memory.recalled(batch), Groups(are_hot=False))
+        if shared_ids:
+            alerts = alerts.union(new_alerts_of_shared_ids(update, Lookup.of(batch.where(IS_OVERFLOW).select(MOTHER))))
+        update.upsert(ALERTS, alerts, key, layout=Sorted(key))
+
+    return StreamJob(memory.updates(), merge, "update")
 
 
 def start_from(episodes: DataFrame, output_dir: str) -> None:
@@ -67,9 +70,30 @@ def start_from(episodes: DataFrame, output_dir: str) -> None:
     output = OutputFolder(episodes.sparkSession, output_dir)
     if corrections.EPISODES not in output.tables():
         with output.update() as update:
-            corrections.store_episodes(update, episodes)
+            update.replace(corrections.EPISODES, corrections.uncorrected(episodes))
 
 
 def corrected_episodes(feed: DataFrame) -> StreamJob:
-    """Keep the raw ``maternity_episodes`` table current from a feed of replacements and withdrawals."""
-    return StreamJob(feed, corrections.apply_corrections)
+    """Keep the raw ``maternity_episodes`` table current from a feed of replacements and withdrawals.
+
+    Each episode's winning correction is the stream's state. A batch looks up its own episodes there and
+    writes their winners, so it reads no stored table.
+    """
+
+    def merge(update: Update, winners: DataFrame) -> None:
+        if corrections.VERSIONS in update:
+            raise ValueError("This folder takes corrections in batches, which keep its scores current too.")
+        winners = materialize(winners)
+        withdrawn = winners.where(corrections.IS_WITHDRAWAL)
+        update.upsert(corrections.EPISODES, corrections.replacements(winners), corrections.KEY, withdrawn)
+
+    return StreamJob(corrections.latest_corrections(feed), merge, "update")
+
+
+def _alerts(histories: DataFrame, groups: Groups) -> DataFrame:
+    return (
+        with_birth_interval(histories, groups)
+        .withColumn("score", F.expr(BIRTH_INTERVAL.sql))
+        .where(f"score < {Score.VALID:d}")
+        .select(MOTHER, "source_row", "previous_source_row", "weeks_between_pregnancies", "score")
+    )

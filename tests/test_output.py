@@ -9,9 +9,11 @@ from episift.plans.concurrency import in_background
 from episift.sources import output as output_module
 from episift.sources.folders import materialize, release, scratch_scope, shared_root
 from episift.sources.output import OutputFolder
+from episift.sources.table_layouts import Bucketed, Partitioned, Sharded, Sorted, TableLayout
 from tests.support import frame, tuples
 
 PAIRS = "key string, value int"
+LAYOUTS = [TableLayout(), Sharded("coalesce(ascii(key) % 2, -1)"), Sorted(["key"]), Bucketed(["key"], 2)]
 
 
 def test_a_rerun_replaces_the_tables_and_leaves_readers_their_files(spark, tmp_path):
@@ -33,7 +35,7 @@ def test_a_published_view_follows_each_run(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     for rows in ([("a", 1)], [], [("b", 2)]):
         with output.update() as update:
-            update.replace("latest", frame(spark, PAIRS, rows), partition_by=["value"])
+            update.replace("latest", frame(spark, PAIRS, rows), Partitioned(["value"]))
         output.tables().publish_views("results")
         assert tuples(spark.newSession().table("results.latest")) == rows
 
@@ -73,9 +75,9 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("fold_at_share", "table_is_rewritten"), [(0, True), (1000, False)])
-@pytest.mark.parametrize("shard_by", [None, "coalesce(ascii(key) % 2, -1)"])
+@pytest.mark.parametrize("layout", LAYOUTS, ids=lambda layout: type(layout).__name__)
 def test_upserts_apply_in_order_however_they_are_kept(
-    spark, tmp_path, monkeypatch, fold_at_share, table_is_rewritten, shard_by
+    spark, tmp_path, monkeypatch, fold_at_share, table_is_rewritten, layout
 ):
     monkeypatch.setattr(output_module, "FOLD_AT_SHARE", fold_at_share)
     monkeypatch.setattr(output_module, "MAX_CHANGE_SETS", 3)
@@ -84,7 +86,7 @@ def test_upserts_apply_in_order_however_they_are_kept(
     for changes, removed in steps:
         with output.update() as update:
             deleted_keys = frame(spark, "key string", [(key,) for key in removed])
-            update.upsert("pairs", frame(spark, PAIRS, list(changes.items())), ["key"], deleted_keys, shard_by)
+            update.upsert("pairs", frame(spark, PAIRS, list(changes.items())), ["key"], deleted_keys, layout)
         expected = {key: value for key, value in (expected | changes).items() if key not in removed}
         rows = tuples(output.read("pairs"))
         assert (dict(rows), len(rows)) == (expected, len(expected))
@@ -95,6 +97,17 @@ def test_upserts_apply_in_order_however_they_are_kept(
     assert len(change_sets) == (1 if table_is_rewritten else 2)
 
 
+def test_a_large_set_of_changes_is_not_written_again_with_small_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(output_module, "FOLD_AT_SHARE", 1000)
+    monkeypatch.setattr(output_module, "MAX_CHANGE_SETS", 3)
+    output = OutputFolder(spark, str(tmp_path))
+    for version, size in enumerate([9000, 5000, 2, 1]):
+        with output.update() as update:
+            update.upsert("ids", spark.range(0, size, 1, 1).selectExpr("id", f"{version} AS version"), ["id"])
+    assert [int(Path(path).parent.name.split("-")[1]) for path in output.tables().paths("ids")] == [1, 2, 4]
+    assert tuples(output.read("ids").groupBy("version").count()) == [(0, 4000), (1, 4998), (2, 1), (3, 1)]
+
+
 def test_many_appends_do_not_pile_up_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(output_module, "MAX_PARTS", 4)
     output = OutputFolder(spark, str(tmp_path))

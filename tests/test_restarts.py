@@ -106,22 +106,24 @@ def test_a_feed_without_files_gives_a_table_without_rows(spark, empty_dir, tmp_p
 
 
 @pytest.mark.parametrize(
-    ("query", "last_row"),
+    ("query", "last_row", "shards"),
     [
-        (stream_queries.stream_weekly_code_counts, "diag_01 > '' AND admission_date IS NOT NULL"),
-        (stream_queries.stream_birth_interval_alerts, "length(extract_hes_id) = 10 AND year = year(admidate)"),
-        (stream_queries.stream_apply_corrections, "true"),
+        (stream_queries.stream_weekly_code_counts, "diag_01 > '' AND admission_date IS NOT NULL", 1),
+        (stream_queries.stream_birth_interval_alerts, "length(extract_hes_id) = 10 AND year = year(admidate)", 0),
+        (stream_queries.stream_apply_corrections, "true", 0),
     ],
     ids=["counts", "alerts", "corrections"],
 )
-def test_a_batch_of_one_row_reads_one_shard(spark, awkward_dir, tmp_path, monkeypatch, query, last_row):
+def test_a_batch_of_one_row_reads_one_shard_or_no_table_at_all(
+    spark, awkward_dir, tmp_path, monkeypatch, query, last_row, shards
+):
     feed = tmp_path / f"{FEEDS[query]}.parquet"
     feed.mkdir()
     shutil.copy(f"{awkward_dir}/{feed.name}", feed)
     if query is stream_queries.stream_apply_corrections:
         shutil.copy(f"{awkward_dir}/maternity_episodes.parquet", tmp_path)
     query(spark, str(tmp_path), str(tmp_path / "out"))
-    assert len({path.name for path in tmp_path.glob("out/run-*/*/shard_no=*")}) > 20
+    assert not shards or len({path.name for path in tmp_path.glob("out/run-*/*/shard_no=*")}) > 20
 
     row_id = pq.read_schema(feed / feed.name).names[0]
     late = f"SELECT * REPLACE (-77::BIGINT AS {row_id}) FROM {feed.stem} WHERE {last_row} LIMIT 1"
@@ -135,7 +137,7 @@ def test_a_batch_of_one_row_reads_one_shard(spark, awkward_dir, tmp_path, monkey
 
     monkeypatch.setattr("episift.sources.output.Update.read", noting_folders)
     result = query(spark, str(tmp_path), str(tmp_path / "out"))
-    assert len(folders) == 1 and folders.pop().startswith("shard_no=")
+    assert len(folders) == shards and all(folder.startswith("shard_no=") for folder in folders)
     assert_same_rows(result, run_sql(awkward_dir, SQL_OF[query], **{feed.stem: pq.read_table(feed)}))
 
 
