@@ -17,13 +17,14 @@ from episift.maternity import queries as maternity_queries
 from episift.maternity.checks import record_checks
 from episift.maternity.scoring import Scoring
 from episift.operators.checks import Weights
-from episift.plans import code_analysis, deduplication, loading, publishing, quality_scoring
+from episift.plans import birth_register, code_analysis, deduplication, loading, publishing, quality_scoring, sharing
 from episift.plans import queries as job_queries
+from episift.plans.release_changes import release_results
 from episift.settings import build_session
 from episift.sources.csv_files import CsvFiles
 from episift.sources.output import OutputFolder, Tables
 from episift.sources.positions import with_file_position
-from episift.sources.releases import PublishedFolder
+from episift.sources.releases import PublishedFolder, ReleaseSeries
 from episift.sources.tables import read_table
 from episift.streaming import queries as stream_queries
 
@@ -48,6 +49,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    if options.command == "unused":
+        _list_unused(build_session(), options)
+        return
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         tables = options.run(build_session(), options)
@@ -66,18 +70,22 @@ def _read_numbered(spark: SparkSession, location: str, row_id: str) -> DataFrame
 
 
 def _deduplicate(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    rule = FamilyRule(options.key, options.row_id, options.fields)
+    rule = FamilyRule(options.key, options.row_id, options.fields, options.collation)
     records = _read_numbered(spark, options.input, rule.row_id)
     return deduplication.run_deduplication(records, options.output, rule, options.ties, options.strict_keys)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    scoring = Scoring(Weights(*options.weights), record_checks(options.slot_aware), options.intervals_skip_duplicates)
+    checks = record_checks(options.slot_aware)
+    scoring = Scoring(Weights(*options.weights), checks, options.intervals_skip_duplicates, options.collation)
+    job = (options.output, scoring, options.strict, options.buckets)
     if options.csv:
-        files = CsvFiles(options.input)
-        return quality_scoring.run_scoring_on_csv(spark, files, options.output, scoring, options.strict)
-    episodes = _read_numbered(spark, options.input, "source_row")
-    return quality_scoring.run_scoring(episodes, options.output, scoring, options.strict)
+        return quality_scoring.run_scoring_on_csv(spark, CsvFiles(options.input), *job)
+    return quality_scoring.run_scoring(_read_numbered(spark, options.input, "source_row"), *job)
+
+
+def _register_births(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    return birth_register.run_birth_register(_read_numbered(spark, options.input, "source_row"), options.output)
 
 
 def _analyse_codes(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -89,13 +97,25 @@ def _analyse_codes(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return code_analysis.run_code_analysis(spark.read.parquet(options.input), *job)
 
 
+def _share(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    report = (options.min_count, CodeFields.numbered(*options.fields), _GROUPINGS[options.by])
+    sharing.share_code_counts(spark.read.parquet(options.input), options.output, options.export, *report)
+    return OutputFolder(spark, options.output).tables()
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return loading.LOADERS[options.layout](spark, CsvFiles(options.input), options.output, options.strict)
 
 
-def _publish(spark: SparkSession, options: argparse.Namespace) -> PublishedFolder:
+def _publish(spark: SparkSession, options: argparse.Namespace) -> PublishedFolder | ReleaseSeries:
     inputs = (read_table(spark, options.input, name) for name in publishing.INPUT_TABLES)
-    return publishing.publish_results(*inputs, options.output)
+    return (release_results if options.command == "release" else publishing.publish_results)(*inputs, options.output)
+
+
+def _list_unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    of_series = ReleaseSeries(spark, options.output).unused_files(options.keep)
+    for location, size in (PublishedFolder(spark, options.output).unused_files() | of_series).items():
+        print(size, location, sep="\t")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -128,17 +148,26 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--weights", nargs=3, type=int, default=[1, 10, 100], metavar=("FIELD", "INTRA", "INTER"))
     score.add_argument("--slot-aware", action="store_true", help="expect slots beyond the number of babies to be empty")
     score.add_argument("--intervals-skip-duplicates", action="store_true", help="time births between first copies only")
+    score.add_argument("--buckets", type=int, help="bucket the tables by episode, for joins without a shuffle")
+
+    births = job("births", _register_births, "build a register of live births", "Parquet episodes")
 
     codes = job("codes", _analyse_codes, "report on codes and their co-location", "Parquet records, or CSV files")
-    codes.add_argument("--by", choices=list(_GROUPINGS), default="year", help="weeks come from admission_date")
-    codes.add_argument("--fields", nargs=2, type=int, default=[3, 2], metavar=("DIAGNOSES", "OPERATIONS"))
     codes.add_argument("--count", choices=["distinct", "occurrence"], default="distinct", help="single-code measure")
     codes.add_argument("--general", action="store_true", help="add reports without provider or time")
-    codes.add_argument("--export", metavar="FOLDER", help="also export the reports as CSV")
+
+    share = job("share", _share, "count codes for outside readers, hiding small counts", "Parquet records")
+    share.add_argument("--min-count", type=int, default=5, help="the smallest count that may be shown")
 
     load = job("load", _load, "load submitted CSV files into a typed table", "CSV file, folder or pattern")
     load.add_argument("--layout", choices=list(loading.LOADERS), required=True)
 
+    for command in (codes, share):
+        command.add_argument("--by", choices=list(_GROUPINGS), default="year", help="weeks come from admission_date")
+        command.add_argument("--fields", nargs=2, type=int, default=[3, 2], metavar=("DIAGNOSES", "OPERATIONS"))
+        command.add_argument("--export", metavar="FOLDER", help="also export the reports as CSV")
+    for command in (dedup, score):
+        command.add_argument("--collation", help="number families in this order of text, such as en, not by code point")
     for command in (dedup, codes):
         command.add_argument("--strict-keys", action="store_true", help="stop if a result has a repeated or null key")
     for command in (score, codes):
@@ -147,7 +176,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--strict", action="store_true", help="stop on bad input instead of setting it aside")
 
     publish = job("publish", _publish, "publish all three jobs' results under fixed names", "folder of input tables")
-    publish.set_defaults(database=None)
+    release = job("release", _publish, "switch all results in one step, with their changes", "folder of input tables")
+    for command in (publish, release):
+        command.set_defaults(database=None)
+    unused = commands.add_parser("unused", help="list the files of earlier releases that can be deleted, with sizes")
+    unused.add_argument("output")
+    unused.add_argument("--keep", type=int, default=2, help="how many releases of a series are still in use")
 
     query = job("query", _query, "store the result of a named query", "folder of input tables")
     query.add_argument("--name", choices=list(named_queries()), required=True, metavar="NAME")
@@ -156,6 +190,6 @@ def _parser() -> argparse.ArgumentParser:
     tables = commands.add_parser("tables", help="show where the current tables of an output folder are")
     tables.add_argument("output")
     tables.set_defaults(run=lambda spark, options: OutputFolder(spark, options.output).tables())
-    for command in (dedup, score, codes, load, query, tables):
+    for command in (dedup, score, births, codes, share, load, query, tables):
         command.add_argument("--database", help="also name the tables in this database of Spark's catalog, as views")
     return parser

@@ -40,6 +40,28 @@ SELECT {_GRAIN}, healthcare_provider, year, code, count(*) AS occurrences, count
 FROM cells GROUP BY code, CUBE (healthcare_provider, year)
 """
 
+SUPPRESSED_COUNTS = f"""
+WITH RECURSIVE steps AS (
+    SELECT 0 AS step, grain, healthcare_provider, year, code, records, if(records < 5, 'small', 'shown') AS status,
+        true AS is_new
+    FROM ({CODE_USAGE_AT_ALL_GRAINS})
+    UNION ALL
+    SELECT step + 1, grain, healthcare_provider, year, code, records, if(chosen, 'protecting', status), chosen
+    FROM (
+        SELECT *, status <> 'shown' AS hidden,
+            grain IN ('provider', 'general') AS all_years, grain IN ('year', 'general') AS all_providers,
+            count(*) FILTER (hidden) OVER across = 1
+                AND row_number() OVER (across ORDER BY hidden, records, all_years, year) = 1
+            OR count(*) FILTER (hidden) OVER down = 1
+                AND row_number() OVER (down ORDER BY hidden, records, all_providers, healthcare_provider) = 1 AS chosen
+        FROM steps
+        WINDOW across AS (PARTITION BY code, all_providers, healthcare_provider),
+            down AS (PARTITION BY code, all_years, year)
+        QUALIFY bool_or(is_new) OVER (PARTITION BY code)))
+SELECT grain, healthcare_provider, year, code, status, if(status = 'shown', records, NULL) AS published_records
+FROM steps QUALIFY step = max(step) OVER (PARTITION BY code)
+"""
+
 COLOCATED_AT_ALL_GRAINS = f"""{_RECORDS}
 SELECT {_GRAIN}, healthcare_provider, year, code, other_code, count(*) AS total_occurrences
 FROM pairs GROUP BY code, other_code, CUBE (healthcare_provider, year)

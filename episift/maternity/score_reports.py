@@ -13,6 +13,7 @@ from episift.functions.fields import filled_count
 from episift.functions.sql_text import literal, literals
 from episift.functions.text import blank_to_null
 from episift.maternity.checks import ALL_CHECKS, IS_DUPLICATE
+from episift.maternity.episodes import EPISODE_KEY
 from episift.operators.checks import TOTAL, Check, Score, Weights, failed_check_names, weighted_total
 from episift.operators.joins import Lookup
 from episift.operators.windows import top_per_group
@@ -27,6 +28,27 @@ def with_total(scored: DataFrame, checks: Sequence[Check] = ALL_CHECKS, weights:
     return scored.withColumn(TOTAL, weighted_total(checks, weights))
 
 
+def failed_values(
+    episodes: DataFrame, weighted: DataFrame, checks: Sequence[Check] = ALL_CHECKS, weights: Weights = Weights()
+) -> DataFrame:
+    """Per provider, each cleaned ``value`` that a check of its field finds illegal or infeasible, and how often.
+
+    Episodes meet their ``weighted`` scores by year and file row, without a shuffle if both are bucketed by these.
+    """
+    failures = (
+        f"""if({check.name} <= {Score.INFEASIBLE * weights.of(check)}, struct({literal(check.name)} AS check_name,
+            string({check.subject}) AS value, int({check.name} DIV {weights.of(check)}) AS score), NULL)"""
+        for check in checks
+        if check.subject in episodes.columns and check.level != "inter"
+    )
+    return (
+        episodes.join(weighted, list(EPISODE_KEY))
+        .selectExpr("procode", "source_row", f"inline(array_compact(array({', '.join(failures)})))")
+        .groupBy("procode", "check_name", "value", "score")
+        .agg(F.count("*").alias("episodes"), F.min("source_row").alias("first_source_row"))
+    )
+
+
 def score_distribution(scored: DataFrame, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
     """Per year and check, how many episodes stand on each step of the scale, and their share."""
     return _score_counts(scored, checks, "year").withColumn(

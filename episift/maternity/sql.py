@@ -156,6 +156,20 @@ scored AS (
         FROM compared WINDOW {_BY_ADMISSION}))"""
 
 
+def episode_tables(source: str) -> dict[str, str]:
+    """The four published tables of scoring, each led by what identifies its rows and without the row numbers."""
+    flags = "filled, family_size > 1, source_row = first_row, filled = max_filled"
+    weighted = _named({name: f"{name} * {weight}" for name, weight in _WEIGHT_OF.items()})
+    factors = _named({name: f"avg({name}) / 8" for name in _WEIGHT_OF})
+    selections = {
+        "final_maternity_episode_data": f"source_row, year, {', '.join(_FIELDS)}, {flags} FROM compared",
+        "fin_dq_data": f"source_row, year, {weighted}, total_record_score FROM scored",
+        "fin_dq_data_weighted_with_avg": f"source_row, year, {_named(_REWEIGHTED)}, reweighted_score FROM scored",
+        "yearly_dq_check_weights": f"year, {factors} FROM scored GROUP BY year",
+    }
+    return {name: f"{scoring_steps(source)} SELECT {selection}" for name, selection in selections.items()}
+
+
 _STEPS = scoring_steps()
 _LONG_SCORES = f"""{_STEPS},
 long_scores AS (SELECT source_row, year, procode, unnest({_CHECK_NAMES}) AS check_name, unnest({_CHECK_SCORES}) AS score
@@ -409,3 +423,44 @@ SELECT counts.*, rounded / weights AS rounded_share, (k - rounded) / nullif(n -
     (rounded_share - share_elsewhere) * sqrt(weights * (n - weights) / nullif(n * p * (1 - p), 0)) AS z_score
 FROM counts, everyone
 """
+
+_CHECKED_FIELDS = {name: name.split("_", 2)[2] for name in _FIELD_SCORES | _baby_scores(slot_aware=False)}
+FAILED_VALUES = f"""{_STEPS}
+SELECT procode, check_name, value, score, count(*) AS episodes, min(source_row) AS first_source_row
+FROM (
+    SELECT procode, source_row, unnest({list(_CHECKED_FIELDS)}) AS check_name,
+        unnest([{", ".join(f"{field}::VARCHAR" for field in _CHECKED_FIELDS.values())}]) AS value,
+        unnest([{", ".join(_CHECKED_FIELDS)}]) AS score
+    FROM checked WHERE year IS NOT NULL)
+WHERE score <= 2 GROUP BY ALL
+"""
+
+_IN_DELIVERIES = f"""{_STEPS.replace("WITH", "WITH RECURSIVE", 1)},
+births AS (FROM checked WHERE year IS NOT NULL AND {_IS_A_MOTHER} AND admidate IS NOT NULL AND all_live),
+openings AS (
+    SELECT extract_hes_id, 1 AS delivery_no, min(admidate) AS first_admidate FROM births GROUP BY ALL
+    UNION ALL
+    SELECT extract_hes_id, delivery_no + 1, min(admidate) FROM openings JOIN births USING (extract_hes_id)
+    WHERE admidate - first_admidate >= 161 GROUP BY extract_hes_id, delivery_no),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY extract_hes_id, delivery_no ORDER BY filled DESC, source_row) = 1 AS kept
+    FROM openings JOIN births USING (extract_hes_id) WHERE admidate - first_admidate BETWEEN 0 AND 160)"""
+
+DELIVERIES = f"""{_IN_DELIVERIES}
+SELECT *, (sum(babies) OVER (PARTITION BY extract_hes_id ORDER BY delivery_no) - babies)::BIGINT AS earlier_babies
+FROM (
+    SELECT extract_hes_id, delivery_no, first_admidate, count(*) AS records,
+        min(source_row) FILTER (kept) AS kept_source_row, min(numbaby) FILTER (kept) AS babies
+    FROM placed GROUP BY ALL)
+"""
+
+EPISODE_DELIVERIES = f"""{_IN_DELIVERIES}
+SELECT source_row, delivery_no, CASE WHEN kept THEN 'Y' WHEN NOT kept THEN 'N' END AS is_kept
+FROM maternity_episodes LEFT JOIN placed USING (source_row)
+"""
+
+LIVE_BIRTHS = f"""{_IN_DELIVERIES}
+SELECT extract_hes_id, delivery_no, baby_slot, source_row, admidate, procode,
+    {_named({field: f"[{field}1, {field}2, {field}3][baby_slot]" for field in ("dobbaby", *_BABY_TEXT)})}
+FROM placed JOIN (VALUES (1), (2), (3)) AS slots(baby_slot) ON kept AND baby_slot <= numbaby
+"""

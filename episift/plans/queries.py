@@ -9,23 +9,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from episift import settings
 from episift.codes.fields import BY_ISO_WEEK, BY_WEEK, BY_YEAR, FULL_WIDTH_FIELDS
 from episift.duplicates.families import HEALTH_FAMILY, flag_duplicates
 from episift.functions.dates import is_before
 from episift.functions.sql_text import literal
 from episift.maternity.episodes import EPISODE_KEY
+from episift.maternity.score_reports import failed_values
 from episift.maternity.scoring import Scoring
 from episift.operators.checks import TOTAL, Weights
 from episift.plans import code_analysis, corrections, deduplication, loading, quality_scoring, running_counts
+from episift.plans.birth_register import DELIVERIES, run_birth_register
 from episift.plans.code_analysis import CodeAnalysis
 from episift.plans.concurrency import in_background
 from episift.plans.deliveries import read_with_merge_action
 from episift.plans.key_gate import attempt_report
 from episift.plans.publishing import INPUT_TABLES, publish_results, published_totals
+from episift.plans.release_changes import SUMMARY, release_results
+from episift.plans.sharing import share_code_counts
 from episift.sources import csv_layouts
 from episift.sources.csv_export import exporting, read_export
-from episift.sources.csv_files import CsvFiles, lay_out_lines
-from episift.sources.folders import materialize, output_location, scratch_location
+from episift.sources.csv_files import CsvFiles, lay_out_lines, lay_out_plain_files
+from episift.sources.folders import materialize, output_location, scratch_location, scratch_scope
 from episift.sources.output import Tables
 from episift.sources.tables import read_table
 
@@ -38,6 +43,11 @@ def _submitted_files(spark: SparkSession, data_dir: str, layout: csv_layouts.Lay
     return lay_out_lines(lines, scratch_location(spark))
 
 
+def _earlier_rows(records: DataFrame, episodes: DataFrame, coded: DataFrame, cutoff: datetime) -> list[DataFrame]:
+    in_earlier_years = (rows.where(f"year < {cutoff.year}") for rows in (episodes, coded))
+    return [records.where(is_before("received_at", cutoff)), *in_earlier_years]
+
+
 def dedup_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """De-duplicate ``health_records``: every record with its family and two flags for which to keep."""
     records = read_table(spark, data_dir, "health_records")
@@ -88,7 +98,9 @@ def code_analysis_csv_job(spark: SparkSession, data_dir: str, output_dir: str |
 
 def code_analysis_iso_week_csv_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sixteen code reports from submitted dated files: by true ISO week, counting occurrences, with overall grains."""
-    files, folder = _submitted_files(spark, data_dir, csv_layouts.ADMISSION), output_location(spark, output_dir)
+    layout, folder = csv_layouts.ADMISSION, output_location(spark, output_dir)
+    lines = csv_layouts.lines_of(read_table(spark, data_dir, "extract_lines"), layout)
+    files = lay_out_plain_files(lines, layout, scratch_location(spark))
     analysis = CodeAnalysis(grouping=BY_ISO_WEEK, frequency_mode="occurrence", with_general=True)
     tables = code_analysis.run_code_analysis_on_csv(spark, files, folder, analysis=analysis)
     return code_analysis.stacked_reports(tables, analysis)
@@ -175,6 +187,13 @@ def scoring_csv_job(
     return quality_scoring.score_summary(scores, factors, EPISODE_KEY)
 
 
+def dq_failed_values_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the episodes into bucketed tables, and list each provider's illegal and infeasible values from these."""
+    episodes, folder = read_table(spark, data_dir, "maternity_episodes"), output_location(spark, output_dir)
+    tables = quality_scoring.run_scoring(episodes, folder, buckets=settings.shuffle_partitions(spark))
+    return failed_values(tables.read(quality_scoring.FLAGGED), tables.read(quality_scoring.SCORES))
+
+
 def dq_research_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a research extract of believable, de-duplicated episodes, and account for every row."""
     episodes = read_table(spark, data_dir, "maternity_episodes")
@@ -207,9 +226,34 @@ def publish_results_job(
         publish_results(*rows, folder)
         return materialize(published_totals(spark, folder).selectExpr(f"{number} AS release_no", "*"))
 
-    is_earlier, earlier_years = is_before("received_at", cutoff), f"year < {cutoff.year}"
-    first = release(1, records.where(is_earlier), episodes.where(earlier_years), coded.where(earlier_years))
-    return first.union(release(2, records, episodes, coded))
+    return release(1, *_earlier_rows(records, episodes, coded, cutoff)).union(release(2, records, episodes, coded))
+
+
+def release_changes_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = DELIVERY_CUTOFF
+) -> DataFrame:
+    """Release the results for the earlier rows, switch in one step to all rows as corrected, and count the changes."""
+    folder = output_location(spark, output_dir)
+    records, episodes, coded = (read_table(spark, data_dir, name) for name in INPUT_TABLES)
+    release_results(*_earlier_rows(records, episodes, coded, cutoff), folder)
+    with scratch_scope():
+        corrected = corrections.with_corrections(episodes, read_table(spark, data_dir, "maternity_corrections"))
+        series = release_results(records, materialize(corrected.drop("correction_id")), coded, folder)
+    return spark.read.parquet(*series.paths(SUMMARY))
+
+
+def live_birth_register_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a register of live births, and show each mother's deliveries, which open at least 23 weeks apart."""
+    episodes = read_table(spark, data_dir, "maternity_episodes")
+    return run_birth_register(episodes, output_location(spark, output_dir)).read(DELIVERIES).drop("admidates")
+
+
+def small_count_suppression_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_count: int = 5
+) -> DataFrame:
+    """Write code counts that are safe to share, and show which are hidden for being small or to protect others."""
+    records = read_table(spark, data_dir, "patient_records")
+    return share_code_counts(records, output_location(spark, output_dir), min_count=min_count)
 
 
 def key_gate_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from episift.codes.sql import coded
 from episift.duplicates.sql import flagged_records
-from episift.maternity.sql import integer, scoring_steps
-from episift.sources.schemas import ADMISSION_RECORD, MATERNITY_RECORD, PATIENT_RECORD
+from episift.maternity.sql import episode_tables, integer, scoring_steps
+from episift.sources.schemas import ADMISSION_RECORD, HEALTH_RECORD, MATERNITY_RECORD, PATIENT_RECORD
 
 _IS_EARLIER = "received_at < TIMESTAMPTZ '2023-01-01 00:00:00+00'"
 _FIELD = '("(?:[^"]|"")*"|[^,"]*)'
@@ -145,3 +145,51 @@ SELECT source_row, now.year, was.total_record_score AS previous_score, now.total
 FROM ({scoring_steps(f"({CORRECTED_EPISODES})")} FROM scored) AS now
 LEFT JOIN ({scoring_steps()} FROM scored) AS was USING (source_row)
 """
+
+
+def _release(health_records: str, episodes: str, patient_records: str) -> str:
+    """Every row of a release as its ``table_name``, its ``identity``, and its values as ``texts`` or ``numbers``."""
+    flagged = f"SELECT record_id, {', '.join(HEALTH_RECORD.names)}, is_first, is_most_filled"
+    tables = {"health_records_duplicates_flagged": f"{flagged} FROM {flagged_records(health_records)}"}
+    parts = [
+        f"""SELECT 'final_' || report AS table_name, [frequency::VARCHAR] AS texts,
+            to_json((healthcare_provider, year, code, other_code, num_filled))::VARCHAR AS identity
+        FROM ({_reports(coded(patient_records))})"""
+    ]
+    for name, rows in (tables | episode_tables(episodes)).items():
+        kind, values = ("DOUBLE", "numbers") if "weight" in name else ("VARCHAR", "texts")
+        parts.append(
+            f"""SELECT '{name}' AS table_name, identity, [*COLUMNS(* EXCLUDE (identity))] AS {values}
+            FROM (SELECT #1::VARCHAR AS identity, COLUMNS(*)::{kind} FROM ({rows}))"""
+        )
+    return f"({' UNION ALL BY NAME '.join(parts)})"
+
+
+_OLD_RELEASE = _release(
+    f"health_records WHERE {_IS_EARLIER}", "maternity_episodes WHERE year < 2023", "patient_records WHERE year < 2023"
+)
+_PUBLISHED_TABLES = [
+    "health_records_duplicates_flagged",
+    *episode_tables("maternity_episodes"),
+    *(
+        f"final_{subject}_{grain}"
+        for subject in ("single_code", "coloc_frequency", "sparse_diag", "sparse_oper")
+        for grain in ("provider_year", "provider", "year")
+    ),
+]
+
+RELEASE_CHANGES = f"""
+SELECT table_name, count(*) FILTER (is_new) AS added_rows, count(*) FILTER (is_gone) AS removed_rows,
+    count(*) FILTER (differing > 0) AS changed_rows, count(*) FILTER (differing = 0) AS unchanged_rows,
+    coalesce(sum(differing), 0)::BIGINT AS changed_values
+FROM unnest({_PUBLISHED_TABLES}) AS published(table_name)
+LEFT JOIN (
+    SELECT table_name, was.identity IS NULL AS is_new, now.identity IS NULL AS is_gone,
+        if(is_new OR is_gone, NULL,
+            len([1 FOR pair IN list_zip(was.texts, now.texts) IF pair[1] IS DISTINCT FROM pair[2]])
+            + len([1 FOR pair IN list_zip(was.numbers, now.numbers) IF abs(pair[1] - pair[2]) > 1e-9])) AS differing
+    FROM {_OLD_RELEASE} AS was
+    FULL JOIN {_release("health_records", f"({CORRECTED_EPISODES})", "patient_records")} AS now
+        USING (table_name, identity)) USING (table_name)
+GROUP BY table_name
+"""

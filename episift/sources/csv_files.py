@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from episift.functions.sql_text import literal
+from episift.operators.samples import ROWS_PER_TASK_ID
 from episift.sources.csv_layouts import IS_HEADER, Layout, accepted, assert_no_bad_lines, parse_lines
 from episift.sources.folders import materialize
 from episift.sources.positions import with_file_position
@@ -60,3 +62,15 @@ def lay_out_lines(lines: DataFrame, folder: str) -> CsvFiles:
     stamped = lines.selectExpr("concat_ws(',', line_id, url_encode(file_name), line_no, line_text)")
     stamped.write.text(folder, lineSep="\r\n")
     return CsvFiles(folder, bundled=True)
+
+
+def lay_out_plain_files(lines: DataFrame, layout: Layout, folder: str) -> CsvFiles:
+    """Write archived lines of one layout to a new folder as ordinary, evenly sized CSV files with a header each.
+
+    Any tool can read these, but lines are then known by their place there, not by where they were sent.
+    """
+    header = literal(",".join(layout.schema.names) + "\r\n")
+    opens_file = f"monotonically_increasing_id() % {ROWS_PER_TASK_ID} = 0"
+    text = lines.where(f"NOT {IS_HEADER}").selectExpr(f"if({opens_file}, {header}, '') || line_text")
+    text.write.option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
+    return CsvFiles(folder)

@@ -99,4 +99,9 @@ SQL_OF = {
     code_queries.provider_delivery_timeliness: code_sql.DELIVERY_TIMELINESS,
     duplicate_queries.duplicate_key_comparison: duplicate_sql.KEY_COMPARISON,
     code_queries.code_succession_counts: code_sql.CODE_SUCCESSIONS,
+    job_queries.release_changes_job: job_sql.RELEASE_CHANGES,
+    job_queries.live_birth_register_job: maternity_sql.DELIVERIES,
+    job_queries.small_count_suppression_job: code_sql.SUPPRESSED_COUNTS,
+    job_queries.dq_failed_values_job: maternity_sql.FAILED_VALUES,
+    duplicate_queries.dedup_collated_families: duplicate_sql.FAMILIES_IN_DICTIONARY_ORDER,
 }

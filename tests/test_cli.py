@@ -6,6 +6,7 @@ import pytest
 
 from episift import cli
 from episift.sources.output import OutputFolder
+from episift.sources.releases import ReleaseSeries
 from tests.support import tuples
 
 
@@ -44,6 +45,23 @@ def test_records_without_an_id_are_numbered_in_file_order(spark, tmp_path):
     assert tuples(OutputFolder(spark, f"{tmp_path}/out").read("kept_first"), "record_id", "note") == [(1, 9), (4, 6)]
 
 
+def test_families_can_be_numbered_in_a_collation(spark, tmp_path):
+    spark.sql("VALUES (1, 'Bo'), (2, 'al') AS people(id, name)").write.parquet(f"{tmp_path}/in")
+    rule = ["--key", "name", "--fields", "name", "--row-id", "id", "--collation", "en"]
+    cli.main(["dedup", f"{tmp_path}/in", f"{tmp_path}/out", *rule])
+    ranked = OutputFolder(spark, f"{tmp_path}/out").read("ranked_health_records")
+    assert tuples(ranked, "record_family_id", "name") == [(1, "al"), (2, "Bo")]
+
+
+def test_the_files_of_old_releases_are_listed_with_their_sizes(spark, tmp_path, capsys):
+    for size in (1, 2):
+        with ReleaseSeries(spark, tmp_path).release() as release:
+            release.add("visits", spark.range(size))
+    cli.main(["unused", str(tmp_path), "--keep", "1"])
+    expected = [f"{file.stat().st_size}\t{file}" for file in sorted(tmp_path.glob("release-000001-*/visits/[p_]*"))]
+    assert capsys.readouterr().out.splitlines() == expected
+
+
 def test_refused_input_ends_with_a_plain_message(tmp_path):
     (tmp_path / "sent.csv").write_text("header\ntoo,short\n")
     with pytest.raises(SystemExit, match="sent.csv, line 2: field_count"):
