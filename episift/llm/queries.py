@@ -74,10 +74,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: those that fixed patterns find, and tokens in a format learned from these."""
+    """The secrets in each document: those that fixed patterns find, and tokens in a format learned from these.
+
+    ``span_formats`` and ``span_bits`` list each span's likeliest format and its lead, in the order of ``spans``.
+    """
     docs = _documents(spark, data_dir)
     found = find_secrets(docs, learn_formats(label_tokens(docs)))
-    return found.select("doc_id", *_span_summary([pattern.kind for pattern in PATTERNS]))
+    return found.select(
+        "doc_id",
+        *_span_summary([pattern.kind for pattern in PATTERNS]),
+        F.expr("array_join(spans.format, ',', '') AS span_formats"),
+        F.expr("array_join(transform(spans.bits, bits -> string(round(bits, 1))), ',', '') AS span_bits"),
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Finding credentials in texts, by fixed patterns and by formats that are learned from examples.
 
-Each label's examples become one probabilistic automaton (:mod:`.automata`). Every long token of the
-corpus is then scored by how much likelier its best format makes it than ordinary text or chance
-would. This finds a key of a known format where nothing around it says that it is one.
+Each label's examples become one probabilistic automaton (:mod:`.automata`). They also say which marks
+such a token holds and how short it can be. Every token of the corpus that has the shape of some format is
+then scored by how much likelier its best format makes it than ordinary text or chance would. This finds
+a key of a known format where nothing around it says that it is one.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -19,6 +21,7 @@ from episift.llm.automata import ALPHABET, Automaton, chance_log_likelihood, inf
 from episift.llm.batches import chunked, use_small_batches, values_of
 from episift.llm.expressions import text_or_empty
 from episift.llm.frames import bounded_sample, uniform
+from episift.llm.pii import Recognizer
 
 ORDINARY = "ordinary"
 LEARNED = "learned"
@@ -33,12 +36,44 @@ class Pattern(NamedTuple):
     group: int = 0
     shortest: int = 1
 
+    def as_recognizer(self) -> Recognizer:
+        """The pattern as a kind ``secret`` for :mod:`.pii`, which finds and masks without leaving the JVM."""
+
+        def is_long_enough(match: Column) -> Column:
+            return F.length(F.regexp_extract(match, self.expression, self.group)) >= self.shortest
+
+        return Recognizer("secret", self.expression, is_long_enough, 0.9, "key|secret|token|password", trigger=r"\S")
+
+
+class Shape(NamedTuple):
+    """The ``marks`` that tokens hold beside letters and digits, those never at either end, and their least length."""
+
+    marks: str
+    never_first: str
+    never_last: str
+    shortest: int
+
+    @classmethod
+    def of(cls, examples: Collection[str]) -> "Shape":
+        """The narrowest shape that all the examples have."""
+        marks = {letter for example in examples for letter in example if not letter.isalnum()}
+        inner = (marks - {example[end] for example in examples} for end in (0, -1))
+        return cls(*("".join(sorted(each)) for each in (marks, *inner)), min(map(len, examples)))
+
+    def tokens_in(self, text: str) -> Iterator[tuple[int, str]]:
+        """Where each longest token of this shape starts in a text, and the token."""
+        for match in re.finditer(f"[A-Za-z0-9{re.escape(self.marks)}]{{{self.shortest},}}", text):
+            rest = match[0].lstrip(self.never_first)
+            if len(token := rest.rstrip(self.never_last)) >= self.shortest:
+                yield match.end() - len(rest), token
+
 
 class Formats(NamedTuple):
-    """An automaton for each label of credentials, and one for ordinary tokens."""
+    """An automaton for each label of credentials, one for ordinary tokens, and the shapes that credentials have."""
 
     credentials: dict[str, Automaton]
     ordinary: Automaton
+    shapes: tuple[Shape, ...]
 
     def judge(self, token: str) -> tuple[str | None, float | None]:
         """The likeliest format of a token, and its lead in bits over ordinary text and over chance."""
@@ -53,18 +88,27 @@ PATTERNS = (
     Pattern("access", r"AKIA[A-Z0-9]{16,}"),
     Pattern("hex", r"[0-9a-f]{24,}"),
 )
-_CANDIDATE = Pattern(ORDINARY, r"[A-Za-z0-9+/_-]{20,}")
+_LONG_TOKEN, _WHOLE_WORD, _WORDS_FROM_CHARACTERS = r"[A-Za-z0-9+/_-]{20,}", r"(?<=\s)[A-Za-z0-9+/_.=-]+(?=\s)", 24
+_REMEMBERED_SCORES = 2**16
 _SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "format": pa.string(), "bits": pa.float64()}
 _SPANS = pa.list_(pa.struct(_SPAN))
 
 
 def label_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Examples from a corpus, as ``label`` and ``token``: what each fixed pattern finds, and other long tokens."""
+    """Examples from a corpus, as ``label`` and ``token``: what each fixed pattern finds, and ``ordinary`` tokens.
+
+    Ordinary are all other long tokens and, as short ones abound, the few words in the middle of each text.
+    Null and empty texts give no examples, and texts of any length are searched whole. Repeated rows
+    repeat their examples. Other columns are ignored, and an empty table gives an empty result.
+    """
     whole, found = text_or_empty(text), []
-    for pattern in (*PATTERNS, _CANDIDATE):
+    for pattern in PATTERNS:
         tokens = F.regexp_extract_all(whole, F.lit(pattern.expression), pattern.group)
         found += [F.lit(pattern.kind), F.lit(pattern.shortest), tokens]
-    by_kind = docs.select(F.stack(F.lit(len(PATTERNS) + 1), *found).alias("label", "shortest", "tokens"))
+    middle = F.substring(whole, (F.length(whole) / 2).cast("int"), _WORDS_FROM_CHARACTERS)
+    for part, expression in ((whole, _LONG_TOKEN), (middle, _WHOLE_WORD)):
+        found += [F.lit(ORDINARY), F.lit(1), F.regexp_extract_all(part, F.lit(expression), 0)]
+    by_kind = docs.select(F.stack(F.lit(len(found) // 3), *found).alias("label", "shortest", "tokens"))
     tokens = by_kind.withColumn("token", F.explode("tokens")).where("length(token) >= shortest")
     is_credential = F.col("token").rlike("|".join(f"(?:{pattern.expression})" for pattern in PATTERNS))
     return tokens.where((F.col("label") != ORDINARY) | ~is_credential).select("label", "token")
@@ -86,40 +130,47 @@ def learn_formats(examples: DataFrame, examples_per_label: int = 1000, longest_e
     if len(tokens) > MAX_LABELS:
         raise ValueError(f"Formats can be learned for at most {MAX_LABELS} labels")
     ordinary = set(tokens.pop(ORDINARY, ())).difference(*tokens.values())
-    return Formats({label: infer_format(each) for label, each in tokens.items()}, letter_chain(ordinary))
+    # Of shapes that differ only in length, the shortest finds the tokens of all.
+    shapes = {shape[:-1]: shape for shape in sorted(map(Shape.of, tokens.values()), reverse=True)}
+    automata = {label: infer_format(each) for label, each in tokens.items()}
+    return Formats(automata, letter_chain(ordinary), tuple(shapes.values()))
 
 
 def find_secrets(docs: DataFrame, formats: Formats, text: str = "text", min_bits: float = 10.0) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of each secret, with its best ``format`` and lead in ``bits``.
 
-    Every match of a fixed pattern is a span, whatever it scores. A token of twenty or more
-    characters that no such span covers is added, as kind ``learned``, if it leads by ``min_bits``.
+    Every match of a fixed pattern is a span, whatever it scores. A token in the shape of any format
+    is added, as kind ``learned``, if it leads by ``min_bits`` and no such span or better token covers it.
     Spans are in code points, without the end, and ordered by start and then as the kinds are listed.
 
     Null and empty texts have no spans, and texts of any length are searched whole. Each row,
     repeated or not, is searched by itself. Other columns are kept, except one named ``spans``, and
-    an empty table stays empty.
+    an empty table stays empty. Applies :func:`.batches.use_small_batches`.
     """
     use_small_batches(docs.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        judge = lru_cache(_REMEMBERED_SCORES)(formats.judge)
         for texts in chunked(values_of(columns)):
-            yield pa.array([_spans(each, formats, min_bits) for each in texts], _SPANS)
+            yield pa.array([_spans(each, formats.shapes, judge, min_bits) for each in texts], _SPANS)
 
     return docs.withColumn("spans", scan(F.make_valid_utf8(text_or_empty(text))))
 
 
-def _spans(text: str, formats: Formats, min_bits: float) -> list[tuple]:
+def _spans(text: str, shapes: Iterable[Shape], judge: Callable[[str], tuple], min_bits: float) -> list[tuple]:
     spans, covered = [], bytearray(len(text))
+
+    def add(kind: str, start: int, end: int, credential: str) -> None:
+        spans.append((kind, start, end, *judge(credential)))
+        covered[start:end] = b"\1" * (end - start)
+
     for kind, expression, group, shortest in PATTERNS:
         for match in re.finditer(expression, text, re.ASCII):
             if len(match[group]) >= shortest:
-                spans.append((kind, *match.span(), *formats.judge(match[group])))
-                covered[match.start() : match.end()] = b"\1" * len(match[0])
-    for match in re.finditer(_CANDIDATE.expression, text):
-        if not all(covered[match.start() : match.end()]):
-            label, bits = formats.judge(match[0])
-            if label is not None and bits >= min_bits:
-                spans.append((LEARNED, *match.span(), label, bits))
+                add(kind, *match.span(), match[group])
+    likely = [found for shape in shapes for found in shape.tokens_in(text) if judge(found[1])[1] >= min_bits]
+    for start, token in sorted(likely, key=lambda found: -judge(found[1])[1]):
+        if not all(covered[start : start + len(token)]):
+            add(LEARNED, start, start + len(token), token)
     return sorted(spans, key=lambda found: found[1])

@@ -50,6 +50,25 @@ def test_held_out_credentials_are_found_by_their_format_alone(spark):
         assert found.count((label, [] if label == "ordinary" else [label])) >= 0.97 * len(each), label
 
 
+def test_short_and_dotted_credentials_are_found_without_the_marks_around_them(spark):
+    halves = zip(tokens(6, 500, "VX.", LETTERS_AND_DIGITS, 16), tokens(7, 500, ".", LETTERS_AND_DIGITS, 16))
+    known = {
+        "nineteen": tokens(1, 500, "pk_", LETTERS_AND_DIGITS, 16),
+        "tiny": tokens(2, 500, "Q7Z-", string.digits, 5),
+        "padded": [token + "==" for token in tokens(3, 500, "+ab/", LETTERS_AND_DIGITS, 10)],
+        "dotted": list(map("".join, halves)),
+        "ordinary": [mark.join(invented_words(seed, 1 + seed % 4)) for seed, mark in enumerate("_.-/" * 125)],
+    }
+    examples = [(label, token) for label, each in known.items() for token in each[:400]]
+    formats = learn_formats(frame(spark, "label string, token string", examples))
+    texts = [(label, token, f"see ...{token}. Then") for label, each in known.items() for token in each[400:]]
+    found = find_secrets(frame(spark, "label string, token string, text string", texts), formats)
+    is_exact = "exists(spans, at -> at.format = label AND substr(text, at.start + 1, at.end - at.start) = token)"
+    outcomes = tuples(found, "label", "size(spans)", is_exact)
+    for label in known:
+        assert outcomes.count((label, 0, False) if label == "ordinary" else (label, 1, True)) >= 97, label
+
+
 def test_the_report_keeps_every_plain_match_and_adds_learned_ones(spark, tmp_path):
     parts = [*"=:\"'  \n.é😀", "token", "PassWord", "api_key", "ſecret"]
     parts += ["AKIA", "AKIA0123456789", "ABCDEFGH", "abcdef0123"]
@@ -68,7 +87,7 @@ def test_the_report_keeps_every_plain_match_and_adds_learned_ones(spark, tmp_pat
         listed = ["{}:{}:{}".format(*found) for found in in_order]
         assert row[1:5] == (*map(len, by_kind), digest(",".join(listed))), text
         assert [found for found in row[5].split(",") if found.startswith(tuple(PLAIN))] == listed
-    assert report[-1][5] == "learned:2:38"
+    assert report[-1][5:7] == ("learned:2:38", "assign") and float(report[-1][7]) > 10
 
 
 def test_odd_rows_and_a_corpus_without_examples(spark):
