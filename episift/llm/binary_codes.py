@@ -6,7 +6,7 @@ with another unit vector, divided by the alignment, estimates their cosine witho
 alignment also gives the standard error of that estimate.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +15,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from episift.llm.cells import nearest
+
 _CODE_FIELDS = "code binary, radius double, alignment double"
 # Estimates are computed in single precision; bounds are widened by more than its rounding.
 ROUNDING_SLACK = 1e-4
 
 
 class BinaryCoder:
-    """Encodes unit vectors of any dimension and estimates cosines from the codes. ``seed`` fixes the rotation."""
+    """Encodes unit vectors of any dimension and estimates cosines from the codes. ``seed`` fixes the rotation.
+
+    Vectors are padded with zeros to ``min_bits`` dimensions before they are rotated. Errors fall with its square root.
+    """
 
-    def __init__(self, seed: int = 0):
+    def __init__(self, seed: int = 0, min_bits: int = 64):
         self.seed = seed
+        self.min_bits = min_bits
         self._rotations: dict[int, np.ndarray] = {}
 
+    def bits(self, dimension: int) -> int:
+        """The length of a vector's code: whole 64-bit words, which also keeps the bounds valid in few dimensions."""
+        return -(-max(dimension, self.min_bits) // 64) * 64
+
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The packed sign bits and the alignment of each row."""
         rotated = self._rotated(units)
@@ -35,7 +45,7 @@ class BinaryCoder:
 
     def probes(self, units: np.ndarray) -> np.ndarray:
         """Unit vectors prepared so that ``probes @ estimators.T`` holds the estimated cosines."""
-        return self._rotated(units).astype(np.float32)
+        return self._rotated(units.astype(np.float32))
 
     @staticmethod
     def estimators(coded: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -43,20 +53,28 @@ class BinaryCoder:
 
         At a cosine c the error is smaller by the factor sqrt(1 - c²).
         """
-        packed = np.frombuffer(b"".join(coded["code"].to_pylist()), np.uint8).reshape(len(coded), -1)
-        signs = np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1
+        signs = signs_of(coded)
         alignment, bits = coded["alignment"].to_numpy(), signs.shape[1]
         signs /= (alignment * np.sqrt(bits))[:, None]
         return signs, np.sqrt((1 - alignment**2) / (bits - 1)) / alignment
 
     def _rotated(self, units: np.ndarray) -> np.ndarray:
-        """Vectors are padded to whole 64-bit words, which also keeps the bounds valid in few dimensions."""
         dimension = units.shape[1]
         if dimension not in self._rotations:
-            gaussian = np.random.default_rng(self.seed).standard_normal((-(-dimension // 64) * 64, dimension))
+            gaussian = np.random.default_rng(self.seed).standard_normal((self.bits(dimension), dimension))
             basis, triangle = np.linalg.qr(gaussian)
             self._rotations[dimension] = (basis * np.sign(np.diag(triangle))).T
-        return units @ self._rotations[dimension]
+        return units @ self._rotations[dimension].astype(units.dtype)
+
+
+def code_words(coded: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The ``code`` of each row as 64-bit words."""
+    return np.frombuffer(b"".join(coded["code"].to_pylist()), np.uint64).reshape(len(coded), -1)
+
+
+def signs_of(coded: pa.Table) -> np.ndarray:
+    """The ``code`` of each row as ones and minus ones."""
+    return (np.unpackbits(code_words(coded).view(np.uint8), axis=1).view(np.int8) * 2 - 1).astype(np.float32)
 
 
 def as_vector(rows: DataFrame, column: str) -> Column:
@@ -84,17 +102,29 @@ def polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (peak * length)[:, 0], scaled / np.where(length > 0, length, 1)
 
 
+def by_dimension(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each batch, apart for each ``dimension`` in it."""
+    for batch in batches:
+        for dimension in batch["dimension"].unique().to_pylist():
+            yield dimension, batch.filter(pc.equal(batch["dimension"], dimension))
+
+
 def with_codes(rows: DataFrame, coder: BinaryCoder, centres: Mapping[int, np.ndarray] | None = None) -> DataFrame:
-    """Add ``code``, ``radius`` and ``alignment`` of each ``vector``, seen from the centre for its ``dimension``."""
-    centres = dict(centres or {})
+    """Add ``code``, ``radius`` and ``alignment`` of each ``vector``.
+
+    Given ``centres`` for each ``dimension``, a vector is seen from the nearest, whose number is added as ``cell``.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for dimension in batch["dimension"].unique().to_pylist():
-                alike = batch.filter(pc.equal(batch["dimension"], dimension))
-                radius, units = polar(matrix_of(alike["vector"], np.float64) - centres.get(dimension, 0))
-                codes, alignment = coder.encode(units)
-                added = {"code": pa.array(map(bytes, codes), pa.binary()), "radius": radius, "alignment": alignment}
-                yield pa.record_batch(dict(zip(alike.schema.names, alike.columns)) | added)
-
-    return rows.mapInArrow(encode, StructType([*rows.schema.toNullable(), *StructType.fromDDL(_CODE_FIELDS)]))
+        for dimension, alike in by_dimension(batches):
+            vectors, columns = matrix_of(alike["vector"], np.float64), dict(zip(alike.schema.names, alike.columns))
+            if centres is not None:
+                columns["cell"] = nearest(vectors, centres[dimension])[:, 0]
+                vectors = vectors - centres[dimension][columns["cell"]]
+            radius, units = polar(vectors)
+            codes, alignment = coder.encode(units)
+            added = {"code": pa.array(map(bytes, codes), pa.binary()), "radius": radius, "alignment": alignment}
+            yield pa.record_batch(columns | added)
+
+    fields = _CODE_FIELDS if centres is None else f"cell long, {_CODE_FIELDS}"
+    return rows.mapInArrow(encode, StructType([*rows.schema.toNullable(), *StructType.fromDDL(fields)]))

@@ -1,64 +1,91 @@
 """Near-duplicate vectors by cosine, screened through one-bit codes and confirmed exactly.
 
-1. Identical vectors become one node that remembers how many copies it stands for.
-2. Random hyperplanes cut each label's nodes into cells, several times over, such that a pair at
-   the threshold shares a cell with the same near-certainty whatever the size of the label.
-3. A cell is worked on in tiles of bounded size. Codes give an unbiased estimate of each cosine,
-   and only pairs whose upper confidence bound reaches the threshold are computed exactly.
+1. Identical vectors become one *node*, with its code, its correction factor and its number of copies.
+2. Nodes meet in tiles of bounded size, without their vectors. A tile keeps the nodes of those pairs
+   that pass the screen of :mod:`.code_screen`. A small label is tiled whole, and a large one cell by
+   cell, a few cuts at a time. The same pairs pass either way, so size changes the work and not the result.
+3. Only the kept nodes fetch their vectors. Corrected codes give an unbiased estimate of each cosine,
+   and pairs whose upper confidence bound reaches the threshold are computed exactly.
 4. A tile returns one row per linked node, never its pairs: a count of links, and one edge that
    keeps the node connected to everything it reached.
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from episift.llm.binary_codes import ROUNDING_SLACK, BinaryCoder, as_vector, is_usable, matrix_of, polar, with_codes
+from episift.llm.binary_codes import (
+    ROUNDING_SLACK,
+    BinaryCoder,
+    as_vector,
+    by_dimension,
+    code_words,
+    is_usable,
+    matrix_of,
+    polar,
+    signs_of,
+    with_codes,
+)
+from episift.llm.code_screen import CodeScreen
 from episift.llm.frames import fingerprint
 from episift.operators.graph import connected_components
 from episift.operators.groups import with_group_stats
 from episift.operators.joins import Lookup, salted_join
-from episift.sources.folders import materialize
+from episift.operators.skew import store_watching
+from episift.sources.folders import materialize, release
 
-_MOST_PLANES = 31
+_PEERS = ["label", "dimension"]
+_BUCKET = [*_PEERS, "cut", "bucket"]
+_TILE = [*_BUCKET, "low", "high"]
+# Moving a node costs about as much as comparing it with this many, so smaller cells share a bucket.
+_BUCKET_ROWS = 1024
+_CUTS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
 class CosineSearch:
     """When two vectors link, and how sure the search is to find them.
 
-    A pair at exactly the ``threshold`` shares no cell with probability ``miss_rate``, and is screened
-    out if its estimate falls ``standard_errors`` short. Closer pairs are safer on both counts.
-    A tile compares at most about ``tile_rows`` nodes with as many others.
+    A pair at exactly the ``threshold`` is missed with a probability of ``miss_rate`` at most, in a label of
+    any size, and closer pairs are safer. A rate of 0 is exact: only bounds that cannot fail are used,
+    at the price of comparing all pairs of a label. Codes have at least ``code_bits`` bits. A cut keeps a
+    pair at the threshold in one cell with about ``cut_chance``; the lower that is, the smaller are the cells and
+    the more cuts are needed. A tile has two blocks of nodes, each with about ``block_values`` components at most.
     """
 
     threshold: float = 0.93
-    miss_rate: float = 1e-4
-    standard_errors: float = 5.0
-    tile_rows: int = 2048
+    miss_rate: float = 1e-8
+    code_bits: int = 256
+    cut_chance: float = 0.1
+    block_values: int = 2**21
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold < 1:
-            raise ValueError(f"The threshold must lie between 0 and 1, not at {self.threshold}")
+        if not (0 < self.threshold < 1 and 0 < self.cut_chance < 1 and 0 <= self.miss_rate < 1):
+            raise ValueError("Threshold and cut chance must lie between 0 and 1, and the miss rate from 0 to below 1")
 
-    def cuts_for(self, nodes: int) -> tuple[int, int]:
-        """The number of cuts and of hyperplanes in each that meet the miss rate with the least work.
+    @property
+    def coder(self) -> BinaryCoder:
+        """What makes the codes."""
+        return BinaryCoder(self.seed, self.code_bits)
 
-        In each cut a node is compared with its cell, and moved at about the cost of comparing it with a tile.
-        """
-        same_side = 1 - math.acos(self.threshold) / math.pi
-        choices = [(1, 0)] + [
-            (math.ceil(math.log(self.miss_rate) / math.log1p(-(same_side**planes))), planes)
-            for planes in range(1, _MOST_PLANES + 1)
-        ]
-        return min(choices, key=lambda choice: choice[0] * (nodes / 2 ** choice[1] + 2 * self.tile_rows))
+    def screen(self, dimension: int) -> CodeScreen:
+        """The screen for vectors of a dimension. It may use two thirds of the miss rate."""
+        bits = self.coder.bits(dimension)
+        return CodeScreen(bits, self.threshold, self.miss_rate * 2 / 3, self.cut_chance, self.seed)
+
+    def standard_errors(self, dimension: int) -> float:
+        """The width of the confidence bound that uses the last third. No estimate can err by more than the widest."""
+        widest = math.sqrt(self.coder.bits(dimension) - 1)
+        return min(widest, -NormalDist().inv_cdf(self.miss_rate / 3)) if self.miss_rate else widest
 
 
 def find_embedding_duplicates(
@@ -84,76 +111,117 @@ def find_embedding_duplicates(
         as_vector(rows, vector).alias("vector"),
     )
     can_link = F.col("label").isNotNull() & is_usable(F.col("vector"))
-    own = own.withColumn("node", F.when(can_link, fingerprint("label", "vector")))
-    nodes = own.where(can_link).groupBy("node", "label", "vector").agg(F.count("*").alias("copies"))
-    coder = BinaryCoder(search.seed)
-    nodes = materialize(with_codes(nodes.withColumn("dimension", F.size("vector")), coder))
-    links = materialize(_links_by_tile(_in_cells(nodes, search), coder, search))
-
-    link_counts = links.select("node", "links").union(nodes.selectExpr("node", "copies - 1"))
+    usable = own.where(can_link).withColumns({"node": fingerprint("label", "vector"), "dimension": F.size("vector")})
+    members = store_watching(with_codes(usable, search.coder).drop("vector", "radius"), ["node"])
+    coded = members.groupBy("node", *_PEERS).agg(F.expr("count(*) AS copies"), F.expr("min((code, alignment)) AS one"))
+    nodes = materialize(coded.select("node", *_PEERS, "copies", "one.*"))
+    tiler = _Tiler(search)
+    turns = [tiler.links(placed, usable.select("node", "vector"), members) for placed in tiler.turns(nodes)]
+    links = reduce(DataFrame.union, turns)
+
+    link_counts = links.select("node", "links").union(nodes.where("copies > 1").selectExpr("node", "copies - 1"))
     per_node = link_counts.groupBy("node").agg(F.sum("links").alias("n_links"))
     per_node = per_node.join(connected_components(links.select("node", "reaches")), "node", "left")
-    members = materialize(own.select("vec_id", "node"))
-    grouped = salted_join(members.where("node IS NOT NULL"), per_node, ["node"])
-    grouped = materialize(grouped.selectExpr("vec_id", "n_links", "coalesce(component, node) AS component"))
+    grouped = salted_join(members.select("vec_id", "node"), per_node, ["node"], "left", like=members)
+    grouped = grouped.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, node) AS component")
+    grouped = store_watching(grouped, ["component"])
+    release(members, nodes, *turns)
     linkable = with_group_stats(grouped, ["component"], {"component_id": F.min("vec_id")}).drop("component")
-    alone = members.where("node IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    alone = own.where(~can_link).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linkable.unionByName(alone).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
-def _in_cells(nodes: DataFrame, search: CosineSearch) -> DataFrame:
-    """One row for each node and ``cut``, with its ``cell`` there and its ``cells`` in all cuts."""
-    peers = ["label", "dimension"]
-    sized = Lookup.stored(nodes.groupBy(*peers).agg(F.count("*").alias("peers"))).join(nodes, peers, salt_by=["node"])
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, size_of_row = np.unique(batch["peers"], return_inverse=True)
-            shapes = np.array([search.cuts_for(size) for size in sizes])[size_of_row]
-            shapes = np.column_stack([shapes, batch["dimension"]])
-            for shape in np.unique(shapes, axis=0):
-                alike = batch.filter((shapes == shape).all(axis=1))
-                units = polar(matrix_of(alike["vector"], np.float64))[1]
-                cuts = np.random.default_rng([search.seed, 1]).standard_normal(shape)
-                cells = np.column_stack([(units @ planes.T > 0) @ (1 << np.arange(len(planes))) for planes in cuts])
-                yield alike.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
-
-    located = sized.mapInArrow(locate, StructType([*sized.schema, *StructType.fromDDL("cells array<int>")]))
-    return materialize(located).select("*", F.posexplode("cells").alias("cut", "cell"))
-
-
-def _links_by_tile(located: DataFrame, coder: BinaryCoder, search: CosineSearch) -> DataFrame:
-    """Split each cell into blocks, and compare every two blocks in a task of their own."""
-    cell = ["label", "dimension", "cut", "cell"]
-    blocks = located.groupBy(*cell).agg(F.ceil(F.count("*") / search.tile_rows).alias("blocks"))
-    split = Lookup.stored(blocks.where("blocks > 1")).join(located, cell, salt_by=["node"]).fillna({"blocks": 1})
-    tiled = split.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-    tiled = tiled.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-    tiled = tiled.drop("peers", "radius", "blocks", "other")
-    return tiled.groupBy(*cell, "low", "high").applyInArrow(
-        lambda tile: _link_tile(tile, coder, search), "node binary, links long, reaches binary"
-    )
-
-
-def _link_tile(tile: pa.Table, coder: BinaryCoder, search: CosineSearch) -> pa.Table:
-    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-    block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
-    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    earlier_cells = matrix_of(tile["cells"])[:, : tile["cut"][0].as_py()]
-    units = polar(matrix_of(tile["vector"], np.float64))[1]
-    estimators, errors = coder.estimators(tile)
-    margins = search.standard_errors * math.sqrt(1 - search.threshold**2) * errors + ROUNDING_SLACK
-    may_link = coder.probes(units[left]) @ estimators[right].T >= (search.threshold - margins[right]).astype(np.float32)
-    may_link &= left[:, None] < right
-
-    links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for place in np.flatnonzero(may_link.any(axis=1)):
-        node, partners = left[place], right[may_link[place]]
-        # A pair counts in the first cut that has both in one cell.
-        partners = partners[(earlier_cells[partners] != earlier_cells[node]).all(axis=1)]
-        partners = partners[units[partners] @ units[node] >= search.threshold]
-        links[node] += copies[partners].sum()
-        links[partners] += copies[node]
-        if (root[partners] != root[node]).any():
-            root[np.isin(root, root[partners])] = root[node]
-    return pa.table({"node": tile["node"], "links": links, "reaches": tile["node"].take(root)}).filter(links > 0)
+class _Tiler:
+    """Brings nodes together in tiles and works on these. It travels with the tasks."""
+
+    def __init__(self, search: CosineSearch):
+        self._search, self._coder = search, search.coder
+        self._screens: dict[int, CodeScreen] = {}
+        self._block_rows = f"greatest(1, {search.block_values} DIV greatest(32, dimension))"
+
+    def turns(self, nodes: DataFrame) -> Iterator[DataFrame]:
+        """Nodes with a ``cut`` and their ``bucket`` in it: first the labels that are cheaper whole, then the rest."""
+        buckets = F.expr(f"ceil(count(*) / least({_BUCKET_ROWS}, {self._block_rows})) AS buckets")
+        most_cuts = len(self._screen(1).cuts) if self._search.miss_rate else math.inf
+        large = Lookup.stored(nodes.groupBy(*_PEERS).agg(buckets).where(F.col("buckets") > 2 * most_cuts))
+        yield large.join(nodes, _PEERS, "left_anti", salt_by=["node"]).selectExpr("*", "int(NULL) cut", "0L bucket")
+        if narrowest := large.table.agg(F.min("dimension")).first()[0]:
+            sized = large.join(nodes, _PEERS, "inner", salt_by=["node"])
+            for cuts in itertools.batched(range(len(self._screen(narrowest).cuts)), _CUTS_AT_ONCE):
+                yield self._in_buckets(sized, cuts)
+
+    def links(self, placed: DataFrame, vectors: DataFrame, members: DataFrame) -> DataFrame:
+        """Split each bucket into blocks, and find the links of every two blocks in a task of their own."""
+        blocks = placed.groupBy(*_BUCKET).agg(F.expr(f"ceil(count(*) / {self._block_rows}) AS blocks"))
+        split = Lookup.stored(blocks.where("blocks > 1")).join(placed, _BUCKET, salt_by=["node"]).fillna({"blocks": 1})
+        tiled = split.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) other")
+        tiled = tiled.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        tiled = tiled.drop("buckets", "blocks", "other")
+        if self._search.miss_rate:
+            tiled = tiled.groupBy(*_TILE).applyInArrow(lambda tile: self._screened(tile), tiled.schema.toNullable())
+        suspects = Lookup.stored(tiled)
+        filled = suspects.join(vectors, ["node"], "inner", like=members, salt_by=["node"])
+        filled = filled.where("copies = 1").union(filled.where("copies > 1").distinct()).groupBy(*_TILE)
+        linked = filled.applyInArrow(lambda tile: self._linked(tile), "node binary, links long, reaches binary")
+        linked = materialize(linked)
+        release(suspects.table)
+        return linked
+
+    def _screen(self, dimension: int) -> CodeScreen:
+        if dimension not in self._screens:
+            self._screens[dimension] = self._search.screen(dimension)
+        return self._screens[dimension]
+
+    def _in_buckets(self, nodes: DataFrame, cuts: tuple[int, ...]) -> DataFrame:
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for dimension, alike in by_dimension(batches):
+                screen, codes, buckets = self._screen(dimension), code_words(alike), alike["buckets"].to_numpy()
+                for cut in (cut for cut in cuts if cut < len(screen.cuts)):
+                    in_cut = alike.append_column("cut", pa.array(np.full(len(alike), cut, np.int32)))
+                    yield in_cut.append_column("bucket", pa.array(screen.cells(codes, cut).view(np.int64) % buckets))
+
+        return nodes.mapInArrow(place, nodes.schema.toNullable().add("cut", "integer").add("bucket", "long"))
+
+    def _screened(self, tile: pa.Table) -> pa.Table:
+        """The nodes of the pairs that pass the screen. A product of signs counts agreeing less differing bits."""
+        signs, is_suspect = signs_of(tile), np.zeros(len(tile), bool)
+        least = signs.shape[1] - 2 * self._screen(tile["dimension"][0].as_py()).most_differences
+        for pairs in self._passing(tile, lambda left, right: signs[left] @ signs[right].T >= least):
+            is_suspect[pairs] = True
+        return tile.filter(is_suspect)
+
+    def _linked(self, tile: pa.Table) -> pa.Table:
+        threshold, copies = self._search.threshold, tile["copies"].to_numpy()
+        units = polar(matrix_of(tile["vector"], np.float64))[1]
+        probes, (estimators, errors) = self._coder.probes(units), self._coder.estimators(tile)
+        margins = self._search.standard_errors(units.shape[1]) * math.sqrt(1 - threshold**2) * errors + ROUNDING_SLACK
+        least = (threshold - margins).astype(np.float32)
+
+        def may_link(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            """Each side is estimated from the other, so that it does not matter which is which."""
+            estimates = probes[left] @ estimators[right].T + estimators[left] @ probes[right].T
+            return estimates >= least[left, None] + least[right]
+
+        links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for pairs in self._passing(tile, may_link):
+            (left, row), (right, column) = (np.unique(ends, return_inverse=True) for ends in pairs)
+            pairs = pairs[:, (units[left] @ units[right].T)[row, column] >= threshold]
+            np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])
+            while (root[pairs[0]] != root[pairs[1]]).any():
+                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+        return pa.table({"node": tile["node"], "links": links, "reaches": tile["node"].take(root)}).filter(links > 0)
+
+    def _passing(self, tile: pa.Table, are_close: Callable[..., np.ndarray]) -> Iterator[np.ndarray]:
+        """A piece at a time, the pairs between a tile's blocks that ``are_close`` and count in its cut."""
+        dimension, cut, low, high = (tile[name][0].as_py() for name in ("dimension", "cut", "low", "high"))
+        codes, block = code_words(tile), tile["block"].to_numpy()
+        sides = [np.flatnonzero(block == side) for side in (low, high)]
+        lefts, rights = (np.split(side, range(_BUCKET_ROWS, len(side), _BUCKET_ROWS)) for side in sides)
+        pieces = itertools.combinations_with_replacement(lefts, 2) if low == high else itertools.product(lefts, rights)
+        for left, right in pieces:
+            rows, columns = np.divmod(np.flatnonzero(are_close(left, right)), max(1, len(right)))
+            pairs = np.stack([left[rows], right[columns]])[:, (left is not right) | (rows < columns)]
+            if pairs.size:
+                yield pairs[:, self._screen(dimension).passing(codes[pairs[0]] ^ codes[pairs[1]], cut)]

@@ -1,53 +1,99 @@
 """Approximate nearest neighbours by Euclidean distance, from one-bit codes and their error bounds.
 
-The index and the queries are cut into blocks by hash, and each task compares one block of either.
-It estimates every distance from the codes, and computes exactly only those whose lower confidence
-bound could still beat the k-th best exact distance. Only k rows per query leave a task.
+The index sorts the vectors into cells (:mod:`.cells`) and encodes each as seen from its cell's centre. A
+query goes to its nearest cells, where a task meets a block of queries with a block of codes. No indexed
+vector is there: the task names candidates, and only these are joined with their vectors and reranked.
+
+That happens twice. The best estimates in a query's own cell give it a *reach*, the exact distance within
+which it has k neighbours. Then all its cells name the vectors whose lower confidence bound is within reach.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from episift.llm.binary_codes import ROUNDING_SLACK, BinaryCoder, as_vector, is_usable, matrix_of, polar, with_codes
+from pyspark.sql.types import StructType
+
+from episift.llm.batches import unrolled
+from episift.llm.binary_codes import (
+    ROUNDING_SLACK,
+    BinaryCoder,
+    as_vector,
+    by_dimension,
+    is_usable,
+    matrix_of,
+    polar,
+    with_codes,
+)
+from episift.llm.cells import Cells, nearest
+from episift.llm.frames import uniform
+from episift.operators.joins import Lookup
 from episift.operators.windows import top_per_group
 from episift.sources.folders import materialize
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_QUERIES_AT_ONCE = 128
-_FIRST_GUESSES_PER_NEIGHBOUR = 8
+_CELL = ["dimension", "cell"]
+# Names a row by its id and its vector. Should two rows share one, that only adds a candidate.
+_ROW_KEY = "id ^ vector_hash"
+_DISTANCE = """sqrt(aggregate(zip_with(query, vector, (one, other) -> double(one) - double(other)),
+    0D, (total, gap) -> total + gap * gap))"""
+_CANDIDATES = pa.schema({"query_key": pa.int64(), "row_key": pa.int64()})
+_QUERIES_AT_ONCE, _MOST_BLOCK_ROWS = 128, 2**14
+_FIRST_GUESSES_PER_NEIGHBOUR = 3
+_TIE_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored table of vectors with their codes, and for each dimension its centre and number of rows."""
+    """A stored table of vectors with their codes, and for each dimension its cells and the rows in each of them."""
 
     table: DataFrame
     coder: BinaryCoder
-    centres: dict[int, np.ndarray]
-    sizes: dict[int, int]
+    cells: dict[int, Cells]
+    sizes: dict[int, np.ndarray]
 
 
-def build_index(rows: DataFrame, id_column: str = "vec_id", vector: str = "embedding", seed: int = 0) -> VectorIndex:
-    """Encode every row's vector, relative to the mean vector.
+def build_index(
+    rows: DataFrame,
+    id_column: str = "vec_id",
+    vector: str = "embedding",
+    seed: int = 0,
+    code_bits: int = 512,
+    cell_rows: int = 2048,
+    cell_recall: float = 0.99,
+    sample_values: int = 2**22,
+) -> VectorIndex:
+    """Encode every row's vector in at least ``code_bits`` bits, in cells of about ``cell_rows`` rows.
+
+    The cells are fitted to a sample of about ``sample_values`` vector components at most, chosen by
+    hash, which also bounds their number. Searches visit as many as held a share ``cell_recall`` of the
+    neighbours within that sample: few if the vectors form clusters, and most if they are uniform.
 
     Rows without an id, and vectors that are null, zero or hold null or non-finite components, take
     no part. Repeated rows are indexed once, and vectors of different dimensions apart. Other
     columns are ignored.
     """
     vectors = _usable(rows, id_column, vector)
-    components = vectors.select("dimension", F.posexplode("vector")).groupBy("dimension", "pos")
-    centres = {}
-    # The mean is rounded so that the order in which tasks add it up does not show in the codes.
-    for dimension, place, mean in components.agg(F.avg("col").cast("float")).collect():
-        centres.setdefault(dimension, np.zeros(dimension))[place] = mean if math.isfinite(mean) else 0
-    coder = BinaryCoder(seed)
+    counts = dict(vectors.groupBy("dimension").count().collect())
+    share = sample_values / max(1, sum(dimension * count for dimension, count in counts.items()))
+    drawn = vectors.select("dimension", "vector", uniform(F.lit(seed), "id", "vector_hash").alias("draw"))
+    sample, cells = drawn.where(F.col("draw") < share).distinct().toArrow().sort_by("draw"), {}
+    for dimension, count in counts.items():
+        components = pc.list_flatten(sample.filter(pc.field("dimension") == dimension)["vector"])
+        examples = np.asarray(components, np.float64).reshape(-1, dimension)
+        cells[dimension] = Cells.fitted(examples, count // cell_rows, cell_recall)
+
+    coder = BinaryCoder(seed, code_bits)
+    centres = {dimension: each.centres for dimension, each in cells.items()}
     table = materialize(with_codes(vectors.distinct(), coder, centres))
-    return VectorIndex(table, coder, centres, _sizes(table))
+    sizes = {dimension: np.zeros(len(each), np.int64) for dimension, each in centres.items()}
+    for dimension, cell, size in table.groupBy(*_CELL).count().collect():
+        sizes[dimension][cell] = size
+    return VectorIndex(table, coder, cells, sizes)
 
 
 def search(
@@ -61,85 +107,108 @@ def search(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and the exact distance, ``score``, of each query's ``k`` nearest found.
 
-    A vector is passed over only if its estimate is ``standard_errors`` too far to be among them, so
-    at 3 about one true neighbour in a thousand is missed at worst. A block holds ``block_values``
-    vector components.
+    A vector in a visited cell is passed over only if its estimate is ``standard_errors`` too far to be
+    among them, so at 3 about one true neighbour in a thousand is missed that way at worst. A block
+    stands for ``block_values`` vector components.
 
     A query finds neither rows with its own id nor vectors of another dimension, and gets all its
     candidates if there are fewer than ``k``. Ties go to the smaller id. Queries that could not be
     indexed get no rows. Rows that repeat an id count as one, at their smallest distance. Either
     side being empty gives an empty result.
     """
-    asked = materialize(_usable(queries, id_column, vector).distinct())
-    query_blocks = _blocks(_sizes(asked), block_values)
-    index_blocks = _blocks(index.sizes, block_values)
-    coder, centres = index.coder, index.centres
+    asked = Lookup.stored(_usable(queries, id_column, vector).distinct().withColumn("query_key", F.expr(_ROW_KEY)))
+    originals = index.table.selectExpr(f"{_ROW_KEY} AS row_key", "id AS vec_id", "vector")
 
-    def search_tile(key: tuple, questions: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(questions) and len(block)):
-            return _FOUND.empty_table()
-        return _nearest_in_block(questions, block, coder, centres[key[0].as_py()], k, standard_errors)
+    def reranked(candidates: DataFrame) -> DataFrame:
+        fetched = Lookup.stored(candidates).join(originals, ["row_key"], "inner", salt_by=["row_key"])
+        pairs = asked.renamed({"id": "query_id", "vector": "query"}).join(fetched, ["query_key"], "inner")
+        return pairs.where("query_id <> vec_id").selectExpr("query_id", "vec_id", f"{_DISTANCE} AS score")
+
+    def best(scored: DataFrame) -> DataFrame:
+        once = scored.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        return top_per_group(once, ["query_id"], [F.col("score"), F.col("vec_id")], k, "rank")
 
-    tile = ["dimension", "query_block", "index_block"]
-    questions = _dealt(asked, "query_block", query_blocks, "index_block", index_blocks).groupBy(*tile)
-    blocks = _dealt(index.table, "index_block", index_blocks, "query_block", query_blocks).groupBy(*tile)
-    found = questions.cogroup(blocks).applyInArrow(search_tile, "query_id long, vec_id long, score double")
-    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    nearest = top_per_group(found, ["query_id"], [F.col("score"), F.col("vec_id")], k, "rank")
-    return nearest.select("query_id", "rank", "vec_id", "score")
+    at_home = _in_cells(asked.table.withColumn("reach", F.lit(math.inf)), index, k, everywhere=False)
+    guesses = _candidates(at_home, index, k * _FIRST_GUESSES_PER_NEIGHBOUR, 0, block_values)
+    guessed = materialize(best(reranked(guesses)))
+    reaches = guessed.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS reach")
+    visits = _in_cells(asked.table.join(reaches, "id", "left").fillna({"reach": math.inf}), index, k, everywhere=True)
+    within_reach = reranked(_candidates(visits, index, k, standard_errors, block_values))
+    return best(within_reach.union(guessed.drop("rank"))).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     own = rows.select(F.col(id_column).cast("long").alias("id"), as_vector(rows, vector).alias("vector"))
-    return own.where(F.col("id").isNotNull() & is_usable(F.col("vector"))).withColumn("dimension", F.size("vector"))
-
-
-def _sizes(vectors: DataFrame) -> dict[int, int]:
-    return dict(vectors.groupBy("dimension").count().collect())
-
-
-def _blocks(sizes: dict[int, int], block_values: int) -> Column:
-    """The number of blocks for a row's dimension."""
-    blocks = F.lit(1)
-    for dimension, size in sizes.items():
-        if dimension * size > block_values:
-            blocks = F.when(F.col("dimension") == dimension, -(-dimension * size // block_values)).otherwise(blocks)
-    return blocks
-
+    usable = own.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
+    return usable.withColumns({"dimension": F.size("vector"), "vector_hash": F.xxhash64("vector")})
+
+
+def _in_cells(asked: DataFrame, index: VectorIndex, k: int, everywhere: bool) -> DataFrame:
+    """Each query in its own ``cell``, or in all that it visits; either way in enough to hold more than ``k`` rows."""
+    cells, sizes = index.cells, index.sizes
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strips = (strip for batch in batches for strip in pa.table(batch).to_batches(_QUERIES_AT_ONCE))
+        for dimension, alike in by_dimension(strips):
+            if dimension in cells:
+                centres, probes = cells[dimension]
+                in_order = nearest(matrix_of(alike["vector"], np.float64), centres, len(centres))
+                enough = 1 + (np.cumsum(sizes[dimension][in_order], axis=1) <= k).sum(axis=1)
+                visited = [each[: max(count, probes * everywhere)] for each, count in zip(in_order, enough)]
+                yield alike.append_column("cells", pa.array(visited, pa.list_(pa.int64())))
+
+    routed = asked.mapInArrow(route, StructType([*asked.schema.toNullable(), *StructType.fromDDL("cells array<long>")]))
+    return materialize(routed).selectExpr("id", "query_key", "vector", "reach", "dimension", "explode(cells) AS cell")
+
+
+def _candidates(visits: DataFrame, index: VectorIndex, k: int, standard_errors: float, block_values: int) -> DataFrame:
+    """``query_key`` and ``row_key`` of what each query should rerank. Crowded cells are cut into blocks by hash."""
+    codes = index.table.select(*_CELL, "id", "vector_hash", "code", "radius", "alignment")
+    blocks = F.expr(f"ceil(count(*) / least({_MOST_BLOCK_ROWS}, ceil({block_values} / dimension)))")
+    query_blocks = visits.groupBy(*_CELL).agg(blocks.alias("query_blocks"))
+    shapes = Lookup.stored(query_blocks.join(codes.groupBy(*_CELL).agg(blocks.alias("code_blocks")), _CELL))
+    coder, cells = index.coder, index.cells
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        """Each row in one block of its own side, repeated for every block of the other side."""
+        shaped = shapes.join(rows, _CELL, "inner").withColumn(own, F.expr(f"pmod(xxhash64({key}), {own}s)"))
+        return shaped.withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))")).drop(f"{own}s", f"{other}s")
+
+    def scan(key: tuple, questions: pa.Table, block: pa.Table) -> pa.Table:
+        if not (len(questions) and len(block)):
+            return _CANDIDATES.empty_table()
+        centre = cells[key[0].as_py()].centres[key[1].as_py()]
+        return _nearest_in_block(questions, block, coder, centre, k, standard_errors)
 
-def _dealt(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
-    """Each row in one block of its own side, repeated for every block of the other side."""
-    placed = rows.withColumn(own, F.pmod(F.hash("id", "vector"), own_blocks))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+    tile = [*_CELL, "query_block", "code_block"]
+    by_tile = dealt(visits, "query_key", "query_block", "code_block").groupBy(*tile)
+    by_tile = by_tile.cogroup(dealt(codes, _ROW_KEY, "code_block", "query_block").groupBy(*tile))
+    return by_tile.applyInArrow(scan, "query_key long, row_key long")
 
 
 def _nearest_in_block(
     questions: pa.Table, block: pa.Table, coder: BinaryCoder, centre: np.ndarray, k: int, standard_errors: float
 ) -> pa.Table:
-    block = block.sort_by("id")
-    ids, vectors, radii = block["id"].to_numpy(), matrix_of(block["vector"], np.float64), block["radius"].to_numpy()
+    """The rows whose lower bound is within a query's reach, and within the upper bounds of ``k`` ids of the block."""
+    # Of many copies of one vector, only those with the lowest ids can be anyone's neighbours.
+    block = block.sort_by([("vector_hash", "ascending"), ("id", "ascending")])
+    block = block.filter(unrolled(np.unique(block["vector_hash"], return_counts=True)[1])[1] <= k).sort_by("id")
+    ids, radii = block["id"].to_numpy(), block["radius"].to_numpy()
+    row_keys, first_of_id = ids ^ block["vector_hash"].to_numpy(), np.unique(ids, return_index=True)[1]
     estimators, errors = coder.estimators(block)
-    margins = standard_errors * errors + ROUNDING_SLACK
-
-    def best_of(chosen: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distances = np.sqrt(np.square(vectors[chosen] - query).sum(axis=1))
-        order = np.lexsort((ids[chosen], distances))
-        best = order[np.sort(np.unique(ids[chosen[order]], return_index=True)[1])[:k]]
-        return ids[chosen[best]], distances[best]
 
     found = []
     for strip in questions.to_batches(_QUERIES_AT_ONCE):
-        queries = matrix_of(strip["vector"], np.float64)
-        lengths, units = polar(queries - centre)
-        estimates = coder.probes(units) @ estimators.T
-        for query_id, query, length, cosines in zip(strip["id"].to_numpy(), queries, lengths, estimates):
-            others = np.flatnonzero(ids != query_id)
-            squared = (length**2 + radii * (radii - 2 * length * cosines))[others]
-            lowest = squared - (2 * length * radii * margins)[others]
-            guesses = k * _FIRST_GUESSES_PER_NEIGHBOUR
-            if len(others) > guesses:
-                _, reached = best_of(others[np.argpartition(squared, guesses)[:guesses]], query)
-                others = others[~(lowest > reached[-1] ** 2)] if len(reached) == k else others
-            neighbours, distances = best_of(others, query)
-            found.append((np.full(len(neighbours), query_id), neighbours, distances))
-    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
+        lengths, units = polar(matrix_of(strip["vector"], np.float64) - centre)
+        spans, is_own = 2 * lengths[:, None] * radii, strip["id"].to_numpy()[:, None] == ids
+        squared = lengths[:, None] ** 2 + radii**2 - spans * (coder.probes(units) @ estimators.T)
+        margins = spans * (standard_errors * errors + ROUNDING_SLACK)
+        bounds = strip["reach"].to_numpy() ** 2
+        if len(first_of_id) > k:
+            highest = np.where(is_own, np.inf, squared + margins)
+            highest = np.minimum.reduceat(highest, first_of_id, axis=1) if len(first_of_id) < len(ids) else highest
+            bounds = np.fmin(bounds, np.partition(highest, k - 1)[:, k - 1])
+        is_beyond = squared - margins > (bounds + _TIE_SLACK * np.abs(bounds))[:, None]
+        asking, near = np.nonzero(~(is_own | is_beyond))
+        found.append((strip["query_key"].to_numpy()[asking], row_keys[near]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_CANDIDATES)

@@ -1,6 +1,7 @@
 """Nearest neighbours and near duplicates of vectors, against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 
 from episift.llm import neighbours, queries
 from episift.llm.binary_codes import BinaryCoder, polar
+from episift.llm.code_screen import CodeScreen
 from episift.llm.embedding_duplicates import CosineSearch, find_embedding_duplicates
 from episift.llm.neighbours import build_index, search
 from tests.llm.support import smallest_reachable, with_extras
@@ -18,6 +20,21 @@ VECTORS = "vec_id long, embedding array<double>, label int"
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
 
 
+def pairs_at(cosine, count, dimension):
+    """Unit vectors of which each even one has exactly this cosine with the next."""
+    ones, others = np.random.default_rng(count).standard_normal((2, count, dimension))
+    ones = polar(ones)[1]
+    sideways = polar(others - (others * ones).sum(axis=1, keepdims=True) * ones)[1]
+    return np.stack([ones, cosine * ones + math.sqrt(1 - cosine**2) * sideways], axis=1).reshape(-1, dimension)
+
+
+def all_links(vectors, labels):
+    units, nodes = polar(vectors.astype(np.float64))[1], range(len(vectors))
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(nodes), dtype=bool)
+    smallest = smallest_reachable(nodes, np.argwhere(linked).tolist())
+    return [(node, linked[node].sum(), smallest[node], smallest[node] == node) for node in nodes]
+
+
 def test_estimates_are_unbiased_and_err_as_much_as_stated():
     one, other = polar(np.random.default_rng(1).standard_normal((2, 40)) + 0.9)[1]
     cosine, misses = one @ other, []
@@ -60,6 +77,19 @@ def test_neighbours_are_found_across_blocks_among_vectors_of_any_length(spark):
     assert len({row[:3] for row in found} & set(expected)) >= 0.99 * len(expected)
 
 
+@pytest.mark.parametrize(("spread", "most_probes"), [(4, 6), (0, 60)], ids=["clustered", "uniform"])
+def test_queries_visit_as_many_cells_as_their_recall_needs(crowded_spark, spread, most_probes):
+    draw = np.random.default_rng(4)
+    vectors = spread * draw.standard_normal((40, 16))[draw.integers(0, 40, 6000)] + draw.standard_normal((6000, 16))
+    rows = frame(crowded_spark, VECTORS, [(place, vector, 0) for place, vector in enumerate(vectors.tolist())])
+    index = build_index(rows, cell_rows=100, sample_values=3000 * 16)
+    assert len(index.cells[16].centres) > 50 and index.cells[16].probes <= most_probes
+    found = set(tuples(search(index, rows.where("vec_id % 20 = 0")), "query_id", "vec_id"))
+    by_distance = {asked: np.argsort(np.linalg.norm(vectors - vectors[asked], axis=1)) for asked in range(0, 6000, 20)}
+    expected = {(asked, other) for asked, others in by_distance.items() for other in others[1:11]}
+    assert len(found) == len(expected) and len(found & expected) >= 0.98 * len(expected)
+
+
 def test_no_block_grows_with_a_repeated_id_or_row(spark, monkeypatch):
     vectors = np.random.default_rng(3).standard_normal((600, 4), np.float32).tolist()
     listed = [(max(0, place - 300), vector) for place, vector in enumerate(vectors)] + [(299, vectors[-1])] * 300
@@ -67,8 +97,8 @@ def test_no_block_grows_with_a_repeated_id_or_row(spark, monkeypatch):
     unbounded = neighbours._nearest_in_block
 
     def bounded(questions, block, *rest):
-        if max(len(questions), len(block)) > 150:
-            raise MemoryError("A block is far above its 100 rows")
+        if max(len(questions), len(block)) > 150 or "vector" in block.column_names:
+            raise MemoryError("A block is far above its 100 rows, or holds more than codes")
         return unbounded(questions, block, *rest)
 
     monkeypatch.setattr(neighbours, "_nearest_in_block", bounded)
@@ -96,19 +126,47 @@ def test_duplicates_match_brute_force_through_cells_and_tiles(crowded_spark):
     vectors[-100:] = vectors[0]
     labels = (np.arange(1200) % 10 == 9).astype(int)
     rows = frame(crowded_spark, VECTORS, list(zip(range(1200), vectors.tolist(), labels.tolist())))
-    small_tiles = CosineSearch(tile_rows=15)
-    assert small_tiles.cuts_for(990)[0] > 1
+    small_tiles = CosineSearch(cut_chance=0.7, block_values=24 * 32)
+    assert 2 * len(small_tiles.screen(32).cuts) < 990 / 24
+    assert tuples(find_embedding_duplicates(rows, small_tiles)) == all_links(vectors, labels)
+
+
+def test_the_duplicate_report_equals_brute_force(spark, tmp_path):
+    vectors = np.concatenate([pairs_at(0.9301, 1000, 64), pairs_at(0.9299, 200, 64)]).astype(np.float32)
+    vectors[-60:] = vectors[0] + 0.03 * np.random.default_rng(1).standard_normal((60, 64))
+    labels = (np.arange(len(vectors)) % 100 == 99).astype(int)
+    rows = frame(spark, VECTORS.replace("double", "float"), zip(range(2400), vectors.tolist(), labels.tolist()))
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert tuples(queries.embedding_duplicates(spark, str(tmp_path))) == all_links(vectors, labels)
 
-    units = polar(vectors)[1]
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(1200, dtype=bool)
-    smallest = smallest_reachable(range(1200), np.argwhere(linked).tolist())
-    expected = [(node, linked[node].sum(), smallest[node], smallest[node] == node) for node in range(1200)]
-    assert tuples(find_embedding_duplicates(rows, small_tiles)) == expected
+
+def test_the_same_pairs_are_missed_whole_or_in_cells_and_none_at_a_miss_rate_of_zero(spark):
+    vectors = pairs_at(0.9301, 500, 32)
+    rows = frame(spark, VECTORS, [(place, vector, 0) for place, vector in enumerate(vectors.tolist())])
+    careless = CosineSearch(miss_rate=0.6, cut_chance=0.3)
+    assert 2 * len(careless.screen(32).cuts) < 1000 / 50
+    whole = tuples(find_embedding_duplicates(rows, careless))
+    assert 400 < sum(links for _, links, *_ in whole) < 950
+    assert tuples(find_embedding_duplicates(rows, replace(careless, block_values=50 * 32))) == whole
+    exact = CosineSearch(miss_rate=0, code_bits=64, block_values=300 * 32)
+    assert tuples(find_embedding_duplicates(rows, exact)) == all_links(vectors, np.zeros(1000))
+
+
+@pytest.mark.parametrize("cosine", [0.5, 0.93, 0.999])
+def test_the_screen_misses_no_more_than_it_states(cosine):
+    codes = BinaryCoder(min_bits=256).encode(pairs_at(cosine, 20_000, 64))[0].view(np.uint64)
+    screen = CodeScreen(256, cosine, miss_rate=0.01, cut_chance=0.1)
+    differences = codes[::2] ^ codes[1::2]
+    passing = screen.passing(differences, None)
+    assert 0.99 <= len(passing) / len(differences) < 1
+    by_cut = np.concatenate([screen.passing(differences, cut) for cut in range(len(screen.cuts))])
+    assert sorted(by_cut) == list(passing)
 
 
 def test_the_work_per_vector_grows_far_slower_than_its_label():
-    cuts, planes = CosineSearch().cuts_for(10**9)
-    assert cuts < 200 and 10**9 / 2**planes < 2048
+    for settings, most_cuts in {CosineSearch(): 1000, CosineSearch(miss_rate=1e-4, code_bits=1024): 200}.items():
+        cuts = settings.screen(64).cuts
+        assert len(cuts) < most_cuts and 10**9 / 2 ** int(np.bitwise_count(cuts[0]).sum()) < 4096
 
 
 def test_duplicates_of_odd_rows(spark):
