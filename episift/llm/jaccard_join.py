@@ -6,7 +6,10 @@ are verified on their shingles, and pairs that are connected already are skipped
 near copies costs about n comparisons and gives n - 1 links, and no task lists its pairs.
 
 A large neighbourhood is linked in blocks, which share a few members. What that leaves apart is then
-compared block against block, except for the largest group against itself, so no link is lost.
+compared block against block, so no link is lost. Two kinds of pair need no comparison: those within the
+largest group, and those without an *anchor*. A set is an anchor if other groups hold enough of its
+shingles for a link with a set of at least its own size; the smaller set of any new link is one. Texts that
+merely fill in one template have too many shingles of their own to be anchors, so they cost linear time.
 """
 
 import numpy as np
@@ -22,11 +25,14 @@ from episift.llm.sketch_candidates import Candidates, find_candidates
 from episift.operators.graph import connected_components
 from episift.operators.groups import with_group_stats
 from episift.operators.joins import Lookup
-from episift.sources.folders import materialize, materialize_measuring
+from episift.operators.skew import store_watching
+from episift.sources.folders import materialize, materialize_measuring, release
 
 _NEIGHBOURHOOD = ["band", "hub"]
 _BLOCK_BYTES, _FEWEST_BLOCK_ROWS = 2**22, 8
 _SHARED_MEMBERS = "3 + block_rows DIV 32"
+# A member's kind has a bit for either reason to skip a pair. Two kinds meet if they have no bit in common.
+_NO_ANCHOR, _IN_LARGEST_GROUP, _KINDS = 1, 2, range(4)
 
 
 def group_near_duplicates(
@@ -91,7 +97,7 @@ def _members(candidates: Candidates, block_rows: int) -> DataFrame:
     """
     sets = candidates.documents.where("digest IS NOT NULL").groupBy("set_id", "digest")
     sets = sets.agg(F.min(F.struct("n_bytes", "row_key")).alias("shortest")).select("set_id", "digest", "shortest.*")
-    members = materialize(candidates.members.join(sets, "set_id"))
+    members = store_watching(candidates.members.join(sets, "set_id"), _NEIGHBOURHOOD)
     stats = {"size": F.count("*"), "all_visit": F.min("visitor"), "mean_bytes": F.avg("n_bytes")}
     members = with_group_stats(members, _NEIGHBOURHOOD, stats).where("size > 1 AND all_visit = 0")
     fitting = f"least({block_rows}, greatest({_FEWEST_BLOCK_ROWS}, ceil({_BLOCK_BYTES} / mean_bytes)))"
@@ -120,7 +126,11 @@ def _components(members: DataFrame, texts: DataFrame, sketcher: ParitySketcher)
     split = members.where("size > block_rows")
     if split.isEmpty():
         return components
-    across, found = materialize_measuring(links_in(_tiles_across(components.join(split, ["digest"]))), "count(*)")
+    unsettled, remaining = materialize_measuring(_unsettled(components.join(split, ["digest"])), "count(*)")
+    if not remaining:
+        return components
+    tiles = _tiles_across(_with_kind(unsettled, texts, sketcher))
+    across, found = materialize_measuring(links_in(tiles), "count(*)")
     return connect(across.union(components.table)) if found else components
 
 
@@ -133,23 +143,51 @@ def _blocks(members: DataFrame) -> DataFrame:
     return placed.selectExpr("*", "block AS low", "block AS high", "digest AS component")
 
 
-def _tiles_across(members: DataFrame) -> DataFrame:
-    """Tiles that hold every two members that may still be apart.
-
-    The largest component of a neighbourhood fills its last blocks, which need not meet each other.
-    """
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of neighbourhoods that hold several components, with the ``largest`` of these."""
     members = members.withColumn("component", F.coalesce("component", "digest"))
     sizes = members.groupBy(*_NEIGHBOURHOOD, "component").count().groupBy(*_NEIGHBOURHOOD)
     largest = sizes.agg(F.expr("max(struct(count, component)).component AS largest"), F.max("count").alias("inside"))
-    members = Lookup.stored(largest).join(members, _NEIGHBOURHOOD, salt_by=["digest"]).where("inside < size")
-    members = members.selectExpr(
-        "*", "ceil((size - inside) / block_rows) AS loose_blocks", "ceil(inside / block_rows) AS joined_blocks"
-    )
+    return Lookup.stored(largest).join(members, _NEIGHBOURHOOD, salt_by=["digest"]).where("inside < size")
+
+
+def _with_kind(members: DataFrame, texts: DataFrame, sketcher: ParitySketcher) -> DataFrame:
+    """Add each member's ``kind``. Shingles are aggregated before they move, so a template's count once per task."""
+
+    @F.arrow_udf("shingles array<long>, needed long")
+    def shingled(column: pa.Array) -> pa.Array:
+        sets = [sketcher.shingles(text.as_py()).view(np.int64) for text in column]
+        sizes = np.fromiter(map(len, sets), np.int64)
+        needed = sizes - sketcher.most_differences(2 * sizes) // 2
+        return pa.StructArray.from_arrays([pa.array(sets, pa.list_(pa.int64())), needed], ["shingles", "needed"])
+
+    sets = members.selectExpr("digest", "xxhash64(component) AS holder").distinct().join(texts, "digest")
+    sets = materialize(sets.withColumn("set", shingled("text")).select("digest", "holder", "set.*"))
+    held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    holders = held.groupBy("shingle").agg(F.expr("min(holder) < max(holder) AS are_several"))
+    shared = Lookup.stored(holders.where("are_several").select("shingle"))
+    counts = shared.join(held, ["shingle"], "left_semi", salt_by=["digest"]).groupBy("digest", "needed").count()
+    kind = f"if(count >= needed, 0, {_NO_ANCHOR}) + if(component = largest, {_IN_LARGEST_GROUP}, 0) AS kind"
+    counted = members.join(counts, "digest", "left")
+    judged = materialize(counted.selectExpr(*_NEIGHBOURHOOD, "digest", "component", "block_rows", kind))
+    release(sets, shared.table)
+    return judged
+
+
+def _tiles_across(members: DataFrame) -> DataFrame:
+    """Tiles that hold every two members whose kinds meet. Each kind has blocks of its own."""
+    sizes = members.groupBy(*_NEIGHBOURHOOD, "block_rows")
+    blocks = F.array(*(F.expr(f"ceil(count_if(kind = {kind}) / block_rows)") for kind in _KINDS)).alias("blocks")
+    members = Lookup.stored(sizes.agg(blocks).drop("block_rows")).join(members, _NEIGHBOURHOOD, salt_by=["digest"])
+
+    def blocks_to_meet(kind: int) -> str:
+        numbers = f"sequence({kind}L, {len(_KINDS)} * blocks[{kind}] - 1, {len(_KINDS)})"
+        return f"if(kind & {kind} = 0 AND blocks[{kind}] > 0, {numbers}, array())"
+
     members = members.selectExpr(
         "*",
-        "if(component = largest, loose_blocks + pmod(hash(digest), joined_blocks), pmod(hash(digest), loose_blocks))"
-        " AS block",
-        "explode(sequence(0, loose_blocks + if(component = largest, 0, joined_blocks) - 1)) AS other",
+        f"kind + {len(_KINDS)} * pmod(hash(digest), blocks[kind]) AS block",
+        f"explode(concat({', '.join(map(blocks_to_meet, _KINDS))})) AS other",
     )
     return members.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
 

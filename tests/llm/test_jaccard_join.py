@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from episift.llm import queries, sketch_candidates
+from episift.llm import jaccard_join, queries, sketch_candidates
 from episift.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
 from episift.llm.parity_sketch import ParitySketcher
 from episift.llm.sketch_candidates import find_candidates
@@ -94,6 +94,24 @@ def test_texts_that_only_share_a_passage_or_are_exact_copies_are_never_compared(
     assert find_candidates(rows, ParitySketcher(5, 0.75)).members.count() == 0
 
 
+def test_texts_of_one_template_meet_only_those_that_may_link_with_them(spark, monkeypatch):
+    tiles_across, tiled = jaccard_join._tiles_across, []
+
+    def counting(members):
+        tiled.extend([members.count(), tiles_across(members).count()])
+        return tiles_across(members)
+
+    monkeypatch.setattr(jaccard_join, "_tiles_across", counting)
+    template = invented_words(0, 160)
+    filled = [template + [f"own{number}x{place}" for place in range(36 + number % 20)] for number in range(800)]
+    near_copies = [words + ["again"] for words in filled[:200]]
+    texts = list(map(" ".join, [*filled, *near_copies, template + invented_words(1, 12), template[:150]]))
+    expected = all_pairs(dict(enumerate(texts)))
+    assert tuples(group_near_duplicates(numbered(spark, texts), block_rows=20)) == expected
+    members, rows_in_tiles = tiled
+    assert 500 < len({component for *_, component in expected}) < 700 and rows_in_tiles < 2.5 * members
+
+
 def test_equal_rows_do_not_meet_in_one_task(spark, monkeypatch):
     unbounded = sketch_candidates._count_holders
 
