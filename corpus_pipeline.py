@@ -1,4 +1,4 @@
-"""From raw documents to training tokens: filter by quality, de-duplicate, mask personal data, mix and encode.
+"""From raw documents to training tokens: filter by quality, de-duplicate, mask what is private, mix and encode.
 
 A stage takes the session, the documents that the stage before kept, and the folder of input tables.
 As a program, this takes that folder and a new one for the tokens.
@@ -12,35 +12,58 @@ from pyspark.sql import functions as F
 from episift.llm.bpe import encode_texts
 from episift.llm.jaccard_join import drop_near_duplicates
 from episift.llm.mixing import mix_sources
-from episift.llm.pii import mask_personal_data
+from episift.llm.pii import RECOGNIZERS, mask_personal_data
 from episift.llm.quality import drop_poor_documents
 from episift.llm.queries import MIN_QUALITY, SOURCE_MIX, byte_vocabulary, quality_model, read_corpus_table
+from episift.llm.secret_scan import PATTERNS
 from episift.settings import build_session
 from episift.sources.folders import scratch_location, scratch_scope
 
+PRIVATE = (*RECOGNIZERS, *(pattern.as_recognizer() for pattern in PATTERNS))
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the folder's ``labels``, rejects. Without labels, all stay."""
+    """Drop the documents that a classifier, fitted to the folder's ``labels``, rejects. Without labels, all stay.
+
+    Null and empty texts score the share of good labels, and repeated rows share one fate. Long texts are
+    scored whole, other columns stay, also one named ``score``, and an empty table stays empty.
+    """
     return drop_poor_documents(docs, quality_model(docs, sf_dir), MIN_QUALITY)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies. Texts without words are copies of nothing."""
+    """Keep the smallest id of each group of exact and near copies, and one of each set of repeated rows.
+
+    Texts that are null or have no words are copies of nothing. Long texts are compared whole, other
+    columns stay whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and count ``n_chars`` anew. Every row stays, and a null text stays null."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data, and secrets of the fixed patterns, by marks. ``n_chars`` is counted anew.
+
+    Every row stays, repeated or not, and a null text stays null. Long texts are searched whole, other
+    columns stay whatever their names, and an empty table stays empty.
+    """
+    return mask_personal_data(docs, recognizers=PRIVATE).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, as its source's weight asks. Texts without words go."""
+    """Take each document up to three times, under its own id, as its source's weight asks.
+
+    Texts that are null or have no words go, null is a source of its own, and repeated rows share their
+    copies. Long texts are taken whole, other columns stay whatever their names, and an empty table stays empty.
+    """
     return mix_sources(docs, SOURCE_MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and say whether they decode to it again. A null text is empty."""
+    """Replace each text by its ``token_ids``, and say whether they decode to it again.
+
+    A null text is empty, long texts are encoded whole, and repeated rows each get a row. Of the other
+    columns only ``doc_id``, ``lang`` and ``source`` stay, and an empty table stays empty.
+    """
     return encode_texts(docs, byte_vocabulary(), round_trip=True).selectExpr(
         "doc_id",
         "lang",
