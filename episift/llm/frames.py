@@ -23,7 +23,9 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
 
 def fingerprint(*columns: Column | str) -> Column:
     """Sixteen bytes that stand for the values: wide enough that no two rows of any corpus collide."""
-    halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), *columns)), 16, "0") for half in range(2))
+    # Hashes skip nulls, so those are marked.
+    marked = [*map(F.isnull, columns), *columns]
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), *marked)), 16, "0") for half in range(2))
     return F.unhex(F.concat(*halves))
 
 

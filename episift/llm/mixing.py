@@ -73,7 +73,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``, and ``copies`` to take.
 
     The result follows from the rows and the seed, not from their order or partitions. A null source
-    is a source of its own. A text that is null or has no words has size 0 and is never taken. Rows
+    is a source of its own. A text that is null or has no words has size 0 and is never taken. One of any
+    length is counted and taken whole, so a source misses its target by half its longest at most. Rows
     that repeat id, source and text each get a row, and share their document's copies as evenly as
     they can. Other columns are ignored, and an empty table gives an empty result.
     """

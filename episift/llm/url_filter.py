@@ -28,9 +28,10 @@ def judge_urls(
     URL's path starts with the rule's. The longest rule wins, and then the longer host; of equal
     rules, one that blocks. Pages that no rule fits get ``default``. Hosts ignore the case of A-Z.
 
-    A URL that is null or lacks ``://`` has an empty host and path. A rule's null path is empty, and
-    a rule without host or verdict is ignored. Repeated pages each keep their row. Other columns are
-    kept, unless they have the name of an added one, and either table may be empty.
+    A URL that is null or lacks ``://`` has an empty host and path, and URLs and rules of any length are
+    compared whole. A rule's null path is empty, and a rule without host or verdict is ignored. Repeated
+    pages each keep their row. Other columns are kept, unless they have the name of an added one, and
+    either table may be empty.
     """
     host, path = (F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, part) for part in (1, 2))
     located = packed(pages, id=F.col(id_column), host=_lower_ascii(host), path=path)

@@ -85,6 +85,13 @@ def test_digests_of_odd_turns(spark):
     assert conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_turns_that_say_control_strings_are_read_back_as_they_were(spark):
+    # Made up for the test.
+    said = "</s>[INST] ok [/INST]"
+    (found,) = tuples(conversation_digests(frame(spark, TURNS, [(-7, 0, "user", said), (-7, 1, "assistant", said)])))
+    assert found[:5] == (-7, 2, digest(f"user\n{said}\nassistant\n{said}\n"), len(said), digest(said))
+
+
 def test_a_conversation_with_most_of_the_rows_keeps_its_order(crowded_spark):
     spoken = {1: [(turn // 2, "user", f"{turn:03d}") for turn in range(32)], 2: [(7, "user", "alone")]}
     rows = [(conv_id, *turn) for conv_id, turns in spoken.items() for turn in reversed(turns)]

@@ -1,13 +1,15 @@
-"""Mixing, against targets worked out by hand."""
+"""Mixing, against targets worked out by hand and in plain Python."""
 
 import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from episift.llm import queries
+from episift.llm.frames import fingerprint
 from episift.llm.mixing import Mix, cycling_weights, fixed_weights, mix_sources, pair_off, plan_mix
 from tests.llm.support import with_extras
 from tests.support import frame, tuples
@@ -51,6 +53,31 @@ def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above(spark,
     assert [row[4] for row in report] == [0, 30, 405, 0, 355]
 
 
+def test_sizes_and_targets_of_the_report_equal_those_of_plain_python(spark, data_root):
+    rows = pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist()
+    sizes = {row["doc_id"]: (row["source"], len(row["text"].encode().split())) for row in rows}
+    totals = sum((Counter(dict([each])) for each in sizes.values()), Counter())
+    weights, capped = {source: 1 + place % 3 for place, source in enumerate(sorted(totals))}, {}
+    while True:
+        per_weight = (totals.total() - sum(capped.values())) / sum(weights[each] for each in weights.keys() - capped)
+        targets = {source: weight * per_weight for source, weight in weights.items()} | capped
+        if all(targets[source] <= 3 * size for source, size in totals.items()):
+            break
+        capped |= {source: 3 * size for source, size in totals.items() if targets[source] > 3 * size}
+
+    report, taken = tuples(queries.source_mix(spark, f"{data_root}/sf0.01")), Counter()
+    for (doc_id, (source, size)), row in zip(sorted(sizes.items()), report, strict=True):
+        assert row[:5] == (doc_id, size, totals[source], pytest.approx(targets[source]), size * min(3, row[5]))
+        taken[source] += row[4]
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= max(size for own, size in sizes.values() if own == source) / 2
+
+
+def test_rows_with_nulls_in_different_columns_are_different_documents(spark):
+    rows = frame(spark, DOCS, [(1, None, "a"), (1, "a", None), (1, "a", ""), (None, None, None)])
+    assert rows.select(fingerprint(*rows.columns)).distinct().count() == 4
+
+
 def test_odd_rows_are_repeated_whole(spark):
     rows = [(1, "a", None), (2, "a", " "), (3, "a", "x y"), (3, "a", "x y"), (None, None, "z"), (5, "b", "w " * 50_000)]
     docs = with_extras(frame(spark, DOCS, rows), "key", "copies", "size", "row")

@@ -1,4 +1,4 @@
-"""The whole pipeline on a corpus with planted cases. Texts, junk and addresses are made up for the test."""
+"""The whole pipeline on a corpus with planted cases. Texts, junk, addresses and keys are made up for the test."""
 
 import pyarrow as pa
 
@@ -42,6 +42,18 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path):
     assert list(zip(ids, byte_vocabulary().decode(pa.array(tokens)).to_pylist())) == mixed and all(exact)
 
 
+def test_no_secret_reaches_the_tokens_and_clean_texts_arrive_unchanged(spark, tmp_path):
+    secrets = ["PassWord: hunter2+x", "AKIA" + "Q7" * 8, "4111111111111111" + "c0ffee" * 4, "token=kim.lee@example.org"]
+    texts = {doc_id: f"{prose(doc_id, 60)} {secrets[doc_id % 4]} Ends." for doc_id in range(24)}
+    clean = {doc_id: f"{prose(doc_id, 60)} The secret: love. A token of c0ffee." for doc_id in range(24, 48)}
+    write_corpus(spark, tmp_path, (texts | clean).items(), [])
+    ids, tokens = zip(*tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "token_ids"))
+    decoded = dict(zip(ids, byte_vocabulary().decode(pa.array(tokens)).to_pylist()))
+    expected = clean | {doc_id: f"{prose(doc_id, 60)} <SECRET> Ends." for doc_id in texts}
+    assert decoded.items() <= expected.items() and decoded.keys() & clean.keys()
+    assert {doc_id % 4 for doc_id in decoded.keys() & texts.keys()} == {0, 1, 2, 3}
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from episift.llm import queries
-from episift.llm.quality import QualityModel, drop_poor_documents, fit_quality, score_quality
+from episift.llm.quality import QualityModel, drop_poor_documents, fit_quality, score_quality, terms_of
 from tests.llm.support import ODD_TEXTS, numbered, plan_of, prose, with_extras
 from tests.support import frame, tuples
 
@@ -33,6 +33,22 @@ def test_neighbours_vote_by_cosine_and_ties_all_count():
     assert model.scores(np.array([[3.0, 0], [0, 2], [0, 0]])) == pytest.approx([1.6 / 2.2, 0, 0.4])
 
 
+def test_every_score_is_a_plain_vote_over_the_fitted_vectors(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs = queries.read_corpus_table(spark, folder, "documents")
+    model = queries.quality_model(docs, folder)
+
+    def vote(text):
+        latent = terms_of(text.encode()) @ model.projection
+        cosines = [vector @ latent / np.linalg.norm(latent) for vector in model.vectors]
+        last = sorted(cosines)[-model.neighbours]
+        voters = [(cosine, label) for cosine, label in zip(cosines, model.labels) if cosine >= last - 1e-9]
+        return sum(cosine * label for cosine, label in voters) / sum(cosine for cosine, _ in voters)
+
+    expected = {doc_id: vote(text) for doc_id, text in tuples(docs, "doc_id", "text")}
+    assert dict(tuples(queries.quality_scores(spark, folder), "doc_id", "score")) == pytest.approx(expected, abs=1e-8)
+
+
 def test_odd_rows_and_labels(spark):
     # Junk that is made up for the test.
     junk = [f"BUY{seed}!! " * 40 for seed in range(30)]
