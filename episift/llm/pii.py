@@ -23,8 +23,9 @@ class Recognizer:
     """One kind of personal data.
 
     Every match of ``pattern`` holds a character of the class ``trigger``; texts without any are not
-    searched. A match that ``confirms`` accepts starts at ``score``. ``supporting`` and ``doubting``
-    are alternatives of lower-case words, looked for on both sides, up to the kind's next match.
+    searched. Kinds without a trigger are searched for in every text, after the others. A match that
+    ``confirms`` accepts starts at ``score``. ``supporting`` and ``doubting`` are alternatives of
+    lower-case words, looked for on both sides, up to the kind's next match.
     """
 
     kind: str
@@ -33,7 +34,7 @@ class Recognizer:
     score: float
     supporting: str
     doubting: str = "order|invoice|serial|tracking|isbn|version|example|sample"
-    trigger: str = "0-9"
+    trigger: str | None = "0-9"
 
 
 def passes_luhn(value: Column) -> Column:
@@ -161,10 +162,16 @@ def mask_personal_data(
 
 
 def _all_spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
-    worth_searching = text.rlike(f"[{''.join(sorted({recognizer.trigger for recognizer in recognizers}))}]")
-    confirmed = F.concat(*(_confirmed_spans(text, recognizer) for recognizer in recognizers))
-    likely = F.filter(confirmed, lambda found: found["score"] >= min_score)
-    return F.when(worth_searching, likely).otherwise(F.array().cast(_SPANS))
+    def likely(kinds: Sequence[Recognizer]) -> Column:
+        confirmed = F.concat(*(_confirmed_spans(text, recognizer) for recognizer in kinds))
+        return F.filter(confirmed, lambda found: found["score"] >= min_score)
+
+    spans = F.array().cast(_SPANS)
+    if triggered := [recognizer for recognizer in recognizers if recognizer.trigger]:
+        worth_searching = text.rlike(f"[{''.join(sorted({recognizer.trigger for recognizer in triggered}))}]")
+        spans = F.when(worth_searching, likely(triggered)).otherwise(spans)
+    others = [recognizer for recognizer in recognizers if not recognizer.trigger]
+    return F.concat(spans, likely(others)) if others else spans
 
 
 def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:

@@ -42,7 +42,7 @@ class Pattern(NamedTuple):
         def is_long_enough(match: Column) -> Column:
             return F.length(F.regexp_extract(match, self.expression, self.group)) >= self.shortest
 
-        return Recognizer("secret", self.expression, is_long_enough, 0.9, "key|secret|token|password", trigger=r"\S")
+        return Recognizer("secret", self.expression, is_long_enough, 0.9, "key|secret|token|password", trigger=None)
 
 
 class Shape(NamedTuple):
