@@ -17,6 +17,7 @@ def use_small_batches(spark: SparkSession) -> None:
     """Send texts to Python a chunk at a time, unless the session has a limit of its own.
 
     Each task holds a batch several times over outside the JVM's heap, which is too much at Spark's default.
+    Spark reads the limit when a plan runs, so it stays set for the rest of the session.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, str(CHUNK_SIZE))

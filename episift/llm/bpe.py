@@ -105,6 +105,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ro
     No special token is added, but one that is written out in a text gets its id. Null and empty
     texts give no ids. Each row, repeated or not, is encoded by itself. Other columns are kept,
     unless they have the name of an added one, and an empty table stays empty.
+    Applies :func:`.batches.use_small_batches`, as decoding does.
     """
     use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))

@@ -14,7 +14,7 @@ import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -115,8 +115,7 @@ def find_embedding_duplicates(
     members = store_watching(with_codes(usable, search.coder).drop("vector", "radius"), ["node"])
     coded = members.groupBy("node", *_PEERS).agg(F.expr("count(*) AS copies"), F.expr("min((code, alignment)) AS one"))
     nodes = materialize(coded.select("node", *_PEERS, "copies", "one.*"))
-    tiler = _Tiler(search)
-    turns = [tiler.links(placed, usable.select("node", "vector"), members) for placed in tiler.turns(nodes)]
+    turns = [_links(placed, usable.select("node", "vector"), members, search) for placed in _turns(nodes, search)]
     links = reduce(DataFrame.union, turns)
 
     link_counts = links.select("node", "links").union(nodes.where("copies > 1").selectExpr("node", "copies - 1"))
@@ -131,58 +130,57 @@ def find_embedding_duplicates(
     return linkable.unionByName(alone).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
-class _Tiler:
-    """Brings nodes together in tiles and works on these. It travels with the tasks."""
+def _turns(nodes: DataFrame, search: CosineSearch) -> Iterator[DataFrame]:
+    """Nodes with a ``cut`` and their ``bucket`` in it: first the labels that are cheaper whole, then the rest."""
+    buckets = F.expr(f"ceil(count(*) / least({_BUCKET_ROWS}, {_block_rows(search)})) AS buckets")
+    most_cuts = len(search.screen(1).cuts) if search.miss_rate else math.inf
+    large = Lookup.stored(nodes.groupBy(*_PEERS).agg(buckets).where(F.col("buckets") > 2 * most_cuts))
+    yield large.join(nodes, _PEERS, "left_anti", salt_by=["node"]).selectExpr("*", "int(NULL) AS cut", "0L AS bucket")
+    if narrowest := large.table.agg(F.min("dimension")).first()[0]:
+        sized = large.join(nodes, _PEERS, "inner", salt_by=["node"])
+        schema = sized.schema.toNullable().add("cut", "integer").add("bucket", "long")
+        for cuts in itertools.batched(range(len(search.screen(narrowest).cuts)), _CUTS_AT_ONCE):
+            yield sized.mapInArrow(partial(_TaskWork(search).in_buckets, cuts), schema)
+
+
+def _links(placed: DataFrame, vectors: DataFrame, members: DataFrame, search: CosineSearch) -> DataFrame:
+    """Split each bucket into blocks, and find the links of every two blocks in a task of their own."""
+    work = _TaskWork(search)
+    blocks = placed.groupBy(*_BUCKET).agg(F.expr(f"ceil(count(*) / {_block_rows(search)}) AS blocks"))
+    split = Lookup.stored(blocks.where("blocks > 1")).join(placed, _BUCKET, salt_by=["node"]).fillna({"blocks": 1})
+    tiled = split.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+    tiled = tiled.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    tiled = tiled.drop("buckets", "blocks", "other")
+    if search.miss_rate:
+        tiled = tiled.groupBy(*_TILE).applyInArrow(lambda tile: work.screened(tile), tiled.schema.toNullable())
+    suspects = Lookup.stored(tiled)
+    filled = suspects.join(vectors, ["node"], "inner", like=members, salt_by=["node"])
+    by_tile = filled.where("copies = 1").union(filled.where("copies > 1").distinct()).groupBy(*_TILE)
+    links = materialize(by_tile.applyInArrow(lambda tile: work.linked(tile), "node binary, links long, reaches binary"))
+    release(suspects.table)
+    return links
+
+
+def _block_rows(search: CosineSearch) -> str:
+    return f"greatest(1, {search.block_values} DIV greatest(32, dimension))"
+
+
+class _TaskWork:
+    """What tasks do with nodes. It keeps the rotations and screens that it has made."""
 
     def __init__(self, search: CosineSearch):
         self._search, self._coder = search, search.coder
         self._screens: dict[int, CodeScreen] = {}
-        self._block_rows = f"greatest(1, {search.block_values} DIV greatest(32, dimension))"
-
-    def turns(self, nodes: DataFrame) -> Iterator[DataFrame]:
-        """Nodes with a ``cut`` and their ``bucket`` in it: first the labels that are cheaper whole, then the rest."""
-        buckets = F.expr(f"ceil(count(*) / least({_BUCKET_ROWS}, {self._block_rows})) AS buckets")
-        most_cuts = len(self._screen(1).cuts) if self._search.miss_rate else math.inf
-        large = Lookup.stored(nodes.groupBy(*_PEERS).agg(buckets).where(F.col("buckets") > 2 * most_cuts))
-        yield large.join(nodes, _PEERS, "left_anti", salt_by=["node"]).selectExpr("*", "int(NULL) cut", "0L bucket")
-        if narrowest := large.table.agg(F.min("dimension")).first()[0]:
-            sized = large.join(nodes, _PEERS, "inner", salt_by=["node"])
-            for cuts in itertools.batched(range(len(self._screen(narrowest).cuts)), _CUTS_AT_ONCE):
-                yield self._in_buckets(sized, cuts)
-
-    def links(self, placed: DataFrame, vectors: DataFrame, members: DataFrame) -> DataFrame:
-        """Split each bucket into blocks, and find the links of every two blocks in a task of their own."""
-        blocks = placed.groupBy(*_BUCKET).agg(F.expr(f"ceil(count(*) / {self._block_rows}) AS blocks"))
-        split = Lookup.stored(blocks.where("blocks > 1")).join(placed, _BUCKET, salt_by=["node"]).fillna({"blocks": 1})
-        tiled = split.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) other")
-        tiled = tiled.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        tiled = tiled.drop("buckets", "blocks", "other")
-        if self._search.miss_rate:
-            tiled = tiled.groupBy(*_TILE).applyInArrow(lambda tile: self._screened(tile), tiled.schema.toNullable())
-        suspects = Lookup.stored(tiled)
-        filled = suspects.join(vectors, ["node"], "inner", like=members, salt_by=["node"])
-        filled = filled.where("copies = 1").union(filled.where("copies > 1").distinct()).groupBy(*_TILE)
-        linked = filled.applyInArrow(lambda tile: self._linked(tile), "node binary, links long, reaches binary")
-        linked = materialize(linked)
-        release(suspects.table)
-        return linked
 
-    def _screen(self, dimension: int) -> CodeScreen:
-        if dimension not in self._screens:
-            self._screens[dimension] = self._search.screen(dimension)
-        return self._screens[dimension]
-
-    def _in_buckets(self, nodes: DataFrame, cuts: tuple[int, ...]) -> DataFrame:
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for dimension, alike in by_dimension(batches):
-                screen, codes, buckets = self._screen(dimension), code_words(alike), alike["buckets"].to_numpy()
-                for cut in (cut for cut in cuts if cut < len(screen.cuts)):
-                    in_cut = alike.append_column("cut", pa.array(np.full(len(alike), cut, np.int32)))
-                    yield in_cut.append_column("bucket", pa.array(screen.cells(codes, cut).view(np.int64) % buckets))
-
-        return nodes.mapInArrow(place, nodes.schema.toNullable().add("cut", "integer").add("bucket", "long"))
+    def in_buckets(self, cuts: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each node once for each of the ``cuts``, with the bucket that its cell falls into."""
+        for dimension, alike in by_dimension(batches):
+            screen, codes, buckets = self._screen(dimension), code_words(alike), alike["buckets"].to_numpy()
+            for cut in (cut for cut in cuts if cut < len(screen.cuts)):
+                in_cut = alike.append_column("cut", pa.array(np.full(len(alike), cut, np.int32)))
+                yield in_cut.append_column("bucket", pa.array(screen.cells(codes, cut).view(np.int64) % buckets))
 
-    def _screened(self, tile: pa.Table) -> pa.Table:
+    def screened(self, tile: pa.Table) -> pa.Table:
         """The nodes of the pairs that pass the screen. A product of signs counts agreeing less differing bits."""
         signs, is_suspect = signs_of(tile), np.zeros(len(tile), bool)
         least = signs.shape[1] - 2 * self._screen(tile["dimension"][0].as_py()).most_differences
@@ -190,7 +188,8 @@ class _Tiler:
             is_suspect[pairs] = True
         return tile.filter(is_suspect)
 
-    def _linked(self, tile: pa.Table) -> pa.Table:
+    def linked(self, tile: pa.Table) -> pa.Table:
+        """For each linked ``node`` of a tile, its number of ``links`` to rows and one node that it ``reaches``."""
         threshold, copies = self._search.threshold, tile["copies"].to_numpy()
         units = polar(matrix_of(tile["vector"], np.float64))[1]
         probes, (estimators, errors) = self._coder.probes(units), self._coder.estimators(tile)
@@ -213,6 +212,11 @@ class _Tiler:
                     root = root[root]
         return pa.table({"node": tile["node"], "links": links, "reaches": tile["node"].take(root)}).filter(links > 0)
 
+    def _screen(self, dimension: int) -> CodeScreen:
+        if dimension not in self._screens:
+            self._screens[dimension] = self._search.screen(dimension)
+        return self._screens[dimension]
+
     def _passing(self, tile: pa.Table, are_close: Callable[..., np.ndarray]) -> Iterator[np.ndarray]:
         """A piece at a time, the pairs between a tile's blocks that ``are_close`` and count in its cut."""
         dimension, cut, low, high = (tile[name][0].as_py() for name in ("dimension", "cut", "low", "high"))

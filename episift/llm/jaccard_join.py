@@ -50,7 +50,7 @@ def group_near_duplicates(
 
     A text that is null or has no words links with nothing, and texts of any length are used whole.
     Repeated rows and ids each get a row. A row without an id links as usual. Other columns are
-    ignored, and an empty table gives an empty result.
+    ignored, and an empty table gives an empty result. Applies :func:`.batches.use_small_batches`.
     """
     grouped = _grouped(docs, ParitySketcher(width, threshold), block_rows, count_links)
     counts = ["n_links"] if count_links else []

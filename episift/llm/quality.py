@@ -95,6 +95,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     All labelled documents that tie for the last place vote. A null or empty text has no neighbours
     and scores the share of good labels; without any labels, everything scores 0.5. Repeated rows
     each keep their row. Other columns are kept, except one named ``score``, and an empty table stays empty.
+    Applies :func:`.batches.use_small_batches`, as the fit does.
     """
     return docs.withColumn("score", _score(docs, model, text))
 
