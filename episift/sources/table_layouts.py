@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from episift.functions.sql_text import listed, literal, quoted
+from episift.sources.file_ranges import paths_to_open, record_file_ranges
 from episift.sources.folders import SharedPath
 from episift.sources.skipping import MAX_RANGES, may_be_among
 
@@ -98,8 +99,9 @@ class Sharded(TableLayout):
 
 @dataclass(frozen=True)
 class Sorted(TableLayout):
-    """Small pages in order of ``columns``, for looking up values of the first (:mod:`.skipping`).
+    """Small pages in order of ``columns``, for looking up values of the first.
 
+    A lookup chooses its files (:mod:`.file_ranges`), and then the pages within them (:mod:`.skipping`).
     Further columns spread a frequent value over many files. A Bloom filter spares the pages around a value
     that is absent. A narrow table gets none, as it would take longer to read than those pages.
     """
@@ -114,12 +116,18 @@ class Sorted(TableLayout):
             f"parquet.bloom.filter.fpp#{looked_up}": _FALSE_ALARMS,
         }
         rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**options).parquet(location)
+        record_file_ranges(rows.sparkSession, rows.schema, location, looked_up)
 
     def scan_for(self, wanted: DataFrame, locations: Sequence[str]) -> Scan:
         spark = wanted.sparkSession
         worthwhile = sum(SharedPath(spark, location).size() for location in locations) // _FEWEST_BYTES_PER_RANGE
         may_match = may_be_among(wanted, self.columns[0], min(MAX_RANGES, worthwhile))
-        return lambda schema, folders: self.scan(spark, schema, folders).where(may_match)
+        paths = paths_to_open(wanted, self.columns[0], locations)
+
+        def scan_pages(schema: StructType, folders: Sequence[str]) -> DataFrame:
+            return self.scan(spark, schema, [path for folder in folders for path in paths[folder]]).where(may_match)
+
+        return scan_pages
 
 
 @dataclass(frozen=True)

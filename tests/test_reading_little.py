@@ -4,18 +4,16 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from episift.plans import corrections, deduplication, running_counts
 from episift.sources.output import OutputFolder
-from episift.sources.schemas import TABLES
 from episift.sources.skipping import may_be_among
 from episift.sources.table_layouts import Sorted
 from episift.sources.tables import read_feed
 from episift.streaming import maternity
 from episift.streaming.keyed_memory import IS_ARRIVAL, IS_OVERFLOW, KeyedMemory
 from tests.awkward_tables import ODD_TEXT
-from tests.support import bytes_read_by, frame, metered, tuples
+from tests.support import bytes_read_by, frame, metered, records, tuples
 
 PSEUDONYM = "upper(left(md5(string(id DIV 2)), 10))"
 DAY = "date_add(DATE '2020-01-01', int(pmod(xxhash64(id), 360)))"
@@ -28,12 +26,6 @@ def session(spark):
     return metered(spark)
 
 
-def records(ids, table, **values):
-    """A row of an input table for each ``id``, with the given SQL values and null elsewhere."""
-    columns = (F.expr(values.get(field.name, "NULL")).cast(field.dataType) for field in TABLES[table])
-    return ids.select(*columns).toDF(*TABLES[table].names)
-
-
 def stored_bytes(tables, *names):
     paths = (Path(path) for name in names for path in tables.paths(name))
     return sum(file.stat().st_size for path in paths for file in path.glob("*.parquet"))
