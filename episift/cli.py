@@ -49,8 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
-    if options.command == "unused":
-        _list_unused(build_session(), options)
+    if options.command in ("unused", "verify"):
+        options.run(build_session(), options)
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
@@ -118,6 +118,16 @@ def _list_unused(spark: SparkSession, options: argparse.Namespace) -> None:
         print(size, location, sep="\t")
 
 
+def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    try:
+        release = ReleaseSeries(spark, options.output).pin(options.number)
+    except FileNotFoundError as absence:
+        raise SystemExit(str(absence)) from absence
+    if damaged := release.damaged_tables():
+        raise SystemExit("\n".join(f"{name}: {damage}" for name, damage in damaged.items()))
+    print(f"All {len(release.names())} tables of release {release.number} are as released.")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> Tables:
     query = named_queries()[options.name]
     own_folder = [f"{options.output}/{options.name}"] if "output_dir" in inspect.signature(query).parameters else []
@@ -182,6 +192,11 @@ def _parser() -> argparse.ArgumentParser:
     unused = commands.add_parser("unused", help="list the files of earlier releases that can be deleted, with sizes")
     unused.add_argument("output")
     unused.add_argument("--keep", type=int, default=2, help="how many releases of a series are still in use")
+    unused.set_defaults(run=_list_unused)
+    verify = commands.add_parser("verify", help="hold every table of a series' release against its checksum")
+    verify.add_argument("output")
+    verify.add_argument("--number", type=int, help="the release to verify, if not the newest")
+    verify.set_defaults(run=_verify)
 
     query = job("query", _query, "store the result of a named query", "folder of input tables")
     query.add_argument("--name", choices=list(named_queries()), required=True, metavar="NAME")

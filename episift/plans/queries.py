@@ -239,7 +239,7 @@ def release_changes_job(
     with scratch_scope():
         corrected = corrections.with_corrections(episodes, read_table(spark, data_dir, "maternity_corrections"))
         series = release_results(records, materialize(corrected.drop("correction_id")), coded, folder)
-    return spark.read.parquet(*series.paths(SUMMARY))
+    return series.pin().read(SUMMARY)
 
 
 def live_birth_register_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
