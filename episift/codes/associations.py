@@ -14,7 +14,7 @@ from episift.operators.communities import find_communities
 from episift.operators.graph import connected_components
 from episift.operators.groups import with_group_stats
 from episift.operators.itemsets import frequent_sets
-from episift.operators.skew import on_all_cores
+from episift.operators.skew import on_all_cores, store_watching
 from episift.operators.windows import top_per_group
 from episift.sources.folders import materialize
 
@@ -89,7 +89,7 @@ def network_components(
         .select("code", "other_code")
     )
     degrees = links.selectExpr("explode(array(code, other_code)) AS code").groupBy("code").count()
-    members = materialize(connected_components(links).toDF("code", "component"))
+    members = store_watching(connected_components(links).toDF("code", "component"), ["component"])
     sized = with_group_stats(members, ["component"], {"size": F.count("*")})
     return codes.join(sized.join(degrees, "code"), "code", "left").selectExpr(
         "code",
@@ -110,6 +110,6 @@ def network_communities(records: DataFrame, fields: Sequence[str]) -> DataFrame:
         "code", "holders AS episodes", "coalesce(community, node) AS label"
     )
     stats = {"most_used": F.expr("min(struct(-episodes, code))"), "community_size": F.count("*")}
-    return with_group_stats(materialize(placed), ["label"], stats).selectExpr(
+    return with_group_stats(store_watching(placed, ["label"]), ["label"], stats).selectExpr(
         "code", "most_used.code AS community", "community_size", "episodes"
     )

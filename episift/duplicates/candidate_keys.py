@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from episift.functions.sql_text import listed, literal, quoted
 from episift.operators.groups import Groups, per_group
 from episift.operators.joins import Lookup
+from episift.operators.skew import store_watching
 from episift.operators.sums import roll_up
-from episift.sources.folders import materialize
 
 IDENTIFYING_FIELDS = ("patient_id", "dob", "epistart", "epiend", "sex", "ethnicity")
 
@@ -46,7 +46,7 @@ def _family_counts(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     counts, parts = records.selectExpr(*map(quoted, fields), "1L AS _rows"), []
     for first in range(len(fields)):
         if first:
-            counts = materialize(roll_up(counts, fields[first:], ["_rows"]))
+            counts = store_watching(roll_up(counts, fields[first:], ["_rows"]), [fields[first]])
         parts.append(_family_sizes(counts, fields, first))
     return (
         reduce(DataFrame.union, parts)

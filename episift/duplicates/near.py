@@ -17,11 +17,13 @@ from episift.functions.fields import any_null, names_a_person
 from episift.operators.graph import connected_components
 from episift.operators.groups import Groups, per_group, with_group_stats
 from episift.operators.joins import Lookup
+from episift.operators.skew import store_watching
 from episift.sources.folders import materialize
 
 MAX_DAYS_APART = 2
 
 _KEY = HEALTH_FAMILY.key
+_PATIENT = ["patient_id"]
 _DATES = "dob, epistart, epiend"
 # A set of mutually near families is paired in tiles of this many by this many, each its own join key.
 _TILE_SIDE = 256
@@ -30,7 +32,7 @@ _TILE_SIDE = 256
 def near_pairs(records: DataFrame) -> DataFrame:
     """Every pair of near families, each named by its lowest record id, with the field that differs."""
     families = records.where(_takes_part()).groupBy(*_KEY).agg(F.min("record_id").alias("family"))
-    links = materialize(_links(materialize(families)))
+    links = materialize(_links(store_watching(families, _PATIENT)))
     return (
         links.select("family", "anchor", "field")
         .union(_pairs_with_one_anchor(links))
@@ -50,7 +52,8 @@ def near_clusters(records: DataFrame) -> DataFrame:
     families = members.where("record_id = family")
 
     components = connected_components(_links(families).select("family", "anchor"))
-    linked = materialize(components.toDF("family", "cluster").join(families.select("family", "family_size"), "family"))
+    linked = components.toDF("family", "cluster").join(families.select("family", "family_size"), "family")
+    linked = store_watching(linked, ["cluster"])
     sized = with_group_stats(linked, ["cluster"], {"cluster_size": F.sum("family_size")}).drop("family_size")
     clustered = Lookup.stored(sized).join(members.drop(*_KEY), ["family"]).selectExpr(
         "record_id", "coalesce(cluster, family) AS cluster_id", "coalesce(cluster_size, family_size) AS cluster_size"
@@ -64,8 +67,8 @@ def _takes_part() -> Column:
 
 def _links(families: DataFrame) -> DataFrame:
     """``family``, a near ``anchor``, the differing ``field`` and, for ids, the ``place`` of the character."""
-    families = families.select("family", *_KEY)
-    return per_group(families, ["patient_id"], _date_links).unionByName(_id_links(families)).where("anchor <> family")
+    keys = families.select("family", *_KEY)
+    return per_group(keys, _PATIENT, _date_links, like=families).unionByName(_id_links(keys)).where("anchor <> family")
 
 
 def _date_links(families: DataFrame, groups: Groups) -> DataFrame:
