@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -27,6 +27,9 @@ MAX_LANGUAGES = 256
 _WINDOWS_AT_ONCE = 384
 _SPAN = pa.struct({"lang": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _VERDICT = {"lang_pred": pa.string(), "score": pa.float64(), "lang_scores": pa.map_(pa.string(), pa.float64())}
+_WEIGHTS = pa.struct({"shape": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
+_NETWORK = dict.fromkeys(Network._fields, _WEIGHTS)
+_SAVED = pa.schema({"window": pa.int32(), "languages": pa.list_(pa.string())} | _NETWORK)
 
 
 @dataclass(frozen=True)
@@ -111,6 +114,20 @@ def identify_languages(
     return docs.withColumns({name: judged[name] for name in verdict.names})
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, location: str) -> None:
+    """Write a model to a new folder as one Parquet row, so that later jobs and streams need no labelled texts."""
+    weights = {name: {"shape": each.shape, "values": each.ravel()} for name, each in model.network._asdict().items()}
+    row = {"window": model.window, "languages": model.languages} | weights
+    spark.createDataFrame(pa.Table.from_pylist([row], _SAVED)).write.parquet(location)
+
+
+def load_language_model(spark: SparkSession, location: str) -> LanguageModel:
+    """The model that :func:`save_language_model` wrote. It gives exactly the scores that the original does."""
+    (row,) = spark.read.parquet(location).select(*_SAVED.names).take(2)
+    weights = (np.array(row[name]["values"], np.float32).reshape(row[name]["shape"]) for name in Network._fields)
+    return LanguageModel(Network(*weights), row["window"], tuple(row["languages"]))
+
+
 def _readable(text: str) -> Column:
     """The text in UTF-8, or no bytes if it has no letter."""
     whole = text_or_empty(text)

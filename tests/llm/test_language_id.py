@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from episift.llm import language_id, queries
 from episift.llm.language_id import Training, fit_languages, identify_languages
@@ -100,6 +101,29 @@ def test_odd_rows_and_a_model_without_examples(spark, model):
     assert set(tuples(identify_languages(once, ignorant), "lang_pred", "score")) == {("und", 0.0)}
 
 
+def test_a_saved_model_labels_a_stream_as_the_original_labels_a_table(spark, model, tmp_path):
+    language_id.save_language_model(spark, model, f"{tmp_path}/model")
+    loaded = language_id.load_language_model(spark, f"{tmp_path}/model")
+    assert (loaded.window, loaded.languages) == (model.window, model.languages)
+    assert all(map(np.array_equal, loaded.network, model.network))
+
+    docs = numbered(spark, [None, "", *(sentence(language, 7) for language in SYLLABLES)]).coalesce(1)
+    docs.write.parquet(f"{tmp_path}/feed")
+    judged = identify_languages(spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/feed"), loaded)
+    writer = judged.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/judged", "parquet").awaitTermination()
+    assert tuples(spark.read.parquet(f"{tmp_path}/judged")) == tuples(identify_languages(docs, model))
+
+
+def test_a_model_without_languages_can_be_saved_but_not_over_another(spark, tmp_path):
+    ignorant = language_id.LanguageModel(Network.untrained(2, 0, np.random.default_rng(1)), 8, ())
+    language_id.save_language_model(spark, ignorant, f"{tmp_path}/model")
+    loaded = language_id.load_language_model(spark, f"{tmp_path}/model")
+    assert tuples(identify_languages(numbered(spark, ["abc"]), loaded), "lang_pred") == [("und",)]
+    with pytest.raises(AnalysisException, match="already exists"):
+        language_id.save_language_model(spark, ignorant, f"{tmp_path}/model")
+
+
 def test_a_tie_goes_to_the_lowest_language(spark):
     undecided = Network(*map(np.zeros_like, Network.untrained(2, 2, np.random.default_rng(1))))
     judged = identify_languages(numbered(spark, ["abc"]), language_id.LanguageModel(undecided, 8, ("de", "en")))
