@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from episift.sources.csv_files import CsvFiles
 from episift.sources.output import OutputFolder, Tables
 from episift.sources.positions import with_file_position
 from episift.sources.releases import PublishedFolder, ReleaseSeries
+from episift.sources.retention import replaced_files
 from episift.sources.tables import read_table
 from episift.streaming import queries as stream_queries
 
@@ -114,7 +116,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> PublishedFolde
 
 def _list_unused(spark: SparkSession, options: argparse.Namespace) -> None:
     of_series = ReleaseSeries(spark, options.output).unused_files(options.keep)
-    for location, size in (PublishedFolder(spark, options.output).unused_files() | of_series).items():
+    of_releases = PublishedFolder(spark, options.output).unused_files() | of_series
+    for location, size in chain(of_releases.items(), replaced_files(spark, options.output, options.keep)):
         print(size, location, sep="\t")
 
 
@@ -189,9 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     release = job("release", _publish, "switch all results in one step, with their changes", "folder of input tables")
     for command in (publish, release):
         command.set_defaults(database=None)
-    unused = commands.add_parser("unused", help="list the files of earlier releases that can be deleted, with sizes")
+    unused = commands.add_parser("unused", help="list the files of earlier runs and releases that can go, with sizes")
     unused.add_argument("output")
-    unused.add_argument("--keep", type=int, default=2, help="how many releases of a series are still in use")
+    unused.add_argument("--keep", type=int, default=2, help="how many of the newest commits or releases are in use")
     unused.set_defaults(run=_list_unused)
     verify = commands.add_parser("verify", help="hold every table of a series' release against its checksum")
     verify.add_argument("output")

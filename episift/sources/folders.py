@@ -44,6 +44,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def entries(self) -> dict[str, int | None]:
+        """The names in this folder, in order, each with its bytes if it is a file."""
+        statuses = {status.getPath().getName(): status for status in self._files.listStatus(self._path)}
+        return {name: statuses[name].getLen() if statuses[name].isFile() else None for name in sorted(statuses)}
+
     def size(self) -> int:
         """The bytes in this file or folder."""
         return self._files.getContentSummary(self._path).getLength()

@@ -218,9 +218,10 @@ class OutputFolder:
         self._own_runs: dict[str, OwnFolder] = {}
         self.location = self._root.location
 
-    def tables(self) -> Tables:
-        """The tables as of the newest commit."""
-        return Tables(self._spark, self.location, self._newest_commit())
+    def tables(self, number: int | None = None) -> Tables:
+        """The tables as of the newest commit, or of the one with a ``number``."""
+        commit = self._newest_commit() if number is None else json.loads(self._commit_file(number).read_text())
+        return Tables(self._spark, self.location, commit)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one table."""
