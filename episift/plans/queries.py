@@ -66,6 +66,18 @@ def dedup_incremental_merge(
     return merged.select("record_id", "family_size", "is_first", "is_most_filled", "merge_action")
 
 
+def dedup_withdrawal_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Withdraw the health records that clerks found superseded by a later one, and show what that did to the rest."""
+    records, folder = read_table(spark, data_dir, "health_records"), output_location(spark, output_dir)
+    pairs = read_table(spark, data_dir, "reviewed_pairs")
+    confirmed = pairs.where("same_episode = 1 AND left_record_id != right_record_id")
+    superseded = confirmed.selectExpr("least(left_record_id, right_record_id) AS record_id").distinct()
+    deduplication.merge_records(records, folder, "all")
+    tables = deduplication.withdraw_records(records.join(superseded, "record_id", "left_semi"), folder, "superseded")
+    merged = read_with_merge_action(tables, deduplication.MERGED)
+    return merged.select("record_id", "family_size", "is_first", "is_most_filled", "merge_action")
+
+
 def code_analysis_year_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The twelve code reports of ``patient_records`` by provider and year, stored, exported and stacked."""
     records, folder = read_table(spark, data_dir, "patient_records"), output_location(spark, output_dir)

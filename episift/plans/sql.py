@@ -107,15 +107,24 @@ SELECT row_number() OVER (ORDER BY healthcare_provider NULLS LAST, frequency DES
 FROM ({REPORTS_BY_YEAR}) WHERE report = 'single_code_provider'
 """
 
-MERGED_FLAGS = f"""
+
+def _revised_flags(before: str, after: str) -> str:
+    return f"""
 SELECT record_id, now.family_size, now.is_first, now.is_most_filled,
     CASE WHEN was.family_size IS NULL THEN 'inserted'
         WHEN (was.family_size, was.is_first, was.is_most_filled) = (now.family_size, now.is_first, now.is_most_filled)
         THEN 'unchanged' ELSE 'updated' END AS merge_action
-FROM {flagged_records()} AS now LEFT JOIN {flagged_records(f"health_records WHERE {_IS_EARLIER}")} AS was
-    USING (record_id)
+FROM {flagged_records(after)} AS now LEFT JOIN {flagged_records(before)} AS was USING (record_id)
 """
 
+
+MERGED_FLAGS = _revised_flags(f"health_records WHERE {_IS_EARLIER}", "health_records")
+
+_SUPERSEDED = """(
+    SELECT least(left_record_id, right_record_id) FROM reviewed_pairs
+    WHERE same_episode = 1 AND left_record_id <> right_record_id)"""
+FLAGS_AFTER_WITHDRAWALS = _revised_flags("health_records", f"health_records WHERE record_id NOT IN {_SUPERSEDED}")
+
 MERGED_CODE_REPORT = f"""{coded(f"(SELECT DISTINCT {WITH_WEEK} FROM admission_records)")}
 SELECT year, code, count(*) AS occurrences, count(DISTINCT [healthcare_provider]) AS frequency,
     CASE WHEN bool_and({_IS_EARLIER}) THEN 'unchanged' WHEN bool_or({_IS_EARLIER}) THEN 'updated'
