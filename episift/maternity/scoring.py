@@ -1,5 +1,6 @@
 """Running the checks over raw maternity episodes."""
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,6 +36,12 @@ class Scoring:
         """All checks, in the order of their columns."""
         return (*self.record_checks, *INTER_CHECKS)
 
+    @property
+    def fingerprint(self) -> int:
+        """A number that stands for all that decides a score, so that stored scores are continued by the same rules."""
+        rules = [(check.name, check.sql, self.weights.of(check)) for check in self.checks]
+        return zlib.crc32(repr((rules, self.intervals_skip_duplicates)).encode())
+
 
 # The empty slots of a single birth count as valid, and a resent episode gets no birth interval.
 REFINED_SCORING = Scoring(record_checks=record_checks(slot_aware=True), intervals_skip_duplicates=True)

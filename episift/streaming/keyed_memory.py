@@ -33,10 +33,13 @@ class KeyedMemory:
         ``IS_ARRIVAL`` picks the first kind. ``IS_OVERFLOW`` picks the keys that have had too many rows, or
         equal ones, to be :meth:`recalled`; whoever needs those has to store the arrivals.
         """
+        return self.states().unionByName(self.rows, allowMissingColumns=True)
+
+    def states(self) -> DataFrame:
+        """Like :meth:`updates`, without the arriving rows."""
         packed = F.to_json(F.struct(*self.rows.drop(*self.keys).columns), _EXACT_JSON)
         remembered = F.call_function("approx_top_k", packed, F.lit(self.capacity), F.lit(self.capacity))["item"]
-        per_key = self.rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"), remembered.alias("_remembered"))
-        return per_key.unionByName(self.rows, allowMissingColumns=True)
+        return self.rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"), remembered.alias("_remembered"))
 
     def recalled(self, batch: DataFrame) -> DataFrame:
         """All rows so far, the batch's own included, of those of its keys that have not overflowed."""

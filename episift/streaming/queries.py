@@ -7,9 +7,10 @@ carries on where it stopped. Without one it starts afresh under ``spark.checkpoi
 from pyspark.sql import DataFrame, SparkSession
 
 from episift.plans import corrections
+from episift.plans.quality_scoring import YEARLY_FACTORS, score_summary
 from episift.sources.folders import output_location
 from episift.sources.tables import read_feed, read_table
-from episift.streaming import admissions, health_records, maternity, submissions
+from episift.streaming import admissions, health_records, maternity, scores, submissions
 
 
 def stream_csv_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,6 +60,14 @@ def stream_birth_interval_alerts(spark: SparkSession, data_dir: str, output_dir:
     return alerts.select("source_row", "previous_source_row", "weeks_between_pregnancies", "score")
 
 
+def stream_quality_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each episode's totals over all 47 checks, plain and re-weighted, revised as duplicates and neighbours arrive."""
+    job = scores.quality_scores(read_feed(spark, data_dir, "maternity_episodes"))
+    tables = job.catch_up(output_location(spark, output_dir))
+    keep = ["source_row", "year", scores.WEEKS]
+    return score_summary(scores.current_scores(tables), tables.read(YEARLY_FACTORS), keep)
+
+
 def stream_apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw maternity table after a feed of replacements and withdrawals."""
     folder = output_location(spark, output_dir)

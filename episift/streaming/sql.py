@@ -51,3 +51,9 @@ BIRTH_INTERVAL_ALERTS = f"""{scoring_steps()}
 SELECT source_row, previous_source_row, weeks_between_pregnancies, dq_inter_birth_interval AS score
 FROM scored WHERE extract_hes_id <> 'UNLINKED' AND dq_inter_birth_interval < 8
 """
+
+EPISODE_TOTALS = f"""{scoring_steps()}
+SELECT source_row, year, weeks_between_pregnancies, field_points AS field_score, 10 * intra_points AS intra_score,
+    100 * inter_points AS inter_score, total_record_score, reweighted_score
+FROM scored
+"""

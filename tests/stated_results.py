@@ -14,6 +14,7 @@ from episift.streaming import sql as stream_sql
 SQL_OF = {
     job_queries.dedup_job: duplicate_sql.FLAGGED_RECORDS,
     job_queries.dedup_incremental_merge: job_sql.MERGED_FLAGS,
+    job_queries.dedup_withdrawal_merge: job_sql.FLAGS_AFTER_WITHDRAWALS,
     job_queries.code_analysis_year_job: job_sql.REPORTS_BY_YEAR,
     job_queries.code_analysis_week_job: job_sql.REPORTS_BY_WEEK,
     job_queries.code_analysis_full_width_job: job_sql.FULL_WIDTH_CONTROL_TOTALS,
@@ -90,6 +91,7 @@ SQL_OF = {
     stream_queries.stream_duplicate_families: stream_sql.FAMILY_SUMMARIES,
     stream_queries.stream_record_checks: stream_sql.ROUTED_EPISODES,
     stream_queries.stream_birth_interval_alerts: stream_sql.BIRTH_INTERVAL_ALERTS,
+    stream_queries.stream_quality_scores: stream_sql.EPISODE_TOTALS,
     stream_queries.stream_apply_corrections: job_sql.CORRECTED_EPISODES,
     job_queries.code_analysis_iso_week_csv_job: job_sql.SUBMITTED_REPORTS_BY_ISO_WEEK,
     duplicate_queries.dedup_merged_records: duplicate_sql.MERGED_FAMILIES,

@@ -32,6 +32,7 @@ FEEDS = {
     stream_queries.stream_duplicate_families: "health_records",
     stream_queries.stream_record_checks: "maternity_episodes",
     stream_queries.stream_birth_interval_alerts: "maternity_episodes",
+    stream_queries.stream_quality_scores: "maternity_episodes",
     stream_queries.stream_apply_corrections: "maternity_corrections",
 }
 
