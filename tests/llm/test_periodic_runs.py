@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from episift.llm import queries
+from episift.llm.loop_removal import cut_loops
 from episift.llm.periodic_runs import RunRule, find_periodic_runs
 from episift.llm.recompression import BACKWARD, FORWARD, Grammar
 from tests.llm.brute_force import collapsed, run_report, runs_in, words_in
@@ -91,3 +92,22 @@ def test_odd_rows(spark):
     assert tuples(find_periodic_runs(spark.sql("SELECT string(X'61FF') AS text")), "collapsed") == [("a�",)]
     with pytest.raises(ValueError, match="at least twice"):
         RunRule(min_repeats=1)
+
+
+def test_cutting_loops_keeps_the_words_of_brute_force_and_removes_just_its_spans(spark):
+    texts = repetitive_texts()
+    cut = cut_loops(numbered(spark, texts))
+    for text, (_, kept, spans) in zip(texts, tuples(cut), strict=True):
+        assert " ".join(words_in(kept)) == collapsed(words_in(text), runs_in(words_in(text), 6, 4))
+        removed = [place for span in spans for place in range(span["start"], span["end"])]
+        assert kept == "".join(np.delete(np.array(list(text), object), removed)) and removed == sorted(set(removed))
+    assert "Exchange" not in plan_of(cut)
+
+
+def test_cutting_loops_keeps_the_layout_and_leaves_odd_rows_alone(spark):
+    texts = [*ODD_TEXTS, "Title\n\n  go on" + " go on" * 50_000 + "\n\tThe end\n"]
+    docs = with_extras(numbered(spark, texts).withColumnRenamed("text", "body"), "text", "runs", "row", "cut_spans")
+    cut = cut_loops(docs.union(docs), text="body")
+    expected = [(doc_id, text, 0) for doc_id, text in enumerate(ODD_TEXTS)] + [(6, "Title\n\n  go on\n\tThe end\n", 1)]
+    assert cut.columns == docs.columns and tuples(cut, "doc_id", "body", "size(cut_spans)")[::2] == expected
+    assert cut.count() == 14 and tuples(cut_loops(docs.limit(0), text="body"), "body") == []
