@@ -2,14 +2,18 @@
 
 import random
 import zlib
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from episift.llm import language_id, queries
 from episift.llm.language_id import Training, fit_languages, identify_languages
+from episift.llm.language_passages import split_by_language, steady_spans
 from episift.llm.recurrent_network import PADDING, Network
 from tests.llm.support import ODD_TEXTS, numbered, plan_of, with_extras
 from tests.support import frame, tuples
@@ -140,3 +144,39 @@ def test_the_report_predicts_held_out_documents_without_reading_their_labels(spa
     assert len(report) == len(rows) and predicted.keys() == held_out.keys()
     assert all(0 <= score <= 1 and language != "hidden" for *_, language, score in report)
     assert np.mean([predicted[doc_id] == language for doc_id, language in held_out.items()]) >= 0.97
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.sampled_from("abc"), st.integers(1, 9)), max_size=6), st.integers(0, 6))
+def test_no_labelling_is_cheaper_than_the_passages(stretches, change_cost):
+    labels, lengths = [language for language, _ in stretches], [length for _, length in stretches]
+
+    def spread(languages):
+        return [language for language, length in zip(languages, lengths) for _ in range(length)]
+
+    def cost(labelling):
+        overruled = sum(own != given for own, given in zip(labelling, spread(labels), strict=True))
+        return overruled + change_cost * sum(one != other for one, other in pairwise(labelling))
+
+    places = pairwise(accumulate(lengths, initial=0))
+    spans = [{"lang": language, "start": start, "end": end} for language, (start, end) in zip(labels, places)]
+    chosen = [language for language, start, end in steady_spans(spans, change_cost) for _ in range(start, end)]
+    assert cost(chosen) == min(cost(spread(languages)) for languages in product("abc", repeat=len(labels)))
+
+
+def test_a_long_mixed_text_is_cut_where_its_language_changes(spark, model):
+    languages = list(SYLLABLES) * 100
+    parts = [f"{sentence(language, seed, 60)} " for seed, language in enumerate(languages, start=2000)]
+    passages = split_by_language(numbered(spark, ["".join(parts)]), model)
+    ends, predicted, texts = zip(*tuples(passages, "end", "lang_pred", "text"))
+    assert list(predicted) == languages and "".join(texts) == "".join(parts)
+    assert list(ends) == list(accumulate(map(len, texts))) == pytest.approx(list(accumulate(map(len, parts))), abs=10)
+    assert "Exchange" not in plan_of(passages) and plan_of(passages).count("judge(") == 1
+
+
+def test_odd_texts_are_one_passage_each(spark, model):
+    once = with_extras(numbered(spark, ODD_TEXTS), "row", "spans", "start")
+    passages = split_by_language(once.union(once), model, change_cost=100_000)
+    expected = [(doc_id, text, doc_id < 3, 0, len(text or "")) for doc_id, text in enumerate(ODD_TEXTS)]
+    assert tuples(passages, "doc_id", "text", "lang_pred = 'und'", "start", "end") == sorted(expected * 2)
+    assert tuples(split_by_language(once.limit(0), model), "text") == []
