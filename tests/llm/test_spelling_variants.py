@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from episift.llm import spelling_variants
+from episift.llm.respelling import respell
 from episift.llm.sorted_scan import SortedWords
 from episift.llm.spelling_variants import VariantRule, group_spelling_variants, words_of
 from tests.llm.brute_force import letter_runs_in, one_edit_apart, variant_report
@@ -95,3 +96,30 @@ def test_odd_rows(spark):
     assert tuples(group_spelling_variants(rows.limit(0))) == []
     with pytest.raises(ValueError, match="commoner"):
         VariantRule(dominance=1)
+
+
+@pytest.mark.parametrize("session", ["spark", "crowded_spark"])
+def test_respelled_texts_hold_the_roots_of_brute_force(request, session):
+    draw = random.Random(4)
+    uses = used_unevenly({"".join(draw.choices("abé", k=draw.randint(7, 8))) for _ in range(500)})
+    draw.shuffle(uses)
+    texts = [", ".join(uses[first : first + 40]).title() for first in range(0, len(uses), 40)]
+    texts += [texts[0]] * len(texts)
+    roots = {word: root for word, _, root, *_ in variant_report(letter_runs_in(" ".join(texts)))}
+    docs = numbered(request.getfixturevalue(session), texts)
+    respelled = tuples(respell(docs, group_spelling_variants(words_of(docs))))
+    for text, (_, rewritten, count) in zip(texts, respelled, strict=True):
+        assert letter_runs_in(rewritten) == [roots.get(word, word) for word in letter_runs_in(text)]
+        assert count == sum(roots.get(word, word) != word for word in letter_runs_in(text))
+    assert sum(count for *_, count in respelled) > 100
+
+
+def test_respelling_keeps_capitals_and_layout_and_leaves_odd_rows_alone(spark):
+    listed = [("hosptal", "hostal"), ("hosptal", "hospital"), ("one", "one"), ("one", None), (None, "text")]
+    variants = frame(spark, "word string, root string", listed)
+    texts = [*ODD_TEXTS, "Hosptal,\n HOSPTAL 😀hosptal9 hosptals\n" * 20_000]
+    docs = with_extras(numbered(spark, texts).withColumnRenamed("text", "body"), "text", "word", "row", "n_respelled")
+    respelled = respell(docs, variants, text="body")
+    expected = [(text, 0) for text in ODD_TEXTS] + [("Hospital,\n HOSPITAL 😀hospital9 hosptals\n" * 20_000, 60_000)]
+    assert [row[1:] for row in tuples(respelled, "doc_id", "body", "n_respelled")] == expected
+    assert respelled.columns == docs.columns and tuples(respell(docs.limit(0), variants, text="body"), "body") == []
