@@ -25,7 +25,7 @@ from episift.settings import build_session
 from episift.sources.csv_files import CsvFiles
 from episift.sources.output import OutputFolder, Tables
 from episift.sources.positions import with_file_position
-from episift.sources.releases import PublishedFolder, ReleaseSeries
+from episift.sources.releases import PinnedRelease, PublishedFolder, ReleaseSeries
 from episift.sources.retention import replaced_files
 from episift.sources.tables import read_table
 from episift.streaming import queries as stream_queries
@@ -122,13 +122,19 @@ def _list_unused(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    def examine(release: PinnedRelease) -> tuple[PinnedRelease, dict[str, str]]:
+        return release, release.damaged_tables()
+
+    release, damaged = PublishedFolder(spark, options.output).read_together(examine)
     try:
-        release = ReleaseSeries(spark, options.output).pin(options.number)
+        if options.number is not None or not release.names():
+            release, damaged = examine(ReleaseSeries(spark, options.output).pin(options.number))
     except FileNotFoundError as absence:
         raise SystemExit(str(absence)) from absence
-    if damaged := release.damaged_tables():
+    if damaged:
         raise SystemExit("\n".join(f"{name}: {damage}" for name, damage in damaged.items()))
-    print(f"All {len(release.names())} tables of release {release.number} are as released.")
+    which = f"release {release.number}" if release.number else options.output
+    print(f"All {len(release.names())} tables of {which} are as released.")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -196,9 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     unused.add_argument("output")
     unused.add_argument("--keep", type=int, default=2, help="how many of the newest commits or releases are in use")
     unused.set_defaults(run=_list_unused)
-    verify = commands.add_parser("verify", help="hold every table of a series' release against its checksum")
+    verify = commands.add_parser("verify", help="hold every table of a release against its checksum")
     verify.add_argument("output")
-    verify.add_argument("--number", type=int, help="the release to verify, if not the newest")
+    verify.add_argument("--number", type=int, help="the release of a series to verify, if not the newest")
     verify.set_defaults(run=_verify)
 
     query = job("query", _query, "store the result of a named query", "folder of input tables")
