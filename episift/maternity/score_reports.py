@@ -16,6 +16,7 @@ from episift.maternity.checks import ALL_CHECKS, IS_DUPLICATE
 from episift.maternity.episodes import EPISODE_KEY
 from episift.operators.checks import TOTAL, Check, Score, Weights, failed_check_names, weighted_total
 from episift.operators.joins import Lookup
+from episift.operators.slices import with_rank
 from episift.operators.windows import top_per_group
 from episift.sources.folders import materialize
 
@@ -80,20 +81,21 @@ def league_table(totalled: DataFrame) -> DataFrame:
     """Providers ranked by mean total within each year, with their median and their change on the year before.
 
     The median is exact. Spark keeps one count per distinct total for it, and there are few of those.
+    Any text can be sent as a provider's code, so all years are ranked together in slices, not each in one task.
     """
+    means = totalled.groupBy("year", "procode").agg(
+        F.expr("count(*) AS records"),
+        F.expr(f"sum({TOTAL}) / count(*) AS mean_score"),
+        F.expr(f"median({TOTAL}) AS median_score"),
+    )
+    best_first = materialize(means.withColumn("negated", -F.col("mean_score")))
+    ranked = materialize(with_rank(best_first, ["year", "negated"], "place", row_id="procode"))
+    first_places = Lookup.stored(ranked.groupBy("year").agg(F.min("place").alias("first_place")))
     history = "OVER (PARTITION BY procode ORDER BY year)"
-    return (
-        totalled.groupBy("year", "procode")
-        .agg(
-            F.expr("count(*) AS records"),
-            F.expr(f"sum({TOTAL}) / count(*) AS mean_score"),
-            F.expr(f"median({TOTAL}) AS median_score"),
-        )
-        .selectExpr(
-            "*",
-            "rank() OVER (PARTITION BY year ORDER BY mean_score DESC) AS provider_rank",
-            f"if(lag(year) {history} + 1 = year, mean_score - lag(mean_score) {history}, NULL) AS mean_change",
-        )
+    return first_places.join(ranked, ["year"]).selectExpr(
+        *means.columns,
+        "int(place - first_place + 1) AS provider_rank",
+        f"if(lag(year) {history} + 1 = year, mean_score - lag(mean_score) {history}, NULL) AS mean_change",
     )
 
 
