@@ -96,6 +96,14 @@ def test_a_correction_reads_little_of_the_episodes_and_scores(session, tmp_path)
         assert tuples(table, "count(*)", "count_if(extract_hes_id = 'X')") == [(150_000, 1)]
 
 
+def test_a_correction_under_a_placeholder_id_writes_only_the_scores_that_change(spark, tmp_path):
+    shared = dict(extract_hes_id="'UNLINKED'", procode="id DIV 2")
+    corrections.store_scored_episodes(records(spark.range(2000), "maternity_episodes", **BIRTH | shared), str(tmp_path))
+    recoded = records(spark.range(776, 777), "maternity_corrections", **CORRECTION | shared | dict(procode="'X'"))
+    changes = spark.read.parquet(corrections.merge_corrections(recoded, str(tmp_path)).paths(corrections.SCORES)[-1])
+    assert tuples(changes, "source_row", "dq_inter_is_duplicate") == [(776, 800), (777, 800)]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "history", "arrival"),
     [
