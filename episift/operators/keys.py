@@ -1,11 +1,13 @@
 """Primary keys as checks: a key must be unique and have no null part."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episift.functions.fields import any_null
+from episift.operators.joins import Lookup
 
 
 class KeyViolationError(ValueError):
@@ -22,6 +24,21 @@ def key_violations(rows: DataFrame, keys: Sequence[str], *details: Column) -> Da
     )
 
 
+def rare_key_violations(tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[DataFrame]:
+    """The :func:`key_violations` of some stored tables, each given with a key that is expected to hold.
+
+    One shuffle of the keys' hashes serves all tables. Only rows with a null in their key or a repeated
+    hash are then grouped by the key itself, so a collision costs time but changes no result.
+    """
+    hashed = [rows.select(*keys, _key_hash(number, keys).alias("_hash")) for number, (rows, keys) in enumerate(tables)]
+    hashes = reduce(DataFrame.union, (rows.select("_hash") for rows in hashed))
+    repeated = Lookup.stored(hashes.groupBy("_hash").count().where("count > 1 AND _hash IS NOT NULL").drop("count"))
+    suspects = [rows.where(any_null(keys)) for rows, (_, keys) in zip(hashed, tables)]
+    if not repeated.table.isEmpty():
+        suspects = [nulls.union(repeated.join(rows, ["_hash"], "left_semi")) for nulls, rows in zip(suspects, hashed)]
+    return [key_violations(rows, keys) for rows, (_, keys) in zip(suspects, tables)]
+
+
 def assert_no_violations(violations: DataFrame, table_name: str) -> None:
     """Raise, quoting a few of them, unless ``violations`` is empty."""
     examples = violations.take(3)
@@ -33,3 +50,8 @@ def assert_unique_key(rows: DataFrame, keys: Sequence[str], table_name: str = "t
     """Return ``rows`` if ``keys`` is a valid primary key of them, and raise otherwise."""
     assert_no_violations(key_violations(rows, keys), table_name)
     return rows
+
+
+def _key_hash(table_number: int, keys: Sequence[str]) -> Column:
+    """Null for a key with a null part, which is a violation anyway."""
+    return F.when(~any_null(keys), F.xxhash64(F.lit(table_number), *keys))
