@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episift.functions.sql_text import listed, literal, quoted
-from episift.operators.groups import Groups, per_group
+from episift.operators.groups import Groups
 from episift.operators.joins import Lookup
-from episift.operators.skew import store_watching
 from episift.operators.sums import roll_up
+from episift.operators.workload import per_growing_group
+from episift.sources.folders import materialize
 
 IDENTIFYING_FIELDS = ("patient_id", "dob", "epistart", "epiend", "sex", "ethnicity")
 
@@ -46,7 +47,7 @@ def _family_counts(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     counts, parts = records.selectExpr(*map(quoted, fields), "1L AS _rows"), []
     for first in range(len(fields)):
         if first:
-            counts = store_watching(roll_up(counts, fields[first:], ["_rows"]), [fields[first]])
+            counts = materialize(roll_up(counts, fields[first:], ["_rows"]))
         parts.append(_family_sizes(counts, fields, first))
     return (
         reduce(DataFrame.union, parts)
@@ -63,9 +64,8 @@ def _family_sizes(counts: DataFrame, fields: Sequence[str], first: int) -> DataF
     """The ``_rows`` of every family of every candidate that starts with one field.
 
     No such family spans two values of that field. So rows are shuffled by it once, and only then repeated for
-    each candidate. Just the rows of hot values are repeated first, and combined before their shuffle.
+    each candidate, in tasks that are sized for the repeated rows. Just the families of hot values are shuffled again.
     """
-    leading = [fields[first]]
     candidates = f"explode(sequence({2**first}L, {2 ** len(fields) - 1}L, {2 ** (first + 1)}L)) AS candidate"
     later = {
         field: F.expr(f"if({_includes(place)}, {quoted(field)}, NULL)")
@@ -73,11 +73,11 @@ def _family_sizes(counts: DataFrame, fields: Sequence[str], first: int) -> DataF
         if place > first
     }
 
-    def sizes(rows: DataFrame, groups: Groups) -> DataFrame:
-        repeated = groups.gather(rows, leading).selectExpr("*", candidates).withColumns(later)
+    def sizes(rows: DataFrame, _: Groups) -> DataFrame:
+        repeated = rows.selectExpr("*", candidates).withColumns(later)
         return roll_up(repeated, ["candidate", *fields[first:]], ["_rows"]).select("candidate", "_rows")
 
-    return per_group(counts, leading, sizes)
+    return per_growing_group(counts, [fields[first]], sizes, yields=f"{2 ** len(later)}L")
 
 
 def _verdict_counts(records: DataFrame, reviewed: DataFrame, fields: Sequence[str], row_id: str) -> DataFrame:

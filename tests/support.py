@@ -1,5 +1,6 @@
 """Helpers that several test modules share."""
 
+import re
 import uuid
 from datetime import date
 
@@ -107,3 +108,22 @@ def episode(source_row, mother="M1", admitted=date(2016, 5, 15), **changes):
     fields = dict(source_row=source_row, year=admitted.year, extract_hes_id=mother, dob=date(1982, 1, 1), ethnos="A")
     fields |= dict(admidate=admitted, procode="P1", sex="F", epitype="2", epistart=admitted, epiend=left)
     return fields | dict(epiorder="1", numbaby="1") | baby(1, born) | changes
+
+
+def session_with(spark, options):
+    """A new session with some settings of its own."""
+    session = spark.newSession()
+    for name, value in options.items():
+        session.conf.set(name, value)
+    return session
+
+
+def plan_text(rows):
+    """The physical plan of a DataFrame."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def fixed_tasks(rows, column):
+    """The tasks of the shuffles by ``column`` that Spark may not merge into fewer; 0 if there are none."""
+    counts = re.findall(rf"Exchange hashpartitioning\({column}#[^)]*, (\d+)\), REPARTITION_BY_NUM", plan_text(rows))
+    return max(map(int, counts), default=0)

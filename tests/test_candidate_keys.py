@@ -1,7 +1,8 @@
 """The comparison of candidate keys, worked by hand. All records and verdicts are made up for the test."""
 
+from episift import settings
 from episift.duplicates.candidate_keys import compare_keys
-from tests.support import frame, tuples
+from tests.support import fixed_tasks, frame, session_with, tuples
 
 
 def test_families_and_verdicts_of_every_subset(spark):
@@ -17,3 +18,20 @@ def test_families_and_verdicts_of_every_subset(spark):
         ("person,sex", 4, 2, 2, 3, 1, 1),
         ("sex", 3, 4, 2, 3, 1, 2),
     ]
+
+
+def test_more_records_get_more_tasks_and_a_placeholder_id_gets_no_single_one(spark):
+    session = session_with(spark, {settings.ROWS_PER_TASK: "100"})
+    verdicts = frame(session, "left_record_id long, right_record_id long, same_episode int", [])
+    tasks = spark.sparkContext.defaultParallelism + 2
+    people = 50 * tasks
+    records = session.range(people + 300, numPartitions=2).selectExpr(
+        "id AS record_id", "if(id < 300, 'UNLINKED', string(id)) AS person", "string(id % 2) AS sex"
+    )
+    compared = compare_keys(records, verdicts, ["person", "sex"])
+    assert fixed_tasks(compared, "person") == tasks
+    assert tuples(compared, "key_fields", "families", "duplicate_rows", "largest_family") == [
+        ("person", people + 1, 300, 300),
+        ("person,sex", people + 2, 300, 150),
+        ("sex", 2, people + 300, people // 2 + 150),
+    ]
