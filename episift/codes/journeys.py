@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from episift.functions.codes import non_empty_codes
 from episift.functions.fields import names_a_person
-from episift.operators.groups import Groups, per_group
+from episift.operators.groups import Groups
 from episift.operators.joins import Lookup
+from episift.operators.workload import per_growing_group
 from episift.sources.folders import materialize
 
 UNKNOWN_DAY = date(1900, 1, 1)
 
 _PATIENT = ["patient_id"]
+# A row is opened into its codes, and each is paired with those of a visit that is about as full.
+_ROWS_MADE = "(size(codes) + 1) * (size(codes) + 1)"
 
 
 def code_successions(admissions: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -27,7 +30,7 @@ def code_successions(admissions: DataFrame, fields: Sequence[str]) -> DataFrame:
     known = admissions.where(names_a_person("patient_id") & (F.col("admission_date") != UNKNOWN_DAY))
     coded = known.select(*_PATIENT, F.col("admission_date").alias("day"), non_empty_codes(fields).alias("codes"))
     counted = materialize(
-        per_group(coded, _PATIENT, _successions_per_patient)
+        per_growing_group(coded, _PATIENT, _successions_per_patient, _ROWS_MADE)
         .groupBy("code", "next_code")
         .agg(F.sum("successions").alias("successions"), F.count("*").alias("patients"), F.sum("days").alias("days"))
     )
@@ -45,8 +48,7 @@ def code_successions(admissions: DataFrame, fields: Sequence[str]) -> DataFrame:
 def _successions_per_patient(coded: DataFrame, groups: Groups) -> DataFrame:
     """Every succession also counts under a null ``next_code``, which gives a code's total in the same pass."""
     visits = (
-        groups.gather(coded, _PATIENT)
-        .select(*_PATIENT, "day", F.explode_outer("codes").alias("code"))
+        coded.select(*_PATIENT, "day", F.explode_outer("codes").alias("code"))
         .groupBy(*_PATIENT, "day")
         .agg(F.collect_set("code").alias("codes"))
     )

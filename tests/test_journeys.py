@@ -2,8 +2,11 @@
 
 from datetime import date
 
+from episift import settings
+from episift.codes import journeys
 from episift.codes.journeys import UNKNOWN_DAY, code_successions
-from tests.support import frame, tuples
+from episift.sources.folders import materialize
+from tests.support import fixed_tasks, frame, session_with, tuples
 
 
 def test_visits_are_sets_and_an_uncoded_one_is_not_skipped(spark):
@@ -17,3 +20,20 @@ def test_visits_are_sets_and_an_uncoded_one_is_not_skipped(spark):
         ("x", "x", 3, 2, (2 + 4 + 9) / 3, 3 / 4),
         ("y", "x", 1, 1, 2.0, 1.0),
     ]
+
+
+def test_more_patients_get_more_tasks_and_a_very_long_journey_gets_no_single_one(spark, monkeypatch):
+    session, planned = session_with(spark, {settings.ROWS_PER_TASK: "400"}), []
+
+    def noting_tasks(rows):
+        planned.append(fixed_tasks(rows, "patient_id"))
+        return materialize(rows)
+
+    monkeypatch.setattr(journeys, "materialize", noting_tasks)
+    tasks = spark.sparkContext.defaultParallelism + 2
+    patients = 50 * tasks
+    twice = session.range(2 * patients).selectExpr("string(id DIV 2) AS patient_id", "id % 2 AS day")
+    visits = twice.union(session.range(201).selectExpr("'daily'", "id"))
+    admissions = visits.selectExpr("patient_id", "DATE'2020-01-01' + int(day) AS admission_date", "'x' AS one")
+    assert tuples(code_successions(admissions, ["one"])) == [("x", "x", patients + 200, patients + 1, 1.0, 1.0)]
+    assert planned == [tasks]
