@@ -1,6 +1,6 @@
 """The three basic counts: single codes, codes that share a record, and filled fields.
 
-Each is taken once at the finest grain, in one scan and one shuffle. All measures add up, so
+Each is taken once at the finest grain, in one shuffle. All measures add up, so
 coarser grains are sums of that result and never go back to the records.
 
 Array columns are opened with ``explode_outer``: for a plain ``explode`` the optimiser adds a filter
@@ -19,12 +19,16 @@ from episift.functions.fields import any_null, filled_count
 from episift.functions.sql_text import compiled_apart, listed, literal, quoted
 from episift.operators.skew import on_all_cores
 from episift.operators.sums import roll_up
+from episift.operators.workload import Workload
 
 FrequencyMode = Literal["distinct", "occurrence"]
 
 PAIR = ("code", "other_code")
 DIRECTIONS = ("forward", "backward")
 
+# Beside a pair's finest counts, its task has room for as many sums at coarser grains.
+_ROWS_PER_PAIR = "2"
+
 
 def codes_long(records: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per non-null field, with its value as ``code`` beside the ``keep`` columns."""
@@ -100,8 +104,18 @@ def colocated_pairs(records: DataFrame, fields: Sequence[str], groups: Sequence[
 
 
 def colocated_counts(records: DataFrame, fields: Sequence[str], groups: Sequence[str]) -> DataFrame:
-    """The sums of :func:`colocated_pairs` per group and pair. Sum them further before :func:`both_directions`."""
-    return roll_up(colocated_pairs(on_all_cores(records), fields, groups), [*groups, *PAIR], DIRECTIONS)
+    """The sums of :func:`colocated_pairs` per group and pair. Sum them further before :func:`both_directions`.
+
+    Most pairs occur once in their group, so summing them before the shuffle would fill memory and save little.
+    They are counted, and shuffled by the two codes alone into tasks of a fixed size. There, all coarser sums need
+    no further shuffle. Only a pair so frequent that its task would hold up the others is summed first.
+    """
+    pairs, key = colocated_pairs(on_all_cores(records), fields, groups), [*groups, *PAIR]
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    (pairs, tasks), *hot = Workload(pairs, PAIR, _ROWS_PER_PAIR).split(hot_share=1 / (2 * cores))
+    for hot_pairs, _ in hot:
+        pairs = pairs.union(roll_up(hot_pairs, key, DIRECTIONS))
+    return roll_up(pairs.repartition(tasks, *PAIR), key, DIRECTIONS)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
