@@ -3,7 +3,7 @@
 import pytest
 
 from episift.operators import keys
-from tests.support import frame, tuples
+from tests.support import frame, session_with, tuples
 
 
 @pytest.mark.parametrize(("session", "hashes"), [("spark", 2**62), ("spark", 2), ("crowded_spark", 2)])
@@ -16,3 +16,23 @@ def test_screened_violations_are_exact_even_when_hashes_collide(request, monkeyp
     expected = [tuples(keys.key_violations(*table)) for table in tables]
     assert list(map(tuples, keys.rare_key_violations(tables))) == expected
     assert list(map(len, expected)) == [3, 2, 0, 0]
+
+
+@pytest.mark.parametrize("longest_run", [2, 100])
+def test_runs_of_a_pair_are_screened_exactly_however_they_are_cut_or_scattered(spark, monkeypatch, longest_run):
+    monkeypatch.setattr(keys, "_LONGEST_RUN", longest_run)
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    sound = [(year, *pair) for year in range(5) for pair in ("ab", "ba")]
+    repeated_within = [*((year, "c", "d") for year in range(7)), (0, "c", "d")]
+    nulls = [(None, "a", "b"), (None, "c", "d"), (1, None, "b")]
+    listed = [(1, "e", "f"), (1, "g", "h"), *sound, *repeated_within, *nulls, (1, "e", "f"), (2, "g", "h")]
+    rows, key = frame(session, "year int, one string, other string", listed), ["year", "one", "other"]
+    tables = [(rows.coalesce(1), key), (rows.repartition(3), key), (rows.limit(0), key), (rows, ["year", "one"])]
+    expected = [tuples(keys.key_violations(*table)) for table in tables]
+    assert list(map(tuples, keys.rare_key_violations(tables, adjacent=["one", "other"]))) == expected
+    assert list(map(len, expected)) == [5, 5, 0, 5]
+
+
+def test_a_sound_run_is_shuffled_as_one_hash(spark):
+    rows = spark.range(30_000, numPartitions=1).selectExpr("id DIV 7000 AS _hash", "id AS _key")
+    assert tuples(keys._hash_per_run(rows)) == [(run,) for run in range(5)]
