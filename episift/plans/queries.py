@@ -284,7 +284,9 @@ def key_gate_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
         return attempt(1, screened).union(attempt(2, raw))
 
-    with in_background(spark) as start:
-        dedup = start(attempts, "dedup", partial(deduplication.run_deduplication, strict_keys=True), fullest, records)
+    with scratch_scope(), in_background(spark) as start:
         codes = start(attempts, "codes", analyse, coded.dropna(subset=BY_YEAR.columns), coded)
+        # De-duplication reads its input several times, which would screen the records as often.
+        kept = materialize(fullest.select(HEALTH_FAMILY.row_id, *HEALTH_FAMILY.columns))
+        dedup = start(attempts, "dedup", partial(deduplication.run_deduplication, strict_keys=True), kept, records)
     return dedup.result().union(codes.result())
